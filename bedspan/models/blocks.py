@@ -1,0 +1,177 @@
+"""Feature vectors cached in blocks, for fits that sum something over all rows many times."""
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bedspan.operators.encoding import vector_width
+from bedspan.operators.small import cached
+
+# Slots present in more than this share of a block's rows are multiplied as a dense matrix.
+_DENSE_SHARE = 1 / 32
+# Partial sums are added up in a tree with this many inputs to each node.
+_FAN_IN = 16
+_TASKS_PER_CORE = 4
+
+
+class Block(NamedTuple):
+    """The vectors of a few thousand rows, followed by one more slot that is 1 on every row."""
+
+    common_slots: np.ndarray
+    common: np.ndarray
+    rare_rows: np.ndarray
+    rare_slots: np.ndarray
+    rare_amounts: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.StructArray, width: int) -> Self:
+        """Convert unwrapped `pyspark.ml` vectors, which must be sparse and `width` slots long."""
+        if vectors.field("size").null_count or pc.any(pc.not_equal(vectors.field("size"), width)).as_py():
+            raise ValueError(f"expected sparse vectors of {width} slots")
+        lengths = pc.list_value_length(vectors.field("indices")).to_numpy()
+        rows = np.repeat(np.arange(len(vectors)), lengths)
+        slots = vectors.field("indices").flatten().to_numpy()
+        amounts = vectors.field("values").flatten().to_numpy()
+        is_common = np.bincount(slots, minlength=width) > _DENSE_SHARE * len(vectors)
+        common_slots = np.append(np.flatnonzero(is_common), width)
+        common = np.zeros((len(common_slots), len(vectors)))
+        dense = is_common[slots]
+        common[np.searchsorted(common_slots, slots[dense]), rows[dense]] = amounts[dense]
+        common[-1] = 1
+        return cls(common_slots, common, rows[~dense], slots[~dense], amounts[~dense])
+
+    @property
+    def n_rows(self) -> int:
+        return self.common.shape[1]
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The dot products of each row of `weights` with every vector."""
+        scores = weights[:, self.common_slots] @ self.common.astype(float)
+        rows, slots, amounts = self._rare()
+        for score, weight in zip(scores, weights):
+            score += np.bincount(rows, weight[slots] * amounts, self.n_rows)
+        return scores
+
+    def weighted_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        """For each row of `row_weights`, the sum of the vectors weighted by it."""
+        sums = np.empty((len(row_weights), int(self.common_slots[-1]) + 1))
+        rows, slots, amounts = self._rare()
+        for total, weight in zip(sums, row_weights):
+            total[:] = np.bincount(slots, weight[rows] * amounts, len(total))
+        sums[:, self.common_slots] = row_weights @ self.common.T.astype(float)
+        return sums
+
+    def map_amounts(self, change: Callable[[np.ndarray], np.ndarray]) -> Self:
+        """This block with a function that keeps 0 and 1 applied to every amount."""
+        return self._replace(
+            common=change(self.common.astype(float)),
+            rare_amounts=change(self.rare_amounts.astype(float)),
+        )
+
+    def _rare(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self.rare_rows.astype(int), self.rare_slots.astype(int), self.rare_amounts.astype(float)
+
+
+class LabelledBlock(NamedTuple):
+    """Rows of one cohort. Cohorts, such as folds, let models learn from different rows."""
+
+    cohort: int
+    labels: np.ndarray
+    vectors: Block
+
+    def sum(self, add: Callable[..., None], shape: tuple[int, ...], *shared) -> np.ndarray:
+        """As `Passes.sum`, over this block alone."""
+        total = np.zeros(shape)
+        add(total, self, *shared)
+        return total
+
+
+class Passes:
+    """Sums over all cached blocks. Tasks receive only `shared` values and return only sums."""
+
+    def __init__(self, packed: DataFrame):
+        most = _TASKS_PER_CORE * packed.sparkSession.sparkContext.defaultParallelism
+        self._n_tasks = min(packed.rdd.getNumPartitions(), most)
+        self._packed = packed.coalesce(most) if self._n_tasks == most else packed
+
+    def sum(self, add: Callable[..., None], shape: tuple[int, ...], *shared) -> np.ndarray:
+        """Call `add(total, block, *shared)` for every block, on totals that start as zeros."""
+        sent = self._packed.sparkSession.sparkContext.broadcast(shared)
+
+        def add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for payload in _payloads(batches):
+                cohort, labels, *arrays = pickle.loads(payload)
+                add(total, LabelledBlock(cohort, labels, Block(*arrays)), *sent.value)
+            yield _as_batch([total.tobytes()])
+
+        def add_totals(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+            totals = (np.frombuffer(payload).reshape(shape) for payload in _payloads(batches))
+            return sum(totals, np.zeros(shape))
+
+        try:
+            partial, n_partial = self._packed.mapInArrow(add_blocks, _PAYLOAD), self._n_tasks
+            while n_partial > _FAN_IN:
+                n_partial = -(-n_partial // _FAN_IN)
+                partial = partial.repartition(n_partial).mapInArrow(
+                    lambda batches: [_as_batch([add_totals(batches).tobytes()])], _PAYLOAD
+                )
+            return add_totals(partial.toArrow().to_batches())
+        finally:
+            sent.destroy()
+
+
+def block_input(rows: DataFrame, cohort: Column | None = None) -> DataFrame:
+    """What `split_blocks` needs of encoded rows, with the rows of a cohort side by side."""
+    cohort_number = F.lit(0) if cohort is None else cohort
+    slim = rows.select(cohort_number.alias("cohort"), "label", F.unwrap_udt("features").alias("vector"))
+    return slim if cohort is None else slim.sortWithinPartitions("cohort")
+
+
+def split_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[LabelledBlock]:
+    """Cut Arrow batches of `block_input` wherever the cohort changes."""
+    for batch in batches:
+        cohorts = batch["cohort"].to_numpy()
+        for cohort, start, length in zip(*np.unique(cohorts, return_index=True, return_counts=True)):
+            part = batch.slice(start, length)
+            yield LabelledBlock(int(cohort), part["label"].to_numpy(), Block.of(part["vector"], width))
+
+
+@contextmanager
+def passes_over(rows: DataFrame, cohort: Column | None = None) -> Iterator[Passes]:
+    """Cache the `features` and `label` of encoded rows until the `with` statement ends."""
+    width = vector_width(rows)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in split_blocks(batches, width):
+            arrays = map(_narrowed, (block.labels, *block.vectors))
+            yield _as_batch([pickle.dumps((block.cohort, *arrays))])
+
+    with cached(block_input(rows, cohort).mapInArrow(pack, _PAYLOAD)) as packed:
+        yield Passes(packed)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in the smallest unsigned type that holds them exactly, if there is one."""
+    if values.size == 0 or not (0 <= values.min() and values.max() < 2**32):
+        return values
+    narrow = values.astype(np.min_scalar_type(int(values.max())))
+    return narrow if np.array_equal(narrow, values) else values
+
+
+_PAYLOAD = "payload binary"
+
+
+def _as_batch(payloads: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"payload": pa.array(payloads, pa.binary())})
+
+
+def _payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
+    return (cell.as_buffer() for batch in batches for cell in batch["payload"])

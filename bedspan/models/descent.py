@@ -1,0 +1,194 @@
+"""Choosing the next weights to try, for many hinge-loss problems side by side.
+
+This sees sums over the rows, never rows. Each problem is one row of every array here, so one pass
+over the data advances all of them. The method is L-BFGS (Nocedal 1980) within a trust region, on
+a hinge whose corner is smoothed less and less as the minimum nears (Chapelle 2007). The duality
+gap tells when a problem is solved.
+"""
+
+from collections import deque
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+# A problem is solved when its objective is provably this close to the minimum.
+RELATIVE_GAP = 0.015
+ABSOLUTE_GAP = 0.004
+
+_HISTORY = 6
+_FIRST_SMOOTHING = 2.0
+_WEIGHT_STEP = 2.0**-22
+
+
+class LossSums(NamedTuple):
+    """Means over each problem's rows, where a row's shortfall is 1 - y * score.
+
+    A row's `pull` is the slope of the smoothed hinge at its shortfall, from 0 to 1.
+    """
+
+    gradient: np.ndarray
+    hinge: np.ndarray
+    pull: np.ndarray
+    pull_squared: np.ndarray
+    pulled_shortfall: np.ndarray
+
+
+class Solution(NamedTuple):
+    """Per problem: weights with the intercept last, their mean hinge loss, and if it is solved."""
+
+    weights: np.ndarray
+    hinge: np.ndarray
+    solved: np.ndarray
+
+
+def pull_at(shortfall: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+    """The slope of the hinge when its corner is spread over an interval `smoothing` wide."""
+    return np.clip(shortfall / smoothing + 0.5, 0, 1)
+
+
+def on_grid(weights: np.ndarray) -> np.ndarray:
+    """Snap weights to a fine binary grid, on which sums of counts are exact in any order.
+
+    Fits and scores then do not depend on how rows are partitioned or in which order tasks end.
+    """
+    return np.rint(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+
+
+def minimize_hinge(
+    measure: Callable[[np.ndarray, np.ndarray], LossSums],
+    mean: np.ndarray,
+    variance: np.ndarray,
+    penalty: np.ndarray,
+    max_passes: int,
+) -> Solution:
+    """Minimise mean hinge loss + sum(penalty * weight^2) / 2 in at most `max_passes` passes.
+
+    `measure(weights, smoothing)` makes one pass. `mean`, `variance` and `penalty` have a column
+    per slot. Slots without variance keep weight 0, and the intercept is not penalised.
+    """
+    scale, penalty = _with_intercept(variance, 1), _with_intercept(penalty, 0)
+    freedom = _divide(scale > 0, penalty)
+
+    def raw(centred: np.ndarray) -> np.ndarray:
+        return on_grid(_with_intercept(centred[:, :-1], centred[:, -1:] - _dot(centred[:, :-1], mean)))
+
+    # The search works on centred features, which frees the intercept from the other weights.
+    search = _QuasiNewton(scale, penalty)
+    floor = _LowerBound(freedom)
+    smoothing = np.full((len(scale), 1), _FIRST_SMOOTHING)
+    best, best_objective, best_hinge = search.point, np.inf, np.inf
+    solved = np.zeros_like(smoothing, dtype=bool)
+    for _ in range(max_passes):
+        trial = search.point + search.step
+        sums = measure(raw(trial), smoothing)
+        slope = sums.gradient - _with_intercept(mean, 0) * sums.gradient[:, -1:]
+        cost = _dot(penalty * trial, trial) / 2
+
+        improved = (sums.hinge + cost < best_objective) & ~solved
+        best = np.where(improved, trial, best)
+        best_hinge = np.where(improved, sums.hinge, best_hinge)
+        best_objective = np.where(improved, sums.hinge + cost, best_objective)
+        least = floor.raise_by(sums.pull, slope, best[:, -1:])
+        solved |= best_objective - least <= RELATIVE_GAP * least + ABSOLUTE_GAP
+        if solved.all():
+            break
+
+        smoothed = sums.pulled_shortfall + smoothing * (sums.pull - sums.pull_squared) / 2
+        gradient = slope + penalty * trial
+        accepted = search.advance(smoothed + cost, gradient, smoothing)
+        # Sharpen the hinge once smoothing accounts for more of the gap than the search does.
+        search_gap = _dot(freedom * gradient, gradient) / 2 + np.abs(gradient[:, -1:]) / 2
+        sharpen = accepted & ~solved & (search_gap < sums.hinge - sums.pulled_shortfall)
+        smoothing = np.where(sharpen, smoothing / 4, smoothing)
+        search.measure_again(sharpen | solved)
+    return Solution(raw(best), best_hinge[:, 0], solved[:, 0])
+
+
+class _QuasiNewton:
+    """L-BFGS with one trial per pass. A failed trial shrinks the radius and still adds curvature."""
+
+    def __init__(self, scale: np.ndarray, penalty: np.ndarray):
+        self._scale, self._penalty = scale, penalty
+        self.point = self.step = self._gradient = np.zeros_like(scale)
+        self._value = np.full((len(scale), 1), np.inf)
+        self._radius = np.full_like(self._value, 2.0)
+        self._curvature = np.ones_like(self._value)
+        self._history = deque(maxlen=_HISTORY)
+
+    def advance(self, value: np.ndarray, gradient: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+        """Take in the outcome at `point + step`, choose the next `step` and say who moved."""
+        promised = _dot(self._gradient, self.step)
+        accepted = value <= self._value + 1e-4 * promised
+        self._learn_curvature(gradient - self._gradient, smoothing)
+        length = self._length(self.step)
+        retreat = np.clip(_divide(-promised, 2 * (value - self._value - promised)), 0.1, 0.5)
+        self._radius = np.where(accepted, np.maximum(self._radius, 2 * length), retreat * length)
+        self.point = self.point + accepted * self.step
+        self._value = np.where(accepted, value, self._value)
+        self._gradient = np.where(accepted, gradient, self._gradient)
+        ascent = self._inverse_hessian_times(self._gradient)
+        self.step = ascent * -np.minimum(1, _divide(self._radius, self._length(ascent)))
+        return accepted
+
+    def measure_again(self, which: np.ndarray) -> None:
+        """Stay in place for one pass, because the function has changed."""
+        self.step = self.step * ~which
+        self._value = np.where(which, np.inf, self._value)
+
+    def _length(self, step: np.ndarray) -> np.ndarray:
+        return np.sqrt(_dot(self._scale * step, step))
+
+    def _learn_curvature(self, change: np.ndarray, smoothing: np.ndarray) -> None:
+        along = _dot(self.step, change)
+        self._history.append((self.step, change, _divide(along > 1e-14, along)))
+        of_loss = change - self._penalty * self.step
+        estimate = _divide(_dot(_divide(of_loss, self._scale), of_loss), _dot(self.step, of_loss))
+        plausible = np.clip(estimate, 0.05 / smoothing, 4 / smoothing)
+        self._curvature = np.where(along > 1e-14, plausible, self._curvature)
+
+    def _inverse_hessian_times(self, vector: np.ndarray) -> np.ndarray:
+        vector, shares = vector.copy(), []
+        for step, change, inverse in reversed(self._history):
+            shares.append(inverse * _dot(step, vector))
+            vector -= shares[-1] * change
+        vector *= _divide(self._scale > 0, self._curvature * self._scale + self._penalty)
+        for step, change, inverse in self._history:
+            vector += (shares.pop() - inverse * _dot(change, vector)) * step
+        return vector
+
+
+class _LowerBound:
+    """A plane below the mean hinge loss. Every pass yields one, and so does any mix of them."""
+
+    def __init__(self, freedom: np.ndarray):
+        self._freedom = freedom
+        self._height, self._slope = np.zeros((len(freedom), 1)), np.zeros_like(freedom)
+
+    def raise_by(self, height: np.ndarray, slope: np.ndarray, intercept: np.ndarray) -> np.ndarray:
+        """Mix in a new plane; return the least objective for intercepts within 1 of `intercept`."""
+        rise, tilt = height - self._height, slope - self._slope
+        free_tilt = self._freedom * tilt
+        old, cross = _dot(self._freedom * self._slope, self._slope), _dot(free_tilt, self._slope)
+        new = _dot(free_tilt, tilt)
+        peak = np.clip(_divide(rise + tilt[:, -1:] * intercept - cross, new), 0, 1)
+        mixes = np.hstack([np.zeros_like(peak), peak, np.ones_like(peak)])
+        lean = self._slope[:, -1:] + mixes * tilt[:, -1:]
+        drop = (old + 2 * mixes * cross + mixes**2 * new) / 2 + np.abs(lean)
+        bounds = self._height + mixes * rise + lean * intercept - drop
+        mix = np.take_along_axis(mixes, bounds.argmax(axis=1, keepdims=True), axis=1)
+        self._height, self._slope = self._height + mix * rise, self._slope + mix * tilt
+        return bounds.max(axis=1, keepdims=True)
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)[:, None]
+
+
+def _divide(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """The quotient where the divisor is positive, else 0."""
+    return dividend / np.where(divisor > 0, divisor, np.inf)
+
+
+def _with_intercept(per_slot: np.ndarray, value: float | np.ndarray) -> np.ndarray:
+    return np.hstack([per_slot, np.broadcast_to(value, (len(per_slot), 1))])

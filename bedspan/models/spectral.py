@@ -1,0 +1,138 @@
+"""Dense directions in the sparse feature space: principal components and code embeddings.
+
+Neither forms a slot-by-slot matrix, which would hold 25 million numbers per task. A few passes
+multiply the cached rows by a thin matrix instead (block Krylov iteration, Musco and Musco 2015).
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bedspan.functions.draws import SEED
+from bedspan.models.blocks import Block, LabelledBlock, passes_over
+from bedspan.models.descent import on_grid
+from bedspan.operators.encoding import encode
+from bedspan.operators.layout import LAYOUT_COLUMNS, FeatureLayout
+from bedspan.operators.small import small_table
+from bedspan.schema import CODE_LISTS, NO_CODE
+
+N_COMPONENTS = 10
+EMBEDDING_SIZE = 16
+
+_SPARE_DIRECTIONS = 14
+_MOST_PASSES = 40
+
+
+def principal_components(
+    stays: DataFrame, layout: FeatureLayout, n_components: int = N_COMPONENTS
+) -> DataFrame:
+    """Per `component` and slot, the `loading`, with the component's `explained_variance`."""
+    rows = []
+    with passes_over(encode(stays, layout)) as passes:
+        totals, (n,) = np.split(passes.sum(_add_totals, (layout.width + 1,), False), [-1])
+
+        def covariance_times(directions: np.ndarray) -> np.ndarray:
+            centring = -(directions @ totals)[:, None] / n
+            weights = np.hstack([directions, centring])
+            return passes.sum(_add_products, weights.shape, False, weights)[:, :-1] / (n - 1)
+
+        if n > 1:
+            variances, loadings = _leading_eigenpairs(covariance_times, layout.width, n_components, 0.005)
+            rows = [
+                (component, slot, *layout.slots[slot], loading, max(float(variance), 0.0))
+                for component, (variance, own) in enumerate(zip(variances, loadings.tolist()), 1)
+                for slot, loading in enumerate(own)
+            ]
+    columns = f"component int, {LAYOUT_COLUMNS}, loading double, explained_variance double"
+    return small_table(stays.sparkSession, rows, columns)
+
+
+def learn_code_vectors(
+    stays: DataFrame, layout: FeatureLayout, size: int = EMBEDDING_SIZE
+) -> np.ndarray:
+    """A column of `size` numbers per slot, close together for codes that keep the same company.
+
+    The vectors factorise how much more often two codes share a stay than chance would have it,
+    scaled by the square roots of their frequencies. Each has length 1, or is zero if the slot is
+    no code or the code keeps no company.
+    """
+    with passes_over(encode(stays, layout)) as passes:
+        counts, (n,) = np.split(passes.sum(_add_totals, (layout.width + 1,), True), [-1])
+        share = counts / max(n, 1)
+        damping = _is_code(layout) / np.sqrt(counts + counts.mean() + 1)
+
+        def association_times(directions: np.ndarray) -> np.ndarray:
+            damped = directions * damping
+            weights = np.hstack([damped, -(damped @ share)[:, None]])
+            together = passes.sum(_add_products, weights.shape, True, weights)[:, :-1]
+            with_itself = damped * counts * (1 - share)
+            return (together - with_itself) * damping
+
+        strengths, directions = _leading_eigenpairs(association_times, layout.width, size, 0.1)
+    vectors = on_grid(np.sqrt(np.maximum(strengths, 0))[:, None] * directions * _is_code(layout))
+    lengths = np.linalg.norm(vectors, axis=0)
+    return on_grid(vectors / np.where(lengths > 0, lengths, 1))
+
+
+def with_mean_code_vector(stays: DataFrame, layout: FeatureLayout, vectors: np.ndarray) -> DataFrame:
+    """Add `n_codes`, a stay's occurrences of vocabulary codes, and their mean vector `embedding`."""
+    weights = np.pad(np.vstack([_is_code(layout), vectors]), ((0, 0), (0, 1)))
+    width = layout.width
+
+    @F.arrow_udf("n_codes int, embedding array<double>")
+    def averaged(features: pa.Array) -> pa.Array:
+        sums = Block.of(features, width).scores(weights)
+        means = (sums[1:] / np.maximum(sums[0], 1)).T
+        offsets = np.arange(len(means) + 1, dtype=np.int32) * means.shape[1]
+        columns = [pa.array(sums[0].astype(np.int32)), pa.ListArray.from_arrays(offsets, means.ravel())]
+        return pa.StructArray.from_arrays(columns, ["n_codes", "embedding"])
+
+    embedded = encode(stays, layout).withColumn("averaged", averaged(F.unwrap_udt("features")))
+    return embedded.select(*stays.columns, "averaged.*")
+
+
+def _leading_eigenpairs(
+    times: Callable[[np.ndarray], np.ndarray], width: int, count: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues and their vectors, as rows, of the symmetric matrix behind `times`.
+
+    Ends once every residual is within `tolerance` of its eigenvalue, which bounds that one's error.
+    """
+    n_directions = min(count + _SPARE_DIRECTIONS, width)
+    basis = images = np.empty((0, width))
+    residuals = np.random.default_rng(SEED).standard_normal((n_directions, width))
+    for _ in range(_MOST_PASSES):
+        fresh = np.linalg.qr(np.vstack([basis, residuals]).T).Q.T[len(basis) :]
+        basis, images = np.vstack([basis, fresh]), np.vstack([images, times(fresh)])
+        values, mixes = np.linalg.eigh(basis @ images.T)
+        values, mixes = values[::-1][:n_directions], mixes.T[::-1][:n_directions]
+        vectors = mixes @ basis
+        residuals = mixes @ images - values[:, None] * vectors
+        errors = np.linalg.norm(residuals[:count], axis=1)
+        if len(basis) == width or (errors <= tolerance * np.abs(values[:count]) + 1e-9).all():
+            break
+    # An eigenvector's sign is arbitrary; make its largest entry positive.
+    peaks = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
+    return values[:count], (vectors * np.sign(peaks))[:count]
+
+
+def _is_code(layout: FeatureLayout) -> np.ndarray:
+    return np.array([feature in CODE_LISTS and term != NO_CODE for feature, term in layout.slots])
+
+
+def _amounts(block: LabelledBlock, presence_only: bool) -> Block:
+    return block.vectors.map_amounts(np.sign) if presence_only else block.vectors
+
+
+def _add_totals(total: np.ndarray, block: LabelledBlock, presence_only: bool) -> None:
+    total += _amounts(block, presence_only).weighted_sums(np.ones((1, len(block.labels))))[0]
+
+
+def _add_products(
+    total: np.ndarray, block: LabelledBlock, presence_only: bool, weights: np.ndarray
+) -> None:
+    vectors = _amounts(block, presence_only)
+    total += vectors.weighted_sums(vectors.scores(weights))
