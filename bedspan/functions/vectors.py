@@ -14,5 +14,8 @@ def entries(vector: str = "features") -> Column:
 
 def vector_text(vector: str = "features") -> Column:
     """A sparse vector of counts as text such as '1:1 40:2', by ascending slot."""
-    pairs = F.transform(entries(vector), lambda entry: F.concat_ws(":", entry.slot, entry.amount))
+    parts = F.unwrap_udt(vector)
+    slots = parts["indices"].cast("array<string>")
+    amounts = parts["values"].cast("array<int>").cast("array<string>")
+    pairs = F.zip_with(slots, amounts, lambda slot, amount: F.concat(slot, F.lit(":"), amount))
     return F.array_join(pairs, " ")

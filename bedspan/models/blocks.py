@@ -1,13 +1,12 @@
 """Feature vectors cached in blocks, for fits that sum something over all rows many times."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,10 @@ _DENSE_SHARE = 1 / 32
 # Partial sums are added up in a tree with this many inputs to each node.
 _FAN_IN = 16
 _TASKS_PER_CORE = 4
+_PAYLOAD = "payload binary"
+
+# A choice of rows by their cohort numbers; None chooses all rows.
+Cohorts = frozenset[int] | None
 
 
 class Block(NamedTuple):
@@ -33,9 +36,9 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, vectors: pa.StructArray, width: int) -> Self:
         """Convert unwrapped `pyspark.ml` vectors, which must be sparse and `width` slots long."""
-        if vectors.field("size").null_count or pc.any(pc.not_equal(vectors.field("size"), width)).as_py():
+        if not set(vectors.field("size").unique().to_pylist()) <= {width}:
             raise ValueError(f"expected sparse vectors of {width} slots")
-        lengths = pc.list_value_length(vectors.field("indices")).to_numpy()
+        lengths = vectors.field("indices").value_lengths().to_numpy()
         rows = np.repeat(np.arange(len(vectors)), lengths)
         slots = vectors.field("indices").flatten().to_numpy()
         amounts = vectors.field("values").flatten().to_numpy()
@@ -47,6 +50,10 @@ class Block(NamedTuple):
         common[-1] = 1
         return cls(common_slots, common, rows[~dense], slots[~dense], amounts[~dense])
 
+    @property
+    def width(self) -> int:
+        return int(self.common_slots[-1])
+
     @property
     def n_rows(self) -> int:
         return self.common.shape[1]
@@ -61,7 +68,7 @@ class Block(NamedTuple):
 
     def weighted_sums(self, row_weights: np.ndarray) -> np.ndarray:
         """For each row of `row_weights`, the sum of the vectors weighted by it."""
-        sums = np.empty((len(row_weights), int(self.common_slots[-1]) + 1))
+        sums = np.empty((len(row_weights), self.width + 1))
         rows, slots, amounts = self._rare()
         for total, weight in zip(sums, row_weights):
             total[:] = np.bincount(slots, weight[rows] * amounts, len(total))
@@ -86,6 +93,14 @@ class LabelledBlock(NamedTuple):
     labels: np.ndarray
     vectors: Block
 
+    @property
+    def width(self) -> int:
+        return self.vectors.width
+
+    def among(self, choices: Sequence[Cohorts]) -> list[int]:
+        """The positions of the choices that include this block."""
+        return [at for at, own in enumerate(choices) if own is None or self.cohort in own]
+
     def sum(self, add: Callable[..., None], shape: tuple[int, ...], *shared) -> np.ndarray:
         """As `Passes.sum`, over this block alone."""
         total = np.zeros(shape)
@@ -96,7 +111,8 @@ class LabelledBlock(NamedTuple):
 class Passes:
     """Sums over all cached blocks. Tasks receive only `shared` values and return only sums."""
 
-    def __init__(self, packed: DataFrame):
+    def __init__(self, packed: DataFrame, width: int):
+        self.width = width
         most = _TASKS_PER_CORE * packed.sparkSession.sparkContext.defaultParallelism
         self._n_tasks = min(packed.rdd.getNumPartitions(), most)
         self._packed = packed.coalesce(most) if self._n_tasks == most else packed
@@ -110,52 +126,47 @@ class Passes:
             for payload in _payloads(batches):
                 cohort, labels, *arrays = pickle.loads(payload)
                 add(total, LabelledBlock(cohort, labels, Block(*arrays)), *sent.value)
-            yield _as_batch([total.tobytes()])
+            yield _as_batch(total.tobytes())
 
         def add_totals(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            totals = (np.frombuffer(payload).reshape(shape) for payload in _payloads(batches))
-            return sum(totals, np.zeros(shape))
+            total = np.zeros(shape)
+            for payload in _payloads(batches):
+                total += np.frombuffer(payload).reshape(shape)
+            return total
 
         try:
             partial, n_partial = self._packed.mapInArrow(add_blocks, _PAYLOAD), self._n_tasks
             while n_partial > _FAN_IN:
                 n_partial = -(-n_partial // _FAN_IN)
                 partial = partial.repartition(n_partial).mapInArrow(
-                    lambda batches: [_as_batch([add_totals(batches).tobytes()])], _PAYLOAD
+                    lambda batches: [_as_batch(add_totals(batches).tobytes())], _PAYLOAD
                 )
             return add_totals(partial.toArrow().to_batches())
         finally:
             sent.destroy()
 
 
-def block_input(rows: DataFrame, cohort: Column | None = None) -> DataFrame:
-    """What `split_blocks` needs of encoded rows, with the rows of a cohort side by side."""
-    cohort_number = F.lit(0) if cohort is None else cohort
-    slim = rows.select(cohort_number.alias("cohort"), "label", F.unwrap_udt("features").alias("vector"))
-    return slim if cohort is None else slim.sortWithinPartitions("cohort")
-
-
-def split_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[LabelledBlock]:
-    """Cut Arrow batches of `block_input` wherever the cohort changes."""
-    for batch in batches:
-        cohorts = batch["cohort"].to_numpy()
-        for cohort, start, length in zip(*np.unique(cohorts, return_index=True, return_counts=True)):
-            part = batch.slice(start, length)
-            yield LabelledBlock(int(cohort), part["label"].to_numpy(), Block.of(part["vector"], width))
-
-
 @contextmanager
 def passes_over(rows: DataFrame, cohort: Column | None = None) -> Iterator[Passes]:
-    """Cache the `features` and `label` of encoded rows until the `with` statement ends."""
+    """Cache encoded, labelled rows until the `with` statement ends, each with a `cohort` number."""
     width = vector_width(rows)
+    slim = rows.select(
+        (F.lit(0) if cohort is None else cohort).alias("cohort"),
+        "label",
+        F.unwrap_udt("features").alias("vector"),
+    )
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in split_blocks(batches, width):
-            arrays = map(_narrowed, (block.labels, *block.vectors))
-            yield _as_batch([pickle.dumps((block.cohort, *arrays))])
+        for batch in batches:
+            runs = np.unique(batch["cohort"].to_numpy(), return_index=True, return_counts=True)
+            for number, start, length in zip(*runs):
+                run = batch.slice(start, length)
+                arrays = run["label"].to_numpy(), *Block.of(run["vector"], width)
+                yield _as_batch(pickle.dumps((int(number), *map(_narrowed, arrays))))
 
-    with cached(block_input(rows, cohort).mapInArrow(pack, _PAYLOAD)) as packed:
-        yield Passes(packed)
+    in_runs = slim if cohort is None else slim.sortWithinPartitions("cohort")
+    with cached(in_runs.mapInArrow(pack, _PAYLOAD)) as packed:
+        yield Passes(packed, width)
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
@@ -166,11 +177,8 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     return narrow if np.array_equal(narrow, values) else values
 
 
-_PAYLOAD = "payload binary"
-
-
-def _as_batch(payloads: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"payload": pa.array(payloads, pa.binary())})
+def _as_batch(payload: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"payload": pa.array([payload], pa.binary())})
 
 
 def _payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:

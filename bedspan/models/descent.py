@@ -3,25 +3,24 @@
 This sees sums over the rows, never rows. Each problem is one row of every array here, so one pass
 over the data advances all of them. The method is L-BFGS (Nocedal 1980) within a trust region, on
 a hinge whose corner is smoothed less and less as the minimum nears (Chapelle 2007). The duality
-gap tells when a problem is solved.
+gap tells when a problem is solved and can leave the passes.
 """
 
-from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-# A problem is solved when its objective is provably this close to the minimum.
+# A problem is solved when its objective is this close to a lower bound on the minimum.
 RELATIVE_GAP = 0.015
 ABSOLUTE_GAP = 0.004
 
 _HISTORY = 6
-_FIRST_SMOOTHING = 2.0
+_FIRST_SMOOTHING = 1.0
 _WEIGHT_STEP = 2.0**-22
 
 
-class LossSums(NamedTuple):
+class Losses(NamedTuple):
     """Means over each problem's rows, where a row's shortfall is 1 - y * score.
 
     A row's `pull` is the slope of the smoothed hinge at its shortfall, from 0 to 1.
@@ -44,7 +43,7 @@ class Solution(NamedTuple):
 
 def pull_at(shortfall: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
     """The slope of the hinge when its corner is spread over an interval `smoothing` wide."""
-    return np.clip(shortfall / smoothing + 0.5, 0, 1)
+    return np.clip(shortfall * (1 / smoothing) + 0.5, 0, 1)
 
 
 def on_grid(weights: np.ndarray) -> np.ndarray:
@@ -56,65 +55,82 @@ def on_grid(weights: np.ndarray) -> np.ndarray:
 
 
 def minimize_hinge(
-    measure: Callable[[np.ndarray, np.ndarray], LossSums],
+    measure: Callable[[np.ndarray, np.ndarray, np.ndarray], Losses],
+    positive_share: np.ndarray,
     mean: np.ndarray,
     variance: np.ndarray,
     penalty: np.ndarray,
     max_passes: int,
+    polish: bool = False,
 ) -> Solution:
     """Minimise mean hinge loss + sum(penalty * weight^2) / 2 in at most `max_passes` passes.
 
-    `measure(weights, smoothing)` makes one pass. `mean`, `variance` and `penalty` have a column
-    per slot. Slots without variance keep weight 0, and the intercept is not penalised.
+    `measure(problems, weights, smoothing)` makes one pass for the problems still open. `mean`,
+    `variance` and `penalty` have a column per slot. Slots without variance keep weight 0, and the
+    intercept is not penalised. With `polish`, solved problems go on improving until all are solved.
     """
-    scale, penalty = _with_intercept(variance, 1), _with_intercept(penalty, 0)
-    freedom = _divide(scale > 0, penalty)
-
-    def raw(centred: np.ndarray) -> np.ndarray:
-        return on_grid(_with_intercept(centred[:, :-1], centred[:, -1:] - _dot(centred[:, :-1], mean)))
-
+    mean, scale, penalty = _extended(mean, 0), _extended(variance, 1), _extended(penalty, 0)
+    problems = np.arange(len(mean))
+    best = Solution(np.zeros_like(mean), np.zeros(len(mean)), np.zeros(len(mean), bool))
+    lowest = np.full((len(mean), 1), np.inf)
+    smoothing = np.full((len(mean), 1), _FIRST_SMOOTHING)
     # The search works on centred features, which frees the intercept from the other weights.
-    search = _QuasiNewton(scale, penalty)
-    floor = _LowerBound(freedom)
-    smoothing = np.full((len(scale), 1), _FIRST_SMOOTHING)
-    best, best_objective, best_hinge = search.point, np.inf, np.inf
-    solved = np.zeros_like(smoothing, dtype=bool)
+    search = _QuasiNewton(scale, penalty, _lone_intercept(positive_share, smoothing))
+    floor = _LowerBound(_divide(scale > 0, penalty))
+
     for _ in range(max_passes):
         trial = search.point + search.step
-        sums = measure(raw(trial), smoothing)
-        slope = sums.gradient - _with_intercept(mean, 0) * sums.gradient[:, -1:]
-        cost = _dot(penalty * trial, trial) / 2
-
-        improved = (sums.hinge + cost < best_objective) & ~solved
-        best = np.where(improved, trial, best)
-        best_hinge = np.where(improved, sums.hinge, best_hinge)
-        best_objective = np.where(improved, sums.hinge + cost, best_objective)
-        least = floor.raise_by(sums.pull, slope, best[:, -1:])
-        solved |= best_objective - least <= RELATIVE_GAP * least + ABSOLUTE_GAP
-        if solved.all():
+        weights = on_grid(_extended(trial[:, :-1], trial[:, -1:] - _dot(trial, mean)))
+        losses = measure(problems, weights, smoothing)
+        slope = losses.gradient - mean * losses.gradient[:, -1:]
+        restraint = search.penalty * trial
+        cost = _dot(restraint, trial) / 2
+
+        improved = (losses.hinge + cost < lowest)[:, 0]
+        best.weights[problems[improved]] = weights[improved]
+        best.hinge[problems[improved]] = losses.hinge[improved, 0]
+        lowest = np.minimum(lowest, losses.hinge + cost)
+        bound = floor.raise_by(losses.pull, slope, search.point[:, -1:])
+        best.solved[problems] |= (lowest - bound <= RELATIVE_GAP * bound + ABSOLUTE_GAP)[:, 0]
+        if best.solved.all():
             break
 
-        smoothed = sums.pulled_shortfall + smoothing * (sums.pull - sums.pull_squared) / 2
-        gradient = slope + penalty * trial
-        accepted = search.advance(smoothed + cost, gradient, smoothing)
+        smoothed = losses.pulled_shortfall + smoothing * (losses.pull - losses.pull_squared) / 2
+        moved = search.advance(smoothed + cost, slope + restraint, smoothing)
         # Sharpen the hinge once smoothing accounts for more of the gap than the search does.
-        search_gap = _dot(freedom * gradient, gradient) / 2 + np.abs(gradient[:, -1:]) / 2
-        sharpen = accepted & ~solved & (search_gap < sums.hinge - sums.pulled_shortfall)
+        smoothing_gap = losses.hinge - losses.pulled_shortfall
+        sharpen = moved & (floor.drop(slope + restraint) < smoothing_gap) & (smoothing > 1e-4)
         smoothing = np.where(sharpen, smoothing / 4, smoothing)
-        search.measure_again(sharpen | solved)
-    return Solution(raw(best), best_hinge[:, 0], solved[:, 0])
+        search.measure_again(sharpen)
+
+        is_open = ~best.solved[problems]
+        if not (polish or is_open.all()):
+            problems, mean, lowest, smoothing = _rows(is_open, problems, mean, lowest, smoothing)
+            search.keep(is_open)
+            floor.keep(is_open)
+    return best
+
+
+class _PerProblem:
+    """State whose arrays all have one row per open problem."""
+
+    def keep(self, which: np.ndarray) -> None:
+        for name, value in vars(self).items():
+            if isinstance(value, np.ndarray):
+                setattr(self, name, value[which])
 
 
-class _QuasiNewton:
-    """L-BFGS with one trial per pass. A failed trial shrinks the radius and still adds curvature."""
+class _QuasiNewton(_PerProblem):
+    """L-BFGS with one trial per pass. A failed trial shrinks the radius, yet adds curvature."""
 
-    def __init__(self, scale: np.ndarray, penalty: np.ndarray):
-        self._scale, self._penalty = scale, penalty
-        self.point = self.step = self._gradient = np.zeros_like(scale)
+    def __init__(self, scale: np.ndarray, penalty: np.ndarray, intercept: np.ndarray):
+        self._scale, self.penalty = scale, penalty
+        self.point = _extended(np.zeros_like(scale[:, :-1]), intercept)
+        self.step = self._gradient = np.zeros_like(scale)
         self._value = np.full((len(scale), 1), np.inf)
         self._radius = np.full_like(self._value, 2.0)
         self._curvature = np.ones_like(self._value)
-        self._history = deque(maxlen=_HISTORY)
+        self._history = []
 
     def advance(self, value: np.ndarray, gradient: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
         """Take in the outcome at `point + step`, choose the next `step` and say who moved."""
@@ -136,53 +152,67 @@ class _QuasiNewton:
         self.step = self.step * ~which
         self._value = np.where(which, np.inf, self._value)
 
+    def keep(self, which: np.ndarray) -> None:
+        super().keep(which)
+        self._history = [_rows(which, *memory) for memory in self._history]
+
     def _length(self, step: np.ndarray) -> np.ndarray:
         return np.sqrt(_dot(self._scale * step, step))
 
     def _learn_curvature(self, change: np.ndarray, smoothing: np.ndarray) -> None:
         along = _dot(self.step, change)
-        self._history.append((self.step, change, _divide(along > 1e-14, along)))
-        of_loss = change - self._penalty * self.step
+        curved = along > 1e-14
+        self._history = [*self._history, (self.step, change, _divide(curved, along))][-_HISTORY:]
+        of_loss = change - self.penalty * self.step
         estimate = _divide(_dot(_divide(of_loss, self._scale), of_loss), _dot(self.step, of_loss))
         plausible = np.clip(estimate, 0.05 / smoothing, 4 / smoothing)
-        self._curvature = np.where(along > 1e-14, plausible, self._curvature)
+        self._curvature = np.where(curved, plausible, self._curvature)
 
     def _inverse_hessian_times(self, vector: np.ndarray) -> np.ndarray:
         vector, shares = vector.copy(), []
         for step, change, inverse in reversed(self._history):
             shares.append(inverse * _dot(step, vector))
             vector -= shares[-1] * change
-        vector *= _divide(self._scale > 0, self._curvature * self._scale + self._penalty)
+        vector *= _divide(self._scale > 0, self._curvature * self._scale + self.penalty)
         for step, change, inverse in self._history:
             vector += (shares.pop() - inverse * _dot(change, vector)) * step
         return vector
 
 
-class _LowerBound:
+class _LowerBound(_PerProblem):
     """A plane below the mean hinge loss. Every pass yields one, and so does any mix of them."""
 
     def __init__(self, freedom: np.ndarray):
         self._freedom = freedom
         self._height, self._slope = np.zeros((len(freedom), 1)), np.zeros_like(freedom)
 
+    def drop(self, slope: np.ndarray) -> np.ndarray:
+        """How far the penalty lets a plane fall, if the intercept moves by at most 1."""
+        return _dot(self._freedom * slope, slope) / 2 + np.abs(slope[:, -1:])
+
     def raise_by(self, height: np.ndarray, slope: np.ndarray, intercept: np.ndarray) -> np.ndarray:
-        """Mix in a new plane; return the least objective for intercepts within 1 of `intercept`."""
+        """Mix in a new plane; return the least objective for intercepts near `intercept`."""
         rise, tilt = height - self._height, slope - self._slope
         free_tilt = self._freedom * tilt
-        old, cross = _dot(self._freedom * self._slope, self._slope), _dot(free_tilt, self._slope)
-        new = _dot(free_tilt, tilt)
-        peak = np.clip(_divide(rise + tilt[:, -1:] * intercept - cross, new), 0, 1)
-        mixes = np.hstack([np.zeros_like(peak), peak, np.ones_like(peak)])
+        old, new = _dot(self._freedom * self._slope, self._slope), _dot(free_tilt, tilt)
+        cross = _dot(free_tilt, self._slope)
+        mixes = np.linspace(0, 1, 257)[None, :]
         lean = self._slope[:, -1:] + mixes * tilt[:, -1:]
-        drop = (old + 2 * mixes * cross + mixes**2 * new) / 2 + np.abs(lean)
-        bounds = self._height + mixes * rise + lean * intercept - drop
-        mix = np.take_along_axis(mixes, bounds.argmax(axis=1, keepdims=True), axis=1)
+        drops = (old + 2 * mixes * cross + mixes**2 * new) / 2 + np.abs(lean)
+        bounds = self._height + mixes * rise + lean * intercept - drops
+        mix = mixes[0, bounds.argmax(axis=1, keepdims=True)]
         self._height, self._slope = self._height + mix * rise, self._slope + mix * tilt
         return bounds.max(axis=1, keepdims=True)
 
 
+def _lone_intercept(positive_share: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+    """The best intercept without weights: the commoner side pulls as hard as the rarer one."""
+    rarer = np.minimum(positive_share, 1 - positive_share)
+    return np.sign(positive_share - 0.5) * (1 - smoothing * (rarer / (1 - rarer) - 0.5))
+
+
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left, right)[:, None]
+    return np.vecdot(left, right)[:, None]
 
 
 def _divide(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
@@ -190,5 +220,9 @@ def _divide(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     return dividend / np.where(divisor > 0, divisor, np.inf)
 
 
-def _with_intercept(per_slot: np.ndarray, value: float | np.ndarray) -> np.ndarray:
-    return np.hstack([per_slot, np.broadcast_to(value, (len(per_slot), 1))])
+def _extended(per_slot: np.ndarray, intercept: float | np.ndarray) -> np.ndarray:
+    return np.hstack([per_slot, np.broadcast_to(intercept, (len(per_slot), 1))])
+
+
+def _rows(which: np.ndarray, *arrays: np.ndarray) -> tuple[np.ndarray, ...]:
+    return tuple(array[which] for array in arrays)

@@ -1,19 +1,17 @@
 """A fitted linear classifier: scoring rows with it, testing many at once, and storing it."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
-from typing import Self
+from itertools import batched, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.functions.ranges import best_range
-from bedspan.models.blocks import Block, LabelledBlock, Passes, block_input, split_blocks
-from bedspan.operators.encoding import vector_width
+from bedspan.models.blocks import Block, Cohorts, LabelledBlock, Passes
 from bedspan.operators.layout import LAYOUT_COLUMNS, MAX_SLOTS, FeatureLayout
 from bedspan.operators.small import fetch, small_table
 from bedspan.schema import INTERCEPT, RANGES, SCORES, WEIGHTS
@@ -68,51 +66,46 @@ def score(rows: DataFrame, model: RangeModel) -> DataFrame:
     return scored.select(*rows.columns, prediction.alias("prediction"), "scores.*")
 
 
-def confusions(
-    rows: DataFrame,
-    models: Sequence[RangeModel],
-    cohort: Column | None = None,
-    held_out: Sequence[int] | None = None,
-) -> DataFrame:
-    """Confusion counts of several models, numbered from 0 in `model`, from one pass over `rows`.
+class Confusion(NamedTuple):
+    """Test rows counted by label, down, and by prediction, across."""
 
-    Each model is tested on all rows, or with `held_out` on the rows of its own cohort.
-    """
-    width = vector_width(rows)
-    tests = list(enumerate(zip(models, held_out or [None] * len(models), strict=True)))
-    source = block_input(rows, cohort)
-
-    def counted(turn: tuple) -> DataFrame:
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in split_blocks(batches, width):
-                for number, (model, own_cohort) in turn:
-                    if own_cohort in (None, block.cohort):
-                        yield _confusion_batch(number, block.labels, model.predict(block.vectors))
+    matrix: np.ndarray
 
-        return source.mapInArrow(count, "model long, label long, prediction long, n_rows long")
+    @property
+    def n_rows(self) -> int:
+        return int(self.matrix.sum())
 
-    turns = list(batched(tests, models_per_pass(width))) or [()]
-    partial = reduce(DataFrame.unionByName, map(counted, turns))
-    cell = [F.col(name).cast("int").alias(name) for name in ("model", "label", "prediction")]
-    return partial.groupBy(*cell).agg(F.sum("n_rows").alias("n_rows"))
+    @property
+    def n_correct(self) -> int:
+        return int(self.matrix.trace())
 
+    @property
+    def accuracy(self) -> float | None:
+        return self.n_correct / self.n_rows if self.n_rows else None
 
-def hits(counts: DataFrame) -> DataFrame:
-    """`n_test` and `n_correct` per `model`, from `confusions`."""
-    return counts.groupBy("model").agg(
-        F.sum("n_rows").alias("n_test"), F.expr("sum(if(label = prediction, n_rows, 0)) AS n_correct")
-    )
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The counts as `bedspan.operators.metrics` takes them."""
+        cells = zip(product(RANGES, RANGES), self.matrix.ravel().tolist())
+        rows = [(*cell, count) for cell, count in cells]
+        return small_table(spark, rows, "label int, prediction int, n_rows long")
 
 
-def count_hits(passes: Passes, model: RangeModel, cohort: int | None = None) -> tuple[int, int]:
-    """How many cached rows there are, in one cohort or in all, and how many `model` gets right."""
+def validate(
+    rows: Passes, models: Sequence[RangeModel], held_out: Sequence[Cohorts]
+) -> list[Confusion]:
+    """Test each model on its own cohorts of the cached rows, all in one pass."""
 
-    def add(total: np.ndarray, block: LabelledBlock) -> None:
-        if cohort in (None, block.cohort):
-            total += len(block.labels), (model.predict(block.vectors) == block.labels).sum()
+    def add(total: np.ndarray, block: LabelledBlock, cohorts, weights, label_counts) -> None:
+        for at in block.among(cohorts):
+            predictions = RangeModel(weights[at], label_counts[at]).predict(block.vectors)
+            np.add.at(total[at], (block.labels - RANGES[0], predictions - RANGES[0]), 1)
 
-    n_rows, n_correct = passes.sum(add, (2,))
-    return int(n_rows), int(n_correct)
+    tests = [(own, m.weights, m.label_counts) for m, own in zip(models, held_out, strict=True)]
+    return [
+        Confusion(matrix.astype(int))
+        for turn in batched(tests, models_per_pass(rows.width))
+        for matrix in rows.sum(add, (len(turn), len(RANGES), len(RANGES)), *zip(*turn))
+    ]
 
 
 def model_table(spark: SparkSession, layout: FeatureLayout, model: RangeModel) -> DataFrame:
@@ -135,11 +128,3 @@ def read_model_table(table: DataFrame) -> tuple[FeatureLayout, RangeModel]:
     _, features, terms, weights, label_counts = zip(*slots, intercept)
     layout = FeatureLayout(tuple(zip(features[:-1], terms[:-1])))
     return layout, RangeModel(np.array(weights).T.copy(), np.array(label_counts[-1]))
-
-
-def _confusion_batch(model: int, labels: np.ndarray, predictions: np.ndarray) -> pa.RecordBatch:
-    base = RANGES[-1] + 1
-    counts = np.bincount(labels * base + predictions)
-    cells = np.flatnonzero(counts)
-    columns = [np.full(len(cells), model), *np.divmod(cells, base), counts[cells]]
-    return pa.record_batch(columns, ["model", "label", "prediction", "n_rows"])

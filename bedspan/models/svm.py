@@ -10,18 +10,18 @@ from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from bedspan.models.blocks import LabelledBlock, passes_over
-from bedspan.models.descent import LossSums, minimize_hinge, pull_at
+from bedspan.models.blocks import Cohorts, LabelledBlock, Passes, passes_over
+from bedspan.models.descent import Losses, minimize_hinge, pull_at
 from bedspan.models.linear import RangeModel, models_per_pass
-from bedspan.operators.encoding import vector_width
 from bedspan.schema import RANGES
 
 # Accuracy levels off well before the objective does; this many passes suffice for predicting.
 DEFAULT_PASSES = 10
 
-_RANGES = np.array(RANGES)[:, None]
+# Working on this many problems at a time keeps a block's scores in the processor's cache.
+_PROBLEMS_AT_ONCE = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,7 +36,7 @@ class SvmSpec:
     reg_param: float = 0.0002
     standardized: bool = False
     balanced: bool = False
-    cohorts: frozenset[int] | None = None
+    cohorts: Cohorts = None
     slots: frozenset[int] | None = None
     prior: np.ndarray | None = None
 
@@ -58,60 +58,25 @@ class SvmFit(RangeModel):
     converged: np.ndarray
 
 
-def fit_svms(
-    rows: DataFrame,
-    specs: Sequence[SvmSpec],
-    cohort: Column | None = None,
-    max_passes: int = DEFAULT_PASSES,
-) -> list[SvmFit]:
-    """Fit every spec on encoded, labelled rows. `cohort` gives each row its cohort number."""
-    width = vector_width(rows)
-    with passes_over(rows, cohort) as passes:
-        turns = batched(specs, models_per_pass(width))
-        return [fit for turn in turns for fit in fit_together(passes.sum, width, turn, max_passes)]
+def fit_svm(rows: DataFrame, spec: SvmSpec = SvmSpec(), max_passes: int = DEFAULT_PASSES) -> SvmFit:
+    """Fit one classifier on all of some encoded, labelled rows."""
+    with passes_over(rows) as passes:
+        return fit_svms(passes, [spec], max_passes)[0]
 
 
-def fit_together(
-    sum_blocks: Callable[..., np.ndarray],
-    width: int,
+def fit_svms(
+    rows: Passes | LabelledBlock,
     specs: Sequence[SvmSpec],
     max_passes: int = DEFAULT_PASSES,
+    polish: bool = False,
 ) -> list[SvmFit]:
-    """Fit specs in shared passes, each made by `sum_blocks` as in `Passes.sum`."""
-    n_specs, n_ranges = len(specs), len(RANGES)
-    cohorts = [spec.cohorts for spec in specs]
-    moments = sum_blocks(_add_moments, (n_specs, n_ranges + 2 * width), cohorts)
-    counts, totals, squares = np.split(moments, [n_ranges, n_ranges + width], axis=1)
-    n = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    variance = np.maximum(squares - totals * (totals / n), 0) / np.maximum(n - 1, 1)
-    variance *= [_usable(spec, width) for spec in specs]
-    penalty = np.array(
-        [spec.reg_param * (own if spec.standardized else own > 0) for spec, own in zip(specs, variance)]
-    )
-    shares = np.where([[spec.balanced] for spec in specs], balancing_weights(counts), 1.0)
-    mass = np.maximum((shares * counts).sum(axis=1), 1)[:, None, None]
-    priors = np.array(
-        [np.zeros((n_ranges, width + 1)) if spec.prior is None else spec.prior for spec in specs]
-    )
+    """Fit every spec on its cohorts of the cached rows, in shared passes.
 
-    def measure(weights: np.ndarray, smoothing: np.ndarray) -> LossSums:
-        shared = weights.reshape(priors.shape) + priors, smoothing.reshape(n_specs, n_ranges, 1)
-        shape = (n_specs, n_ranges, width + len(LossSums._fields))
-        sums = sum_blocks(_add_losses, shape, cohorts, shares, *shared) / mass
-        return LossSums(*np.hsplit(sums.reshape(len(weights), -1), range(width + 1, shape[2])))
-
-    per_problem = [np.repeat(values, n_ranges, axis=0) for values in (totals / n, variance, penalty)]
-    solution = minimize_hinge(measure, *per_problem, max_passes)
-    return [
-        SvmFit(*parts)
-        for parts in zip(
-            solution.weights.reshape(priors.shape) + priors,
-            counts.astype(int),
-            np.sqrt(variance),
-            solution.hinge.reshape(n_specs, n_ranges),
-            solution.solved.reshape(n_specs, n_ranges),
-        )
-    ]
+    A fit that has converged drops out of the passes, unless it is to `polish` its weights for as
+    long as the others need.
+    """
+    turns = batched(specs, models_per_pass(rows.width))
+    return [fit for turn in turns for fit in _fit_together(rows, turn, max_passes, polish)]
 
 
 def balancing_weights(label_counts: np.ndarray) -> np.ndarray:
@@ -119,33 +84,78 @@ def balancing_weights(label_counts: np.ndarray) -> np.ndarray:
     return label_counts.sum(axis=-1, keepdims=True) / (len(RANGES) * np.maximum(label_counts, 1))
 
 
-def _usable(spec: SvmSpec, width: int) -> np.ndarray:
-    return np.ones(width, bool) if spec.slots is None else np.isin(np.arange(width), list(spec.slots))
+def _fit_together(
+    rows: Passes | LabelledBlock, specs: Sequence[SvmSpec], max_passes: int, polish: bool
+) -> list[SvmFit]:
+    """Spell each spec out as four binary problems, and solve them all at once."""
 
+    def per_problem(per_spec: Sequence) -> np.ndarray:
+        return np.repeat(per_spec, len(RANGES), axis=0)
 
-def _learners(block: LabelledBlock, cohorts: Sequence[frozenset[int] | None]) -> list[int]:
-    return [index for index, own in enumerate(cohorts) if own is None or block.cohort in own]
+    counts, mean, variance = _moments(rows, specs)
+    standardized = [[spec.standardized] for spec in specs]
+    penalty = [[spec.reg_param] for spec in specs] * np.where(standardized, variance, variance > 0)
+    shares = np.where([[spec.balanced] for spec in specs], balancing_weights(counts), 1.0)
+    mass = per_problem(np.maximum((shares * counts).sum(axis=1, keepdims=True), 1))
+    cohorts = per_problem([spec.cohorts for spec in specs])
+    signed_shares = np.tile(2 * np.eye(len(RANGES)) - 1, (len(specs), 1)) * per_problem(shares)
+    fresh = np.zeros((len(RANGES), rows.width + 1))
+    priors = np.vstack([fresh if spec.prior is None else spec.prior for spec in specs])
+    # A prior already has its intercepts; for even shares the search starts from no change.
+    has_prior = per_problem([[spec.prior is not None] for spec in specs])
+    positive_share = np.where(has_prior, 0.5, (shares * counts).reshape(-1, 1) / mass)
+
+    def measure(chosen: np.ndarray, weights: np.ndarray, smoothing: np.ndarray) -> Losses:
+        shape = (len(chosen), rows.width + len(Losses._fields))
+        problems = cohorts[chosen], signed_shares[chosen], weights + priors[chosen], smoothing
+        sums = rows.sum(_add_losses, shape, *problems)
+        return Losses(*np.hsplit(sums / mass[chosen], range(rows.width + 1, shape[1])))
+
+    per_slot = map(per_problem, (mean, variance, penalty))
+    solution = minimize_hinge(measure, positive_share, *per_slot, max_passes, polish)
+    solution = solution._replace(weights=solution.weights + priors)
+    weights, hinge, solved = (np.split(part, len(specs)) for part in solution)
+    return list(map(SvmFit, weights, counts.astype(int), np.sqrt(variance), hinge, solved))
+
+
+def _moments(rows: Passes | LabelledBlock, specs: Sequence[SvmSpec]) -> list[np.ndarray]:
+    """Per spec: its label counts, slot means and sample variances, 0 for slots it may not use."""
+    shape = (len(specs), len(RANGES) + 2 * rows.width)
+    sums = rows.sum(_add_moments, shape, [spec.cohorts for spec in specs])
+    counts, totals, squares = np.hsplit(sums, [len(RANGES), len(RANGES) + rows.width])
+    n = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    variance = np.maximum(squares - totals * (totals / n), 0) / np.maximum(n - 1, 1)
+    for spec, own in zip(specs, variance):
+        if spec.slots is not None:
+            own *= np.isin(np.arange(rows.width), list(spec.slots))
+    return [counts, totals / n, variance]
 
 
-def _add_moments(total: np.ndarray, block: LabelledBlock, cohorts) -> None:
-    """Add a block's label counts, slot sums and sums of squares to the specs that learn from it."""
-    ones = np.ones((1, block.vectors.n_rows))
-    total[_learners(block, cohorts)] += np.concatenate(
+def _add_moments(total: np.ndarray, block: LabelledBlock, cohorts: Sequence[Cohorts]) -> None:
+    ones = np.ones((1, len(block.labels)))
+    total[block.among(cohorts)] += np.concatenate(
         [
-            (block.labels == _RANGES).sum(axis=1),
+            np.bincount(block.labels - RANGES[0], minlength=len(RANGES)),
             block.vectors.weighted_sums(ones)[0, :-1],
             block.vectors.map_amounts(np.square).weighted_sums(ones)[0, :-1],
         ]
     )
 
 
-def _add_losses(total: np.ndarray, block: LabelledBlock, cohorts, shares, weights, smoothing) -> None:
-    """Add a block's part of the `LossSums` to the specs that learn from it."""
-    sign = np.where(block.labels == _RANGES, 1.0, -1.0)
-    for spec in _learners(block, cohorts):
-        share = shares[spec][block.labels - RANGES[0]]
-        shortfall = 1 - sign * block.vectors.scores(weights[spec])
-        pull = pull_at(shortfall, smoothing[spec])
+def _add_losses(
+    total: np.ndarray,
+    block: LabelledBlock,
+    cohorts: Sequence[Cohorts],
+    signed_shares: np.ndarray,
+    weights: np.ndarray,
+    smoothing: np.ndarray,
+) -> None:
+    """Add a block's part of the `Losses` to the problems that learn from it."""
+    for chosen in map(list, batched(block.among(cohorts), _PROBLEMS_AT_ONCE)):
+        signed_share = signed_shares[chosen].take(block.labels - RANGES[0], axis=1)
+        share = np.abs(signed_share)
+        shortfall = 1 - np.sign(signed_share) * block.vectors.scores(weights[chosen])
+        pull = pull_at(shortfall, smoothing[chosen])
         per_row = np.maximum(shortfall, 0), pull, pull * pull, pull * shortfall
-        gradient = block.vectors.weighted_sums(pull * (sign * -share))
-        total[spec] += np.column_stack([gradient, *(values @ share for values in per_row)])
+        total[chosen, : -len(per_row)] -= block.vectors.weighted_sums(pull * signed_share)
+        total[chosen, -len(per_row) :] += np.column_stack([np.vecdot(x, share) for x in per_row])

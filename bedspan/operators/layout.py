@@ -50,7 +50,7 @@ class FeatureLayout:
     @classmethod
     def covering(cls, layouts: Iterable[Self]) -> Self:
         """A layout that has a slot for every term of the given ones."""
-        slots = dict.fromkeys(slot for layout in layouts for slot in layout.slots)
+        slots = dict.fromkeys(slot for part in [cls.build({}, {}), *layouts] for slot in part.slots)
         return cls(tuple(sorted(slots, key=lambda slot: FEATURES.index(slot[0]))))
 
     @classmethod

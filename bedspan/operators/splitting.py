@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions import draws
 
+HELD_OUT = -1
+
 
 def deal(
     stays: DataFrame,
@@ -29,9 +31,9 @@ def train_rows(dealt: DataFrame) -> DataFrame:
     return dealt.where("subset = 'train'")
 
 
-def held_out_rows(dealt: DataFrame) -> DataFrame:
-    """The rows kept back for testing."""
-    return dealt.where("subset = 'test'")
+def train_cohort(number: Column) -> Column:
+    """A cohort number for fitting and testing on the same cache: `number`, or `HELD_OUT`."""
+    return F.when(F.col("subset") == "train", number).otherwise(HELD_OUT)
 
 
 def with_subset_sizes(dealt: DataFrame) -> DataFrame:

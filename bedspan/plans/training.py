@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.models import challengers, inspection, spectral, studies, tuning
+from bedspan.models.blocks import passes_over
 from bedspan.models.hospitals import predict_by_hospital
 from bedspan.models.linear import score
-from bedspan.models.svm import SvmSpec, balancing_weights, fit_svms
+from bedspan.models.svm import SvmSpec, balancing_weights, fit_svm
 from bedspan.operators.layout import learn_layout
 from bedspan.operators.splitting import train_rows
 from bedspan.plans import inputs
@@ -18,13 +19,14 @@ EXPORTED_REG_PARAM = 0.1
 
 def tune_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracy of ten settings; `tuning.grid_search` also returns the refitted best."""
-    return tuning.grid_search(inputs.encoded_stays(spark, data_dir)).to_table(spark)
+    with passes_over(inputs.encoded_stays(spark, data_dir), F.col("fold")) as passes:
+        return tuning.grid_search(passes).to_table(spark)
 
 
 def svm_predict_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's scores and range from one one-vs-rest SVM fitted on the train rows."""
     rows = inputs.encoded_stays(spark, data_dir)
-    (model,) = fit_svms(train_rows(rows), [SvmSpec()])
+    model = fit_svm(train_rows(rows))
     return score(rows, model).select("record_id", "label", "subset", "prediction", *SCORES)
 
 
@@ -44,7 +46,7 @@ def long_stay_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of an SVM to which all ranges weigh the same, however rare long stays are."""
     rows = inputs.encoded_stays(spark, data_dir)
-    (model,) = fit_svms(train_rows(rows), [SvmSpec(balanced=True)])
+    model = fit_svm(train_rows(rows), SvmSpec(balanced=True))
     weight = F.element_at(F.lit(balancing_weights(model.label_counts).tolist()), F.col("label"))
     class_weight = F.when(F.col("subset") == "train", weight).alias("class_weight")
     return score(rows, model).select("record_id", "label", "subset", class_weight, "prediction")

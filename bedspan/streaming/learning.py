@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bedspan.models.blocks import passes_over
-from bedspan.models.linear import RangeModel, count_hits
-from bedspan.models.svm import SvmSpec, fit_together
+from bedspan.models.linear import RangeModel, validate
+from bedspan.models.svm import SvmSpec, fit_svms
 from bedspan.operators.cleaning import labelled
 from bedspan.operators.encoding import encode_hashed
 from bedspan.operators.small import fetch, small_table
@@ -92,12 +92,12 @@ class OnlineSvm:
     def _learn(self, stays: DataFrame, batch_id: int) -> None:
         old = self.model(before=batch_id)
         with passes_over(encode_hashed(stays, HASHED_SLOTS)) as passes:
-            n_rows, n_correct = count_hits(passes, old)
+            (tested,) = validate(passes, [old], [None])
             inertia = 2 + old.n_train**0.5 / 10
-            spec = SvmSpec(reg_param=inertia / max(n_rows, 1), prior=old.weights)
-            (new,) = fit_together(passes.sum, HASHED_SLOTS, [spec])
+            spec = SvmSpec(reg_param=inertia / max(tested.n_rows, 1), prior=old.weights)
+            (new,) = fit_svms(passes, [spec])
         n_majority = int(new.label_counts[old.label_counts.argmax()])
-        tested = (n_correct, n_majority) if old.n_train else (None, None)
+        hits = (tested.n_correct, n_majority) if old.n_train else (None, None)
         learned = (old.label_counts + new.label_counts).tolist(), list(new.weights)
-        row = (batch_id, n_rows, old.n_train, *tested, *learned)
+        row = (batch_id, tested.n_rows, old.n_train, *hits, *learned)
         self._table.commit(small_table(self._spark, [row], self._columns), batch_id)
