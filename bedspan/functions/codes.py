@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from bedspan.schema import NO_CODE
 
+# The white space that is deleted from code lists: that of ASCII, so no-break spaces stay.
+WHITE_SPACE = " \t\n\v\f\r"
+
 
 def without_white_space(code_list: str) -> Column:
-    """The list without ASCII white space, also inside codes. No-break spaces stay."""
-    return F.regexp_replace(code_list, r"\s+", "")
+    """The list without white space, also inside codes."""
+    # Six plain replacements cost a fraction of one regular expression.
+    text = code_list
+    for blank in WHITE_SPACE:
+        text = f"replace({text}, chr({ord(blank)}))"
+    return F.expr(text)
 
 
 def clean_list(code_list: str) -> Column:
@@ -18,9 +25,14 @@ def clean_list(code_list: str) -> Column:
     return F.collate(F.lower(F.collate(filled, "UNICODE")), "UTF8_BINARY")
 
 
+def pieces(code_list: str) -> Column:
+    """What stands between the commas of the clean list. All pieces but empty ones are tokens."""
+    return F.split(clean_list(code_list), ",")
+
+
 def tokens(code_list: str) -> Column:
     """The codes of a list in their order, repeats included. A list of only commas has none."""
-    return F.array_remove(F.split(clean_list(code_list), ","), "")
+    return F.array_remove(pieces(code_list), "")
 
 
 def main_diagnosis() -> Column:

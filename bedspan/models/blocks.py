@@ -1,185 +1,101 @@
-"""Feature vectors cached in blocks, for fits that sum something over all rows many times."""
+"""The feature vectors of a few thousand stays, arranged for multiplying by many weight vectors."""
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from bedspan.operators.encoding import vector_width
-from bedspan.operators.small import cached
+from bedspan.operators.encoding import Entries
 
-# Slots present in more than this share of a block's rows are multiplied as a dense matrix.
-_DENSE_SHARE = 1 / 32
-# Partial sums are added up in a tree with this many inputs to each node.
-_FAN_IN = 16
-_TASKS_PER_CORE = 4
-_PAYLOAD = "payload binary"
-
-# A choice of rows by their cohort numbers; None chooses all rows.
-Cohorts = frozenset[int] | None
+# Slots that occur at least once in this many rows are multiplied as a dense matrix.
+_DENSE_ONE_IN = 32
 
 
 class Block(NamedTuple):
-    """The vectors of a few thousand rows, followed by one more slot that is 1 on every row."""
+    """Stays of one cohort. Cohorts, such as folds, let several models learn from different rows.
+
+    Every vector has one more slot that is always 1, for the intercept. The few common slots form a
+    dense matrix. The many rare ones are listed twice, by row and by slot; see `_in_layers`.
+    """
 
+    cohort: int
+    labels: np.ndarray
     common_slots: np.ndarray
     common: np.ndarray
-    rare_rows: np.ndarray
-    rare_slots: np.ndarray
-    rare_amounts: np.ndarray
+    rare_by_row: tuple[np.ndarray, ...]
+    rare_by_slot: tuple[np.ndarray, ...]
+    squares: np.ndarray
 
     @classmethod
-    def of(cls, vectors: pa.StructArray, width: int) -> Self:
-        """Convert unwrapped `pyspark.ml` vectors, which must be sparse and `width` slots long."""
-        if not set(vectors.field("size").unique().to_pylist()) <= {width}:
-            raise ValueError(f"expected sparse vectors of {width} slots")
-        lengths = vectors.field("indices").value_lengths().to_numpy()
-        rows = np.repeat(np.arange(len(vectors)), lengths)
-        slots = vectors.field("indices").flatten().to_numpy()
-        amounts = vectors.field("values").flatten().to_numpy()
-        is_common = np.bincount(slots, minlength=width) > _DENSE_SHARE * len(vectors)
+    def of(cls, entries: Entries, labels: np.ndarray, cohort: int = 0) -> Self:
+        """Arrange the vectors of labelled stays. `squares` sums each slot's squared amounts."""
+        n_rows, width, rows, slots, amounts = entries
+        is_common = np.bincount(slots, amounts, width) * _DENSE_ONE_IN > n_rows
         common_slots = np.append(np.flatnonzero(is_common), width)
-        common = np.zeros((len(common_slots), len(vectors)))
         dense = is_common[slots]
-        common[np.searchsorted(common_slots, slots[dense]), rows[dense]] = amounts[dense]
-        common[-1] = 1
-        return cls(common_slots, common, rows[~dense], slots[~dense], amounts[~dense])
-
-    @property
-    def width(self) -> int:
-        return int(self.common_slots[-1])
-
-    @property
-    def n_rows(self) -> int:
-        return self.common.shape[1]
+        common = np.zeros((n_rows, len(common_slots)), np.min_scalar_type(amounts.max(initial=1)))
+        common[rows[dense], np.cumsum(is_common)[slots[dense]] - 1] = amounts[dense]
+        common[:, -1] = 1
+        rare_rows, rare_slots = (np.repeat(at[~dense], amounts[~dense]) for at in (rows, slots))
+        return cls(
+            int(cohort),
+            _narrow(labels),
+            common_slots,
+            common,
+            _in_layers(rare_rows, rare_slots),
+            _in_layers(rare_slots, rare_rows),
+            _narrow(np.bincount(slots, amounts * amounts, width)),
+        )
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        """The dot products of each row of `weights` with every vector."""
-        scores = weights[:, self.common_slots] @ self.common.astype(float)
-        rows, slots, amounts = self._rare()
-        for score, weight in zip(scores, weights):
-            score += np.bincount(rows, weight[slots] * amounts, self.n_rows)
+        """For each row of `weights`, a column with its dot product with every vector."""
+        by_slot = np.ascontiguousarray(weights.T)
+        scores = self.common.astype(float) @ by_slot[self.common_slots]
+        _add_layers(scores, by_slot, *self.rare_by_row)
         return scores
 
     def weighted_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        """For each row of `row_weights`, the sum of the vectors weighted by it."""
-        sums = np.empty((len(row_weights), self.width + 1))
-        rows, slots, amounts = self._rare()
-        for total, weight in zip(sums, row_weights):
-            total[:] = np.bincount(slots, weight[rows] * amounts, len(total))
-        sums[:, self.common_slots] = row_weights @ self.common.T.astype(float)
-        return sums
-
-    def map_amounts(self, change: Callable[[np.ndarray], np.ndarray]) -> Self:
-        """This block with a function that keeps 0 and 1 applied to every amount."""
-        return self._replace(
-            common=change(self.common.astype(float)),
-            rare_amounts=change(self.rare_amounts.astype(float)),
-        )
-
-    def _rare(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self.rare_rows.astype(int), self.rare_slots.astype(int), self.rare_amounts.astype(float)
-
-
-class LabelledBlock(NamedTuple):
-    """Rows of one cohort. Cohorts, such as folds, let models learn from different rows."""
-
-    cohort: int
-    labels: np.ndarray
-    vectors: Block
-
-    @property
-    def width(self) -> int:
-        return self.vectors.width
-
-    def among(self, choices: Sequence[Cohorts]) -> list[int]:
-        """The positions of the choices that include this block."""
-        return [at for at, own in enumerate(choices) if own is None or self.cohort in own]
-
-    def sum(self, add: Callable[..., None], shape: tuple[int, ...], *shared) -> np.ndarray:
-        """As `Passes.sum`, over this block alone."""
-        total = np.zeros(shape)
-        add(total, self, *shared)
-        return total
-
-
-class Passes:
-    """Sums over all cached blocks. Tasks receive only `shared` values and return only sums."""
-
-    def __init__(self, packed: DataFrame, width: int):
-        self.width = width
-        most = _TASKS_PER_CORE * packed.sparkSession.sparkContext.defaultParallelism
-        self._n_tasks = min(packed.rdd.getNumPartitions(), most)
-        self._packed = packed.coalesce(most) if self._n_tasks == most else packed
-
-    def sum(self, add: Callable[..., None], shape: tuple[int, ...], *shared) -> np.ndarray:
-        """Call `add(total, block, *shared)` for every block, on totals that start as zeros."""
-        sent = self._packed.sparkSession.sparkContext.broadcast(shared)
-
-        def add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape)
-            for payload in _payloads(batches):
-                cohort, labels, *arrays = pickle.loads(payload)
-                add(total, LabelledBlock(cohort, labels, Block(*arrays)), *sent.value)
-            yield _as_batch(total.tobytes())
-
-        def add_totals(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros(shape)
-            for payload in _payloads(batches):
-                total += np.frombuffer(payload).reshape(shape)
-            return total
-
-        try:
-            partial, n_partial = self._packed.mapInArrow(add_blocks, _PAYLOAD), self._n_tasks
-            while n_partial > _FAN_IN:
-                n_partial = -(-n_partial // _FAN_IN)
-                partial = partial.repartition(n_partial).mapInArrow(
-                    lambda batches: [_as_batch(add_totals(batches).tobytes())], _PAYLOAD
-                )
-            return add_totals(partial.toArrow().to_batches())
-        finally:
-            sent.destroy()
-
-
-@contextmanager
-def passes_over(rows: DataFrame, cohort: Column | None = None) -> Iterator[Passes]:
-    """Cache encoded, labelled rows until the `with` statement ends, each with a `cohort` number."""
-    width = vector_width(rows)
-    slim = rows.select(
-        (F.lit(0) if cohort is None else cohort).alias("cohort"),
-        "label",
-        F.unwrap_udt("features").alias("vector"),
-    )
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = np.unique(batch["cohort"].to_numpy(), return_index=True, return_counts=True)
-            for number, start, length in zip(*runs):
-                run = batch.slice(start, length)
-                arrays = run["label"].to_numpy(), *Block.of(run["vector"], width)
-                yield _as_batch(pickle.dumps((int(number), *map(_narrowed, arrays))))
-
-    in_runs = slim if cohort is None else slim.sortWithinPartitions("cohort")
-    with cached(in_runs.mapInArrow(pack, _PAYLOAD)) as packed:
-        yield Passes(packed, width)
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """The values in the smallest unsigned type that holds them exactly, if there is one."""
-    if values.size == 0 or not (0 <= values.min() and values.max() < 2**32):
-        return values
-    narrow = values.astype(np.min_scalar_type(int(values.max())))
-    return narrow if np.array_equal(narrow, values) else values
-
-
-def _as_batch(payload: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"payload": pa.array([payload], pa.binary())})
-
-
-def _payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
-    return (cell.as_buffer() for batch in batches for cell in batch["payload"])
+        """For each column of `row_weights`, a row with the sum of the vectors weighted by it."""
+        sums = np.zeros((len(self.squares) + 1, row_weights.shape[1]))
+        sums[self.common_slots] = self.common.astype(float).T @ row_weights
+        _add_layers(sums, row_weights, *self.rare_by_slot)
+        return sums.T
+
+    def totals(self) -> np.ndarray:
+        """The sum of the vectors, which ends with their number."""
+        return self.weighted_sums(np.ones((len(self.labels), 1)))[0]
+
+
+def _in_layers(targets: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Order (target, source) pairs so that a sparse product takes a few large array operations.
+
+    The targets are sorted by falling number of sources. Layer k holds the k-th source of all
+    targets that have one, so it lines up with the head of the targets ("jagged diagonals").
+    Returns the sorted targets, the sources layer by layer, and where each layer ends.
+    """
+    lengths = np.bincount(targets)
+    longest_first = np.argsort(-lengths, kind="stable")
+    order = np.argsort(_narrow(targets), kind="stable")
+    targets, sources = targets[order], sources[order]
+    layer = np.arange(len(targets)) - (np.cumsum(lengths) - lengths)[targets]
+    sizes = np.bincount(layer)
+    ends = np.cumsum(sizes)
+    layered = np.empty_like(sources)
+    layered[(ends - sizes)[layer] + np.argsort(longest_first)[targets]] = sources
+    return _narrow(longest_first[: np.count_nonzero(lengths)]), _narrow(layered), ends
+
+
+def _add_layers(
+    sums: np.ndarray, table: np.ndarray, targets: np.ndarray, sources: np.ndarray, ends: np.ndarray
+) -> None:
+    """Add to each target's row of `sums` the rows of `table` that are its sources."""
+    added = np.zeros((len(targets), table.shape[1]))
+    start = 0
+    for end in ends.tolist():
+        added[: end - start] += table.take(sources[start:end], axis=0)
+        start = end
+    sums[targets] += added
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them, to keep the cache small."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))

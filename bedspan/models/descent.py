@@ -1,49 +1,37 @@
-"""Choosing the next weights to try, for many hinge-loss problems side by side.
+"""Choosing the next weights to try for one binary SVM, from what the last pass measured.
 
-This sees sums over the rows, never rows. Each problem is one row of every array here, so one pass
-over the data advances all of them. The method is L-BFGS (Nocedal 1980) within a trust region, on
-a hinge whose corner is smoothed less and less as the minimum nears (Chapelle 2007). The duality
-gap tells when a problem is solved and can leave the passes.
+The solver sees sums over the rows, never rows, and asks for exactly one trial per pass. That is
+what lets many fits share their passes. The method is L-BFGS (Nocedal 1980) within a trust region,
+on a hinge whose corner is smoothed less and less as the minimum nears (Chapelle 2007). A lower
+bound on the minimum tells when a problem is solved and can leave the passes.
 """
 
-from collections.abc import Callable
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
 
-# A problem is solved when its objective is this close to a lower bound on the minimum.
+# A problem is solved when its objective is this close to the lower bound.
 RELATIVE_GAP = 0.015
 ABSOLUTE_GAP = 0.004
 
 _HISTORY = 6
 _FIRST_SMOOTHING = 1.0
+_LEAST_SMOOTHING = 1e-4
 _WEIGHT_STEP = 2.0**-22
 
 
 class Losses(NamedTuple):
-    """Means over each problem's rows, where a row's shortfall is 1 - y * score.
+    """Means over a problem's rows at the trial weights.
 
-    A row's `pull` is the slope of the smoothed hinge at its shortfall, from 0 to 1.
+    `gradient` belongs to the `smoothed` hinge. A plane with that slope and the height `plane` at
+    the trial lies below the true `hinge` loss everywhere.
     """
 
     gradient: np.ndarray
-    hinge: np.ndarray
-    pull: np.ndarray
-    pull_squared: np.ndarray
-    pulled_shortfall: np.ndarray
-
-
-class Solution(NamedTuple):
-    """Per problem: weights with the intercept last, their mean hinge loss, and if it is solved."""
-
-    weights: np.ndarray
-    hinge: np.ndarray
-    solved: np.ndarray
-
-
-def pull_at(shortfall: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
-    """The slope of the hinge when its corner is spread over an interval `smoothing` wide."""
-    return np.clip(shortfall * (1 / smoothing) + 0.5, 0, 1)
+    hinge: float
+    smoothed: float
+    plane: float
 
 
 def on_grid(weights: np.ndarray) -> np.ndarray:
@@ -54,175 +42,133 @@ def on_grid(weights: np.ndarray) -> np.ndarray:
     return np.rint(weights / _WEIGHT_STEP) * _WEIGHT_STEP
 
 
-def minimize_hinge(
-    measure: Callable[[np.ndarray, np.ndarray, np.ndarray], Losses],
-    positive_share: np.ndarray,
-    mean: np.ndarray,
-    variance: np.ndarray,
-    penalty: np.ndarray,
-    max_passes: int,
-    polish: bool = False,
-) -> Solution:
-    """Minimise mean hinge loss + sum(penalty * weight^2) / 2 in at most `max_passes` passes.
-
-    `measure(problems, weights, smoothing)` makes one pass for the problems still open. `mean`,
-    `variance` and `penalty` have a column per slot. Slots without variance keep weight 0, and the
-    intercept is not penalised. With `polish`, solved problems go on improving until all are solved.
+class HingeDescent:
+    """Minimises mean hinge loss + sum(penalty * weight^2) / 2, with an unpenalised intercept.
+
+    Measure the `Losses` at `trial` and `smoothing`, hand them to `observe`, and repeat until
+    `solved` or out of passes. `weights`, which end with the intercept, and their `hinge` loss are
+    the best seen so far. Every slot must have a positive `variance` and `penalty`.
     """
-    mean, scale, penalty = _extended(mean, 0), _extended(variance, 1), _extended(penalty, 0)
-    problems = np.arange(len(mean))
-    best = Solution(np.zeros_like(mean), np.zeros(len(mean)), np.zeros(len(mean), bool))
-    lowest = np.full((len(mean), 1), np.inf)
-    smoothing = np.full((len(mean), 1), _FIRST_SMOOTHING)
-    # The search works on centred features, which frees the intercept from the other weights.
-    search = _QuasiNewton(scale, penalty, _lone_intercept(positive_share, smoothing))
-    floor = _LowerBound(_divide(scale > 0, penalty))
-
-    for _ in range(max_passes):
-        trial = search.point + search.step
-        weights = on_grid(_extended(trial[:, :-1], trial[:, -1:] - _dot(trial, mean)))
-        losses = measure(problems, weights, smoothing)
-        slope = losses.gradient - mean * losses.gradient[:, -1:]
-        restraint = search.penalty * trial
-        cost = _dot(restraint, trial) / 2
-
-        improved = (losses.hinge + cost < lowest)[:, 0]
-        best.weights[problems[improved]] = weights[improved]
-        best.hinge[problems[improved]] = losses.hinge[improved, 0]
-        lowest = np.minimum(lowest, losses.hinge + cost)
-        bound = floor.raise_by(losses.pull, slope, search.point[:, -1:])
-        best.solved[problems] |= (lowest - bound <= RELATIVE_GAP * bound + ABSOLUTE_GAP)[:, 0]
-        if best.solved.all():
-            break
-
-        smoothed = losses.pulled_shortfall + smoothing * (losses.pull - losses.pull_squared) / 2
-        moved = search.advance(smoothed + cost, slope + restraint, smoothing)
+
+    def __init__(
+        self, mean: np.ndarray, variance: np.ndarray, penalty: np.ndarray, positive_share: float
+    ):
+        # The search works on centred features, which frees the intercept from the other weights.
+        self._mean, self._penalty = np.append(mean, 0), np.append(penalty, 0)
+        start = np.append(np.zeros(len(mean)), _lone_intercept(positive_share))
+        self._search = _QuasiNewton(start, np.append(variance, 1), self._penalty)
+        self._floor = _LowerBound(penalty)
+        self._lowest = np.inf
+        self.smoothing = _FIRST_SMOOTHING
+        self.trial = self.weights = on_grid(start)
+        self.hinge = 0.0
+        self.solved = False
+
+    def observe(self, losses: Losses) -> None:
+        """Take in the outcome of the trial and choose the next one."""
+        centred = self._search.trial()
+        slope = losses.gradient - self._mean * losses.gradient[-1]
+        restraint = self._penalty * centred
+        cost = restraint @ centred / 2
+        if losses.hinge + cost < self._lowest:
+            self._lowest, self.weights, self.hinge = losses.hinge + cost, self.trial, losses.hinge
+
+        bound = self._floor.raise_by(losses.plane - slope @ centred, slope, self._search.point[-1])
+        self.solved = bool(self._lowest - bound <= RELATIVE_GAP * bound + ABSOLUTE_GAP)
+
+        moved = self._search.advance(losses.smoothed + cost, slope + restraint, self.smoothing)
         # Sharpen the hinge once smoothing accounts for more of the gap than the search does.
-        smoothing_gap = losses.hinge - losses.pulled_shortfall
-        sharpen = moved & (floor.drop(slope + restraint) < smoothing_gap) & (smoothing > 1e-4)
-        smoothing = np.where(sharpen, smoothing / 4, smoothing)
-        search.measure_again(sharpen)
-
-        is_open = ~best.solved[problems]
-        if not (polish or is_open.all()):
-            problems, mean, lowest, smoothing = _rows(is_open, problems, mean, lowest, smoothing)
-            search.keep(is_open)
-            floor.keep(is_open)
-    return best
-
-
-class _PerProblem:
-    """State whose arrays all have one row per open problem."""
-
-    def keep(self, which: np.ndarray) -> None:
-        for name, value in vars(self).items():
-            if isinstance(value, np.ndarray):
-                setattr(self, name, value[which])
-
-
-class _QuasiNewton(_PerProblem):
-    """L-BFGS with one trial per pass. A failed trial shrinks the radius, yet adds curvature."""
-
-    def __init__(self, scale: np.ndarray, penalty: np.ndarray, intercept: np.ndarray):
-        self._scale, self.penalty = scale, penalty
-        self.point = _extended(np.zeros_like(scale[:, :-1]), intercept)
-        self.step = self._gradient = np.zeros_like(scale)
-        self._value = np.full((len(scale), 1), np.inf)
-        self._radius = np.full_like(self._value, 2.0)
-        self._curvature = np.ones_like(self._value)
-        self._history = []
-
-    def advance(self, value: np.ndarray, gradient: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
-        """Take in the outcome at `point + step`, choose the next `step` and say who moved."""
-        promised = _dot(self._gradient, self.step)
-        accepted = value <= self._value + 1e-4 * promised
+        is_blunt = self._floor.drop(slope + restraint) < losses.hinge - losses.plane
+        if moved and is_blunt and self.smoothing > _LEAST_SMOOTHING:
+            self.smoothing /= 4
+            self._search.measure_again()
+
+        centred = self._search.trial()
+        self.trial = on_grid(np.append(centred[:-1], centred[-1] - centred @ self._mean))
+
+
+class _QuasiNewton:
+    """L-BFGS without a line search. A failed trial shrinks the radius, yet teaches curvature."""
+
+    def __init__(self, start: np.ndarray, scale: np.ndarray, penalty: np.ndarray):
+        self.point, self._scale, self._penalty = start, scale, penalty
+        self._step = self._gradient = np.zeros_like(start)
+        self._value, self._radius, self._curvature = np.inf, 2.0, 1.0
+        self._history = deque(maxlen=_HISTORY)
+
+    def trial(self) -> np.ndarray:
+        return self.point + self._step
+
+    def advance(self, value: float, gradient: np.ndarray, smoothing: float) -> bool:
+        """Take in the outcome of the trial, choose the next step and say if the point moved."""
         self._learn_curvature(gradient - self._gradient, smoothing)
-        length = self._length(self.step)
-        retreat = np.clip(_divide(-promised, 2 * (value - self._value - promised)), 0.1, 0.5)
-        self._radius = np.where(accepted, np.maximum(self._radius, 2 * length), retreat * length)
-        self.point = self.point + accepted * self.step
-        self._value = np.where(accepted, value, self._value)
-        self._gradient = np.where(accepted, gradient, self._gradient)
-        ascent = self._inverse_hessian_times(self._gradient)
-        self.step = ascent * -np.minimum(1, _divide(self._radius, self._length(ascent)))
+        promised, length = self._gradient @ self._step, self._length(self._step)
+        accepted = value <= self._value + 1e-4 * promised
+        if accepted:
+            self.point, self._value, self._gradient = self.trial(), value, gradient
+            self._radius = max(self._radius, 2 * length)
+        else:
+            parabola_minimum = -promised / (2 * (value - self._value - promised))
+            self._radius = length * min(max(parabola_minimum, 0.1), 0.5)
+        self._step = -self._inverse_hessian_times(self._gradient)
+        if (length := self._length(self._step)) > self._radius:
+            self._step *= self._radius / length
         return accepted
 
-    def measure_again(self, which: np.ndarray) -> None:
+    def measure_again(self) -> None:
         """Stay in place for one pass, because the function has changed."""
-        self.step = self.step * ~which
-        self._value = np.where(which, np.inf, self._value)
-
-    def keep(self, which: np.ndarray) -> None:
-        super().keep(which)
-        self._history = [_rows(which, *memory) for memory in self._history]
+        self._step, self._value = np.zeros_like(self.point), np.inf
 
-    def _length(self, step: np.ndarray) -> np.ndarray:
-        return np.sqrt(_dot(self._scale * step, step))
+    def _length(self, step: np.ndarray) -> float:
+        """How much a step changes a typical row's score."""
+        return np.sqrt(self._scale * step @ step)
 
-    def _learn_curvature(self, change: np.ndarray, smoothing: np.ndarray) -> None:
-        along = _dot(self.step, change)
-        curved = along > 1e-14
-        self._history = [*self._history, (self.step, change, _divide(curved, along))][-_HISTORY:]
-        of_loss = change - self.penalty * self.step
-        estimate = _divide(_dot(_divide(of_loss, self._scale), of_loss), _dot(self.step, of_loss))
-        plausible = np.clip(estimate, 0.05 / smoothing, 4 / smoothing)
-        self._curvature = np.where(curved, plausible, self._curvature)
+    def _learn_curvature(self, change: np.ndarray, smoothing: float) -> None:
+        along = self._step @ change
+        if along > 1e-14:
+            self._history.append((self._step, change, along))
+            of_loss = change - self._penalty * self._step
+            estimate = of_loss / self._scale @ of_loss / max(self._step @ of_loss, 1e-14)
+            self._curvature = min(max(estimate, 0.05 / smoothing), 4 / smoothing)
 
     def _inverse_hessian_times(self, vector: np.ndarray) -> np.ndarray:
-        vector, shares = vector.copy(), []
-        for step, change, inverse in reversed(self._history):
-            shares.append(inverse * _dot(step, vector))
-            vector -= shares[-1] * change
-        vector *= _divide(self._scale > 0, self._curvature * self._scale + self.penalty)
-        for step, change, inverse in self._history:
-            vector += (shares.pop() - inverse * _dot(change, vector)) * step
+        shares = []
+        for step, change, along in reversed(self._history):
+            shares.append(step @ vector / along)
+            vector = vector - shares[-1] * change
+        vector = vector / (self._curvature * self._scale + self._penalty)
+        for step, change, along in self._history:
+            vector = vector + (shares.pop() - change @ vector / along) * step
         return vector
 
 
-class _LowerBound(_PerProblem):
+class _LowerBound:
     """A plane below the mean hinge loss. Every pass yields one, and so does any mix of them."""
 
-    def __init__(self, freedom: np.ndarray):
-        self._freedom = freedom
-        self._height, self._slope = np.zeros((len(freedom), 1)), np.zeros_like(freedom)
+    _MIXES = np.linspace(0, 1, 257)
 
-    def drop(self, slope: np.ndarray) -> np.ndarray:
+    def __init__(self, penalty: np.ndarray):
+        self._freedom = np.append(1 / penalty, 0)
+        self._height, self._slope = 0.0, np.zeros_like(self._freedom)
+
+    def drop(self, slope: np.ndarray) -> float:
         """How far the penalty lets a plane fall, if the intercept moves by at most 1."""
-        return _dot(self._freedom * slope, slope) / 2 + np.abs(slope[:, -1:])
-
-    def raise_by(self, height: np.ndarray, slope: np.ndarray, intercept: np.ndarray) -> np.ndarray:
-        """Mix in a new plane; return the least objective for intercepts near `intercept`."""
-        rise, tilt = height - self._height, slope - self._slope
-        free_tilt = self._freedom * tilt
-        old, new = _dot(self._freedom * self._slope, self._slope), _dot(free_tilt, tilt)
-        cross = _dot(free_tilt, self._slope)
-        mixes = np.linspace(0, 1, 257)[None, :]
-        lean = self._slope[:, -1:] + mixes * tilt[:, -1:]
-        drops = (old + 2 * mixes * cross + mixes**2 * new) / 2 + np.abs(lean)
+        return self._freedom * slope @ slope / 2 + abs(slope[-1])
+
+    def raise_by(self, height: float, slope: np.ndarray, intercept: float) -> float:
+        """Mix in the best share of a new plane; return the least objective near `intercept`."""
+        mixes, rise, tilt = self._MIXES, height - self._height, slope - self._slope
+        free_slope, free_tilt = self._freedom * self._slope, self._freedom * tilt
+        square = [free_tilt @ tilt, 2 * free_tilt @ self._slope, free_slope @ self._slope]
+        lean = self._slope[-1] + mixes * tilt[-1]
+        drops = np.polyval(square, mixes) / 2 + np.abs(lean)
         bounds = self._height + mixes * rise + lean * intercept - drops
-        mix = mixes[0, bounds.argmax(axis=1, keepdims=True)]
+        mix = mixes[bounds.argmax()]
         self._height, self._slope = self._height + mix * rise, self._slope + mix * tilt
-        return bounds.max(axis=1, keepdims=True)
+        return bounds.max()
 
 
-def _lone_intercept(positive_share: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+def _lone_intercept(positive_share: float) -> float:
     """The best intercept without weights: the commoner side pulls as hard as the rarer one."""
-    rarer = np.minimum(positive_share, 1 - positive_share)
-    return np.sign(positive_share - 0.5) * (1 - smoothing * (rarer / (1 - rarer) - 0.5))
-
-
-def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.vecdot(left, right)[:, None]
-
-
-def _divide(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
-    """The quotient where the divisor is positive, else 0."""
-    return dividend / np.where(divisor > 0, divisor, np.inf)
-
-
-def _extended(per_slot: np.ndarray, intercept: float | np.ndarray) -> np.ndarray:
-    return np.hstack([per_slot, np.broadcast_to(intercept, (len(per_slot), 1))])
-
-
-def _rows(which: np.ndarray, *arrays: np.ndarray) -> tuple[np.ndarray, ...]:
-    return tuple(array[which] for array in arrays)
+    rarer = min(positive_share, 1 - positive_share)
+    return np.sign(positive_share - 0.5) * (1 - _FIRST_SMOOTHING * (rarer / (1 - rarer) - 0.5))

@@ -1,4 +1,4 @@
-"""A fitted linear classifier: scoring rows with it, testing many at once, and storing it."""
+"""A fitted linear classifier: scoring stays with it, testing many at once, and storing it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.functions.ranges import best_range
-from bedspan.models.blocks import Block, Cohorts, LabelledBlock, Passes
+from bedspan.models.blocks import Block
+from bedspan.models.passes import Cohorts, Passes, including
+from bedspan.operators.encoding import TermCounter, terms
 from bedspan.operators.layout import LAYOUT_COLUMNS, MAX_SLOTS, FeatureLayout
 from bedspan.operators.small import fetch, small_table
 from bedspan.schema import INTERCEPT, RANGES, SCORES, WEIGHTS
@@ -19,51 +21,78 @@ from bedspan.schema import INTERCEPT, RANGES, SCORES, WEIGHTS
 # The most weights that are broadcast, or summed per task, at once: 16 MB. More models take turns.
 MAX_WEIGHTS = 2_000_000
 INTERCEPT_SLOT = -1
+MODEL_COLUMNS = ", ".join(
+    [LAYOUT_COLUMNS, *(f"{name} double" for name in WEIGHTS), "label_counts array<long>"]
+)
 
+_MODELS_AT_ONCE = 8
 
-def models_per_pass(width: int) -> int:
-    """How many classifiers over `width` slots stay within `MAX_WEIGHTS`."""
-    return max(1, MAX_WEIGHTS // (len(RANGES) * (width + 1)))
+
+def models_per_pass(layout: FeatureLayout) -> int:
+    """How many classifiers over a layout stay within `MAX_WEIGHTS`."""
+    return max(1, MAX_WEIGHTS // (len(RANGES) * (layout.width + 1)))
 
 
 @dataclass(frozen=True, eq=False)
 class RangeModel:
-    """Per range, `weights` that end with the intercept, and the number of its training rows.
+    """Per range, `weights` for the slots of a `layout` and the intercept, and its training rows.
 
     A range without training rows has no score and is never predicted.
     """
 
+    layout: FeatureLayout
     weights: np.ndarray
     label_counts: np.ndarray
 
-    @property
-    def width(self) -> int:
-        return self.weights.shape[1] - 1
+    @staticmethod
+    def from_table(table: DataFrame) -> "RangeModel":
+        """The model that `to_table` described."""
+        columns = table.select("slot", "feature", "term", F.array(*WEIGHTS), "label_counts")
+        intercept, *slots = sorted(fetch(columns, MAX_SLOTS + 1, "slots"))
+        _, features, names, weights, label_counts = zip(*slots, intercept)
+        layout = FeatureLayout(tuple(zip(features[:-1], names[:-1])))
+        return RangeModel(layout, np.array(weights).T.copy(), np.array(label_counts[-1]))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per slot with its feature, its term and four weights.
+
+        The intercept has slot -1 and carries the `label_counts`. Adding a `scorecard` name to the
+        table makes it a scorecard.
+        """
+        *per_slot, intercepts = self.weights.T.tolist()
+        rows = [(slot, *self.layout.slots[slot], *own, None) for slot, own in enumerate(per_slot)]
+        rows.append((INTERCEPT_SLOT, INTERCEPT, None, *intercepts, self.label_counts.tolist()))
+        return small_table(spark, rows, MODEL_COLUMNS)
 
     @property
     def n_train(self) -> int:
+        """The number of rows that it has learned from."""
         return int(self.label_counts.sum())
 
-    def scores(self, vectors: Block) -> np.ndarray:
-        """A row of scores per range, minus infinity for a range that was never seen."""
-        return np.where(self.label_counts[:, None] > 0, vectors.scores(self.weights), -np.inf)
+    def scoring_weights(self) -> np.ndarray:
+        """The `weights`, with an intercept of minus infinity for a range that was never seen."""
+        weights = self.weights.copy()
+        weights[self.label_counts == 0, -1] = -np.inf
+        return weights
 
-    def predict(self, vectors: Block) -> np.ndarray:
-        """The range with the highest score; ties go to the lowest."""
-        return np.array(RANGES, np.int32)[self.scores(vectors).argmax(axis=0)]
 
+def likeliest_range(scores: np.ndarray) -> np.ndarray:
+    """The range with the highest score along the last axis; ties go to the lowest."""
+    return np.array(RANGES, np.int32)[scores.argmax(axis=-1)]
 
-def score(rows: DataFrame, model: RangeModel) -> DataFrame:
-    """Add the `prediction` and `score_1` to `score_4` to rows with `features`."""
+
+def score(stays: DataFrame, model: RangeModel) -> DataFrame:
+    """Add the `prediction` and `score_1` to `score_4` to rows with the 18 predictors."""
+    count, weights = TermCounter(model.layout), model.scoring_weights()
 
     @F.arrow_udf(", ".join(f"{name} double" for name in SCORES))
-    def scores_of(vectors: pa.Array) -> pa.Array:
-        scores = model.scores(Block.of(vectors, model.width))
+    def range_scores(batch: pa.Array) -> pa.Array:
+        scores = count(batch).scores(weights).T
         return pa.StructArray.from_arrays([pa.array(s, mask=np.isinf(s)) for s in scores], SCORES)
 
-    scored = rows.withColumn("scores", scores_of(F.unwrap_udt("features")))
+    scored = stays.withColumn("scores", range_scores(terms(model.layout)))
     prediction = best_range(F.array(*[f"scores.{name}" for name in SCORES]))
-    return scored.select(*rows.columns, prediction.alias("prediction"), "scores.*")
+    return scored.select(*stays.columns, prediction.alias("prediction"), "scores.*")
 
 
 class Confusion(NamedTuple):
@@ -73,14 +102,17 @@ class Confusion(NamedTuple):
 
     @property
     def n_rows(self) -> int:
+        """The number of test rows."""
         return int(self.matrix.sum())
 
     @property
     def n_correct(self) -> int:
+        """The number of them that were predicted rightly."""
         return int(self.matrix.trace())
 
     @property
     def accuracy(self) -> float | None:
+        """The share of them that were predicted rightly; None without rows."""
         return self.n_correct / self.n_rows if self.n_rows else None
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -91,40 +123,23 @@ class Confusion(NamedTuple):
 
 
 def validate(
-    rows: Passes, models: Sequence[RangeModel], held_out: Sequence[Cohorts]
+    passes: Passes, models: Sequence[RangeModel], held_out: Sequence[Cohorts]
 ) -> list[Confusion]:
-    """Test each model on its own cohorts of the cached rows, all in one pass."""
-
-    def add(total: np.ndarray, block: LabelledBlock, cohorts, weights, label_counts) -> None:
-        for at in block.among(cohorts):
-            predictions = RangeModel(weights[at], label_counts[at]).predict(block.vectors)
-            np.add.at(total[at], (block.labels - RANGES[0], predictions - RANGES[0]), 1)
-
-    tests = [(own, m.weights, m.label_counts) for m, own in zip(models, held_out, strict=True)]
+    """Test each model on its own cohorts of the cached stays, all in one pass."""
+    tests = [(own, model.scoring_weights()) for model, own in zip(models, held_out, strict=True)]
     return [
-        Confusion(matrix.astype(int))
-        for turn in batched(tests, models_per_pass(rows.width))
-        for matrix in rows.sum(add, (len(turn), len(RANGES), len(RANGES)), *zip(*turn))
+        Confusion(cells.astype(int).reshape(len(RANGES), len(RANGES)))
+        for turn in batched(tests, models_per_pass(passes.layout))
+        for cells in passes.sum(_add_confusions, (len(turn), len(RANGES) ** 2), *zip(*turn))
     ]
 
 
-def model_table(spark: SparkSession, layout: FeatureLayout, model: RangeModel) -> DataFrame:
-    """A model and its layout as one table: per slot, the feature, the term and four weights.
-
-    The intercept has slot -1 and carries the `label_counts`. Adding a `scorecard` name to the
-    table makes it a scorecard.
-    """
-    *slot_weights, intercepts = model.weights.T.tolist()
-    rows = [(slot, *layout.slots[slot], *own, None) for slot, own in enumerate(slot_weights)]
-    rows.append((INTERCEPT_SLOT, INTERCEPT, None, *intercepts, model.label_counts.tolist()))
-    weights = ", ".join(f"{name} double" for name in WEIGHTS)
-    return small_table(spark, rows, f"{LAYOUT_COLUMNS}, {weights}, label_counts array<long>")
-
-
-def read_model_table(table: DataFrame) -> tuple[FeatureLayout, RangeModel]:
-    """The layout and the model that `model_table` described."""
-    columns = table.select("slot", "feature", "term", F.array(*WEIGHTS), "label_counts")
-    intercept, *slots = sorted(fetch(columns, MAX_SLOTS + 1, "slots"))
-    _, features, terms, weights, label_counts = zip(*slots, intercept)
-    layout = FeatureLayout(tuple(zip(features[:-1], terms[:-1])))
-    return layout, RangeModel(np.array(weights).T.copy(), np.array(label_counts[-1]))
+def _add_confusions(
+    total: np.ndarray, block: Block, choices: Sequence[Cohorts], weights: Sequence[np.ndarray]
+) -> None:
+    first_cell_of_label = (block.labels - RANGES[0]) * len(RANGES)
+    for chosen in batched(including(block, choices), _MODELS_AT_ONCE):
+        scores = block.scores(np.vstack([weights[at] for at in chosen]))
+        predictions = likeliest_range(scores.reshape(-1, len(chosen), len(RANGES)))
+        for at, own in zip(chosen, predictions.T):
+            total[at] += np.bincount(first_cell_of_label + own - RANGES[0], minlength=len(total[at]))

@@ -1,0 +1,121 @@
+"""Encoded stays cached on the executors, for fits that sum something over all of them many times.
+
+A pass is one Spark job. Its tasks receive a few weights and return sums of a fixed size, so its
+traffic does not grow with the rows. The cache keeps its lineage and survives lost executors.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bedspan.models.blocks import Block
+from bedspan.operators.encoding import TermCounter, terms
+from bedspan.operators.layout import FeatureLayout
+from bedspan.operators.small import cached
+
+# A task adds up at most this many cached partitions, or sums of other tasks.
+_FAN_IN = 16
+_PAYLOAD = "payload binary"
+
+# A choice of rows by their cohort numbers; None chooses all rows.
+Cohorts = frozenset[int] | None
+
+
+class Passes:
+    """Sums over all blocks of a cached table of stays, which follow one `layout`."""
+
+    def __init__(self, packed: DataFrame, layout: FeatureLayout):
+        self.layout = layout
+        self._context = packed.sparkSession.sparkContext
+        n_partitions = packed.rdd.getNumPartitions()
+        enough_tasks = max(2 * self._context.defaultParallelism, math.ceil(n_partitions / _FAN_IN))
+        self._n_tasks = min(n_partitions, enough_tasks)
+        self._packed = packed.coalesce(enough_tasks) if enough_tasks < n_partitions else packed
+
+    def sum(self, add: Callable[..., None], shape: tuple[int, ...], *shared) -> np.ndarray:
+        """Call `add(total, block, *shared)` for every block, on totals that start as zeros."""
+        sent = self._context.broadcast(shared)
+
+        def add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for payload in _payloads(batches):
+                add(total, Block(*pickle.loads(payload)), *sent.value)
+            yield _as_batch(total.tobytes())
+
+        def add_totals(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+            total = np.zeros(shape)
+            for payload in _payloads(batches):
+                total += np.frombuffer(payload).reshape(shape)
+            return total
+
+        try:
+            partial, n_partial = self._packed.mapInArrow(add_blocks, _PAYLOAD), self._n_tasks
+            while n_partial > _FAN_IN:
+                n_partial = math.ceil(n_partial / _FAN_IN)
+                partial = partial.repartition(n_partial).mapInArrow(
+                    lambda batches: [_as_batch(add_totals(batches).tobytes())], _PAYLOAD
+                )
+            return add_totals(partial.toArrow().to_batches())
+        finally:
+            sent.destroy()
+
+
+class BlockPasses:
+    """The same sums over a single block, for a fit on a bounded group inside one task."""
+
+    def __init__(self, block: Block, layout: FeatureLayout):
+        self.layout = layout
+        self._block = block
+
+    def sum(self, add: Callable[..., None], shape: tuple[int, ...], *shared) -> np.ndarray:
+        """As `Passes.sum`."""
+        total = np.zeros(shape)
+        add(total, self._block, *shared)
+        return total
+
+
+@contextmanager
+def passes_over(
+    stays: DataFrame, layout: FeatureLayout, cohort: Column | None = None, binary: bool = False
+) -> Iterator[Passes]:
+    """Encode labelled stays and cache them, each with its `cohort` number, inside the block.
+
+    With `binary`, a code that a stay lists several times counts once.
+    """
+    count = TermCounter(layout)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = np.unique(batch["cohort"].to_numpy(), return_index=True, return_counts=True)
+            for number, start, length in zip(*runs):
+                run = batch.slice(start, length)
+                entries = count(run["terms"])
+                if binary:
+                    entries = entries._replace(amounts=np.sign(entries.amounts))
+                block = Block.of(entries, run["label"].to_numpy(), number)
+                yield _as_batch(pickle.dumps(tuple(block)))
+
+    numbered = (F.lit(0) if cohort is None else cohort).alias("cohort")
+    rows = stays.select(numbered, "label", terms(layout).alias("terms"))
+    in_runs = rows if cohort is None else rows.sortWithinPartitions("cohort")
+    with cached(in_runs.mapInArrow(pack, _PAYLOAD)) as packed:
+        yield Passes(packed, layout)
+
+
+def including(block: Block, choices: Sequence[Cohorts]) -> list[int]:
+    """The positions of the choices of cohorts that include a block."""
+    return [at for at, cohorts in enumerate(choices) if cohorts is None or block.cohort in cohorts]
+
+
+def _as_batch(payload: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"payload": pa.array([payload], pa.binary())})
+
+
+def _payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
+    return (cell.as_buffer() for batch in batches for cell in batch["payload"])

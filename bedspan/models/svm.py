@@ -1,27 +1,31 @@
 """One-vs-rest linear SVMs for the stay range, fitted many at a time.
 
-Reading the rows is what a fit costs at scale. A search over ten settings and five folds is 200
-binary problems, which fitted one after another would read the rows thousands of times. Here every
-pass over the cached rows serves all models, so the whole search reads them about twenty times.
+A search over ten settings and five folds is 200 binary fits. `CrossValidator` around `OneVsRest`
+and `LinearSVC` copies the rows once for each of them and reads them thousands of times. Here every
+pass over one cache serves all fits that are still open, so the search reads the rows about twenty
+times. The objective is that of `LinearSVC`, and the tests hold the two against each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from bedspan.models.blocks import Cohorts, LabelledBlock, Passes, passes_over
-from bedspan.models.descent import Losses, minimize_hinge, pull_at
+from bedspan.models.blocks import Block
+from bedspan.models.descent import HingeDescent, Losses
 from bedspan.models.linear import RangeModel, models_per_pass
+from bedspan.models.passes import BlockPasses, Cohorts, Passes, including, passes_over
+from bedspan.operators.layout import FeatureLayout
 from bedspan.schema import RANGES
 
 # Accuracy levels off well before the objective does; this many passes suffice for predicting.
 DEFAULT_PASSES = 10
 
-# Working on this many problems at a time keeps a block's scores in the processor's cache.
-_PROBLEMS_AT_ONCE = 8
+# More problems at once would push a block's scores out of the processor's cache.
+_PROBLEMS_AT_ONCE = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,7 +41,7 @@ class SvmSpec:
     standardized: bool = False
     balanced: bool = False
     cohorts: Cohorts = None
-    slots: frozenset[int] | None = None
+    slots: Sequence[int] | None = None
     prior: np.ndarray | None = None
 
     def __post_init__(self):
@@ -50,7 +54,7 @@ class SvmFit(RangeModel):
     """A fitted classifier, whose weights apply to unscaled amounts, and how the fit went.
 
     `deviations` are the sample standard deviations of the slots. Per range, `hinge_loss` is the
-    mean loss on the training rows and `converged` tells whether the duality gap has closed.
+    mean loss on the training rows and `converged` tells whether the minimum was reached.
     """
 
     deviations: np.ndarray
@@ -58,104 +62,158 @@ class SvmFit(RangeModel):
     converged: np.ndarray
 
 
-def fit_svm(rows: DataFrame, spec: SvmSpec = SvmSpec(), max_passes: int = DEFAULT_PASSES) -> SvmFit:
-    """Fit one classifier on all of some encoded, labelled rows."""
-    with passes_over(rows) as passes:
+def fit_svm(
+    stays: DataFrame,
+    layout: FeatureLayout,
+    spec: SvmSpec = SvmSpec(),
+    max_passes: int = DEFAULT_PASSES,
+) -> SvmFit:
+    """Fit one classifier on labelled stays."""
+    with passes_over(stays, layout) as passes:
         return fit_svms(passes, [spec], max_passes)[0]
 
 
 def fit_svms(
-    rows: Passes | LabelledBlock,
-    specs: Sequence[SvmSpec],
-    max_passes: int = DEFAULT_PASSES,
-    polish: bool = False,
+    passes: Passes | BlockPasses, specs: Sequence[SvmSpec], max_passes: int = DEFAULT_PASSES
 ) -> list[SvmFit]:
-    """Fit every spec on its cohorts of the cached rows, in shared passes.
-
-    A fit that has converged drops out of the passes, unless it is to `polish` its weights for as
-    long as the others need.
-    """
-    turns = batched(specs, models_per_pass(rows.width))
-    return [fit for turn in turns for fit in _fit_together(rows, turn, max_passes, polish)]
+    """Fit every spec on its cohorts of the cached stays, in shared passes."""
+    turns = batched(specs, models_per_pass(passes.layout))
+    return [fit for turn in turns for fit in _fit_together(passes, turn, max_passes)]
 
 
 def balancing_weights(label_counts: np.ndarray) -> np.ndarray:
     """How much one row of each label counts if every range is to weigh the same."""
-    return label_counts.sum(axis=-1, keepdims=True) / (len(RANGES) * np.maximum(label_counts, 1))
+    return label_counts.sum() / (len(RANGES) * np.maximum(label_counts, 1))
+
+
+class _Moments(NamedTuple):
+    label_counts: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+
+
+class _Problem:
+    """One range against the rest. Slots that are barred or constant keep their prior weight."""
+
+    def __init__(self, spec: SvmSpec, moments: _Moments, range_index: int):
+        counts, mean, variance = moments
+        shares = balancing_weights(counts) if spec.balanced else np.ones(len(RANGES))
+        self.cohorts = spec.cohorts
+        self.signed_shares = np.where(np.arange(len(RANGES)) == range_index, shares, -shares)
+        self._mass = max(shares @ counts, 1)
+
+        free = np.flatnonzero(variance)
+        if spec.slots is not None:
+            free = free[np.isin(free, spec.slots)]
+        self._free = np.append(free, len(mean))
+        penalty = spec.reg_param * (variance[free] if spec.standardized else np.ones(len(free)))
+        if spec.prior is None:
+            self._prior = np.zeros(len(mean) + 1)
+            positive_share = shares[range_index] * counts[range_index] / self._mass
+        else:
+            # The prior brings its own intercept, and even shares start the search from there.
+            self._prior, positive_share = spec.prior[range_index], 0.5
+        self.descent = HingeDescent(mean[free], variance[free], penalty, positive_share)
+
+    def in_full(self, free_weights: np.ndarray) -> np.ndarray:
+        weights = self._prior.copy()
+        weights[self._free] += free_weights
+        return weights
+
+    def observe(self, weights: np.ndarray, sums: np.ndarray) -> None:
+        """Pass on what `_add_losses` summed for `weights`."""
+        gradient, (hinge, pull, pull_squared) = np.split(sums / self._mass, [len(weights)])
+        plane = pull + gradient @ weights
+        smoothed = plane + self.descent.smoothing * (pull - pull_squared) / 2
+        self.descent.observe(Losses(gradient[self._free], hinge, smoothed, plane))
 
 
 def _fit_together(
-    rows: Passes | LabelledBlock, specs: Sequence[SvmSpec], max_passes: int, polish: bool
+    passes: Passes | BlockPasses, specs: Sequence[SvmSpec], max_passes: int
 ) -> list[SvmFit]:
-    """Spell each spec out as four binary problems, and solve them all at once."""
-
-    def per_problem(per_spec: Sequence) -> np.ndarray:
-        return np.repeat(per_spec, len(RANGES), axis=0)
-
-    counts, mean, variance = _moments(rows, specs)
-    standardized = [[spec.standardized] for spec in specs]
-    penalty = [[spec.reg_param] for spec in specs] * np.where(standardized, variance, variance > 0)
-    shares = np.where([[spec.balanced] for spec in specs], balancing_weights(counts), 1.0)
-    mass = per_problem(np.maximum((shares * counts).sum(axis=1, keepdims=True), 1))
-    cohorts = per_problem([spec.cohorts for spec in specs])
-    signed_shares = np.tile(2 * np.eye(len(RANGES)) - 1, (len(specs), 1)) * per_problem(shares)
-    fresh = np.zeros((len(RANGES), rows.width + 1))
-    priors = np.vstack([fresh if spec.prior is None else spec.prior for spec in specs])
-    # A prior already has its intercepts; for even shares the search starts from no change.
-    has_prior = per_problem([[spec.prior is not None] for spec in specs])
-    positive_share = np.where(has_prior, 0.5, (shares * counts).reshape(-1, 1) / mass)
-
-    def measure(chosen: np.ndarray, weights: np.ndarray, smoothing: np.ndarray) -> Losses:
-        shape = (len(chosen), rows.width + len(Losses._fields))
-        problems = cohorts[chosen], signed_shares[chosen], weights + priors[chosen], smoothing
-        sums = rows.sum(_add_losses, shape, *problems)
-        return Losses(*np.hsplit(sums / mass[chosen], range(rows.width + 1, shape[1])))
-
-    per_slot = map(per_problem, (mean, variance, penalty))
-    solution = minimize_hinge(measure, positive_share, *per_slot, max_passes, polish)
-    solution = solution._replace(weights=solution.weights + priors)
-    weights, hinge, solved = (np.split(part, len(specs)) for part in solution)
-    return list(map(SvmFit, weights, counts.astype(int), np.sqrt(variance), hinge, solved))
-
-
-def _moments(rows: Passes | LabelledBlock, specs: Sequence[SvmSpec]) -> list[np.ndarray]:
-    """Per spec: its label counts, slot means and sample variances, 0 for slots it may not use."""
-    shape = (len(specs), len(RANGES) + 2 * rows.width)
-    sums = rows.sum(_add_moments, shape, [spec.cohorts for spec in specs])
-    counts, totals, squares = np.hsplit(sums, [len(RANGES), len(RANGES) + rows.width])
-    n = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    variance = np.maximum(squares - totals * (totals / n), 0) / np.maximum(n - 1, 1)
-    for spec, own in zip(specs, variance):
-        if spec.slots is not None:
-            own *= np.isin(np.arange(rows.width), list(spec.slots))
-    return [counts, totals / n, variance]
-
-
-def _add_moments(total: np.ndarray, block: LabelledBlock, cohorts: Sequence[Cohorts]) -> None:
-    ones = np.ones((1, len(block.labels)))
-    total[block.among(cohorts)] += np.concatenate(
-        [
-            np.bincount(block.labels - RANGES[0], minlength=len(RANGES)),
-            block.vectors.weighted_sums(ones)[0, :-1],
-            block.vectors.map_amounts(np.square).weighted_sums(ones)[0, :-1],
-        ]
+    moments = _measure_moments(passes, {spec.cohorts for spec in specs})
+    per_spec = [
+        [_Problem(spec, moments[spec.cohorts], index) for index in range(len(RANGES))]
+        for spec in specs
+    ]
+    for _ in range(max_passes):
+        unsolved = [one for problems in per_spec for one in problems if not one.descent.solved]
+        if not unsolved:
+            break
+        _try_next_weights(passes, unsolved)
+    return [
+        SvmFit(
+            passes.layout,
+            np.array([problem.in_full(problem.descent.weights) for problem in problems]),
+            moments[spec.cohorts].label_counts,
+            np.sqrt(moments[spec.cohorts].variance),
+            np.array([problem.descent.hinge for problem in problems]),
+            np.array([problem.descent.solved for problem in problems]),
+        )
+        for spec, problems in zip(specs, per_spec)
+    ]
+
+
+def _measure_moments(
+    passes: Passes | BlockPasses, choices: set[Cohorts]
+) -> dict[Cohorts, _Moments]:
+    """One pass for the label counts, slot means and sample variances of each choice of rows."""
+    choices, width = list(choices), passes.layout.width
+    moments = {}
+    sums = passes.sum(_add_moments, (len(choices), len(RANGES) + 2 * width), choices)
+    for cohorts, own in zip(choices, sums):
+        counts, totals, squares = np.split(own, [len(RANGES), len(RANGES) + width])
+        n = max(counts.sum(), 1)
+        variance = np.maximum(squares - totals * (totals / n), 0) / max(n - 1, 1)
+        moments[cohorts] = _Moments(counts.astype(int), totals / n, variance)
+    return moments
+
+
+def _add_moments(total: np.ndarray, block: Block, choices: Sequence[Cohorts]) -> None:
+    label_counts = np.bincount(block.labels - RANGES[0], minlength=len(RANGES))
+    sums = np.concatenate([label_counts, block.totals()[:-1], block.squares])
+    total[including(block, choices)] += sums
+
+
+def _try_next_weights(passes: Passes | BlockPasses, problems: Sequence[_Problem]) -> None:
+    """One pass that measures the trial weights of all problems."""
+    weights = np.array([problem.in_full(problem.descent.trial) for problem in problems])
+    sums = passes.sum(
+        _add_losses,
+        (len(problems), weights.shape[1] + 3),
+        [problem.cohorts for problem in problems],
+        np.array([problem.signed_shares for problem in problems]),
+        np.array([problem.descent.smoothing for problem in problems]),
+        weights,
     )
+    for problem, own_weights, own_sums in zip(problems, weights, sums):
+        problem.observe(own_weights, own_sums)
 
 
 def _add_losses(
     total: np.ndarray,
-    block: LabelledBlock,
-    cohorts: Sequence[Cohorts],
+    block: Block,
+    choices: Sequence[Cohorts],
     signed_shares: np.ndarray,
-    weights: np.ndarray,
     smoothing: np.ndarray,
+    weights: np.ndarray,
 ) -> None:
-    """Add a block's part of the `Losses` to the problems that learn from it."""
-    for chosen in map(list, batched(block.among(cohorts), _PROBLEMS_AT_ONCE)):
-        signed_share = signed_shares[chosen].take(block.labels - RANGES[0], axis=1)
-        share = np.abs(signed_share)
-        shortfall = 1 - np.sign(signed_share) * block.vectors.scores(weights[chosen])
-        pull = pull_at(shortfall, smoothing[chosen])
-        per_row = np.maximum(shortfall, 0), pull, pull * pull, pull * shortfall
-        total[chosen, : -len(per_row)] -= block.vectors.weighted_sums(pull * signed_share)
-        total[chosen, -len(per_row) :] += np.column_stack([np.vecdot(x, share) for x in per_row])
+    """Add to each problem's gradient, and to its sums of hinge loss, pull and squared pull.
+
+    A row's pull, from 0 to 1, is the slope of the smoothed hinge at its shortfall, 1 - y * score.
+    """
+    label_index = block.labels - RANGES[0]
+    by_label = np.eye(len(RANGES))[:, label_index]
+    for chosen in map(list, batched(including(block, choices), _PROBLEMS_AT_ONCE)):
+        signed_share = signed_shares[chosen].T
+        shortfall = block.scores(weights[chosen])
+        shortfall *= np.sign(-signed_share).take(label_index, axis=0)
+        shortfall += 1
+        pull = shortfall * (1 / smoothing[chosen])
+        pull += 0.5
+        pull.clip(0, 1, out=pull)
+        hinge = shortfall.clip(0, None, out=shortfall)
+        per_label = np.array([by_label @ hinge, by_label @ pull, by_label @ np.square(pull)])
+        total[chosen, -3:] += (per_label * np.abs(signed_share)).sum(axis=1).T
+        pull *= signed_share.take(label_index, axis=0)
+        total[chosen, :-3] -= block.weighted_sums(pull)

@@ -1,11 +1,18 @@
 """Turning the 18 predictors into one sparse vector, row by row and without a shuffle.
 
-Every category and every code becomes a term such as 'albumin=2' or 'diag_sec=a10.1'. Counting a
-row's terms against the layout then does one-hot encoding, code counting and assembly at once.
+Spark SQL works out a stay's terms: its twelve categories and its five clean lists. Counting them
+against the layout then does one-hot encoding, code counting and assembly at once. That count is a
+hash lookup on Arrow batches, because SQL has none inside a row. It gives the vectors of
+`OneHotEncoder`, `CountVectorizerModel` and `VectorAssembler` in a fraction of their time.
 """
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.categories import category
@@ -13,20 +20,82 @@ from bedspan.functions.codes import clean_list, tokens
 from bedspan.functions.vectors import entries, vector_text
 from bedspan.operators.cleaning import category_rows
 from bedspan.operators.layout import MEASURE_WIDTHS, FeatureLayout, learned_widths
-from bedspan.schema import CATEGORY_FEATURES, CODE_LISTS, NUMBERED_FEATURES
+from bedspan.schema import CODE_LISTS, NUMBERED_FEATURES
+
+
+class Entries(NamedTuple):
+    """The non-zero entries of a batch of feature vectors, ordered by row and then by slot."""
+
+    n_rows: int
+    width: int
+    rows: np.ndarray
+    slots: np.ndarray
+    amounts: np.ndarray
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """A column of scores for each row of `weights`, which ends with an intercept."""
+        sums = [
+            np.bincount(self.rows, weight.take(self.slots) * self.amounts, self.n_rows)
+            for weight in weights
+        ]
+        return np.column_stack(sums) + weights[:, -1]
+
+    def vectors(self) -> pa.StructArray:
+        """The vectors in the form in which Spark stores sparse ones."""
+        starts = np.searchsorted(self.rows, np.arange(self.n_rows + 1)).astype(np.int32)
+        fields = {
+            "type": np.zeros(self.n_rows, np.int8),
+            "size": np.full(self.n_rows, self.width, np.int32),
+            "indices": pa.ListArray.from_arrays(starts, self.slots.astype(np.int32)),
+            "values": pa.ListArray.from_arrays(starts, self.amounts.astype(float)),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+class TermCounter:
+    """Counts the `terms` of a batch of stays against a layout. It runs inside tasks."""
+
+    def __init__(self, layout: FeatureLayout):
+        self._width = layout.width
+        self._known = {
+            feature: pa.array(block).cast(pa.string() if feature in CODE_LISTS else pa.int32())
+            for feature, block in layout.blocks().items()
+        }
+
+    def __call__(self, batch: pa.StructArray) -> Entries:
+        cells, first_slot = [], 0
+        for feature, known in self._known.items():
+            found, rows = batch.field(feature), np.arange(len(batch))
+            if feature in CODE_LISTS:
+                lists = pc.split_pattern(found, ",")
+                found, rows = lists.flatten(), lists.value_parent_indices().to_numpy()
+            places = pc.index_in(found, known).fill_null(-1).to_numpy()
+            cells.append((rows * self._width + first_slot + places)[places >= 0])
+            first_slot += len(known)
+        distinct, amounts = np.unique(np.concatenate(cells), return_counts=True)
+        return Entries(len(batch), self._width, *np.divmod(distinct, self._width), amounts)
+
+
+def terms(layout: FeatureLayout) -> Column:
+    """A stay's categories and clean lists as one struct, for the features that have slots."""
+    return F.struct(
+        *[
+            (clean_list(feature) if feature in CODE_LISTS else category(feature)).alias(feature)
+            for feature in layout.blocks()
+        ]
+    )
 
 
 def encode(stays: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Add `features`, a sparse `pyspark.ml` vector. Terms without a slot leave no trace in it."""
-    counted = _term_counter(stays.sparkSession, layout).transform(stays.withColumn("terms", _terms()))
-    return counted.drop("terms").withMetadata("features", {"ml_attr": {"num_attrs": layout.width}})
+    count = TermCounter(layout)
 
+    @F.arrow_udf(VectorUDT())
+    def feature_vector(batch: pa.Array) -> pa.Array:
+        return count(batch).vectors()
 
-def encode_hashed(stays: DataFrame, width: int) -> DataFrame:
-    """Add `features` with terms hashed to slots, for when no layout can be learned beforehand."""
-    terms = F.filter(_terms(), lambda term: ~term.isin([f"{name}=" for name in CODE_LISTS]))
-    hasher = HashingTF(numFeatures=width, inputCol="terms", outputCol="features")
-    return hasher.transform(stays.withColumn("terms", terms)).drop("terms")
+    size = {"ml_attr": {"num_attrs": layout.width}}
+    return stays.withColumn("features", feature_vector(terms(layout)).alias("", metadata=size))
 
 
 def vector_width(rows: DataFrame) -> int:
@@ -42,11 +111,8 @@ def as_text(rows: DataFrame) -> DataFrame:
 def unknown_token_count(layout: FeatureLayout) -> Column:
     """How many code occurrences of an encoded row found no slot."""
     first_code_slot = layout.without(CODE_LISTS).width
-    n_known = F.aggregate(
-        entries(),
-        F.lit(0),
-        lambda total, entry: total + F.when(entry.slot >= first_code_slot, entry.amount).otherwise(0),
-    )
+    codes = F.filter(entries(), lambda entry: entry.slot >= first_code_slot)
+    n_known = F.aggregate(codes, F.lit(0), lambda total, entry: total + entry.amount)
     return F.size(F.concat(*map(tokens, CODE_LISTS))) - n_known
 
 
@@ -60,35 +126,3 @@ def one_hot_rows(stays: DataFrame, key: str) -> DataFrame:
         .withColumn("width", width_of[F.col("feature")])
         .withColumn("hot_slot", F.expr("if(category >= 0 AND category < width, category, NULL)"))
     )
-
-
-def code_count_rows(stays: DataFrame, key: str, layout: FeatureLayout) -> DataFrame:
-    """Per stay, list and vocabulary token that occurs: its `token_index` and `amount`."""
-    codes = layout.without(CATEGORY_FEATURES)
-    blocks = {name: codes.block(name) for name in CODE_LISTS}
-    slot = F.col("slot")
-    list_name = F.coalesce(*[F.when(slot < block.stop, name) for name, block in blocks.items()])
-    index = F.coalesce(*[F.when(slot < block.stop, slot - block.start) for block in blocks.values()])
-    return (
-        encode(stays, codes)
-        .select(key, F.inline(entries()))
-        .select(key, list_name.alias("list_name"), index.alias("token_index"), "amount")
-    )
-
-
-def _terms() -> Column:
-    """A row's terms. An empty piece of a list gives a bare '<list>=', which no layout holds."""
-    categories = [F.concat_ws("=", F.lit(name), category(name)) for name in CATEGORY_FEATURES]
-    codes = [
-        F.concat(F.lit(f"{name}="), F.replace(clean_list(name), F.lit(","), F.lit(f",{name}=")))
-        for name in CODE_LISTS
-    ]
-    return F.split(F.concat_ws(",", *categories, *codes), ",")
-
-
-def _term_counter(spark: SparkSession, layout: FeatureLayout) -> CountVectorizerModel:
-    # `CountVectorizerModel.from_vocabulary` would hand the terms to the JVM one call at a time.
-    joined = ",".join(f"{feature}={term}" for feature, term in layout.slots)
-    vocabulary = spark._jvm.java.util.regex.Pattern.compile(",").split(joined)
-    counter = spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary)
-    return CountVectorizerModel(counter).setInputCol("terms").setOutputCol("features")

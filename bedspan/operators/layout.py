@@ -1,7 +1,7 @@
 """The feature layout: which category or code each slot of the feature vector stands for."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -36,7 +36,7 @@ class FeatureLayout:
 
     @classmethod
     def build(cls, widths: Mapping[str, int], vocabularies: Mapping[str, Sequence[str]]) -> Self:
-        """Lay out learned widths and ranked vocabularies. Features not named get no slots."""
+        """Lay out the measures, learned widths and ranked vocabularies; the rest get no slots."""
         widths = {**widths, **MEASURE_WIDTHS}
         if sum(widths.values()) + sum(map(len, vocabularies.values())) > MAX_SLOTS:
             raise ValueError(
@@ -69,24 +69,27 @@ class FeatureLayout:
         """The length of the feature vector."""
         return len(self.slots)
 
-    def block(self, feature: str) -> range:
-        """The slots of one feature."""
-        own = [slot for slot, (name, _) in enumerate(self.slots) if name == feature]
-        return range(own[0], own[-1] + 1) if own else range(0)
+    def blocks(self) -> dict[str, list[str]]:
+        """The terms of each feature that has slots, all in the order of the slots."""
+        blocks = defaultdict(list)
+        for feature, term in self.slots:
+            blocks[feature].append(term)
+        return dict(blocks)
 
-    def without(self, features: Sequence[str]) -> Self:
+    def without(self, features: Collection[str]) -> Self:
         """This layout less the blocks of some features."""
         return type(self)(tuple(slot for slot in self.slots if slot[0] not in features))
 
     def truncated(self, vocab_size: int) -> Self:
         """The layout that the same stays give with a smaller vocabulary size."""
-        surplus = {slot for name in CODE_LISTS for slot in self.block(name)[vocab_size:]}
-        return type(self)(tuple(term for slot, term in enumerate(self.slots) if slot not in surplus))
+        blocks = self.blocks()
+        widths = {name: len(blocks.get(name, ())) for name in NUMBERED_FEATURES}
+        return self.build(widths, {name: blocks.get(name, [])[:vocab_size] for name in CODE_LISTS})
 
-    def positions(self, part: Self) -> frozenset[int]:
-        """Where the terms of a narrower layout lie in this one."""
-        wanted = set(part.slots)
-        return frozenset(slot for slot, meaning in enumerate(self.slots) if meaning in wanted)
+    def positions(self, part: Self) -> list[int]:
+        """For each slot of a narrower layout, where its term lies in this one."""
+        position_of = {meaning: slot for slot, meaning in enumerate(self.slots)}
+        return [position_of[meaning] for meaning in part.slots]
 
 
 def learned_widths() -> list[Column]:
@@ -96,9 +99,13 @@ def learned_widths() -> list[Column]:
 
 def learn_layout(stays: DataFrame, vocab_size: int = VOCABULARY_SIZE) -> FeatureLayout:
     """Learn the one-hot widths and all five vocabularies in one query."""
-    widths = stays.agg(*learned_widths()).withColumn("edition", F.lit(0))
-    vocabularies = most_frequent(count_tokens(stays), vocab_size).withColumn("edition", F.lit(0))
-    return _assemble(widths, vocabularies, 1, vocab_size)[0]
+    return layout_with(stays, most_frequent(count_tokens(stays), vocab_size))
+
+
+def layout_with(stays: DataFrame, vocabularies: DataFrame) -> FeatureLayout:
+    """Learn the one-hot widths, and lay them out with vocabularies from `most_frequent`."""
+    widths = stays.agg(*learned_widths())
+    return _lay_out(*(rows.withColumn("edition", F.lit(0)) for rows in (widths, vocabularies)))[0]
 
 
 def learn_growing_layouts(
@@ -123,22 +130,21 @@ def learn_growing_layouts(
         .groupBy("edition", *TOKEN_KEY)
         .agg(F.sum("n_occurrences").alias("n_occurrences"))
     )
-    return _assemble(widths, most_frequent(counts, vocab_size, ["edition"]), n_editions, vocab_size)
+    return _lay_out(widths, most_frequent(counts, vocab_size, ["edition"]), n_editions)
 
 
-def _assemble(
-    widths: DataFrame, vocabularies: DataFrame, n_editions: int, vocab_size: int
+def _lay_out(
+    widths: DataFrame, vocabularies: DataFrame, n_editions: int = 1
 ) -> list[FeatureLayout]:
-    """Fetch the widths and ranked tokens of each edition and lay them out."""
+    """Fetch the widths and ranked tokens of each `edition` and lay them out."""
     learned = vocabularies.selectExpr(
         "edition", "list_name AS feature", "token_index AS number", "token"
     ).unionByName(
         widths.unpivot("edition", list(NUMBERED_FEATURES), "feature", "number"),
         allowMissingColumns=True,
     )
-    bound = n_editions * (len(NUMBERED_FEATURES) + len(CODE_LISTS) * vocab_size)
     editions = [({}, defaultdict(list)) for _ in range(n_editions)]
-    for edition, feature, number, token in sorted(fetch(learned, bound, "learned terms")):
+    for edition, feature, number, token in sorted(fetch(learned, MAX_SLOTS, "learned terms")):
         width_of, vocabulary_of = editions[edition]
         if token is None:
             width_of[feature] = number

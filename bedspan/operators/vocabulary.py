@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedspan.functions.codes import tokens
+from bedspan.functions.codes import pieces, tokens
 from bedspan.operators.skew import Lookup, top_per_group
 from bedspan.operators.small import small_table
 from bedspan.schema import CODE_LISTS, VOCABULARY_SIZE
@@ -18,10 +18,24 @@ def list_rows(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return stays.unpivot(list(keep), list(CODE_LISTS), "list_name", "codes")
 
 
-def token_rows(stays: DataFrame, keep: Sequence[str] = (), distinct: bool = False) -> DataFrame:
-    """A row per occurrence of a `token` in a list; with `distinct`, repeats in a list count once."""
-    found = F.array_distinct(tokens("codes")) if distinct else tokens("codes")
-    return list_rows(stays, keep).select(*keep, "list_name", F.explode(found).alias("token"))
+def token_rows(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A row per occurrence of a `token` in a list."""
+    found = F.explode(pieces("codes")).alias("token")
+    return list_rows(stays, keep).select(*keep, "list_name", found).where("token <> ''")
+
+
+def token_amounts(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A row per stay, list and distinct `token`, with the `amount` of its occurrences there.
+
+    Repeats stand side by side in the sorted list, so they are counted without a shuffle.
+    """
+    lists = list_rows(stays, keep).withColumn("ordered", F.sort_array(pieces("codes")))
+    # A plain explode would have Spark clean each list again, only to see that it is not empty.
+    found = lists.select("*", F.posexplode_outer("ordered").alias("position", "token"))
+    last_of_their_runs = found.where("token <> '' AND NOT token <=> get(ordered, position + 1)")
+    run_length = "int(position + 2 - array_position(ordered, token))"
+    amount = f"if(token <=> get(ordered, position - 1), {run_length}, 1) AS amount"
+    return last_of_their_runs.select(*keep, *TOKEN_KEY, F.expr(amount))
 
 
 def placed_tokens(stays: DataFrame, key: str) -> DataFrame:
@@ -38,11 +52,10 @@ def count_tokens(stays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def count_tokens_and_rows(stays: DataFrame) -> DataFrame:
     """As `count_tokens`, with the number of stays that hold the token as `n_rows`."""
-    lists = list_rows(stays).select("list_name", F.sort_array(tokens("codes")).alias("ordered"))
-    found = lists.select("*", F.posexplode("ordered").alias("position", "token"))
-    return found.groupBy(*TOKEN_KEY).agg(
-        F.count("*").alias("n_occurrences"),
-        F.expr("count_if(get(ordered, position - 1) IS DISTINCT FROM token) AS n_rows"),
+    return (
+        token_amounts(stays)
+        .groupBy(*TOKEN_KEY)
+        .agg(F.sum("amount").alias("n_occurrences"), F.count("*").alias("n_rows"))
     )
 
 
@@ -54,46 +67,58 @@ def most_frequent(
     return ranked.withColumn("token_index", F.col("place") - 1).drop("place")
 
 
+def count_vectors(stays: DataFrame, key: str, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Per stay, list and vocabulary token that occurs in it: the `token_index` and `amount`."""
+    vocabulary = most_frequent(count_tokens(stays), size).drop("n_occurrences")
+    counted = Lookup(vocabulary, TOKEN_KEY).join(token_amounts(stays, [key]))
+    return counted.select(key, "list_name", "token_index", "amount")
+
+
 def coverage(stays: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
     """Per list and vocabulary size, the occurrences and the whole stays that it would cover."""
     counts = count_tokens(stays)
-    ranks = Lookup(most_frequent(counts, max(sizes)).drop("n_occurrences"), TOKEN_KEY)
-    # A token needs a vocabulary of at least this size; beyond the largest one it is never covered.
-    needed = F.coalesce(F.col("token_index") + 1, F.lit(max(sizes) + 1))
-    per_stay = (
-        ranks.join(token_rows(stays, [key]), "left")
-        .groupBy(key, "list_name")
-        .agg(*[F.count_if(needed > size).alias(f"outside_{size}") for size in sizes])
-    )
-    misses = per_stay.groupBy("list_name").agg(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(size).alias("vocab_size"),
-                    F.sum(f"outside_{size}").alias("n_missed"),
-                    F.count_if(F.col(f"outside_{size}") > 0).alias("n_incomplete"),
-                )
-                for size in sizes
-            ]
-        ).alias("by_size")
-    )
-    totals = counts.groupBy("list_name").agg(
-        F.count("*").alias("n_distinct"), F.sum("n_occurrences").alias("n_occurrences")
-    )
+    vocabulary = most_frequent(counts, max(sizes))
     cases = small_table(
         stays.sparkSession,
         [(name, size) for name in CODE_LISTS for size in sizes],
         "list_name string, vocab_size int",
     )
+    totals = counts.groupBy("list_name").agg(
+        F.count("*").alias("n_distinct"), F.sum("n_occurrences").alias("n_occurrences")
+    )
+    covered = (
+        vocabulary.select("*", F.explode(F.lit(list(sizes))).alias("vocab_size"))
+        .where("token_index < vocab_size")
+        .groupBy(*cases.columns)
+        .agg(F.sum("n_occurrences").alias("n_covered"))
+    )
     return (
         cases.join(totals, "list_name", "left")
-        .join(misses.select("list_name", F.inline("by_size")), cases.columns, "left")
+        .join(covered, cases.columns, "left")
+        .join(_incomplete_stays(stays, key, vocabulary, sizes), cases.columns, "left")
         .fillna(0)
-        .select(
-            *cases.columns,
-            "n_distinct",
-            "n_occurrences",
-            F.expr("n_occurrences - n_missed AS n_covered"),
-            (stays.agg(F.count("*")).scalar() - F.col("n_incomplete")).alias("n_rows_complete"),
-        )
+        .withColumn("n_rows_complete", stays.agg(F.count("*")).scalar() - F.col("n_incomplete"))
+        .drop("n_incomplete")
+    )
+
+
+def _incomplete_stays(
+    stays: DataFrame, key: str, vocabulary: DataFrame, sizes: Sequence[int]
+) -> DataFrame:
+    """Per list and vocabulary size, the stays with a token outside that vocabulary."""
+    ranks = Lookup(vocabulary.drop("n_occurrences"), TOKEN_KEY)
+    rarest = [F.expr(f"max(if(list_name = '{name}', rank, 0)) AS {name}") for name in CODE_LISTS]
+    per_stay = (
+        ranks.join(token_rows(stays, [key]), "left")
+        .withColumn("rank", F.coalesce("token_index", F.lit(max(sizes))))
+        .where(F.col("rank") >= min(sizes))
+        .groupBy(key)
+        .agg(*rarest)
     )
+    cases = [
+        f"struct('{name}' AS list_name, {size} AS vocab_size,"
+        f" count_if({name} >= {size}) AS n_incomplete)"
+        for name in CODE_LISTS
+        for size in sizes
+    ]
+    return per_stay.agg(F.array(*map(F.expr, cases)).alias("cases")).select(F.inline("cases"))
