@@ -21,14 +21,9 @@ def measure_bucket(measure: str) -> Column:
 
     Values are compared as doubles, so a float 5.1 lies just below a cut at 5.1.
     """
-    value = f"double({measure})"
-    cuts = MEASURE_CUTS[measure]
-    below = " ".join(
-        f"WHEN {value} < {cut}D THEN {bucket}" for bucket, cut in enumerate((LEAST_KNOWN, *cuts))
-    )
-    return F.expr(
-        f"CASE WHEN {value} IS NULL OR isnan({value}) THEN 0 {below} ELSE {len(cuts) + 1} END"
-    )
+    value, borders = f"double({measure})", (LEAST_KNOWN, *MEASURE_CUTS[measure])
+    below = " ".join(f"WHEN {value} < {cut}D THEN {bucket}" for bucket, cut in enumerate(borders))
+    return F.expr(f"CASE {below} WHEN {value} <= double('inf') THEN {len(borders)} ELSE 0 END")
 
 
 def indicator_category(indicator: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bedspan.schema import MAX_STAY_DAYS, RANGE_CUTS, RANGE_NAMES, RANGES
+from bedspan.schema import LABEL_COUNTS, MAX_STAY_DAYS, RANGE_CUTS, RANGE_NAMES, RANGES
 
 
 def is_valid_stay() -> Column:
@@ -24,7 +24,7 @@ def range_name(label: str = "label") -> Column:
 
 def label_counts() -> list[Column]:
     """The aggregates `n_label_1` to `n_label_4`."""
-    return [F.expr(f"count_if(label = {k}) AS n_label_{k}") for k in RANGES]
+    return [F.expr(f"count_if(label = {k}) AS {name}") for k, name in zip(RANGES, LABEL_COUNTS)]
 
 
 def best_range(scores: Column) -> Column:

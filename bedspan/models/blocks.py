@@ -1,17 +1,40 @@
-"""The feature vectors of a few thousand stays, arranged for multiplying by many weight vectors."""
+"""Sparse products inside a task: one Arrow batch of feature vectors times rows of weights."""
 
 from typing import NamedTuple, Self
 
 import numpy as np
-
-from bedspan.operators.encoding import Entries
+import pyarrow as pa
 
 # Slots that occur at least once in this many rows are multiplied as a dense matrix.
 _DENSE_ONE_IN = 32
 
 
+class Entries(NamedTuple):
+    """The non-zero entries of a batch of count vectors, ordered by row and then by slot."""
+
+    n_rows: int
+    rows: np.ndarray
+    slots: np.ndarray
+    amounts: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.StructArray) -> Self:
+        """Read sparse vectors in the form that `F.unwrap_udt` gives them."""
+        slots, amounts = vectors.field("indices"), vectors.field("values")
+        rows = np.repeat(np.arange(len(vectors)), slots.value_lengths().to_numpy())
+        return cls(len(vectors), rows, slots.flatten().to_numpy(), amounts.flatten().to_numpy())
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """A column of scores for each row of `weights`, which ends with an intercept."""
+        sums = [
+            np.bincount(self.rows, weight.take(self.slots) * self.amounts, self.n_rows)
+            for weight in weights
+        ]
+        return np.column_stack(sums) + weights[:, -1]
+
+
 class Block(NamedTuple):
-    """Stays of one cohort. Cohorts, such as folds, let several models learn from different rows.
+    """Labelled stays of one cohort, arranged once for many products with many rows of weights.
 
     Every vector has one more slot that is always 1, for the intercept. The few common slots form a
     dense matrix. The many rare ones are listed twice, by row and by slot; see `_in_layers`.
@@ -26,9 +49,10 @@ class Block(NamedTuple):
     squares: np.ndarray
 
     @classmethod
-    def of(cls, entries: Entries, labels: np.ndarray, cohort: int = 0) -> Self:
+    def of(cls, vectors: pa.StructArray, labels: np.ndarray, width: int, cohort: int = 0) -> Self:
         """Arrange the vectors of labelled stays. `squares` sums each slot's squared amounts."""
-        n_rows, width, rows, slots, amounts = entries
+        n_rows, rows, slots, amounts = Entries.of(vectors)
+        amounts = amounts.astype(int)
         is_common = np.bincount(slots, amounts, width) * _DENSE_ONE_IN > n_rows
         common_slots = np.append(np.flatnonzero(is_common), width)
         dense = is_common[slots]

@@ -1,0 +1,197 @@
+"""Many one-vs-rest linear SVMs, fitted in the same passes over the stays.
+
+A search over ten settings and five folds is 200 binary fits. `CrossValidator` around `OneVsRest`
+and `LinearSVC` copies the rows once for each of them and reads them thousands of times. Here every
+pass over one cache serves all fits that are still open, so the search reads the rows about twenty
+times. The objective is that of `LinearSVC`, and the tests hold the two against each other.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+
+from bedspan.models.blocks import Block
+from bedspan.models.descent import HingeDescent, Losses
+from bedspan.models.linear import RangeModel, models_per_pass
+from bedspan.models.passes import BlockPasses, Cohorts, Passes, including
+from bedspan.schema import RANGES
+
+# Accuracy levels off well before the objective does; this many passes suffice for predicting.
+DEFAULT_PASSES = 10
+
+# More problems at once would push a block's scores out of the processor's cache.
+_PROBLEMS_AT_ONCE = 32
+
+
+@dataclass(frozen=True, eq=False)
+class SvmSpec:
+    """One classifier to fit: per range, mean hinge loss + reg_param / 2 * squared weights.
+
+    With `standardized`, the penalty treats slots as scaled to unit variance. `cohorts` and `slots`
+    restrict the rows and the features that it may use. With a `prior`, the penalty is on the
+    distance from those weights.
+    """
+
+    reg_param: float = 0.0002
+    standardized: bool = False
+    cohorts: Cohorts = None
+    slots: Sequence[int] | None = None
+    prior: np.ndarray | None = None
+
+    def __post_init__(self):
+        if not self.reg_param > 0:
+            raise ValueError(f"reg_param must be positive, not {self.reg_param}")
+
+
+@dataclass(frozen=True, eq=False)
+class SvmFit(RangeModel):
+    """A fitted classifier, whose weights apply to unscaled amounts, and how the fit went.
+
+    `deviations` are the sample standard deviations of the slots. Per range, `hinge_loss` is the
+    mean loss on the training rows and `converged` tells whether the minimum was reached.
+    """
+
+    deviations: np.ndarray
+    hinge_loss: np.ndarray
+    converged: np.ndarray
+
+
+def fit_svms(
+    passes: Passes | BlockPasses, specs: Sequence[SvmSpec], max_passes: int = DEFAULT_PASSES
+) -> list[SvmFit]:
+    """Fit every spec on its cohorts of the cached stays, in shared passes."""
+    turns = batched(specs, models_per_pass(passes.width))
+    return [fit for turn in turns for fit in _fit_together(passes, turn, max_passes)]
+
+
+class _Moments(NamedTuple):
+    label_counts: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+
+
+class _Problem:
+    """One range against the rest. Slots that are barred or constant keep their prior weight."""
+
+    def __init__(self, spec: SvmSpec, moments: _Moments, range_index: int):
+        counts, mean, variance = moments
+        self.cohorts, self.stay_range = spec.cohorts, RANGES[range_index]
+        self._n_rows = max(counts.sum(), 1)
+
+        free = np.flatnonzero(variance)
+        if spec.slots is not None:
+            free = free[np.isin(free, spec.slots)]
+        self._free = np.append(free, len(mean))
+        penalty = spec.reg_param * (variance[free] if spec.standardized else np.ones(len(free)))
+        if spec.prior is None:
+            self._prior = np.zeros(len(mean) + 1)
+            positive_share = counts[range_index] / self._n_rows
+        else:
+            # The prior brings its own intercept, and even shares start the search from there.
+            self._prior, positive_share = spec.prior[range_index], 0.5
+        self.descent = HingeDescent(mean[free], variance[free], penalty, positive_share)
+
+    def in_full(self, free_weights: np.ndarray) -> np.ndarray:
+        """The weights of all slots, given those that the descent is free to choose."""
+        weights = self._prior.copy()
+        weights[self._free] += free_weights
+        return weights
+
+    def observe(self, weights: np.ndarray, sums: np.ndarray) -> None:
+        """Pass on what `_add_losses` summed for `weights`."""
+        gradient, (hinge, pull, pull_squared) = np.split(sums / self._n_rows, [len(weights)])
+        plane = pull + gradient @ weights
+        smoothed = plane + self.descent.smoothing * (pull - pull_squared) / 2
+        self.descent.observe(Losses(gradient[self._free], hinge, smoothed, plane))
+
+
+def _fit_together(
+    passes: Passes | BlockPasses, specs: Sequence[SvmSpec], max_passes: int
+) -> list[SvmFit]:
+    moments = _measure_moments(passes, {spec.cohorts for spec in specs})
+    per_spec = [
+        [_Problem(spec, moments[spec.cohorts], index) for index in range(len(RANGES))]
+        for spec in specs
+    ]
+    for _ in range(max_passes):
+        unsolved = [one for problems in per_spec for one in problems if not one.descent.solved]
+        if not unsolved:
+            break
+        _try_next_weights(passes, unsolved)
+    return [
+        SvmFit(
+            np.array([problem.in_full(problem.descent.weights) for problem in problems]),
+            moments[spec.cohorts].label_counts,
+            np.sqrt(moments[spec.cohorts].variance),
+            np.array([problem.descent.hinge for problem in problems]),
+            np.array([problem.descent.solved for problem in problems]),
+        )
+        for spec, problems in zip(specs, per_spec)
+    ]
+
+
+def _measure_moments(
+    passes: Passes | BlockPasses, choices: set[Cohorts]
+) -> dict[Cohorts, _Moments]:
+    """One pass for the label counts, slot means and sample variances of each choice of rows."""
+    choices, width = list(choices), passes.width
+    moments = {}
+    sums = passes.sum(_add_moments, (len(choices), len(RANGES) + 2 * width), choices)
+    for cohorts, own in zip(choices, sums):
+        counts, totals, squares = np.split(own, [len(RANGES), len(RANGES) + width])
+        n = max(counts.sum(), 1)
+        variance = np.maximum(squares - totals * (totals / n), 0) / max(n - 1, 1)
+        moments[cohorts] = _Moments(counts.astype(int), totals / n, variance)
+    return moments
+
+
+def _add_moments(total: np.ndarray, block: Block, choices: Sequence[Cohorts]) -> None:
+    label_counts = np.bincount(block.labels - RANGES[0], minlength=len(RANGES))
+    sums = np.concatenate([label_counts, block.totals()[:-1], block.squares])
+    total[including(block, choices)] += sums
+
+
+def _try_next_weights(passes: Passes | BlockPasses, problems: Sequence[_Problem]) -> None:
+    """One pass that measures the trial weights of all problems."""
+    weights = np.array([problem.in_full(problem.descent.trial) for problem in problems])
+    sums = passes.sum(
+        _add_losses,
+        (len(problems), weights.shape[1] + 3),
+        [problem.cohorts for problem in problems],
+        np.array([problem.stay_range for problem in problems]),
+        np.array([problem.descent.smoothing for problem in problems]),
+        weights,
+    )
+    for problem, own_weights, own_sums in zip(problems, weights, sums):
+        problem.observe(own_weights, own_sums)
+
+
+def _add_losses(
+    total: np.ndarray,
+    block: Block,
+    choices: Sequence[Cohorts],
+    ranges: np.ndarray,
+    smoothing: np.ndarray,
+    weights: np.ndarray,
+) -> None:
+    """Add to each problem's gradient, and to its sums of hinge loss, pull and squared pull.
+
+    A row's pull, from 0 to 1, is the slope of the smoothed hinge at its shortfall, 1 - y * score.
+    """
+    for chosen in map(list, batched(including(block, choices), _PROBLEMS_AT_ONCE)):
+        minus_y_by_label = np.where(np.equal.outer(RANGES, ranges[chosen]), -1.0, 1.0)
+        minus_y = minus_y_by_label.take(block.labels - RANGES[0], axis=0)
+        shortfall = block.scores(weights[chosen])
+        shortfall *= minus_y
+        shortfall += 1
+        pull = shortfall * (1 / smoothing[chosen])
+        pull += 0.5
+        pull.clip(0, 1, out=pull)
+        hinge = shortfall.clip(0, None, out=shortfall)
+        every_row = np.ones(len(block.labels))
+        total[chosen, -3:] += np.transpose([every_row @ term for term in (hinge, pull, pull**2)])
+        pull *= minus_y
+        total[chosen, :-3] += block.weighted_sums(pull)

@@ -1,9 +1,6 @@
-"""A fitted linear classifier: scoring stays with it, testing many at once, and storing it."""
+"""A fitted linear classifier of stay ranges: scoring stays with it, and storing it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.functions.ranges import best_range
-from bedspan.models.blocks import Block
-from bedspan.models.passes import Cohorts, Passes, including
-from bedspan.operators.encoding import TermCounter, terms
+from bedspan.models.blocks import Entries
 from bedspan.operators.layout import LAYOUT_COLUMNS, MAX_SLOTS, FeatureLayout
 from bedspan.operators.small import fetch, small_table
 from bedspan.schema import INTERCEPT, RANGES, SCORES, WEIGHTS
@@ -25,45 +20,17 @@ MODEL_COLUMNS = ", ".join(
     [LAYOUT_COLUMNS, *(f"{name} double" for name in WEIGHTS), "label_counts array<long>"]
 )
 
-_MODELS_AT_ONCE = 8
-
-
-def models_per_pass(layout: FeatureLayout) -> int:
-    """How many classifiers over a layout stay within `MAX_WEIGHTS`."""
-    return max(1, MAX_WEIGHTS // (len(RANGES) * (layout.width + 1)))
-
 
 @dataclass(frozen=True, eq=False)
 class RangeModel:
-    """Per range, `weights` for the slots of a `layout` and the intercept, and its training rows.
+    """Per range, a row of `weights` that ends with the intercept, and its number of training rows.
 
     A range without training rows has no score and is never predicted.
     """
 
-    layout: FeatureLayout
     weights: np.ndarray
     label_counts: np.ndarray
 
-    @staticmethod
-    def from_table(table: DataFrame) -> "RangeModel":
-        """The model that `to_table` described."""
-        columns = table.select("slot", "feature", "term", F.array(*WEIGHTS), "label_counts")
-        intercept, *slots = sorted(fetch(columns, MAX_SLOTS + 1, "slots"))
-        _, features, names, weights, label_counts = zip(*slots, intercept)
-        layout = FeatureLayout(tuple(zip(features[:-1], names[:-1])))
-        return RangeModel(layout, np.array(weights).T.copy(), np.array(label_counts[-1]))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per slot with its feature, its term and four weights.
-
-        The intercept has slot -1 and carries the `label_counts`. Adding a `scorecard` name to the
-        table makes it a scorecard.
-        """
-        *per_slot, intercepts = self.weights.T.tolist()
-        rows = [(slot, *self.layout.slots[slot], *own, None) for slot, own in enumerate(per_slot)]
-        rows.append((INTERCEPT_SLOT, INTERCEPT, None, *intercepts, self.label_counts.tolist()))
-        return small_table(spark, rows, MODEL_COLUMNS)
-
     @property
     def n_train(self) -> int:
         """The number of rows that it has learned from."""
@@ -76,70 +43,48 @@ class RangeModel:
         return weights
 
 
-def likeliest_range(scores: np.ndarray) -> np.ndarray:
-    """The range with the highest score along the last axis; ties go to the lowest."""
-    return np.array(RANGES, np.int32)[scores.argmax(axis=-1)]
+def models_per_pass(width: int) -> int:
+    """How many classifiers over vectors of `width` slots stay within `MAX_WEIGHTS`."""
+    return max(1, MAX_WEIGHTS // (len(RANGES) * (width + 1)))
 
 
-def score(stays: DataFrame, model: RangeModel) -> DataFrame:
-    """Add the `prediction` and `score_1` to `score_4` to rows with the 18 predictors."""
-    count, weights = TermCounter(model.layout), model.scoring_weights()
+def likeliest_range(vectors: pa.StructArray, weights: np.ndarray) -> np.ndarray:
+    """Inside a task: each vector's range with the highest score; ties go to the lowest."""
+    return np.array(RANGES, np.int32)[Entries.of(vectors).scores(weights).argmax(axis=1)]
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in SCORES))
-    def range_scores(batch: pa.Array) -> pa.Array:
-        scores = count(batch).scores(weights).T
-        return pa.StructArray.from_arrays([pa.array(s, mask=np.isinf(s)) for s in scores], SCORES)
-
-    scored = stays.withColumn("scores", range_scores(terms(model.layout)))
-    prediction = best_range(F.array(*[f"scores.{name}" for name in SCORES]))
-    return scored.select(*stays.columns, prediction.alias("prediction"), "scores.*")
 
+def score(rows: DataFrame, model: RangeModel) -> DataFrame:
+    """Add the `prediction` and `score_1` to `score_4` to rows with `features`."""
+    weights = model.scoring_weights()
 
-class Confusion(NamedTuple):
-    """Test rows counted by label, down, and by prediction, across."""
+    # SQL has no sparse dot product, and one made of lambdas is interpreted entry by entry.
+    @F.arrow_udf(", ".join(f"{name} double" for name in SCORES))
+    def range_scores(vectors: pa.Array) -> pa.Array:
+        per_range = Entries.of(vectors).scores(weights).T
+        columns = [pa.array(scores, mask=np.isinf(scores)) for scores in per_range]
+        return pa.StructArray.from_arrays(columns, SCORES)
 
-    matrix: np.ndarray
+    scored = rows.withColumn("scores", range_scores(F.unwrap_udt("features")))
+    prediction = best_range(F.array(*[f"scores.{name}" for name in SCORES]))
+    return scored.select(*rows.columns, prediction.alias("prediction"), "scores.*")
 
-    @property
-    def n_rows(self) -> int:
-        """The number of test rows."""
-        return int(self.matrix.sum())
 
-    @property
-    def n_correct(self) -> int:
-        """The number of them that were predicted rightly."""
-        return int(self.matrix.trace())
+def model_table(spark: SparkSession, layout: FeatureLayout, model: RangeModel) -> DataFrame:
+    """One row per slot with its feature, its term and four weights.
 
-    @property
-    def accuracy(self) -> float | None:
-        """The share of them that were predicted rightly; None without rows."""
-        return self.n_correct / self.n_rows if self.n_rows else None
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The counts as `bedspan.operators.metrics` takes them."""
-        cells = zip(product(RANGES, RANGES), self.matrix.ravel().tolist())
-        rows = [(*cell, count) for cell, count in cells]
-        return small_table(spark, rows, "label int, prediction int, n_rows long")
-
-
-def validate(
-    passes: Passes, models: Sequence[RangeModel], held_out: Sequence[Cohorts]
-) -> list[Confusion]:
-    """Test each model on its own cohorts of the cached stays, all in one pass."""
-    tests = [(own, model.scoring_weights()) for model, own in zip(models, held_out, strict=True)]
-    return [
-        Confusion(cells.astype(int).reshape(len(RANGES), len(RANGES)))
-        for turn in batched(tests, models_per_pass(passes.layout))
-        for cells in passes.sum(_add_confusions, (len(turn), len(RANGES) ** 2), *zip(*turn))
-    ]
-
-
-def _add_confusions(
-    total: np.ndarray, block: Block, choices: Sequence[Cohorts], weights: Sequence[np.ndarray]
-) -> None:
-    first_cell_of_label = (block.labels - RANGES[0]) * len(RANGES)
-    for chosen in batched(including(block, choices), _MODELS_AT_ONCE):
-        scores = block.scores(np.vstack([weights[at] for at in chosen]))
-        predictions = likeliest_range(scores.reshape(-1, len(chosen), len(RANGES)))
-        for at, own in zip(chosen, predictions.T):
-            total[at] += np.bincount(first_cell_of_label + own - RANGES[0], minlength=len(total[at]))
+    The intercept has slot -1 and carries the `label_counts`. Adding a `scorecard` name to the
+    table makes it a scorecard.
+    """
+    *per_slot, intercepts = model.weights.T.tolist()
+    rows = [(slot, *layout.slots[slot], *own, None) for slot, own in enumerate(per_slot)]
+    rows.append((INTERCEPT_SLOT, INTERCEPT, None, *intercepts, model.label_counts.tolist()))
+    return small_table(spark, rows, MODEL_COLUMNS)
+
+
+def read_model_table(table: DataFrame) -> tuple[FeatureLayout, RangeModel]:
+    """The layout and the classifier that `model_table` described."""
+    columns = table.select("slot", "feature", "term", F.array(*WEIGHTS), "label_counts")
+    intercept, *slots = sorted(fetch(columns, MAX_SLOTS + 1, "slots"))
+    _, features, terms, weights, label_counts = zip(*slots, intercept)
+    layout = FeatureLayout(tuple(zip(features[:-1], terms[:-1])))
+    return layout, RangeModel(np.array(weights).T.copy(), np.array(label_counts[-1]))

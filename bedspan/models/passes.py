@@ -15,23 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.models.blocks import Block
-from bedspan.operators.encoding import TermCounter, terms
-from bedspan.operators.layout import FeatureLayout
+from bedspan.operators.encoding import vector_width
 from bedspan.operators.small import cached
 
 # A task adds up at most this many cached partitions, or sums of other tasks.
 _FAN_IN = 16
 _PAYLOAD = "payload binary"
 
-# A choice of rows by their cohort numbers; None chooses all rows.
+# Cohorts, such as folds, let models that share a pass learn from different rows.
+# This is a choice of rows by their cohort numbers; None chooses all rows.
 Cohorts = frozenset[int] | None
 
 
 class Passes:
-    """Sums over all blocks of a cached table of stays, which follow one `layout`."""
+    """Sums over all blocks of a cached table of stays, whose vectors have `width` slots."""
 
-    def __init__(self, packed: DataFrame, layout: FeatureLayout):
-        self.layout = layout
+    def __init__(self, packed: DataFrame, width: int):
+        self.width = width
         self._context = packed.sparkSession.sparkContext
         n_partitions = packed.rdd.getNumPartitions()
         enough_tasks = max(2 * self._context.defaultParallelism, math.ceil(n_partitions / _FAN_IN))
@@ -69,8 +69,8 @@ class Passes:
 class BlockPasses:
     """The same sums over a single block, for a fit on a bounded group inside one task."""
 
-    def __init__(self, block: Block, layout: FeatureLayout):
-        self.layout = layout
+    def __init__(self, block: Block, width: int):
+        self.width = width
         self._block = block
 
     def sum(self, add: Callable[..., None], shape: tuple[int, ...], *shared) -> np.ndarray:
@@ -81,31 +81,23 @@ class BlockPasses:
 
 
 @contextmanager
-def passes_over(
-    stays: DataFrame, layout: FeatureLayout, cohort: Column | None = None, binary: bool = False
-) -> Iterator[Passes]:
-    """Encode labelled stays and cache them, each with its `cohort` number, inside the block.
-
-    With `binary`, a code that a stay lists several times counts once.
-    """
-    count = TermCounter(layout)
+def passes_over(rows: DataFrame, cohort: Column | None = None) -> Iterator[Passes]:
+    """Cache the `features` and `label` of rows, each with its `cohort` number, inside the block."""
+    width = vector_width(rows)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = np.unique(batch["cohort"].to_numpy(), return_index=True, return_counts=True)
             for number, start, length in zip(*runs):
                 run = batch.slice(start, length)
-                entries = count(run["terms"])
-                if binary:
-                    entries = entries._replace(amounts=np.sign(entries.amounts))
-                block = Block.of(entries, run["label"].to_numpy(), number)
+                block = Block.of(run["vector"], run["label"].to_numpy(), width, number)
                 yield _as_batch(pickle.dumps(tuple(block)))
 
     numbered = (F.lit(0) if cohort is None else cohort).alias("cohort")
-    rows = stays.select(numbered, "label", terms(layout).alias("terms"))
-    in_runs = rows if cohort is None else rows.sortWithinPartitions("cohort")
+    slim = rows.select(numbered, "label", F.unwrap_udt("features").alias("vector"))
+    in_runs = slim if cohort is None else slim.sortWithinPartitions("cohort")
     with cached(in_runs.mapInArrow(pack, _PAYLOAD)) as packed:
-        yield Passes(packed, layout)
+        yield Passes(packed, width)
 
 
 def including(block: Block, choices: Sequence[Cohorts]) -> list[int]:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.draws import SEED
-from bedspan.models.blocks import Block, LabelledBlock, passes_over
+from bedspan.models.blocks import Block, Entries
 from bedspan.models.descent import on_grid
+from bedspan.models.passes import passes_over
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import LAYOUT_COLUMNS, FeatureLayout
 from bedspan.operators.small import small_table
@@ -32,15 +33,17 @@ def principal_components(
     """Per `component` and slot, the `loading`, with the component's `explained_variance`."""
     rows = []
     with passes_over(encode(stays, layout)) as passes:
-        totals, (n,) = np.split(passes.sum(_add_totals, (layout.width + 1,), False), [-1])
+        totals, (n,) = np.split(passes.sum(_add_totals, (layout.width + 1,)), [-1])
 
         def covariance_times(directions: np.ndarray) -> np.ndarray:
             centring = -(directions @ totals)[:, None] / n
             weights = np.hstack([directions, centring])
-            return passes.sum(_add_products, weights.shape, False, weights)[:, :-1] / (n - 1)
+            return passes.sum(_add_products, weights.shape, weights)[:, :-1] / (n - 1)
 
         if n > 1:
-            variances, loadings = _leading_eigenpairs(covariance_times, layout.width, n_components, 0.005)
+            variances, loadings = _leading_eigenpairs(
+                covariance_times, layout.width, n_components, tolerance=0.005
+            )
             rows = [
                 (component, slot, *layout.slots[slot], loading, max(float(variance), 0.0))
                 for component, (variance, own) in enumerate(zip(variances, loadings.tolist()), 1)
@@ -59,35 +62,38 @@ def learn_code_vectors(
     scaled by the square roots of their frequencies. Each has length 1, or is zero if the slot is
     no code or the code keeps no company.
     """
-    with passes_over(encode(stays, layout)) as passes:
-        counts, (n,) = np.split(passes.sum(_add_totals, (layout.width + 1,), True), [-1])
+    with passes_over(encode(stays, layout, binary=True)) as passes:
+        counts, (n,) = np.split(passes.sum(_add_totals, (layout.width + 1,)), [-1])
         share = counts / max(n, 1)
         damping = _is_code(layout) / np.sqrt(counts + counts.mean() + 1)
 
         def association_times(directions: np.ndarray) -> np.ndarray:
             damped = directions * damping
             weights = np.hstack([damped, -(damped @ share)[:, None]])
-            together = passes.sum(_add_products, weights.shape, True, weights)[:, :-1]
+            together = passes.sum(_add_products, weights.shape, weights)[:, :-1]
             with_itself = damped * counts * (1 - share)
             return (together - with_itself) * damping
 
-        strengths, directions = _leading_eigenpairs(association_times, layout.width, size, 0.1)
+        strengths, directions = _leading_eigenpairs(
+            association_times, layout.width, size, tolerance=0.1
+        )
     vectors = on_grid(np.sqrt(np.maximum(strengths, 0))[:, None] * directions * _is_code(layout))
     lengths = np.linalg.norm(vectors, axis=0)
     return on_grid(vectors / np.where(lengths > 0, lengths, 1))
 
 
-def with_mean_code_vector(stays: DataFrame, layout: FeatureLayout, vectors: np.ndarray) -> DataFrame:
-    """Add `n_codes`, a stay's occurrences of vocabulary codes, and their mean vector `embedding`."""
+def with_mean_code_vector(
+    stays: DataFrame, layout: FeatureLayout, vectors: np.ndarray
+) -> DataFrame:
+    """Add `n_codes`, a stay's occurrences of vocabulary codes, and their mean as `embedding`."""
     weights = np.pad(np.vstack([_is_code(layout), vectors]), ((0, 0), (0, 1)))
-    width = layout.width
 
     @F.arrow_udf("n_codes int, embedding array<double>")
     def averaged(features: pa.Array) -> pa.Array:
-        sums = Block.of(features, width).scores(weights)
-        means = (sums[1:] / np.maximum(sums[0], 1)).T
-        offsets = np.arange(len(means) + 1, dtype=np.int32) * means.shape[1]
-        columns = [pa.array(sums[0].astype(np.int32)), pa.ListArray.from_arrays(offsets, means.ravel())]
+        n_codes, sums = np.hsplit(Entries.of(features).scores(weights), [1])
+        starts = np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1]
+        means = pa.ListArray.from_arrays(starts, (sums / np.maximum(n_codes, 1)).ravel())
+        columns = [n_codes.ravel().astype(np.int32), means]
         return pa.StructArray.from_arrays(columns, ["n_codes", "embedding"])
 
     embedded = encode(stays, layout).withColumn("averaged", averaged(F.unwrap_udt("features")))
@@ -123,16 +129,9 @@ def _is_code(layout: FeatureLayout) -> np.ndarray:
     return np.array([feature in CODE_LISTS and term != NO_CODE for feature, term in layout.slots])
 
 
-def _amounts(block: LabelledBlock, presence_only: bool) -> Block:
-    return block.vectors.map_amounts(np.sign) if presence_only else block.vectors
-
-
-def _add_totals(total: np.ndarray, block: LabelledBlock, presence_only: bool) -> None:
-    total += _amounts(block, presence_only).weighted_sums(np.ones((1, len(block.labels))))[0]
+def _add_totals(total: np.ndarray, block: Block) -> None:
+    total += block.totals()
 
 
-def _add_products(
-    total: np.ndarray, block: LabelledBlock, presence_only: bool, weights: np.ndarray
-) -> None:
-    vectors = _amounts(block, presence_only)
-    total += vectors.weighted_sums(vectors.scores(weights))
+def _add_products(total: np.ndarray, block: Block, weights: np.ndarray) -> None:
+    total += block.weighted_sums(block.scores(weights))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from bedspan.functions.codes import main_diagnosis, tokens
 from bedspan.functions.ranges import best_range, label_counts
-from bedspan.operators.skew import Lookup
-from bedspan.operators.vocabulary import TOKEN_KEY, token_rows
+from bedspan.operators.skew import Lookup, in_few_tasks
+from bedspan.operators.vocabulary import TOKEN_KEY, token_amounts, token_rows
 from bedspan.schema import LONG_RANGE, NO_CODE
 
 # A pair of diagnoses is reported from this many stays, and from one in this many of all stays.
@@ -21,7 +21,7 @@ def code_profiles(stays: DataFrame) -> DataFrame:
     """Per list and code: its stays by range, their mean length and the lift of a long stay."""
     long_share = stays.agg(F.avg((F.col("label") == LONG_RANGE).cast("int"))).scalar()
     return (
-        token_rows(stays, ["label", "stay_days"], distinct=True)
+        token_amounts(stays, ["label", "stay_days"])
         .groupBy(*TOKEN_KEY)
         .agg(F.count("*").alias("n_rows"), *label_counts(), F.avg("stay_days").alias("mean_days"))
         .withColumn(
@@ -87,7 +87,7 @@ def usual_range_of_diagnosis(stays: DataFrame, admissions: DataFrame) -> DataFra
 def sketched_distinct_codes(stays: DataFrame) -> DataFrame:
     """HyperLogLog++ estimates of the different codes in each list, per hospital and overall."""
     return (
-        token_rows(stays, ["hospital_id"])
+        token_rows(in_few_tasks(stays), ["hospital_id"])
         .groupingSets([["list_name", "hospital_id"], ["list_name"]], "list_name", "hospital_id")
         .agg(
             F.expr("if(grouping(hospital_id) = 1, 'all', 'hospital') AS scope"),
@@ -105,7 +105,7 @@ def sketched_frequent_codes(stays: DataFrame, one_in: int = 1000) -> DataFrame:
     quarter of the share sought, so reporting from three quarters of it keeps both promises.
     """
     return (
-        token_rows(stays)
+        token_rows(in_few_tasks(stays))
         .groupBy("list_name")
         .agg(
             F.count("*").alias("n_total"),

@@ -1,17 +1,11 @@
 """Turning the 18 predictors into one sparse vector, row by row and without a shuffle.
 
-Spark SQL works out a stay's terms: its twelve categories and its five clean lists. Counting them
-against the layout then does one-hot encoding, code counting and assembly at once. That count is a
-hash lookup on Arrow batches, because SQL has none inside a row. It gives the vectors of
-`OneHotEncoder`, `CountVectorizerModel` and `VectorAssembler` in a fraction of their time.
+Every category and every code becomes a term that is tagged with its feature. Counting a row's
+terms against the layout then does one-hot encoding, code counting and assembly at once. Unlike a
+chain of `OneHotEncoder` and `VectorAssembler`, that survives negative and unseen categories.
 """
 
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,82 +14,30 @@ from bedspan.functions.codes import clean_list, tokens
 from bedspan.functions.vectors import entries, vector_text
 from bedspan.operators.cleaning import category_rows
 from bedspan.operators.layout import MEASURE_WIDTHS, FeatureLayout, learned_widths
-from bedspan.schema import CODE_LISTS, NUMBERED_FEATURES
-
-
-class Entries(NamedTuple):
-    """The non-zero entries of a batch of feature vectors, ordered by row and then by slot."""
-
-    n_rows: int
-    width: int
-    rows: np.ndarray
-    slots: np.ndarray
-    amounts: np.ndarray
-
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        """A column of scores for each row of `weights`, which ends with an intercept."""
-        sums = [
-            np.bincount(self.rows, weight.take(self.slots) * self.amounts, self.n_rows)
-            for weight in weights
-        ]
-        return np.column_stack(sums) + weights[:, -1]
-
-    def vectors(self) -> pa.StructArray:
-        """The vectors in the form in which Spark stores sparse ones."""
-        starts = np.searchsorted(self.rows, np.arange(self.n_rows + 1)).astype(np.int32)
-        fields = {
-            "type": np.zeros(self.n_rows, np.int8),
-            "size": np.full(self.n_rows, self.width, np.int32),
-            "indices": pa.ListArray.from_arrays(starts, self.slots.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(starts, self.amounts.astype(float)),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-class TermCounter:
-    """Counts the `terms` of a batch of stays against a layout. It runs inside tasks."""
-
-    def __init__(self, layout: FeatureLayout):
-        self._width = layout.width
-        self._known = {
-            feature: pa.array(block).cast(pa.string() if feature in CODE_LISTS else pa.int32())
-            for feature, block in layout.blocks().items()
-        }
-
-    def __call__(self, batch: pa.StructArray) -> Entries:
-        cells, first_slot = [], 0
-        for feature, known in self._known.items():
-            found, rows = batch.field(feature), np.arange(len(batch))
-            if feature in CODE_LISTS:
-                lists = pc.split_pattern(found, ",")
-                found, rows = lists.flatten(), lists.value_parent_indices().to_numpy()
-            places = pc.index_in(found, known).fill_null(-1).to_numpy()
-            cells.append((rows * self._width + first_slot + places)[places >= 0])
-            first_slot += len(known)
-        distinct, amounts = np.unique(np.concatenate(cells), return_counts=True)
-        return Entries(len(batch), self._width, *np.divmod(distinct, self._width), amounts)
-
-
-def terms(layout: FeatureLayout) -> Column:
-    """A stay's categories and clean lists as one struct, for the features that have slots."""
-    return F.struct(
-        *[
-            (clean_list(feature) if feature in CODE_LISTS else category(feature)).alias(feature)
-            for feature in layout.blocks()
-        ]
-    )
+from bedspan.schema import CODE_LISTS, FEATURES, NUMBERED_FEATURES
+
+# Short tags, because every term of every row is copied and hashed.
+_TAGS = {feature: f"{number}=" for number, feature in enumerate(FEATURES)}
 
 
-def encode(stays: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Add `features`, a sparse `pyspark.ml` vector. Terms without a slot leave no trace in it."""
-    count = TermCounter(layout)
+def encode(stays: DataFrame, layout: FeatureLayout, binary: bool = False) -> DataFrame:
+    """Add `features`, a sparse `pyspark.ml` vector. Terms without a slot leave no trace in it.
 
-    @F.arrow_udf(VectorUDT())
-    def feature_vector(batch: pa.Array) -> pa.Array:
-        return count(batch).vectors()
+    With `binary`, a code that a stay lists several times counts once.
+    """
+    vocabulary = [_TAGS[feature] + term for feature, term in layout.slots]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    counter.setBinary(binary)
+    counted = counter.transform(stays.withColumn("terms", _terms())).drop("terms")
+    # The counter describes every slot in the column's metadata, which all later plans would carry.
+    return counted.withMetadata("features", {"ml_attr": {"num_attrs": layout.width}})
 
-    size = {"ml_attr": {"num_attrs": layout.width}}
-    return stays.withColumn("features", feature_vector(terms(layout)).alias("", metadata=size))
+
+def encode_hashed(stays: DataFrame, width: int) -> DataFrame:
+    """Add `features` with terms hashed to slots, for when no layout can be learned beforehand."""
+    terms = F.filter(_terms(), lambda term: ~term.isin("", *_TAGS.values()))
+    hasher = HashingTF(numFeatures=width, inputCol="terms", outputCol="features")
+    return hasher.transform(stays.withColumn("terms", terms)).drop("terms")
 
 
 def vector_width(rows: DataFrame) -> int:
@@ -120,9 +62,21 @@ def one_hot_rows(stays: DataFrame, key: str) -> DataFrame:
     """Per stay and category feature: the `category`, the block's `width` and its `hot_slot`."""
     widths = {name: F.lit(width) for name, width in MEASURE_WIDTHS.items()}
     widths |= dict(zip(NUMBERED_FEATURES, learned_widths()))
-    width_of = stays.agg(F.map_from_arrays(F.lit(list(widths)), F.array(*widths.values()))).scalar()
+    by_feature = F.map_from_arrays(F.lit(list(widths)), F.array(*widths.values()))
     return (
         category_rows(stays, [key])
-        .withColumn("width", width_of[F.col("feature")])
+        .withColumn("width", stays.agg(by_feature).scalar()[F.col("feature")])
         .withColumn("hot_slot", F.expr("if(category >= 0 AND category < width, category, NULL)"))
     )
+
+
+def _terms() -> Column:
+    """A row's tagged terms, among empty strings and bare tags that no layout holds."""
+    parts = []
+    for feature, tag in _TAGS.items():
+        opening = F.lit(f",{tag}")
+        if feature in CODE_LISTS:
+            parts += [opening, F.replace(clean_list(feature), F.lit(","), opening)]
+        else:
+            parts += [opening, category(feature).cast("string")]
+    return F.split(F.concat(*parts), ",")

@@ -27,6 +27,8 @@ LAYOUT_COLUMNS = "slot int, feature string, term string"
 # A measure has a bucket for missing and one more than it has cuts; the last bucket gets no slot.
 MEASURE_WIDTHS = {measure: len(cuts) + 1 for measure, cuts in MEASURE_CUTS.items()}
 
+_TERM = ("feature", "place", "term")
+
 
 @dataclass(frozen=True)
 class FeatureLayout:
@@ -47,6 +49,12 @@ class FeatureLayout:
         terms |= {name: vocabularies.get(name, ()) for name in CODE_LISTS}
         return cls(tuple((name, term) for name in FEATURES for term in terms[name]))
 
+    @classmethod
+    def from_terms(cls, terms: DataFrame) -> Self:
+        """Lay out the rows of `as_terms`. A block is as wide as its greatest category."""
+        learned = fetch(terms.select(*_TERM), MAX_SLOTS, "learned terms")
+        return cls.build(*_widths_and_vocabularies(learned))
+
     @classmethod
     def covering(cls, layouts: Iterable[Self]) -> Self:
         """A layout that has a slot for every term of the given ones."""
@@ -99,13 +107,9 @@ def learned_widths() -> list[Column]:
 
 def learn_layout(stays: DataFrame, vocab_size: int = VOCABULARY_SIZE) -> FeatureLayout:
     """Learn the one-hot widths and all five vocabularies in one query."""
-    return layout_with(stays, most_frequent(count_tokens(stays), vocab_size))
-
-
-def layout_with(stays: DataFrame, vocabularies: DataFrame) -> FeatureLayout:
-    """Learn the one-hot widths, and lay them out with vocabularies from `most_frequent`."""
-    widths = stays.agg(*learned_widths())
-    return _lay_out(*(rows.withColumn("edition", F.lit(0)) for rows in (widths, vocabularies)))[0]
+    widths = stays.agg(*learned_widths()).unpivot([], None, "feature", "category")
+    vocabularies = most_frequent(count_tokens(stays), vocab_size)
+    return FeatureLayout.from_terms(as_terms(widths, vocabularies))
 
 
 def learn_growing_layouts(
@@ -123,6 +127,7 @@ def learn_growing_layouts(
         .withColumn("edition", editions)
         .groupBy("edition")
         .agg(*[F.max(name).alias(name) for name in NUMBERED_FEATURES])
+        .unpivot("edition", None, "feature", "category")
     )
     counts = (
         count_tokens(stays, [first_edition])
@@ -130,24 +135,33 @@ def learn_growing_layouts(
         .groupBy("edition", *TOKEN_KEY)
         .agg(F.sum("n_occurrences").alias("n_occurrences"))
     )
-    return _lay_out(widths, most_frequent(counts, vocab_size, ["edition"]), n_editions)
+    terms = as_terms(widths, most_frequent(counts, vocab_size, ["edition"]))
+    by_edition = [[] for _ in range(n_editions)]
+    for edition, *term in fetch(terms.select("edition", *_TERM), MAX_SLOTS, "learned terms"):
+        by_edition[edition].append(term)
+    return [FeatureLayout.build(*_widths_and_vocabularies(own)) for own in by_edition]
 
 
-def _lay_out(
-    widths: DataFrame, vocabularies: DataFrame, n_editions: int = 1
-) -> list[FeatureLayout]:
-    """Fetch the widths and ranked tokens of each `edition` and lay them out."""
-    learned = vocabularies.selectExpr(
-        "edition", "list_name AS feature", "token_index AS number", "token"
-    ).unionByName(
-        widths.unpivot("edition", list(NUMBERED_FEATURES), "feature", "number"),
-        allowMissingColumns=True,
+def as_terms(categories: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """Categories and `most_frequent` tokens in one table of `feature`, `place` and `term`.
+
+    Further columns, which the two have to share, are kept.
+    """
+    names = {"list_name": "feature", "token_index": "place", "token": "term"}
+    return (
+        categories.withColumn("term", F.col("category").cast("string"))
+        .withColumnRenamed("category", "place")
+        .unionByName(vocabularies.drop("n_occurrences").withColumnsRenamed(names))
     )
-    editions = [({}, defaultdict(list)) for _ in range(n_editions)]
-    for edition, feature, number, token in sorted(fetch(learned, MAX_SLOTS, "learned terms")):
-        width_of, vocabulary_of = editions[edition]
-        if token is None:
-            width_of[feature] = number
+
+
+def _widths_and_vocabularies(
+    terms: Iterable[Sequence],
+) -> tuple[dict[str, int], dict[str, list[str]]]:
+    widths, vocabularies = {}, defaultdict(list)
+    for feature, place, term in sorted(terms):
+        if feature in CODE_LISTS:
+            vocabularies[feature].append(term)
         else:
-            vocabulary_of[feature].append(token)
-    return [FeatureLayout.build(*edition) for edition in editions]
+            widths[feature] = max(place, 0)
+    return widths, vocabularies

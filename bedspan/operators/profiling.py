@@ -1,4 +1,4 @@
-"""What stay lengths, measures, categories and feature slots look like before anything is fitted."""
+"""What stay lengths, measures and categories look like before anything is fitted."""
 
 from collections.abc import Sequence
 
@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from bedspan.functions.categories import is_known
 from bedspan.functions.ranges import is_valid_stay, label_counts, stay_range
-from bedspan.functions.vectors import entries
 from bedspan.operators.cleaning import category_rows
-from bedspan.operators.encoding import encode
-from bedspan.operators.layout import FeatureLayout
-from bedspan.operators.skew import running_totals
-from bedspan.schema import MAX_STAY_DAYS, MEASURES, RANGES
+from bedspan.operators.skew import in_few_tasks, running_totals
+from bedspan.schema import LABEL_COUNTS, MAX_STAY_DAYS, MEASURES
 
-_LABEL_COUNTS = [f"n_label_{k}" for k in RANGES]
 # The quantile sketch misses a rank by at most one part in this many.
 _SKETCH_ACCURACY = 5000
 
@@ -86,14 +82,14 @@ def cut_impurities(stays: DataFrame) -> DataFrame:
         .groupBy("measure", F.col("value").alias("cut_value"))
         .agg(*label_counts())
     )
-    below = [f"{name}_below" for name in _LABEL_COUNTS]
-    onward = [f"({name}_total - {name}_below)" for name in _LABEL_COUNTS]
+    below = [f"{name}_below" for name in LABEL_COUNTS]
+    onward = [f"({name}_total - {name}_below)" for name in LABEL_COUNTS]
 
     def purity(side: list[str], n: str) -> str:
         return f"({' + '.join(f'pow({count}, 2)' for count in side)}) / {n}"
 
     return (
-        running_totals(counts, ["measure"], "cut_value", _LABEL_COUNTS)
+        running_totals(counts, ["measure"], "cut_value", LABEL_COUNTS)
         .withColumns({"n_below": F.expr(" + ".join(below)), "n_from": F.expr(" + ".join(onward))})
         .where("n_below > 0")
         .selectExpr(
@@ -111,7 +107,7 @@ def sketched_deciles(stays: DataFrame) -> DataFrame:
     """The nine deciles of each measure and of `stay_days`, from one mergeable sketch each."""
     shares = [decile / 10 for decile in range(1, 10)]
     return (
-        _measure_rows(stays, [*MEASURES, "stay_days"])
+        _measure_rows(in_few_tasks(stays), [*MEASURES, "stay_days"])
         .where(is_known("value"))
         .groupBy("measure")
         .agg(
@@ -123,57 +119,6 @@ def sketched_deciles(stays: DataFrame) -> DataFrame:
     )
 
 
-def slot_moments(stays: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Mean and sample standard deviation of every slot, from its non-zero entries alone."""
-    sums = (
-        encode(stays, layout)
-        .select(F.inline(entries()))
-        .groupBy("slot")
-        .agg(
-            F.count("*").alias("n_nonzero"),
-            F.max("amount").alias("max_amount"),
-            F.sum("amount").alias("total"),
-            F.expr("sum(bigint(amount) * amount) AS squares"),
-        )
-    )
-    scatter = "cast(n AS decimal(19, 0)) * squares - cast(total AS decimal(19, 0)) * total"
-    return (
-        _per_slot(sums, layout)
-        .withColumn("n", stays.agg(F.count("*")).scalar())
-        .withColumn("mean_amount", F.expr("total / greatest(n, 1)"))
-        .withColumn("std_amount", F.expr(f"if(n > 1, sqrt(double({scatter}) / n / (n - 1)), 0)"))
-        .drop("n", "total", "squares")
-    )
-
-
-def slot_chi_squares(stays: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Pearson's statistic for each slot's presence against the labels that occur."""
-    present = (
-        encode(stays, layout)
-        .select("label", F.inline(entries()))
-        .groupBy("slot")
-        .agg(F.count("*").alias("n_present"), *label_counts())
-    )
-    overall = stays.agg(F.struct(F.count("*").alias("n"), *label_counts())).scalar()
-    share = "(n_present / overall.n)"
-    # A label's two cells, present and absent, miss their expected counts by the same amount.
-    by_label = [
-        f"coalesce(try_divide(pow({name} - overall.{name} * {share}, 2), overall.{name}), 0)"
-        for name in _LABEL_COUNTS
-    ]
-    statistic = f"({' + '.join(by_label)}) / ({share} * (1 - {share}))"
-    return (
-        _per_slot(present, layout)
-        .withColumn("overall", overall)
-        .withColumn("chi_square", F.expr(f"if(n_present IN (0, overall.n), 0, {statistic})"))
-        .drop("overall", *_LABEL_COUNTS)
-    )
-
-
 def _measure_rows(stays: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     widened = stays.selectExpr(*keep, *[f"double({name}) AS {name}" for name in measures])
     return widened.unpivot(list(keep), list(measures), "measure", "value")
-
-
-def _per_slot(counts: DataFrame, layout: FeatureLayout) -> DataFrame:
-    return layout.to_table(counts.sparkSession).join(counts, "slot", "left").fillna(0)

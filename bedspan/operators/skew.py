@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
@@ -11,6 +11,7 @@ BROADCAST_BYTES = 32 << 20
 _HOT_KEYS = 10_000
 _RANK_SHARDS = 256
 _BANDS_PER_DOUBLING = 16
+_MOST_SKETCHES = 8192
 
 
 class Lookup:
@@ -75,6 +76,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_group(rows, keys, [F.desc(name) for name in version], 1).drop("place")
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Bound the tasks that sketch `rows`, since one task merges all the sketches of a group."""
+    return rows.coalesce(_MOST_SKETCHES)
+
+
 def value_band(value: str) -> Column:
     """A band number that never falls as a finite `value` rises.
 
@@ -97,22 +103,25 @@ def running_totals(
     group: totals run inside each band of values, on top of the sum of the bands below.
     """
 
-    def sum_before(amount: str, window) -> Column:
+    def sum_before(amount: str, window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
-    banded = counts.withColumn("band", value_band(value))
     in_group = Window.partitionBy(*groups)
+    across_bands = in_group.orderBy("band")
+    in_band = Window.partitionBy(*groups, "band").orderBy(value)
+    below = {name: f"{name}_below" for name in amounts}
+
+    banded = counts.withColumn("band", value_band(value))
     bands = (
         banded.groupBy(*groups, "band")
-        .agg(*[F.sum(amount).alias(amount) for amount in amounts])
+        .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
             *groups,
             "band",
-            *[sum_before(name, in_group.orderBy("band")).alias(f"{name}_below") for name in amounts],
+            *[sum_before(name, across_bands).alias(below[name]) for name in amounts],
             *[F.sum(name).over(in_group).alias(f"{name}_total") for name in amounts],
         )
     )
-    in_band = Window.partitionBy(*groups, "band").orderBy(value)
-    below = {f"{name}_below": F.col(f"{name}_below") + sum_before(name, in_band) for name in amounts}
-    return banded.join(bands, [*groups, "band"]).withColumns(below).drop("band")
+    totals = {below[name]: F.col(below[name]) + sum_before(name, in_band) for name in amounts}
+    return banded.join(bands, [*groups, "band"]).withColumns(totals).drop("band")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from bedspan.functions import draws
 
+# The cohort numbers of the test rows, and of train rows that are not divided further.
 HELD_OUT = -1
+TRAIN = 0
 
 
 def deal(
@@ -31,7 +33,7 @@ def train_rows(dealt: DataFrame) -> DataFrame:
     return dealt.where("subset = 'train'")
 
 
-def train_cohort(number: Column) -> Column:
+def train_cohort(number: Column | int = TRAIN) -> Column:
     """A cohort number for fitting and testing on the same cache: `number`, or `HELD_OUT`."""
     return F.when(F.col("subset") == "train", number).otherwise(HELD_OUT)
 

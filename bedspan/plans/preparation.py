@@ -114,8 +114,7 @@ CODE_VOCABULARY_SQL = f"WITH {sql.STAYS} SELECT * FROM vocabulary"
 
 def code_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vocabulary code occurs in each stay's lists; the non-zero counts only."""
-    stays = inputs.spread_stays(spark, data_dir)
-    return encoding.code_count_rows(stays, "record_id", learn_layout(stays))
+    return vocabulary.count_vectors(inputs.spread_stays(spark, data_dir), "record_id")
 
 
 CODE_COUNT_VECTORS_SQL = f"""

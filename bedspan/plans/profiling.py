@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedspan.operators import cleaning, code_stats, drift, profiling, vocabulary
-from bedspan.operators.layout import learn_layout
+from bedspan.operators import cleaning, code_stats, drift, profiling, slot_stats, vocabulary
 from bedspan.plans import inputs
 from bedspan.plans import shared_sql as sql
 from bedspan.schema import VOCABULARY_SIZES_TRIED
@@ -180,8 +179,7 @@ def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's mean and standard deviation, the scales behind standardised training."""
-    stays = inputs.spread_stays(spark, data_dir)
-    return profiling.slot_moments(stays, learn_layout(stays))
+    return slot_stats.moments(inputs.spread_stays(spark, data_dir))
 
 
 FEATURE_SCALING_STATS_SQL = f"""
@@ -199,8 +197,7 @@ FROM sums, (SELECT count(*) AS n FROM valid)
 
 def chi_square_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each slot's presence goes with the range, as a basis for selecting features."""
-    stays = inputs.spread_stays(spark, data_dir)
-    return profiling.slot_chi_squares(stays, learn_layout(stays))
+    return slot_stats.chi_squares(inputs.spread_stays(spark, data_dir))
 
 
 CHI_SQUARE_FEATURES_SQL = f"""

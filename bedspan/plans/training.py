@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.models import challengers, inspection, spectral, studies, tuning
-from bedspan.models.blocks import passes_over
 from bedspan.models.hospitals import predict_by_hospital
 from bedspan.models.linear import score
-from bedspan.models.svm import SvmSpec, balancing_weights, fit_svm
+from bedspan.models.passes import passes_over
+from bedspan.models.svm import class_weight, fit_svm
 from bedspan.operators.layout import learn_layout
 from bedspan.operators.splitting import train_rows
 from bedspan.plans import inputs
@@ -32,9 +32,11 @@ def svm_predict_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_stay_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's margin under the binary SVM for stays of more than 70 days."""
+    rows = inputs.encoded_stays(spark, data_dir)
+    model = fit_svm(train_rows(rows), ranges=[LONG_RANGE])
     # With no long stay to learn from, the best score is a constant on the negative margin.
     margin = F.coalesce(f"score_{LONG_RANGE}", F.lit(-1.0))
-    return svm_predict_ranges(spark, data_dir).select(
+    return score(rows, model).select(
         "record_id",
         (F.col("label") == LONG_RANGE).alias("is_long"),
         "subset",
@@ -46,10 +48,11 @@ def long_stay_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of an SVM to which all ranges weigh the same, however rare long stays are."""
     rows = inputs.encoded_stays(spark, data_dir)
-    model = fit_svm(train_rows(rows), SvmSpec(balanced=True))
-    weight = F.element_at(F.lit(balancing_weights(model.label_counts).tolist()), F.col("label"))
-    class_weight = F.when(F.col("subset") == "train", weight).alias("class_weight")
-    return score(rows, model).select("record_id", "label", "subset", class_weight, "prediction")
+    model = fit_svm(train_rows(rows), balanced=True)
+    weight = F.when(F.col("subset") == "train", class_weight(model.label_counts))
+    return score(rows, model).select(
+        "record_id", "label", "subset", weight.alias("class_weight"), "prediction"
+    )
 
 
 def per_hospital_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +81,8 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFra
 
 def vocabulary_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy by vocabulary size, to check that a thousand codes per list are enough."""
-    return studies.across_vocabulary_sizes(inputs.dealt_stays(spark, data_dir), VOCABULARY_SIZES_TRIED)
+    stays = inputs.dealt_stays(spark, data_dir)
+    return studies.across_vocabulary_sizes(stays, VOCABULARY_SIZES_TRIED)
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +109,17 @@ def validate_across_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of days itself, predicted by regression, to compare with predicting ranges."""
     predicted = challengers.with_predicted_days(inputs.encoded_stays(spark, data_dir))
-    return predicted.select("record_id", "stay_days", "label", "subset", "predicted_days", "prediction")
+    return predicted.select(
+        "record_id", "stay_days", "label", "subset", "predicted_days", "prediction"
+    )
 
 
 def range_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability for each range of each stay, which the SVM's scores do not offer."""
     predicted = challengers.with_range_probabilities(inputs.encoded_stays(spark, data_dir))
-    return predicted.select("record_id", "label", "subset", "prediction", *challengers.PROBABILITIES)
+    return predicted.select(
+        "record_id", "label", "subset", "prediction", *challengers.PROBABILITIES
+    )
 
 
 def tree_ensemble_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

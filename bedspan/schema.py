@@ -56,6 +56,7 @@ FEATURES = (*CATEGORY_FEATURES, *CODE_LISTS)
 INTERCEPT = "intercept"
 SCORES = tuple(f"score_{k}" for k in RANGES)
 WEIGHTS = tuple(f"weight_{k}" for k in RANGES)
+LABEL_COUNTS = tuple(f"n_label_{k}" for k in RANGES)
 
 
 def _fields(data_type: DataType, *names: str) -> list[StructField]:

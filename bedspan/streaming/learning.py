@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bedspan.models.blocks import passes_over
-from bedspan.models.linear import RangeModel, validate
-from bedspan.models.svm import SvmSpec, fit_svms
+from bedspan.models.joint import SvmSpec, fit_svms
+from bedspan.models.linear import RangeModel
+from bedspan.models.passes import passes_over
+from bedspan.models.validation import validate
 from bedspan.operators.cleaning import labelled
 from bedspan.operators.encoding import encode_hashed
 from bedspan.operators.small import fetch, small_table
