@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bedspan.functions.ranges import is_valid_stay
-from bedspan.operators.small import cached
+from bedspan.operators.reuse import cached
 from bedspan.schema import PATIENT_RECORD
 from bedspan.sources import exports
 from bedspan.sources.store import BatchTable
@@ -51,11 +51,12 @@ class Ingestion:
 
     def account(self) -> DataFrame:
         """Per file, its data lines by verdict and its loaded days, counted from what is stored."""
+        files = exports.list_files(self._spark, self._export_dir)
         lines = (
             self.stays()
             .select("file_name", "stay_days", F.lit("loaded").alias("verdict"))
             .unionByName(self.quarantine().drop("line_text"), allowMissingColumns=True)
-            .unionByName(exports.list_files(self._spark, self._export_dir), allowMissingColumns=True)
+            .unionByName(files, allowMissingColumns=True)
         )
         return lines.groupBy("file_name").agg(
             F.count("verdict").alias("n_lines"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bedspan.operators.cleaning import impute, labelled
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import FeatureLayout, learn_layout
-from bedspan.operators.small import cached
+from bedspan.operators.reuse import cached
 from bedspan.schema import VOCABULARY_SIZE
 from bedspan.sources import exports
 from bedspan.sources.store import BatchTable

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.operators.cleaning import labelled
-from bedspan.operators.skew import latest_per_key
-from bedspan.schema import TABLES
+from bedspan.operators.outcomes import current_records
+from bedspan.schema import RECORD_VERSION, TABLES
 from bedspan.sources.keyed import KeyedTable
 
 N_BATCHES = 3
 
-_VERSION = ["received_at", "record_id"]
-
 
 class TrainingStays:
     """Stays by `id`, where the record received last counts, and a quarantine for those without.
@@ -21,8 +19,9 @@ class TrainingStays:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._stays = KeyedTable(spark, f"{folder}/stays", TABLES["stays"], ["id"], _VERSION)
-        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", TABLES["stays"], ["record_id"])
+        columns = TABLES["stays"]
+        self._stays = KeyedTable(spark, f"{folder}/stays", columns, ["id"], RECORD_VERSION)
+        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", columns, ["record_id"])
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Insert, update and remove stays as one batch of records demands.
@@ -30,7 +29,7 @@ class TrainingStays:
         The stays are written last, so a batch counts as applied only when all of it is stored.
         """
         self._quarantine.upsert(records.where("id IS NULL"), batch_id)
-        self._stays.upsert(latest_per_key(records.where("id IS NOT NULL"), ["id"], _VERSION), batch_id)
+        self._stays.upsert(current_records(records), batch_id)
 
     def catch_up(self, records: DataFrame, n_batches: int = N_BATCHES) -> None:
         """Apply the records received since the last batch, in batches of about equal size.

@@ -15,9 +15,13 @@ import numpy as np
 RELATIVE_GAP = 0.015
 ABSOLUTE_GAP = 0.004
 
+# The steps that L-BFGS remembers, and the share of its promised gain that a step has to deliver.
 _HISTORY = 6
+_LEAST_GAIN_SHARE = 1e-4
+# The width of the smoothed corner, in units of score, and the factor by which it shrinks.
 _FIRST_SMOOTHING = 1.0
 _LEAST_SMOOTHING = 1e-4
+_SHARPENING = 3
 _WEIGHT_STEP = 2.0**-22
 
 
@@ -45,9 +49,9 @@ def on_grid(weights: np.ndarray) -> np.ndarray:
 class HingeDescent:
     """Minimises mean hinge loss + sum(penalty * weight^2) / 2, with an unpenalised intercept.
 
-    Measure the `Losses` at `trial` and `smoothing`, hand them to `observe`, and repeat until
-    `solved` or out of passes. `weights`, which end with the intercept, and their `hinge` loss are
-    the best seen so far. Every slot must have a positive `variance` and `penalty`.
+    Measure the `Losses` at `trial` and `smoothing`, hand them to `observe`, and repeat while
+    `goes_on`. `weights`, which end with the intercept, and their `hinge` loss are the best seen so
+    far. Every slot must have a positive `variance` and `penalty`.
     """
 
     def __init__(
@@ -64,6 +68,10 @@ class HingeDescent:
         self.hinge = 0.0
         self.solved = False
 
+    def goes_on(self, max_iterations: int) -> bool:
+        """Whether it needs another pass. As in `LinearSVC`, an iteration is a step that is kept."""
+        return not self.solved and max(self._search.n_kept, self._search.n_failed) < max_iterations
+
     def observe(self, losses: Losses) -> None:
         """Take in the outcome of the trial and choose the next one."""
         centred = self._search.trial()
@@ -77,10 +85,10 @@ class HingeDescent:
         self.solved = bool(self._lowest - bound <= RELATIVE_GAP * bound + ABSOLUTE_GAP)
 
         moved = self._search.advance(losses.smoothed + cost, slope + restraint, self.smoothing)
-        # Sharpen the hinge once smoothing accounts for more of the gap than the search does.
-        is_blunt = self._floor.drop(slope + restraint) < losses.hinge - losses.plane
+        # Sharpen the hinge once smoothing hides ten times what the next step has to gain.
+        is_blunt = losses.hinge - losses.plane > 10 * self._search.promised_gain()
         if moved and is_blunt and self.smoothing > _LEAST_SMOOTHING:
-            self.smoothing /= 4
+            self.smoothing /= _SHARPENING
             self._search.measure_again()
 
         centred = self._search.trial()
@@ -95,20 +103,28 @@ class _QuasiNewton:
         self._step = self._gradient = np.zeros_like(start)
         self._value, self._radius, self._curvature = np.inf, 2.0, 1.0
         self._history = deque(maxlen=_HISTORY)
+        self.n_kept = self.n_failed = 0
 
     def trial(self) -> np.ndarray:
+        """Where to measure next."""
         return self.point + self._step
 
+    def promised_gain(self) -> float:
+        """How much lower the trial would be if the function were a plane."""
+        return -self._gradient @ self._step
+
     def advance(self, value: float, gradient: np.ndarray, smoothing: float) -> bool:
         """Take in the outcome of the trial, choose the next step and say if the point moved."""
         self._learn_curvature(gradient - self._gradient, smoothing)
-        promised, length = self._gradient @ self._step, self._length(self._step)
-        accepted = value <= self._value + 1e-4 * promised
+        promised, length = self.promised_gain(), self._length(self._step)
+        accepted = value <= self._value - _LEAST_GAIN_SHARE * promised
         if accepted:
+            self.n_kept += self._value < np.inf
             self.point, self._value, self._gradient = self.trial(), value, gradient
             self._radius = max(self._radius, 2 * length)
         else:
-            parabola_minimum = -promised / (2 * (value - self._value - promised))
+            self.n_failed += 1
+            parabola_minimum = promised / (2 * (value - self._value + promised))
             self._radius = length * min(max(parabola_minimum, 0.1), 0.5)
         self._step = -self._inverse_hessian_times(self._gradient)
         if (length := self._length(self._step)) > self._radius:
@@ -151,16 +167,13 @@ class _LowerBound:
         self._freedom = np.append(1 / penalty, 0)
         self._height, self._slope = 0.0, np.zeros_like(self._freedom)
 
-    def drop(self, slope: np.ndarray) -> float:
-        """How far the penalty lets a plane fall, if the intercept moves by at most 1."""
-        return self._freedom * slope @ slope / 2 + abs(slope[-1])
-
     def raise_by(self, height: float, slope: np.ndarray, intercept: float) -> float:
         """Mix in the best share of a new plane; return the least objective near `intercept`."""
         mixes, rise, tilt = self._MIXES, height - self._height, slope - self._slope
         free_slope, free_tilt = self._freedom * self._slope, self._freedom * tilt
         square = [free_tilt @ tilt, 2 * free_tilt @ self._slope, free_slope @ self._slope]
         lean = self._slope[-1] + mixes * tilt[-1]
+        # How far the penalty lets each mixed plane fall, if the intercept moves by at most 1.
         drops = np.polyval(square, mixes) / 2 + np.abs(lean)
         bounds = self._height + mixes * rise + lean * intercept - drops
         mix = mixes[bounds.argmax()]

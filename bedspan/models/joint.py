@@ -2,7 +2,7 @@
 
 A search over ten settings and five folds is 200 binary fits. `CrossValidator` around `OneVsRest`
 and `LinearSVC` copies the rows once for each of them and reads them thousands of times. Here every
-pass over one cache serves all fits that are still open, so the search reads the rows about twenty
+pass over one cache serves all fits that are still open, so the search reads the rows about thirty
 times. The objective is that of `LinearSVC`, and the tests hold the two against each other.
 """
 
@@ -19,8 +19,8 @@ from bedspan.models.linear import RangeModel, models_per_pass
 from bedspan.models.passes import BlockPasses, Cohorts, Passes, including
 from bedspan.schema import RANGES
 
-# Accuracy levels off well before the objective does; this many passes suffice for predicting.
-DEFAULT_PASSES = 10
+# Accuracy levels off well before the objective does; this many steps suffice for predicting.
+ITERATIONS = 7
 
 # More problems at once would push a block's scores out of the processor's cache.
 _PROBLEMS_AT_ONCE = 32
@@ -60,11 +60,11 @@ class SvmFit(RangeModel):
 
 
 def fit_svms(
-    passes: Passes | BlockPasses, specs: Sequence[SvmSpec], max_passes: int = DEFAULT_PASSES
+    passes: Passes | BlockPasses, specs: Sequence[SvmSpec], max_iterations: int = ITERATIONS
 ) -> list[SvmFit]:
     """Fit every spec on its cohorts of the cached stays, in shared passes."""
     turns = batched(specs, models_per_pass(passes.width))
-    return [fit for turn in turns for fit in _fit_together(passes, turn, max_passes)]
+    return [fit for turn in turns for fit in _fit_together(passes, turn, max_iterations)]
 
 
 class _Moments(NamedTuple):
@@ -109,18 +109,16 @@ class _Problem:
 
 
 def _fit_together(
-    passes: Passes | BlockPasses, specs: Sequence[SvmSpec], max_passes: int
+    passes: Passes | BlockPasses, specs: Sequence[SvmSpec], max_iterations: int
 ) -> list[SvmFit]:
     moments = _measure_moments(passes, {spec.cohorts for spec in specs})
     per_spec = [
         [_Problem(spec, moments[spec.cohorts], index) for index in range(len(RANGES))]
         for spec in specs
     ]
-    for _ in range(max_passes):
-        unsolved = [one for problems in per_spec for one in problems if not one.descent.solved]
-        if not unsolved:
-            break
-        _try_next_weights(passes, unsolved)
+    still_open = [problem for problems in per_spec for problem in problems]
+    while still_open := [one for one in still_open if one.descent.goes_on(max_iterations)]:
+        _try_next_weights(passes, still_open)
     return [
         SvmFit(
             np.array([problem.in_full(problem.descent.weights) for problem in problems]),

@@ -1,7 +1,7 @@
 """Encoded stays cached on the executors, for fits that sum something over all of them many times.
 
 A pass is one Spark job. Its tasks receive a few weights and return sums of a fixed size, so its
-traffic does not grow with the rows. The cache keeps its lineage and survives lost executors.
+traffic does not grow with the rows. A lost executor's share is read back from a checkpoint.
 """
 
 import math
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from bedspan.models.blocks import Block
 from bedspan.operators.encoding import vector_width
-from bedspan.operators.small import cached
+from bedspan.operators.reuse import cached, checkpointed
 
 # A task adds up at most this many cached partitions, or sums of other tasks.
-_FAN_IN = 16
+FAN_IN = 16
 _PAYLOAD = "payload binary"
 
 # Cohorts, such as folds, let models that share a pass learn from different rows.
@@ -34,7 +34,7 @@ class Passes:
         self.width = width
         self._context = packed.sparkSession.sparkContext
         n_partitions = packed.rdd.getNumPartitions()
-        enough_tasks = max(2 * self._context.defaultParallelism, math.ceil(n_partitions / _FAN_IN))
+        enough_tasks = max(2 * self._context.defaultParallelism, math.ceil(n_partitions / FAN_IN))
         self._n_tasks = min(n_partitions, enough_tasks)
         self._packed = packed.coalesce(enough_tasks) if enough_tasks < n_partitions else packed
 
@@ -56,8 +56,8 @@ class Passes:
 
         try:
             partial, n_partial = self._packed.mapInArrow(add_blocks, _PAYLOAD), self._n_tasks
-            while n_partial > _FAN_IN:
-                n_partial = math.ceil(n_partial / _FAN_IN)
+            while n_partial > FAN_IN:
+                n_partial = math.ceil(n_partial / FAN_IN)
                 partial = partial.repartition(n_partial).mapInArrow(
                     lambda batches: [_as_batch(add_totals(batches).tobytes())], _PAYLOAD
                 )
@@ -96,7 +96,7 @@ def passes_over(rows: DataFrame, cohort: Column | None = None) -> Iterator[Passe
     numbered = (F.lit(0) if cohort is None else cohort).alias("cohort")
     slim = rows.select(numbered, "label", F.unwrap_udt("features").alias("vector"))
     in_runs = slim if cohort is None else slim.sortWithinPartitions("cohort")
-    with cached(in_runs.mapInArrow(pack, _PAYLOAD)) as packed:
+    with cached(checkpointed(in_runs.mapInArrow(pack, _PAYLOAD))) as packed:
         yield Passes(packed, width)
 
 

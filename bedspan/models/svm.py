@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bedspan.functions.ranges import label_counts
 from bedspan.models.linear import RangeModel
 from bedspan.operators.encoding import vector_width
-from bedspan.operators.small import cached
+from bedspan.operators.reuse import in_full_tasks
 from bedspan.schema import RANGES
 
 # A strength that does well in the grid search. Accuracy levels off within ten iterations.
@@ -32,6 +32,7 @@ def fit_svm(
 
     With `balanced`, rows count by their `class_weight`. A range that is not fitted, or has no
     rows or all of them, gets a constant score; `OneVsRest` would fail on a range without rows.
+    Every fit reads `rows` anew, so they should be stored or `checkpointed`.
     """
     svc = LinearSVC(
         regParam=reg_param,
@@ -41,21 +42,20 @@ def fit_svm(
         weightCol="weight",
     )
     no_weights = np.zeros(vector_width(rows))
-    with cached(rows.select("label", "features")) as train:
-        counts = np.array(train.agg(*label_counts()).first())
-        weight = class_weight(counts) if balanced else F.lit(1.0)
+    counts = np.array(rows.agg(*label_counts()).first())
+    weight = class_weight(counts) if balanced else F.lit(1.0)
+    train = in_full_tasks(rows, counts.sum()).select("label", "features", weight.alias("weight"))
 
-        def against_rest(k: int, n_own: int) -> np.ndarray:
-            if k not in ranges or n_own in (0, counts.sum()):
-                return np.append(no_weights, 1.0 if 2 * n_own > counts.sum() else -1.0)
-            in_range = F.expr(f"double(label = {k})")
-            fitted = svc.copy().fit(train.withColumns({"in_range": in_range, "weight": weight}))
-            return np.append(fitted.coefficients.toArray(), fitted.intercept)
+    def against_rest(k: int, n_own: int) -> np.ndarray:
+        if k not in ranges or n_own in (0, counts.sum()):
+            return np.append(no_weights, 1.0 if 2 * n_own > counts.sum() else -1.0)
+        fitted = svc.copy().fit(train.withColumn("in_range", F.expr(f"double(label = {k})")))
+        return np.append(fitted.coefficients.toArray(), fitted.intercept)
 
-        in_thread = inheritable_thread_target(rows.sparkSession)
-        with ThreadPoolExecutor(len(RANGES)) as pool:
-            fits = [pool.submit(in_thread(against_rest), *own) for own in zip(RANGES, counts)]
-            return RangeModel(np.array([fit.result() for fit in fits]), counts)
+    in_thread = inheritable_thread_target(rows.sparkSession)
+    with ThreadPoolExecutor(len(RANGES)) as pool:
+        fits = [pool.submit(in_thread(against_rest), *own) for own in zip(RANGES, counts)]
+        return RangeModel(np.array([fit.result() for fit in fits]), counts)
 
 
 def class_weight(counts: np.ndarray) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bedspan.functions.codes import main_diagnosis
 from bedspan.functions.intervals import percent_interval
-from bedspan.operators.skew import latest_per_key
+from bedspan.operators.outcomes import current_records
 from bedspan.schema import RANGES
 
 
@@ -56,9 +56,8 @@ def misses_by_diagnosis(forecasts: DataFrame, stays: DataFrame) -> DataFrame:
             *[F.expr(f"count_if(prediction {sign} label) AS {n}") for n, sign in outcomes.items()],
         )
     )
-    current = latest_per_key(stays.where("id IS NOT NULL"), ["id"], ["received_at", "record_id"])
     return (
-        per_stay.join(current.select("id", "diag_main"), "id")
+        per_stay.join(current_records(stays).select("id", "diag_main"), "id")
         .groupBy("forecaster", main_diagnosis().alias("diagnosis"))
         .agg(*[F.sum(name).alias(name) for name in ["n_rows", *outcomes]])
     )
@@ -82,11 +81,11 @@ def head_to_head(forecasts: DataFrame) -> DataFrame:
         .groupBy("verdicts")
         .agg(F.count("*").alias("n"))
     )
-    matches = patterns.select("*", F.posexplode("verdicts").alias("position", "a")).selectExpr(
-        "n", "a", "explode(slice(verdicts, position + 2, size(verdicts))) AS b"
-    )
+    mcnemar = F.expr("try_divide(pow(n_only_a - n_only_b, 2), n_only_a + n_only_b)")
     return (
-        matches.groupBy(F.expr("a.forecaster AS forecaster_a"), F.expr("b.forecaster AS forecaster_b"))
+        patterns.select("*", F.posexplode("verdicts").alias("position", "a"))
+        .selectExpr("n", "a", "explode(slice(verdicts, position + 2, size(verdicts))) AS b")
+        .groupBy(F.expr("a.forecaster AS forecaster_a"), F.expr("b.forecaster AS forecaster_b"))
         .agg(
             F.expr("sum(n) AS n_stays"),
             F.expr("sum(if(a.hit AND b.hit, n, 0)) AS n_both"),
@@ -94,5 +93,5 @@ def head_to_head(forecasts: DataFrame) -> DataFrame:
             F.expr("sum(if(b.hit AND NOT a.hit, n, 0)) AS n_only_b"),
             F.expr("sum(if(a.hit OR b.hit, 0, n)) AS n_neither"),
         )
-        .withColumn("mcnemar", F.expr("try_divide(pow(n_only_a - n_only_b, 2), n_only_a + n_only_b)"))
+        .withColumn("mcnemar", mcnemar)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.categories import category, indicator_category, is_finite, measure_bucket
-from bedspan.functions.codes import without_white_space
+from bedspan.functions.codes import clean_list, without_white_space
 from bedspan.functions.ranges import is_valid_stay, stay_range
 from bedspan.schema import (
     CATEGORY_FEATURES,
@@ -45,6 +45,11 @@ def recode(stays: DataFrame) -> DataFrame:
     return stays.withColumns({name: indicator_category(name) for name in INDICATORS})
 
 
+def clean_lists(stays: DataFrame) -> DataFrame:
+    """Strip the five code lists of white space, put them in lower case and '0' for empty ones."""
+    return stays.withColumns({name: clean_list(name) for name in CODE_LISTS})
+
+
 def category_rows(stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Twelve rows per stay: the `keep` columns, a `feature` and its `category`."""
     wide = stays.select(*keep, *[category(name).alias(name) for name in CATEGORY_FEATURES])

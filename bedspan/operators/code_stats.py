@@ -3,15 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedspan.functions.codes import main_diagnosis, tokens
+from bedspan.functions.codes import main_diagnosis
 from bedspan.functions.ranges import best_range, label_counts
 from bedspan.operators.skew import Lookup, in_few_tasks
 from bedspan.operators.vocabulary import TOKEN_KEY, token_amounts, token_rows
-from bedspan.schema import LONG_RANGE, NO_CODE
-
-# A pair of diagnoses is reported from this many stays, and from one in this many of all stays.
-LEAST_PAIR_ROWS = 5
-LEAST_PAIR_ONE_IN = 1000
+from bedspan.schema import LONG_RANGE
 
 # Relative standard error of the distinct counts; 5% is more than four of these.
 _DISTINCT_ERROR = 0.0125
@@ -30,38 +26,6 @@ def code_profiles(stays: DataFrame) -> DataFrame:
     )
 
 
-def frequent_diagnosis_pairs(stays: DataFrame, key: str) -> DataFrame:
-    """Pairs of diagnoses that many stays share, with their lift and mean length of stay.
-
-    A pair is never commoner than its codes, so rare codes are removed first without loss. What is
-    left of a stay's list is paired one code at a time and counted inside the task; neither a list
-    of a stay's pairs nor the pairs themselves are ever stored or shuffled.
-    """
-    n_stays = stays.count()
-    is_frequent = F.expr(f"n_rows >= {LEAST_PAIR_ROWS} AND n_rows * {LEAST_PAIR_ONE_IN} >= {n_stays}")
-    diagnoses = F.array_remove(F.array_union(tokens("diag_main"), tokens("diag_sec")), NO_CODE)
-    held = stays.select(key, "stay_days", F.explode(diagnoses).alias("code"))
-    frequent = held.groupBy("code").agg(F.count("*").alias("n_rows")).where(is_frequent)
-    lists = (
-        Lookup(frequent, ["code"])
-        .join(held)
-        .groupBy(key, "stay_days")
-        .agg(F.sort_array(F.collect_list(F.struct("code", "n_rows"))).alias("codes"))
-    )
-    return (
-        lists.select("*", F.posexplode("codes").alias("position", "a"))
-        .selectExpr("stay_days", "a", "explode(slice(codes, position + 2, size(codes))) AS b")
-        .selectExpr(
-            "a.code AS code_a", "b.code AS code_b", "a.n_rows AS n_a", "b.n_rows AS n_b", "stay_days"
-        )
-        .groupBy("code_a", "code_b", "n_a", "n_b")
-        .agg(F.count("*").alias("n_rows"), F.avg("stay_days").alias("mean_days"))
-        .where(is_frequent)
-        .withColumn("lift", F.expr(f"double(n_rows) * {n_stays} / (double(n_a) * n_b)"))
-        .select("code_a", "code_b", "n_rows", "n_a", "n_b", "lift", "mean_days")
-    )
-
-
 def usual_range_of_diagnosis(stays: DataFrame, admissions: DataFrame) -> DataFrame:
     """Predict each admission's range as the commonest one among stays of its main diagnosis.
 

@@ -6,7 +6,7 @@ chain of `OneHotEncoder` and `VectorAssembler`, that survives negative and unsee
 """
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.functions.categories import category
@@ -25,9 +25,7 @@ def encode(stays: DataFrame, layout: FeatureLayout, binary: bool = False) -> Dat
 
     With `binary`, a code that a stay lists several times counts once.
     """
-    vocabulary = [_TAGS[feature] + term for feature, term in layout.slots]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counter.setBinary(binary)
+    counter = _term_counter(stays.sparkSession, layout).setBinary(binary)
     counted = counter.transform(stays.withColumn("terms", _terms())).drop("terms")
     # The counter describes every slot in the column's metadata, which all later plans would carry.
     return counted.withMetadata("features", {"ml_attr": {"num_attrs": layout.width}})
@@ -35,9 +33,8 @@ def encode(stays: DataFrame, layout: FeatureLayout, binary: bool = False) -> Dat
 
 def encode_hashed(stays: DataFrame, width: int) -> DataFrame:
     """Add `features` with terms hashed to slots, for when no layout can be learned beforehand."""
-    terms = F.filter(_terms(), lambda term: ~term.isin("", *_TAGS.values()))
     hasher = HashingTF(numFeatures=width, inputCol="terms", outputCol="features")
-    return hasher.transform(stays.withColumn("terms", terms)).drop("terms")
+    return hasher.transform(stays.withColumn("terms", _terms())).drop("terms")
 
 
 def vector_width(rows: DataFrame) -> int:
@@ -71,7 +68,7 @@ def one_hot_rows(stays: DataFrame, key: str) -> DataFrame:
 
 
 def _terms() -> Column:
-    """A row's tagged terms, among empty strings and bare tags that no layout holds."""
+    """A row's tagged terms. The empty pieces of its lists, which leave a bare tag, are dropped."""
     parts = []
     for feature, tag in _TAGS.items():
         opening = F.lit(f",{tag}")
@@ -79,4 +76,12 @@ def _terms() -> Column:
             parts += [opening, F.replace(clean_list(feature), F.lit(","), opening)]
         else:
             parts += [opening, category(feature).cast("string")]
-    return F.split(F.concat(*parts), ",")
+    return F.filter(F.split(F.concat(*parts), ","), lambda term: ~term.isin("", *_TAGS.values()))
+
+
+def _term_counter(spark: SparkSession, layout: FeatureLayout) -> CountVectorizerModel:
+    """As `CountVectorizerModel.from_vocabulary`, which takes seconds to send terms one by one."""
+    joined = ",".join(_TAGS[feature] + term for feature, term in layout.slots)
+    vocabulary = spark._jvm.java.util.regex.Pattern.compile(",").split(joined)
+    counter = spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary)
+    return CountVectorizerModel(counter).setInputCol("terms").setOutputCol("features")

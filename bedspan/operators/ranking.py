@@ -5,6 +5,7 @@ split into bands of scores, so that no group passes through one task.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -83,17 +84,27 @@ def _long_stay_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+class _Pool(NamedTuple):
+    """Neighbouring runs taken together: the positions of the first and the last, and their sums."""
+
+    first: int
+    last: int
+    n_rows: int
+    n_long: int
+
+
 def _pool(runs: pa.Table) -> pa.Table:
     """Merge neighbouring runs until their shares of long stays rise strictly."""
     runs = runs.sort_by("score_from")
-    pools = []
-    for last, (rows, long) in enumerate(zip(runs["n_rows"].to_pylist(), runs["n_long"].to_pylist())):
+    counts = zip(runs["n_rows"].to_pylist(), runs["n_long"].to_pylist())
+    pools: list[_Pool] = []
+    for last, (n_rows, n_long) in enumerate(counts):
         first = last
-        while pools and pools[-1][3] * rows >= long * pools[-1][2]:
-            first, _, rows_before, long_before = pools.pop()
-            rows, long = rows + rows_before, long + long_before
-        pools.append((first, last, rows, long))
-    firsts, lasts, n_rows, n_long = map(pa.array, zip(*pools))
+        while pools and pools[-1].n_long * n_rows >= n_long * pools[-1].n_rows:
+            before = pools.pop()
+            first, n_rows, n_long = before.first, before.n_rows + n_rows, before.n_long + n_long
+        pools.append(_Pool(first, last, n_rows, n_long))
+    firsts, lasts, row_sums, long_sums = map(pa.array, zip(*pools))
     pooled = dict(zip(runs.column_names, runs.take(firsts).columns))
     ends = runs["score_to"].take(lasts)
-    return pa.table({**pooled, "score_to": ends, "n_rows": n_rows, "n_long": n_long})
+    return pa.table({**pooled, "score_to": ends, "n_rows": row_sums, "n_long": long_sums})

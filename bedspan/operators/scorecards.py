@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedspan.functions.categories import category, is_finite
-from bedspan.functions.codes import tokens
+from bedspan.functions.codes import pieces
 from bedspan.functions.ranges import best_range
 from bedspan.operators.skew import Lookup, top_per_group
 from bedspan.schema import CATEGORY_FEATURES, CODE_LISTS, INTERCEPT, RANGES, SCORES, WEIGHTS
 
 
 class Scorecards:
-    """A table of entries (`scorecard`, `feature`, `term`, `weight_1` to `weight_4`), ready to apply.
+    """Entries (`scorecard`, `feature`, `term`, `weight_1` to `weight_4`), ready to apply.
 
     Entries for the same term add up, and null or non-finite weights count as 0.
     """
@@ -23,7 +23,7 @@ class Scorecards:
         intercepts = entries.select("scorecard", F.lit(INTERCEPT).alias("feature"))
         weights = (
             entries.unionByName(intercepts, allowMissingColumns=True)
-            .withColumn("term", F.expr(f"if(feature = '{INTERCEPT}', '', term)"))
+            .withColumn("term", F.expr(f"if(feature = '{INTERCEPT}', feature, term)"))
             .groupBy("scorecard", "feature", "term")
             .agg(*[F.sum(F.when(is_finite(w), F.col(w)).otherwise(0.0)).alias(w) for w in WEIGHTS])
         )
@@ -54,7 +54,8 @@ class Scorecards:
             .withColumn("contribution", F.element_at(F.array(*WEIGHTS), F.col("prediction")))
             .where(f"contribution > 0 AND feature <> '{INTERCEPT}'")
         )
-        ranked = top_per_group(findings, case, [F.desc("contribution"), "feature", "term"], n_findings)
+        strongest_first = [F.desc("contribution"), "feature", "term"]
+        ranked = top_per_group(findings, case, strongest_first, n_findings)
         return ranked.select(*case, "place", "prediction", "feature", "term", "contribution")
 
     def evaluate(self, stays: DataFrame, key: str) -> DataFrame:
@@ -63,8 +64,8 @@ class Scorecards:
             f"struct({k} AS stay_range, count_if(label = {k}) AS n_actual,"
             f" count_if(prediction = {k}) AS n_predicted,"
             f" count_if(label = {k} AND prediction = {k}) AS n_correct,"
-            f" try_divide(sum(greatest(0, 1 - if(label = {k}, score_{k}, -score_{k}))), count(label))"
-            " AS hinge_loss)"
+            f" try_divide(sum(greatest(0, 1 - if(label = {k}, score_{k}, -score_{k}))),"
+            " count(label)) AS hinge_loss)"
             for k in RANGES
         ]
         return (
@@ -77,12 +78,15 @@ class Scorecards:
 
     def _applying(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The weights that apply to a row, once for each occurrence of their term."""
-        terms = {INTERCEPT: F.array(F.lit(""))}
-        terms |= {name: F.array(category(name).cast("string")) for name in CATEGORY_FEATURES}
-        terms |= {name: tokens(name) for name in CODE_LISTS}
+        texts = {INTERCEPT: F.lit(INTERCEPT)}
+        texts |= {name: category(name).cast("string") for name in CATEGORY_FEATURES}
+        texts |= {name: F.col(name) for name in CODE_LISTS}
+        is_list = F.col("feature").isin(*CODE_LISTS)
+        terms = F.when(is_list, pieces("text")).otherwise(F.array("text"))
         occurrences = (
-            rows.select(*keep, *[found.alias(name) for name, found in terms.items()])
-            .unpivot(list(keep), list(terms), "feature", "terms")
-            .select(*keep, "feature", F.explode("terms").alias("term"))
+            rows.select(*keep, *[text.alias(name) for name, text in texts.items()])
+            .unpivot(list(keep), list(texts), "feature", "text")
+            .select(*keep, "feature", F.explode(terms).alias("term"))
+            .where("term <> ''")
         )
         return self._weights.join(occurrences)

@@ -5,9 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedspan.plans import evaluation, exports, incremental, preparation, profiling, scoring, training
+from bedspan.plans import (
+    evaluation,
+    exports,
+    followup,
+    incremental,
+    preparation,
+    profiling,
+    scoring,
+    training,
+)
 
-MODULES = (exports, preparation, profiling, training, scoring, evaluation, incremental)
+MODULES = (exports, preparation, profiling, training, scoring, evaluation, followup, incremental)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member

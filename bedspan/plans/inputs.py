@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bedspan.operators.cleaning import labelled, once_per_id
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import learn_layout
+from bedspan.operators.reuse import checkpointed
 from bedspan.operators.splitting import deal
 from bedspan.sources.tables import read_table, spread
 
@@ -30,6 +31,12 @@ def encoded_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode(stays, learn_layout(stays))
 
 
+def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded stays without their predictors, computed once for fitting and then predicting."""
+    columns = "record_id", "hospital_id", "stay_days", "label", "subset", "features"
+    return checkpointed(encoded_stays(spark, data_dir).select(*columns))
+
+
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission once."""
     return once_per_id(read_table(spark, data_dir, "admissions"))

@@ -6,7 +6,7 @@ from bedspan.operators import cleaning, encoding, splitting, vocabulary
 from bedspan.operators.layout import learn_layout
 from bedspan.plans import inputs
 from bedspan.plans import shared_sql as sql
-from bedspan.schema import INDICATORS, PATIENT_RECORD
+from bedspan.schema import CODE_LISTS, INDICATORS, PATIENT_RECORD
 
 PREVIEW_ROWS = 100
 
@@ -36,7 +36,8 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _IMPUTED = ", ".join(
-    f"if({name} IS NULL OR isnan({name}), -1000, {name}) AS {name}" for name in ["id", *sql.CATEGORIES]
+    f"if({name} IS NULL OR isnan({name}), -1000, {name}) AS {name}"
+    for name in ["id", *sql.CATEGORIES]
 )
 IMPUTE_MISSING_VALUES_SQL = f"SELECT * REPLACE ({_IMPUTED}) FROM ({FILTER_VALID_STAYS_SQL})"
 
@@ -74,12 +75,13 @@ def recode_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECODE_INDICATORS_SQL = f"""
 WITH {sql.STAYS}
-SELECT record_id, {", ".join(f"{sql.CATEGORIES[name]} AS {name}" for name in INDICATORS)} FROM valid
+SELECT record_id, {", ".join(f"{sql.CATEGORIES[name]} AS {name}" for name in INDICATORS)}
+FROM valid
 """
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hot slot of each stay in each of the twelve one-hot blocks; the last category has none."""
+    """Each stay's hot slot in each of the twelve one-hot blocks; the last category has none."""
     return encoding.one_hot_rows(inputs.valid_stays(spark, data_dir), "record_id")
 
 
@@ -91,6 +93,18 @@ FROM valid_categories JOIN widths USING (feature)
 """
 
 
+def clean_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five lists as they are tokenized: no white space, lower case, and '0' if empty."""
+    cleaned = cleaning.clean_lists(inputs.valid_stays(spark, data_dir))
+    return cleaned.select("record_id", *CODE_LISTS)
+
+
+CLEAN_CODE_LISTS_SQL = f"""
+WITH {sql.STAYS}
+SELECT record_id, {", ".join(f"{sql.cleaned(name)} AS {name}" for name in sql.LISTS)} FROM valid
+"""
+
+
 def tokenize_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code of every list, cleaned and in lower case, with its place in the list."""
     return vocabulary.placed_tokens(inputs.spread_stays(spark, data_dir), "record_id")

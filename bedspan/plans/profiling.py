@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedspan.operators import cleaning, code_stats, drift, profiling, slot_stats, vocabulary
+from bedspan.operators.comorbidity import frequent_diagnosis_pairs
 from bedspan.plans import inputs
 from bedspan.plans import shared_sql as sql
 from bedspan.schema import VOCABULARY_SIZES_TRIED
@@ -98,7 +99,8 @@ cells AS (
     GROUP BY ALL
 ),
 sides AS (
-    SELECT measure, cut_value, is_below, sum(n)::BIGINT AS size, 1 - sum(n * n) / sum(n) ** 2 AS gini
+    SELECT measure, cut_value, is_below, sum(n)::BIGINT AS size,
+        1 - sum(n * n) / sum(n) ** 2 AS gini
     FROM cells GROUP BY ALL
 )
 SELECT measure, cut_value, max(size) FILTER (is_below) AS n_below,
@@ -148,7 +150,7 @@ GROUP BY list_name, token
 
 def diagnosis_pair_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses that often come together, as candidates for interactions that the SVM misses."""
-    return code_stats.frequent_diagnosis_pairs(inputs.spread_stays(spark, data_dir), "record_id")
+    return frequent_diagnosis_pairs(inputs.spread_stays(spark, data_dir), "record_id")
 
 
 DIAGNOSIS_PAIR_STAYS_SQL = f"""
@@ -202,7 +204,9 @@ def chi_square_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHI_SQUARE_FEATURES_SQL = f"""
 WITH {sql.STAYS},
-label_sizes AS (SELECT label, count(*) AS size, sum(count(*)) OVER () AS n FROM valid GROUP BY label),
+label_sizes AS (
+    SELECT label, count(*) AS size, sum(count(*)) OVER () AS n FROM valid GROUP BY label
+),
 present AS (
     SELECT feature, term, label, count(*) AS found
     FROM valid_terms JOIN valid USING (row_key) GROUP BY ALL
@@ -223,7 +227,8 @@ FROM cells GROUP BY ALL
 
 def unseen_code_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how many codes of new admissions the trained vocabularies miss."""
-    return drift.code_novelty(inputs.spread_stays(spark, data_dir), inputs.admissions(spark, data_dir))
+    stays, admissions = inputs.spread_stays(spark, data_dir), inputs.admissions(spark, data_dir)
+    return drift.code_novelty(stays, admissions)
 
 
 UNSEEN_CODE_RATES_SQL = f"""

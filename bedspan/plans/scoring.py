@@ -45,7 +45,8 @@ def train_and_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on finished stays and save the model, then load it to score new admissions."""
     model_dir, output_dir = new_work_folder(spark, "model"), new_work_folder(spark, "predictions")
     predict.train(spread(read_table(spark, data_dir, "stays"), "record_id"), model_dir)
-    return predict.score_with_model(read_table(spark, data_dir, "admissions"), model_dir, output_dir)
+    admissions = read_table(spark, data_dir, "admissions")
+    return predict.score_with_model(admissions, model_dir, output_dir)
 
 
 def score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +74,9 @@ def explain_admission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPLAIN_ADMISSION_SCORES_SQL = f"""
 WITH {sql.ADMISSIONS}, {_scored_sql("admitted")}
 SELECT row_key AS id, scorecard,
-    row_number() OVER (PARTITION BY row_key, scorecard ORDER BY contribution DESC, feature, term)::INT
-        AS place,
+    row_number() OVER (
+        PARTITION BY row_key, scorecard ORDER BY contribution DESC, feature, term
+    )::INT AS place,
     prediction, feature, term, contribution
 FROM points JOIN predicted USING (row_key, scorecard)
 WHERE k = prediction AND contribution > 0 QUALIFY place <= 3
@@ -91,7 +93,8 @@ WITH {sql.STAYS}, {_scored_sql("valid")}
 SELECT scorecard, k AS stay_range, count(*) FILTER (label = k) AS n_actual,
     count(*) FILTER (prediction = k) AS n_predicted,
     count(*) FILTER (label = k AND prediction = k) AS n_correct,
-    avg(greatest(0, 1 - if(label = k, 1, -1) * by_range[k])) FILTER (label IS NOT NULL) AS hinge_loss
+    avg(greatest(0, 1 - if(label = k, 1, -1) * by_range[k])) FILTER (label IS NOT NULL)
+        AS hinge_loss
 FROM (SELECT DISTINCT scorecard, k FROM entries)
 LEFT JOIN (predicted JOIN valid USING (row_key)) USING (scorecard)
 GROUP BY ALL

@@ -35,10 +35,14 @@ def stripped(code_list: str) -> str:
     return rf"regexp_replace({code_list}, '[ \t\n\v\f\r]', '', 'g')"
 
 
+def cleaned(code_list: str) -> str:
+    """A stripped list in lower case, or '0' if nothing is left."""
+    return f"lower(coalesce(nullif({stripped(code_list)}, ''), '0'))"
+
+
 def token_list(code_list: str) -> str:
     """The tokens of a list."""
-    text = f"lower(coalesce(nullif({stripped(code_list)}, ''), '0'))"
-    return f"regexp_extract_all({text}, '[^,]+')"
+    return f"regexp_extract_all({cleaned(code_list)}, '[^,]+')"
 
 
 def percent(share: str) -> str:
@@ -72,7 +76,8 @@ CATEGORIES = {
 def _unfolded(rows: str) -> str:
     """The tokens, the categories and the counted terms of a table whose rows have a `row_key`."""
     lists = " UNION ALL ".join(
-        f"SELECT *, '{name}' AS list_name, {token_list(name)} AS tokens FROM {rows}" for name in LISTS
+        f"SELECT *, '{name}' AS list_name, {token_list(name)} AS tokens FROM {rows}"
+        for name in LISTS
     )
     categories = " UNION ALL ".join(
         f"SELECT *, '{name}' AS feature, {rule} AS category FROM {rows}"
@@ -169,7 +174,9 @@ def _typed(place: int, kind: str) -> str:
 
 _PLACED_FIELDS = list(enumerate(_EXPORT_FIELDS.items(), 1))
 _TYPED_FIELDS = ", ".join(f"{_typed(at, kind)} AS {name}" for at, (name, kind) in _PLACED_FIELDS)
-_BAD_NUMBER = " OR ".join(f"fields[{at}] <> '' AND {name} IS NULL" for at, (name, _) in _PLACED_FIELDS)
+_BAD_NUMBER = " OR ".join(
+    f"fields[{at}] <> '' AND {name} IS NULL" for at, (name, _) in _PLACED_FIELDS
+)
 
 EXPORTS = f"""
 split_lines AS (

@@ -25,14 +25,14 @@ def tune_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_predict_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's scores and range from one one-vs-rest SVM fitted on the train rows."""
-    rows = inputs.encoded_stays(spark, data_dir)
+    rows = inputs.stored_vectors(spark, data_dir)
     model = fit_svm(train_rows(rows))
     return score(rows, model).select("record_id", "label", "subset", "prediction", *SCORES)
 
 
 def long_stay_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's margin under the binary SVM for stays of more than 70 days."""
-    rows = inputs.encoded_stays(spark, data_dir)
+    rows = inputs.stored_vectors(spark, data_dir)
     model = fit_svm(train_rows(rows), ranges=[LONG_RANGE])
     # With no long stay to learn from, the best score is a constant on the negative margin.
     margin = F.coalesce(f"score_{LONG_RANGE}", F.lit(-1.0))
@@ -47,7 +47,7 @@ def long_stay_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of an SVM to which all ranges weigh the same, however rare long stays are."""
-    rows = inputs.encoded_stays(spark, data_dir)
+    rows = inputs.stored_vectors(spark, data_dir)
     model = fit_svm(train_rows(rows), balanced=True)
     weight = F.when(F.col("subset") == "train", class_weight(model.label_counts))
     return score(rows, model).select(
@@ -57,8 +57,7 @@ def svm_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_hospital_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from each hospital's own SVM, or from a shared one if it has too few stays."""
-    stays = inputs.dealt_stays(spark, data_dir)
-    return predict_by_hospital(stays, learn_layout(stays), ["record_id"])
+    return predict_by_hospital(inputs.stored_vectors(spark, data_dir), ["record_id"])
 
 
 def svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def validate_across_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of days itself, predicted by regression, to compare with predicting ranges."""
-    predicted = challengers.with_predicted_days(inputs.encoded_stays(spark, data_dir))
+    predicted = challengers.with_predicted_days(inputs.stored_vectors(spark, data_dir))
     return predicted.select(
         "record_id", "stay_days", "label", "subset", "predicted_days", "prediction"
     )
@@ -116,7 +115,7 @@ def stay_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability for each range of each stay, which the SVM's scores do not offer."""
-    predicted = challengers.with_range_probabilities(inputs.encoded_stays(spark, data_dir))
+    predicted = challengers.with_range_probabilities(inputs.stored_vectors(spark, data_dir))
     return predicted.select(
         "record_id", "label", "subset", "prediction", *challengers.PROBABILITIES
     )
@@ -124,7 +123,7 @@ def range_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_ensemble_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's range from a random forest, the non-linear challenger to the SVM."""
-    predicted = challengers.with_forest_prediction(inputs.encoded_stays(spark, data_dir))
+    predicted = challengers.with_forest_prediction(inputs.stored_vectors(spark, data_dir))
     return predicted.select("record_id", "label", "subset", "prediction")
 
 
@@ -138,6 +137,7 @@ def code_embedding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's mean code vector in `embedding_1` to `_16`, the dense alternative to counts."""
     stays = inputs.spread_stays(spark, data_dir)
     layout = learn_layout(stays)
-    embedded = spectral.with_mean_code_vector(stays, layout, spectral.learn_code_vectors(stays, layout))
+    code_vectors = spectral.learn_code_vectors(stays, layout)
+    embedded = spectral.with_mean_code_vector(stays, layout, code_vectors)
     dimensions = [f"embedding[{n}] AS embedding_{n + 1}" for n in range(spectral.EMBEDDING_SIZE)]
     return embedded.selectExpr("record_id", "label", "n_codes", *dimensions)

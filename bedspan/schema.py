@@ -79,6 +79,9 @@ PATIENT_RECORD = StructType(
     [*_fields(LongType(), "id"), *_PREDICTOR_FIELDS, *_fields(IntegerType(), "stay_days")]
 )
 
+# Of the records of one stay, the one with the greatest of these columns is current.
+RECORD_VERSION = ("received_at", "record_id")
+
 TABLES = {
     "stays": StructType(
         [

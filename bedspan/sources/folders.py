@@ -3,7 +3,9 @@
 import functools
 import re
 import tempfile
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -24,10 +26,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def literally(path: str) -> str:
+    """A path as a glob pattern that matches only itself. Spark's readers take paths as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in `folder` that match a glob pattern; none if the folder does not exist."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, glob = _locate(spark, f"{literally(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
@@ -37,6 +43,14 @@ def count_files(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files rising modification times, which is the order in which streams take them up."""
+    now = int(time.time())
+    for age, path in enumerate(reversed(paths)):
+        file_system, location = _locate(spark, path)
+        file_system.setTimes(location, (now - age) * 1000, -1)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, location = _locate(spark, path)

@@ -1,8 +1,6 @@
 """A table of current rows by key, kept in plain Parquet."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +61,7 @@ class KeyedTable:
             return changes
         # Stored rows whose key has no change pass by without being sorted or compared.
         stored = self._snapshots.read_latest()
-        same_key = reduce(operator.and_, [stored[key].eqNullSafe(changes[key]) for key in self._keys])
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in self._keys]
         rivals = stored.join(changes, same_key, "left_semi").unionByName(changes)
         untouched = stored.join(changes, same_key, "left_anti")
         return untouched.unionByName(latest_per_key(rivals, self._keys, self._version))

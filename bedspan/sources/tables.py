@@ -15,8 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables named in `bedspan.schema.TABLES`."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One of the tables named in `bedspan.schema.TABLES`, from its place in a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at any path, with the declared schema of table `name`."""
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -3,5 +3,5 @@
 Each job owns a folder with its checkpoint and its table, has `start` to run it and `read` to see
 the table, and resumes after a stop without losing or doubling rows. Stays end months after they
 begin, so no job has a watermark and no row is ever too late. State therefore grows with the keys,
-and is kept on disk by RocksDB.
+which is why `bedspan.session` has RocksDB keep it on disk.
 """

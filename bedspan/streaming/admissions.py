@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bedspan.functions.ranges import is_valid_stay, stay_range
+from bedspan.operators.reuse import cached
 from bedspan.operators.scorecards import Scorecards
-from bedspan.operators.small import cached
 from bedspan.schema import PREDICTORS, SCORES, TABLES
 from bedspan.sources.keyed import KeyedTable
 from bedspan.sources.store import BatchTable
-from bedspan.streaming.runner import start_batches
+from bedspan.streaming.runner import first_deliveries, start_batches
 
 
 class AdmissionPredictions:
@@ -37,8 +37,8 @@ class AdmissionPredictions:
                 columns = "id", "scorecard", "hospital_id", "prediction", top_score
                 self._table.commit(scored.select(*columns), batch_id)
 
-        first_deliveries = admissions.select("id", "hospital_id", *PREDICTORS).dropDuplicates(["id"])
-        return start_batches(first_deliveries, store, self._folder, every)
+        unseen = first_deliveries(admissions.select("id", "hospital_id", *PREDICTORS))
+        return start_batches(unseen, store, self._folder, every)
 
     def read(self) -> DataFrame:
         """One row per admission and scorecard."""

@@ -18,6 +18,8 @@ from bedspan.sources.store import BatchTable
 from bedspan.streaming.runner import start_batches
 
 HASHED_SLOTS = 1 << 15
+# An update starts from the current weights, so it needs fewer steps than a fit from nothing.
+UPDATE_ITERATIONS = 4
 
 
 class LiveVocabulary:
@@ -96,7 +98,7 @@ class OnlineSvm:
             (tested,) = validate(passes, [old], [None])
             inertia = 2 + old.n_train**0.5 / 10
             spec = SvmSpec(reg_param=inertia / max(tested.n_rows, 1), prior=old.weights)
-            (new,) = fit_svms(passes, [spec])
+            (new,) = fit_svms(passes, [spec], UPDATE_ITERATIONS)
         n_majority = int(new.label_counts[old.label_counts.argmax()])
         hits = (tested.n_correct, n_majority) if old.n_train else (None, None)
         learned = (old.label_counts + new.label_counts).tolist(), list(new.weights)

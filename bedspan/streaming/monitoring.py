@@ -9,7 +9,7 @@ from bedspan.functions.dates import utc_date, utc_period_start
 from bedspan.operators.cleaning import labelled
 from bedspan.schema import MEASURES
 from bedspan.sources.keyed import KeyedTable
-from bedspan.streaming.runner import start_batches
+from bedspan.streaming.runner import first_deliveries, start_batches
 
 _MISSING_COUNTS = {measure: f"missing_{measure}" for measure in MEASURES}
 
@@ -47,19 +47,20 @@ class WeeklyAccuracy:
 class MissingMeasures:
     """Per hospital and sliding week, how many admissions lack each measure."""
 
+    _KEY = ("hospital_id", "window_start")
+
     def __init__(self, spark: SparkSession, folder: str):
         counts = ", ".join(f"{name} long" for name in ["n_admissions", *_MISSING_COUNTS.values()])
         columns = f"hospital_id long, window_start date, {counts}"
         self._folder = folder
-        self._table = KeyedTable(spark, f"{folder}/windows", columns, ["hospital_id", "window_start"])
+        self._table = KeyedTable(spark, f"{folder}/windows", columns, self._KEY)
 
     def start(self, admissions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of `admissions`, counting each id once."""
         lacks = [(measure_bucket(measure) == 0).alias(measure) for measure in MEASURES]
+        dated = admissions.where("admitted_at IS NOT NULL")
         changed = (
-            admissions.where("admitted_at IS NOT NULL")
-            .select("id", "hospital_id", "admitted_at", *lacks)
-            .dropDuplicates(["id"])
+            first_deliveries(dated.select("id", "hospital_id", "admitted_at", *lacks))
             .groupBy("hospital_id", F.window("admitted_at", "7 days", "1 day"))
             .agg(
                 F.count("*").alias("n_admissions"),

@@ -1,10 +1,11 @@
 """Starting streams, and reading stored tables as streams."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from bedspan.schema import TABLES
@@ -13,6 +14,8 @@ from bedspan.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
+_LEAST_FILE_ROWS = 8000
+
 
 def follow_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes up every new file, however old its modification time."""
@@ -32,19 +35,31 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of several batches, to fill a streaming job with history.
 
-    A table of many files is read where it lies. One with too few is first copied, unchanged, into
-    one file per batch.
+    A table of many files is read where it lies. One with too few is first copied into more files,
+    with its rows unchanged and in their stored order.
     """
     folder = table_path(data_dir, name)
     n_files = folders.count_files(spark, folder)
     if n_files < 2 * n_batches:
-        table = read_table(spark, data_dir, name)
         folder = folders.new_work_folder(spark, f"replay-{name}")
-        n_files = max(n_batches, table.rdd.getNumPartitions())
-        table.repartition(n_files, F.xxhash64(*table.columns)).write.parquet(folder)
+        n_files = _copy_in_order(read_table(spark, data_dir, name), folder, n_batches)
     return follow_table(spark, folder, name, math.ceil(n_files / n_batches))
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each `id` of a stream once, however late it is delivered again.
+
+    A stream's `dropDuplicates` sends all copies of an id to one task. Dropping those that lie
+    together beforehand keeps a flood of copies from piling up there.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["id"].to_numpy(), return_index=True)[1])
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["id"])
+
+
 def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
     """Start a stream with its checkpoint in `folder`.
 
@@ -66,3 +81,14 @@ def start_batches(
     After a failure a batch is handed over again under the same number, which `store` must bear.
     """
     return start(changes.writeStream.outputMode("update").foreachBatch(store), folder, every)
+
+
+def _copy_in_order(table: DataFrame, folder: str, n_batches: int) -> int:
+    """Write a table as enough files to give each batch several tasks, and count the files."""
+    spark = table.sparkSession
+    batch_rows = math.ceil(table.count() / n_batches)
+    batch_files = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _LEAST_FILE_ROWS)
+    table.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(folder)
+    files = sorted(folders.find(spark, folder, "*.parquet"))
+    folders.date_in_order(spark, files)
+    return len(files)
