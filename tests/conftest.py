@@ -3,9 +3,16 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from bedspan.operators.encoding import encode
+from bedspan.operators.layout import learn_layout
+from bedspan.operators.reuse import checkpointed
+from bedspan.plans import inputs
 from bedspan.session import build_session
 from tests import samples
-from tests.support import write_tables
+from tests.support import Learnable, by_record, dense, write_tables
+
+# Queries on so few rows end long before the JVM's optimising compiler would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
@@ -52,6 +61,22 @@ def barren_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("barren"), **kept)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    """The odd tables, but with stays whose range can be learned."""
+    tables = samples.odd_tables() | {"stays": samples.learnable_stays(900)}
+    return write_tables(tmp_path_factory.mktemp("learnable"), **tables)
+
+
+@pytest.fixture(scope="session")
+def learnable(spark, learnable_dir) -> Learnable:
+    """The learnable stays at every stage of their preparation."""
+    stays = inputs.dealt_stays(spark, learnable_dir)
+    layout = learn_layout(stays)
+    vectors = checkpointed(encode(stays, layout))
+    return Learnable(stays, layout, vectors, by_record(stays), dense(vectors))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

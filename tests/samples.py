@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+from bedspan.schema import PATIENT_RECORD
 from tests.support import moment
 
 NAN, INF = float("nan"), float("inf")
@@ -94,7 +95,7 @@ def odd_tables() -> dict[str, list[dict]]:
             *(
                 pick(
                     scorecard=["one", "One", "two"],
-                    feature=["intercept", "diag_main", "diag_sec", "readmission", "albumin", "other"],
+                    feature=["intercept", "diag_main", "diag_sec", "readmission", "albumin", "age"],
                     term=[None, "", "0", "1", "3", "-1000", "a1", "A1", "b2", "ñ4", "x=y", "l7"],
                     **weights,
                 )
@@ -152,4 +153,19 @@ def learnable_stays(n: int, seed: int = 1, noise: float = 0.1) -> list[dict]:
                 "received_at": admitted + timedelta(days=chance.uniform(-1, 60)),
             }
         )
+    oddities = [{"id": None}, {"id": 5}, {"admitted_at": None}, {"stay_days": None}]
+    for stay in stays[::20]:
+        stay.update(chance.choice(oddities))
     return stays
+
+
+def export_text(stays: list[dict]) -> str:
+    """The content of an export file with these stays."""
+
+    def field(value: object) -> str:
+        if isinstance(value, str):
+            return '"' + value.replace("\n", " ").replace("\r", " ") + '"'
+        return "NA" if value is None else str(value)
+
+    lines = [";".join(field(stay[name]) for name in PATIENT_RECORD.names) for stay in stays]
+    return "\n".join(["header", *lines])

@@ -1,18 +1,34 @@
 """Building small tables, and comparing results with each other and with SQL."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from bedspan.operators.layout import FeatureLayout
 from bedspan.schema import TABLES
 
 
+class Learnable(NamedTuple):
+    """Dealt `stays` and their `vectors` in Spark; the same as a pandas `table` and a `matrix`."""
+
+    stays: DataFrame
+    layout: FeatureLayout
+    vectors: DataFrame
+    table: pd.DataFrame
+    matrix: np.ndarray
+
+
 def moment(text: str) -> datetime:
     """A UTC timestamp from ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -69,3 +85,21 @@ def _alike(left: object, right: object) -> bool:
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
     return left == right
+
+
+def dense(encoded: DataFrame) -> np.ndarray:
+    """The `features` of encoded stays as a matrix, in the order of their `record_id`."""
+    rows = encoded.select("record_id", "features").collect()
+    return np.array([row.features.toArray() for row in sorted(rows, key=lambda row: row[0])])
+
+
+def by_record(result: DataFrame) -> pd.DataFrame:
+    """A result in pandas, in the order of its `record_id`."""
+    return result.toArrow().to_pandas().sort_values("record_id", ignore_index=True)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()

@@ -1,0 +1,34 @@
+"""The sparse products inside tasks equal dense ones."""
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
+
+from bedspan.models.blocks import Block, Entries
+
+SHAPES = st.tuples(st.integers(1, 150), st.integers(1, 12))
+COUNTS = arrays(int, SHAPES, elements=st.sampled_from([1, 2, 300]), fill=st.just(0))
+
+
+def as_vectors(matrix: np.ndarray) -> pa.StructArray:
+    """Sparse vectors that begin in the middle of an Arrow array, as a cohort's run does."""
+    kind = pa.struct({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())})
+    rows = [(np.flatnonzero(row).tolist(), row[row > 0].tolist()) for row in matrix]
+    return pa.array([([0], [7]), *rows], kind).slice(1)
+
+
+@given(COUNTS)
+@settings(deadline=None, database=None)
+def test_products_equal_dense_ones(matrix):
+    n_rows, width = matrix.shape
+    with_ones = np.column_stack([matrix, np.ones(n_rows)])
+    chance = np.random.default_rng(0)
+    weights, row_weights = chance.random((3, width + 1)), chance.random((n_rows, 3))
+    block = Block.of(as_vectors(matrix), np.ones(n_rows, int), width)
+
+    assert np.allclose(Entries.of(as_vectors(matrix)).scores(weights), with_ones @ weights.T)
+    assert np.allclose(block.scores(weights), with_ones @ weights.T)
+    assert np.allclose(block.weighted_sums(row_weights), row_weights.T @ with_ones)
+    assert block.squares.tolist() == np.square(matrix).sum(axis=0).tolist()

@@ -1,0 +1,95 @@
+"""SVMs that share their passes, against `LinearSVC`, an exact solver and fits on their own."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from bedspan.models import inspection, linear
+from bedspan.models.joint import SvmSpec, fit_svms
+from bedspan.models.passes import passes_over
+from bedspan.models.svm import fit_svm
+from bedspan.models.tuning import SEARCH_ITERATIONS, Setting, grid_search
+from tests.brute_force import svm_minimum, svm_objective
+
+
+@pytest.fixture(scope="module")
+def folds(learnable):
+    with passes_over(learnable.vectors, F.col("fold")) as passes:
+        yield passes
+
+
+def problem(learnable, stay_range: int, reg_param: float, standardized: bool = True) -> tuple:
+    """The matrix, the signs and the penalties of one range against the rest."""
+    matrix = learnable.matrix
+    scale = matrix.var(axis=0, ddof=1) if standardized else np.ones(matrix.shape[1])
+    return matrix, np.where(learnable.table.label == stay_range, 1, -1), reg_param * scale
+
+
+@pytest.mark.parametrize("standardized", [True, False])
+def test_twenty_iterations_match_those_of_linear_svc(learnable, folds, standardized):
+    (joint,) = fit_svms(folds, [SvmSpec(0.01, standardized)], 20)
+    stock = fit_svm(learnable.vectors, 0.01, standardized, 20, ranges=[2])
+    second_range = problem(learnable, 2, 0.01, standardized)
+    ours, theirs = (svm_objective(*second_range, fit.weights[1]) for fit in (joint, stock))
+    assert ours <= 1.02 * theirs
+
+
+def test_exported_weights_reach_the_minimum(learnable):
+    exported = inspection.converged_weights(learnable.stays, learnable.layout, 0.1).toPandas()
+    assert set(exported.stay_range) == {1, 2, 3, 4}
+    for stay_range, own in exported.groupby("stay_range"):
+        weights = np.roll(own.sort_values("slot").weight.to_numpy(), -1)
+        task = problem(learnable, stay_range, 0.1)
+        assert svm_objective(*task, weights) <= 1.02 * svm_minimum(*task) + 0.005
+        assert not weights[:-1][learnable.matrix.std(axis=0) == 0].any()
+
+
+def test_the_regularization_path_follows_the_minima(learnable):
+    strengths = [100.0, 10.0, 1.0, 0.1]
+    path = inspection.regularization_path(learnable.stays, learnable.layout, strengths).collect()
+    assert len(path) == 16
+    for row in path:
+        minimum = svm_minimum(*problem(learnable, row.stay_range, row.reg_param))
+        assert minimum <= row.objective <= 1.02 * minimum + 0.005
+        assert row.n_positive == (learnable.table.label == row.stay_range).sum()
+
+
+def test_a_fit_on_some_cohorts_and_slots_ignores_the_others(learnable, folds):
+    slots = range(10, learnable.layout.width, 2)
+    restricted, _ = fit_svms(folds, [SvmSpec(cohorts=frozenset({1, 3}), slots=slots), SvmSpec()], 4)
+    with passes_over(learnable.vectors.where("fold IN (1, 3)")) as passes:
+        (alone,) = fit_svms(passes, [SvmSpec(slots=slots)], 4)
+    np.testing.assert_array_equal(restricted.weights, alone.weights)
+    assert set(np.flatnonzero(restricted.weights[:, :-1].any(axis=0))) <= set(slots)
+
+
+def test_fits_do_not_depend_on_partitions_or_turns(learnable, folds, monkeypatch):
+    specs = [SvmSpec(), SvmSpec(0.1, standardized=True)]
+    expected = fit_svms(folds, specs, 3)
+    monkeypatch.setattr(linear, "MAX_WEIGHTS", 1)
+    monkeypatch.setattr("bedspan.models.passes.FAN_IN", 2)
+    with passes_over(learnable.vectors.repartition(3)) as passes:
+        for fit, wanted in zip(fit_svms(passes, specs, 3), expected, strict=True):
+            np.testing.assert_array_equal(fit.weights, wanted.weights)
+
+
+def test_the_search_tests_every_fold_and_refits_the_best(learnable, folds):
+    search = grid_search(folds, [Setting(100.0, False), Setting(0.1, True)])
+    assert search.best == Setting(0.1, True)
+    specs = [SvmSpec(*search.best, cohorts=frozenset(range(5)) - {fold}) for fold in range(5)]
+    *trials, refit = fit_svms(folds, [*specs, SvmSpec(*search.best)], SEARCH_ITERATIONS)
+    np.testing.assert_array_equal(search.model.weights, refit.weights)
+    for fold, (fit, tested) in enumerate(zip(trials, search.results[search.best], strict=True)):
+        scores = learnable.matrix @ fit.weights[:, :-1].T + fit.weights[:, -1]
+        hits = (scores.argmax(axis=1) + 1 == learnable.table.label)[learnable.table.fold == fold]
+        assert (tested.n_rows, tested.n_correct) == (len(hits), hits.sum())
+
+
+def test_ties_go_to_the_stronger_and_then_the_standardized_setting(learnable):
+    with passes_over(learnable.vectors.where("label = 3"), F.col("fold")) as passes:
+        assert grid_search(passes).best == Setting(100.0, True)
+
+
+def test_a_penalty_is_required():
+    with pytest.raises(ValueError, match="reg_param must be positive"):
+        SvmSpec(reg_param=0)

@@ -1,11 +1,12 @@
-"""Every query that SQL can state gives what DuckDB gives for that SQL."""
+"""Every query that SQL can state gives what DuckDB gives for that SQL, by a plan that scales."""
 
+import re
 import sys
 
 import pytest
 
 from bedspan.plans.catalog import QUERIES
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, plan_of, run_sql
 
 STATEMENTS = {
     name: statement
@@ -14,8 +15,10 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "barren_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same(result, run_sql(data_dir, STATEMENTS[name]))
