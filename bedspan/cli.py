@@ -65,8 +65,13 @@ def _train(spark: SparkSession, stays: str, model_dir: str, reg_param: float) ->
     return predict.train(read_as(spark, stays, "stays"), model_dir, reg_param)
 
 
+def _tune(spark: SparkSession, stays: str, model_dir: str) -> DataFrame:
+    """As 'train', with the setting that does best in cross-validation."""
+    return predict.tune(read_as(spark, stays, "stays"), model_dir).to_table(spark)
+
+
 def _score(spark: SparkSession, admissions: str, model_dir: str, output_dir: str) -> DataFrame:
-    """Predict a Parquet table of admissions with a model from 'train' or 'classify'."""
+    """Predict a Parquet table of admissions with a model from 'train', 'tune' or 'classify'."""
     return predict.score_with_model(read_as(spark, admissions, "admissions"), model_dir, output_dir)
 
 
@@ -104,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     add("upsert", _upsert, "stays", "output_dir")
     train = add("train", _train, "stays", "model_dir")
     train.add_argument("--reg-param", type=float, default=REG_PARAM, help="strength of the penalty")
+    add("tune", _tune, "stays", "model_dir")
     add("score", _score, "admissions", "model_dir", "output_dir")
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

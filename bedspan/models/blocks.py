@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Slots that occur at least once in this many rows are multiplied as a dense matrix.
-_DENSE_ONE_IN = 32
+_DENSE_ONE_IN = 16
 
 
 class Entries(NamedTuple):

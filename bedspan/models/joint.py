@@ -23,7 +23,7 @@ from bedspan.schema import RANGES
 ITERATIONS = 7
 
 # More problems at once would push a block's scores out of the processor's cache.
-_PROBLEMS_AT_ONCE = 32
+_PROBLEMS_AT_ONCE = 16
 
 
 @dataclass(frozen=True, eq=False)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.codes import tokens
+from bedspan.operators.reuse import checkpointed
 from bedspan.operators.skew import Lookup
 from bedspan.schema import NO_CODE
 
@@ -17,27 +18,40 @@ def frequent_diagnosis_pairs(stays: DataFrame, key: str) -> DataFrame:
 
     A pair is never commoner than its codes, so rare codes are removed first without loss. The
     number of frequent codes does not grow with the stays, and that bounds what is left of each
-    list. No stay is joined with another: the codes of one list are matched up and counted inside
-    the task, and only the counts are shuffled.
+    list. Stays that are left with the same list are then counted as one.
     """
     n_stays = stays.count()
     is_frequent = (F.col("n_rows") >= LEAST_ROWS) & (F.col("n_rows") * LEAST_ONE_IN >= n_stays)
     diagnoses = F.array_remove(F.array_union(tokens("diag_main"), tokens("diag_sec")), NO_CODE)
     held = stays.select(key, "stay_days", F.explode(diagnoses).alias("code"))
-    counts = held.groupBy("code").agg(F.count("*").alias("n_rows")).where(is_frequent)
-    frequent = Lookup(counts.withColumnRenamed("n_rows", "n_with_code"), ["code"])
-    pairs = (
-        frequent.join(held)
+    codes = checkpointed(held.groupBy("code").agg(F.count("*").alias("n_rows")).where(is_frequent))
+    lists = (
+        Lookup(codes.select("code"), ["code"])
+        .join(held)
         .groupBy(key, "stay_days")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        .select("*", F.posexplode("codes").alias("position", "code_a"))
+        .groupBy("codes")
+        .agg(F.count("*").alias("n_rows"), F.sum("stay_days").alias("days"))
+    )
+    lift = F.expr(f"double(n_rows) * {n_stays} / (double(n_a) * n_b)")
+    return (
+        _sum_by_pair(lists)
+        .where(is_frequent)
+        .join(codes.toDF("code_a", "n_a"), "code_a")
+        .join(codes.toDF("code_b", "n_b"), "code_b")
+        .withColumns({"lift": lift, "mean_days": F.expr("days / n_rows")})
+        .select("code_a", "code_b", "n_rows", "n_a", "n_b", "lift", "mean_days")
+    )
+
+
+def _sum_by_pair(lists: DataFrame) -> DataFrame:
+    """Sum `n_rows` and `days` over the sorted lists of `codes` that hold both codes of a pair.
+
+    No list is joined with another. Each is walked inside its task, and only the sums are shuffled.
+    """
+    return (
+        lists.select("*", F.posexplode("codes").alias("position", "code_a"))
         .withColumn("code_b", F.expr("explode(slice(codes, position + 2, size(codes)))"))
         .groupBy("code_a", "code_b")
-        .agg(F.count("*").alias("n_rows"), F.avg("stay_days").alias("mean_days"))
-        .where(is_frequent)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("days").alias("days"))
     )
-    for side in ("a", "b"):
-        counted = frequent.join(pairs.withColumn("code", F.col(f"code_{side}")))
-        pairs = counted.withColumnRenamed("n_with_code", f"n_{side}")
-    lift = f"double(n_rows) * {n_stays} / (double(n_a) * n_b) AS lift"
-    return pairs.selectExpr("code_a", "code_b", "n_rows", "n_a", "n_b", lift, "mean_days")

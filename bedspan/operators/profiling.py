@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bedspan.functions.categories import is_known
 from bedspan.functions.ranges import is_valid_stay, label_counts, stay_range
+from bedspan.functions.reshape import stacked
 from bedspan.operators.cleaning import category_rows
 from bedspan.operators.skew import in_few_tasks, running_totals
 from bedspan.schema import LABEL_COUNTS, MAX_STAY_DAYS, MEASURES
@@ -49,8 +50,9 @@ def measure_spread(stays: DataFrame) -> DataFrame:
     counts = (
         _measure_rows(stays, MEASURES, ["label"])
         .withColumn("known", F.coalesce(is_known("value"), F.lit(False)))
-        .groupBy(*groups, F.expr("if(known, value, 0) AS point"))
-        .agg(F.count_if("known").alias("n"), F.expr("count_if(NOT known) AS missing"))
+        .groupBy(*groups, "known", F.expr("if(known, value, 0) AS point"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("n", F.expr("if(known, n_rows, 0)"))
         .withColumn("mass", F.expr("point * n"))
     )
 
@@ -59,7 +61,7 @@ def measure_spread(stays: DataFrame) -> DataFrame:
 
     figures = [
         "max(n_total) AS n_known",
-        "max(missing_total) AS n_missing",
+        "sum(n_rows - n) AS n_missing",
         "min(if(n > 0, point, NULL)) AS min_value",
         "max(if(n > 0, point, NULL)) AS max_value",
         "max(mean) AS mean_value",
@@ -67,7 +69,7 @@ def measure_spread(stays: DataFrame) -> DataFrame:
         "sqrt(try_divide(sum(n * pow(point - mean, 2)), max(n_total) - 1)) AS std_value",
     ]
     return (
-        running_totals(counts, groups, "point", ["n", "missing", "mass"])
+        running_totals(counts, groups, "point", ["n", "mass"])
         .withColumn("mean", F.try_divide("mass_total", "n_total"))
         .groupBy(*groups)
         .agg(*map(F.expr, figures))
@@ -120,5 +122,5 @@ def sketched_deciles(stays: DataFrame) -> DataFrame:
 
 
 def _measure_rows(stays: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    widened = stays.selectExpr(*keep, *[f"double({name}) AS {name}" for name in measures])
-    return widened.unpivot(list(keep), list(measures), "measure", "value")
+    widened = {name: F.col(name).cast("double") for name in measures}
+    return stays.select(*keep, stacked(widened, "measure", "value"))

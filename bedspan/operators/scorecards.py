@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bedspan.functions.categories import category, is_finite
 from bedspan.functions.codes import pieces
 from bedspan.functions.ranges import best_range
+from bedspan.functions.reshape import stacked
 from bedspan.operators.skew import Lookup, top_per_group
 from bedspan.schema import CATEGORY_FEATURES, CODE_LISTS, INTERCEPT, RANGES, SCORES, WEIGHTS
 
@@ -84,8 +85,7 @@ class Scorecards:
         is_list = F.col("feature").isin(*CODE_LISTS)
         terms = F.when(is_list, pieces("text")).otherwise(F.array("text"))
         occurrences = (
-            rows.select(*keep, *[text.alias(name) for name, text in texts.items()])
-            .unpivot(list(keep), list(texts), "feature", "text")
+            rows.select(*keep, stacked(texts, "feature", "text"))
             .select(*keep, "feature", F.explode(terms).alias("term"))
             .where("term <> ''")
         )

@@ -99,29 +99,31 @@ def running_totals(
 ) -> DataFrame:
     """Add `<amount>_below`, summed over a group's smaller values, and the group's `<amount>_total`.
 
-    `counts` has one row per group and finite value, and no null group. No task sorts a whole
-    group: totals run inside each band of values, on top of the sum of the bands below.
+    `counts` has one row per group and finite value. No task sorts a whole group: totals run inside
+    each band of values, on top of the sum of the bands below.
     """
 
     def sum_before(amount: str, window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
+    keys = [*groups, "band"]
     in_group = Window.partitionBy(*groups)
-    across_bands = in_group.orderBy("band")
-    in_band = Window.partitionBy(*groups, "band").orderBy(value)
+    across_bands, in_band = in_group.orderBy("band"), Window.partitionBy(*keys).orderBy(value)
     below = {name: f"{name}_below" for name in amounts}
 
     banded = counts.withColumn("band", value_band(value))
     bands = (
-        banded.groupBy(*groups, "band")
+        banded.groupBy(*keys)
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
-            *groups,
-            "band",
+            *[F.col(key).alias(f"of_{key}") for key in keys],
             *[sum_before(name, across_bands).alias(below[name]) for name in amounts],
             *[F.sum(name).over(in_group).alias(f"{name}_total") for name in amounts],
         )
     )
+    # A null-safe join adds no filters to its sides, so both go on from one shuffle of `counts`.
+    same_band = [F.col(key).eqNullSafe(F.col(f"of_{key}")) for key in keys]
     totals = {below[name]: F.col(below[name]) + sum_before(name, in_band) for name in amounts}
-    return banded.join(bands, [*groups, "band"]).withColumns(totals).drop("band")
+    joined = banded.join(bands, same_band).withColumns(totals)
+    return joined.drop("band", *[f"of_{key}" for key in keys])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.codes import pieces, tokens
+from bedspan.operators.reuse import checkpointed
 from bedspan.operators.skew import Lookup, top_per_group
 from bedspan.operators.small import small_table
 from bedspan.schema import CODE_LISTS, VOCABULARY_SIZE
@@ -76,8 +77,8 @@ def count_vectors(stays: DataFrame, key: str, size: int = VOCABULARY_SIZE) -> Da
 
 def coverage(stays: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
     """Per list and vocabulary size, the occurrences and the whole stays that it would cover."""
-    counts = count_tokens(stays)
-    vocabulary = most_frequent(counts, max(sizes))
+    counts = checkpointed(count_tokens(stays))
+    vocabulary = checkpointed(most_frequent(counts, max(sizes)))
     cases = small_table(
         stays.sparkSession,
         [(name, size) for name in CODE_LISTS for size in sizes],

@@ -15,9 +15,14 @@ def valid_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_table(spark, data_dir, "stays"))
 
 
+def all_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays as they are stored, spread over the cores for hard work on every row."""
+    return spread(read_table(spark, data_dir, "stays"), "record_id")
+
+
 def spread_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As `valid_stays`, for queries that work hard on every row."""
-    return labelled(spread(read_table(spark, data_dir, "stays"), "record_id"))
+    """As `valid_stays`, but spread over the cores."""
+    return labelled(all_stays(spark, data_dir))
 
 
 def dealt_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,16 +30,11 @@ def dealt_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return deal(spread_stays(spark, data_dir))
 
 
-def encoded_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dealt stays with `features`, in the layout learned from all of them."""
-    stays = dealt_stays(spark, data_dir)
-    return encode(stays, learn_layout(stays))
-
-
 def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded stays without their predictors, computed once for fitting and then predicting."""
+    """The dealt stays with `features` for predictors, computed once for fitting and predicting."""
+    stays = dealt_stays(spark, data_dir)
     columns = "record_id", "hospital_id", "stay_days", "label", "subset", "features"
-    return checkpointed(encoded_stays(spark, data_dir).select(*columns))
+    return checkpointed(encode(stays, learn_layout(stays)).select(*columns))
 
 
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:

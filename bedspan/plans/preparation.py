@@ -148,9 +148,9 @@ FEATURE_LAYOUT_SQL = f"WITH {sql.STAYS} SELECT * FROM layout"
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's label and sparse feature vector, written as 'slot:amount' pairs."""
-    return encoding.as_text(inputs.encoded_stays(spark, data_dir)).select(
-        "record_id", "label", "n_features", "features"
-    )
+    stays = inputs.spread_stays(spark, data_dir)
+    encoded = encoding.encode(stays, learn_layout(stays))
+    return encoding.as_text(encoded).select("record_id", "label", "n_features", "features")
 
 
 ASSEMBLE_FEATURES_SQL = f"""

@@ -8,7 +8,7 @@ from bedspan.operators.scorecards import Scorecards
 from bedspan.plans import inputs
 from bedspan.plans import shared_sql as sql
 from bedspan.sources.folders import new_work_folder
-from bedspan.sources.tables import read_table, spread
+from bedspan.sources.tables import read_table
 
 
 def _scored_sql(rows: str) -> str:
@@ -44,7 +44,7 @@ predicted AS (
 def train_and_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on finished stays and save the model, then load it to score new admissions."""
     model_dir, output_dir = new_work_folder(spark, "model"), new_work_folder(spark, "predictions")
-    predict.train(spread(read_table(spark, data_dir, "stays"), "record_id"), model_dir)
+    predict.train(inputs.all_stays(spark, data_dir), model_dir)
     admissions = read_table(spark, data_dir, "admissions")
     return predict.score_with_model(admissions, model_dir, output_dir)
 

@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedspan.jobs import predict
 from bedspan.models import challengers, inspection, spectral, studies, tuning
 from bedspan.models.hospitals import predict_by_hospital
 from bedspan.models.linear import score
-from bedspan.models.passes import passes_over
 from bedspan.models.svm import class_weight, fit_svm
 from bedspan.operators.layout import learn_layout
 from bedspan.operators.splitting import train_rows
 from bedspan.plans import inputs
 from bedspan.schema import LONG_RANGE, SCORES, VOCABULARY_SIZES_TRIED
+from bedspan.sources.folders import new_work_folder
 from bedspan.sources.tables import read_table
 
 EXPORTED_REG_PARAM = 0.1
 
 
 def tune_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold accuracy of ten settings; `tuning.grid_search` also returns the refitted best."""
-    with passes_over(inputs.encoded_stays(spark, data_dir), F.col("fold")) as passes:
-        return tuning.grid_search(passes).to_table(spark)
+    """Five-fold accuracy of ten settings. The best is refitted on all stays and saved."""
+    search = predict.tune(inputs.all_stays(spark, data_dir), new_work_folder(spark, "model"))
+    return search.to_table(spark)
 
 
 def svm_predict_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy by amount of training data, to see whether more stays would still help."""
-    return studies.across_sample_sizes(inputs.dealt_stays(spark, data_dir))
+    return studies.across_sample_sizes(inputs.dealt_stays(spark, data_dir), "record_id")
 
 
 def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

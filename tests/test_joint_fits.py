@@ -73,6 +73,12 @@ def test_fits_do_not_depend_on_partitions_or_turns(learnable, folds, monkeypatch
             np.testing.assert_array_equal(fit.weights, wanted.weights)
 
 
+def test_a_fit_survives_the_loss_of_its_cache(spark, folds):
+    (before,) = fit_svms(folds, [SvmSpec()], 2)
+    spark.catalog.clearCache()
+    np.testing.assert_array_equal(fit_svms(folds, [SvmSpec()], 2)[0].weights, before.weights)
+
+
 def test_the_search_tests_every_fold_and_refits_the_best(learnable, folds):
     search = grid_search(folds, [Setting(100.0, False), Setting(0.1, True)])
     assert search.best == Setting(0.1, True)

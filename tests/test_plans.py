@@ -5,7 +5,7 @@ import re
 import pytest
 
 from bedspan.operators.encoding import encode
-from bedspan.plans import evaluation, preparation
+from bedspan.plans import evaluation, preparation, profiling, scoring
 from tests.support import plan_of
 
 
@@ -45,3 +45,22 @@ def test_rankings_are_cut_before_their_shuffle(spark, small_dir, query):
 
 def test_all_five_vocabularies_come_from_one_scan(spark, small_dir):
     assert plan_of(preparation.code_vocabulary(spark, small_dir)).count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        profiling.measure_profile,
+        profiling.cut_point_impurity,
+        evaluation.roc_auc_by_range,
+        evaluation.long_stay_threshold_curve,
+    ],
+)
+def test_running_totals_scan_their_table_once(spark, small_dir, settings, query):
+    settings("spark.sql.adaptive.enabled", False)
+    assert plan_of(query(spark, small_dir)).count("ReadSchema") == 1
+
+
+def test_explanations_shuffle_the_admissions_once(spark, small_dir):
+    plan = plan_of(scoring.explain_admission_scores(spark, small_dir))
+    assert plan.count("hashpartitioning") == 1

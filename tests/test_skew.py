@@ -59,7 +59,9 @@ def test_a_long_top_list_is_ranked_in_shards_first(lopsided, settings):
 
 def test_running_totals_cross_bands_of_every_magnitude(spark):
     counts = spark.range(-400, 401).selectExpr(
-        "pmod(id, 2) AS side", "signum(id) * pow(1.01, pow(abs(id) - 200, 3) / 120) AS x", "id AS n"
+        "nullif(id % 2, 0) AS side",
+        "signum(id) * pow(1.01, pow(abs(id) - 200, 3) / 120) AS x",
+        "id AS n",
     )
     side = Window.partitionBy("side")
     below = F.sum("n").over(side.orderBy("x")) - counts.n

@@ -2,8 +2,11 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from bedspan.models import studies
 from bedspan.operators.layout import learn_layout
+from bedspan.operators.splitting import deal
 from bedspan.plans import training
 
 
@@ -35,6 +38,12 @@ def test_more_stays_teach_more(run, learnable):
     assert curve.accuracy[100] > max(curve.accuracy[10], 0.8)
 
 
+def test_a_much_resent_stay_does_not_upset_the_sample_sizes(learnable):
+    resent = deal(learnable.stays.withColumn("id", F.lit(5)), test_share=0)
+    for row in studies.across_sample_sizes(resent, "record_id").collect():
+        assert abs(row.n_train - row.n_rows * row.train_pct / 100) <= 3 * row.n_rows**0.5
+
+
 def test_each_district_with_stays_is_held_out(run, learnable):
     study = run(training.validate_across_districts, "district")
     sizes = learnable.table.hospital_id.value_counts()
@@ -62,3 +71,20 @@ def test_elimination_keeps_the_telling_codes(run, learnable):
     assert slots[slots.feature == "diag_main"].selected.sum() >= 11
     accuracy = slots.groupby("last_step").accuracy.first()
     assert accuracy[slots[slots.selected].last_step.min()] == accuracy.max()
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows"),
+    [
+        (training.tune_stay_model, 50),
+        (training.feature_group_ablation, 6),
+        (training.backtest_by_quarter, 0),
+        (training.validate_across_districts, 0),
+        (training.recursive_feature_elimination, 22),
+        (training.svm_weights, 0),
+        (training.svm_regularization_path, 0),
+        (training.feature_principal_components, 0),
+    ],
+)
+def test_studies_bear_having_no_stays(spark, barren_dir, query, n_rows):
+    assert query(spark, barren_dir).count() == n_rows
