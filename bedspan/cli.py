@@ -12,7 +12,7 @@ from bedspan.jobs.ingest import Ingestion
 from bedspan.jobs.prepare import TrainingTable
 from bedspan.jobs.upsert import TrainingStays
 from bedspan.models.svm import REG_PARAM
-from bedspan.plans.catalog import QUERIES
+from bedspan.plans.catalog import QUERIES, overview
 from bedspan.schema import VOCABULARY_SIZE
 from bedspan.session import build_session
 from bedspan.sources.tables import read_as
@@ -112,7 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     add("tune", _tune, "stays", "model_dir")
     add("score", _score, "admissions", "model_dir", "output_dir")
     query = add("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, overview()
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

@@ -4,6 +4,7 @@ Neither forms a slot-by-slot matrix, which would hold 25 million numbers per tas
 multiply the cached rows by a thin matrix instead (block Krylov iteration, Musco and Musco 2015).
 """
 
+import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -120,6 +121,8 @@ def _leading_eigenpairs(
         errors = np.linalg.norm(residuals[:count], axis=1)
         if len(basis) == width or (errors <= tolerance * np.abs(values[:count]) + 1e-9).all():
             break
+    else:
+        warnings.warn(f"eigenvectors had not converged after {_MOST_PASSES} passes", stacklevel=3)
     # An eigenvector's sign is arbitrary; make its largest entry positive.
     peaks = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
     return values[:count], (vectors * np.sign(peaks))[:count]

@@ -24,3 +24,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+
+def overview() -> str:
+    """Every query's name, with the first line of its docstring below it."""
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in QUERIES.items()}
+    return "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.jobs import predict
-from bedspan.models import challengers, inspection, spectral, studies, tuning
+from bedspan.models import backtest, challengers, inspection, spectral, studies, tuning
 from bedspan.models.hospitals import predict_by_hospital
 from bedspan.models.linear import score
 from bedspan.models.svm import class_weight, fit_svm
@@ -97,7 +97,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that quarterly retraining would have had, using only what had arrived."""
-    return studies.across_quarters(inputs.spread_stays(spark, data_dir))
+    return backtest.across_quarters(inputs.spread_stays(spark, data_dir))
 
 
 def validate_across_districts(spark: SparkSession, data_dir: str) -> DataFrame:

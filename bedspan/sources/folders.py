@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,8 +34,12 @@ def literally(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in `folder` that match a glob pattern; none if the folder does not exist."""
-    file_system, glob = _locate(spark, f"{literally(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in `folder` matches a glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
 
 
 def count_files(spark: SparkSession, path: str) -> int:
@@ -57,7 +62,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def _locate(spark: SparkSession, path: str):
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, glob = _locate(spark, f"{literally(folder)}/{pattern}")
+    return file_system.globStatus(glob) or []
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path. PySpark has no API of its own for files."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -8,6 +8,7 @@ from bedspan.jobs import predict
 from bedspan.jobs.ingest import Ingestion
 from bedspan.jobs.prepare import TrainingTable
 from bedspan.jobs.upsert import TrainingStays
+from bedspan.models.tuning import Setting
 from bedspan.plans.incremental import UPSERT_TRAINING_STAYS_SQL
 from bedspan.schema import SCORES
 from bedspan.sources import keyed
@@ -39,6 +40,19 @@ def test_the_command_line_stores_a_query(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "preview")).count() == 100
 
 
+def test_the_command_line_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "preview_stays\n    The first hundred valid stays" in capsys.readouterr().out
+
+
+def test_tuning_saves_the_refitted_model(spark, learnable_dir, tmp_path):
+    stays = read_table(spark, learnable_dir, "stays")
+    search = predict.tune(stays, str(tmp_path), [Setting(1.0, True)])
+    _, saved = predict.load_model(spark, str(tmp_path))
+    assert (saved.weights == search.model.weights).all() and saved.n_train == search.model.n_train
+
+
 def test_preparing_again_replaces_vectors_and_layout(spark, export_dir, tmp_path):
     table = TrainingTable(spark, str(tmp_path))
     table.prepare(export_dir)
