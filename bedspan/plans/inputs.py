@@ -42,6 +42,11 @@ def admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return once_per_id(read_table(spark, data_dir, "admissions"))
 
 
+def spread_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `admissions`, but spread over the cores."""
+    return spread(admissions(spark, data_dir), "id")
+
+
 def judged_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts whose stay turned out to last 1 to 300 days, with its range as `label`."""
     return labelled(read_table(spark, data_dir, "forecasts"))

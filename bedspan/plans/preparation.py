@@ -161,7 +161,7 @@ WITH {sql.STAYS} SELECT record_id, label, n_features, features FROM {sql.vectors
 def encode_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New admissions in the layout of the finished stays, with a count of their unknown codes."""
     layout = learn_layout(inputs.spread_stays(spark, data_dir))
-    encoded = encoding.encode(inputs.admissions(spark, data_dir), layout)
+    encoded = encoding.encode(inputs.spread_admissions(spark, data_dir), layout)
     counted = encoded.withColumn("n_unknown_tokens", encoding.unknown_token_count(layout))
     return encoding.as_text(counted).select("id", "n_features", "features", "n_unknown_tokens")
 

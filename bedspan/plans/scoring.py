@@ -68,7 +68,7 @@ FROM predicted
 
 def explain_admission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three findings that speak most for each admission's predicted range."""
-    return _scorecards(spark, data_dir).explain(inputs.admissions(spark, data_dir), "id")
+    return _scorecards(spark, data_dir).explain(inputs.spread_admissions(spark, data_dir), "id")
 
 
 EXPLAIN_ADMISSION_SCORES_SQL = f"""

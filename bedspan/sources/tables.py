@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedspan.schema import TABLES
+from bedspan.sources.folders import count_row_groups
 
-# Inputs up to this size may consist of a single row group, which only one task can read.
-_SMALL_INPUT_BYTES = 256 << 20
+_SMALL_TABLE_BYTES = 256 << 20
 _LEAST_TASK_BYTES = 256 << 10
 
 
@@ -24,11 +24,16 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small scan out to the idle cores ahead of heavy work per row.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a small Parquet table out to idle cores, ahead of heavy work on each.
 
-    A large input already has a task per split and is returned as it is, without a shuffle.
+    Only one task can read a row group. A table that is large, or has row groups for over half
+    the cores, is returned as it is, without a shuffle.
     """
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    n_tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-    return scan.repartition(n_tasks, key) if size <= _SMALL_INPUT_BYTES and n_tasks > 1 else scan
+    spark = rows.sparkSession
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if n_tasks < 2 or size > _SMALL_TABLE_BYTES:
+        return rows
+    n_row_groups = sum(count_row_groups(spark, path) for path in rows.inputFiles())
+    return rows.repartition(n_tasks, key) if 2 * n_row_groups <= n_tasks else rows

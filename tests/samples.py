@@ -116,7 +116,8 @@ def _odd_export_lines(chance: random.Random) -> list[dict]:
     lists = ["NA", '"NA"', "", '""', " ", '"A1;B2"', '"a1, ñ4"', " A1 ,\tB2", "a\\", '"a\\"', "#1"]
     days = ["NA", "0", "1", "41", "42", "71", "300", "301"]
     sound = export_line({})
-    texts = ["", "   ", ";", "#note", "NA", sound, sound, f"{sound};", f"{sound};x;y", sound[:-3]]
+    texts = ["", "   ", " \t ", ";", "#note", "NA", ";".join(PATIENT_RECORD.names)]
+    texts += [sound, sound, f"{sound};", f"{sound};x;y", sound[:-3]]
     texts += [export_line({place: text}) for place in (0, 7, 9, 18) for text in numbers]
     texts += [export_line({at: text, 18: chance.choice(days)}) for at in (12, 16) for text in lists]
     names = ["a.csv", "A.csv", "007", "", "_x", "dir/b=1 %20+.csv", "año.csv"]
