@@ -6,6 +6,7 @@ from bedspan.operators.cleaning import impute, labelled
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import FeatureLayout, learn_layout
 from bedspan.operators.reuse import cached
+from bedspan.operators.tasks import spread
 from bedspan.schema import VOCABULARY_SIZE
 from bedspan.sources import exports
 from bedspan.sources.store import BatchTable
@@ -26,7 +27,8 @@ class TrainingTable:
         halfway leaves the previous pair in force.
         """
         run = max(self._layouts.batches(), default=-1) + 1
-        with cached(impute(labelled(exports.read_stays(self._spark, export_dir)))) as stays:
+        exported = spread(exports.read_stays(self._spark, export_dir))
+        with cached(impute(labelled(exported))) as stays:
             layout = learn_layout(stays, vocab_size)
             self._layouts.commit(layout.to_table(self._spark), run)
             self._vectors.commit(encode(stays, layout).select("id", "label", "features"), run)

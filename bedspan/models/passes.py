@@ -20,8 +20,6 @@ from bedspan.operators.reuse import cached, checkpointed
 
 # A task adds up at most this many cached partitions, or sums of other tasks.
 FAN_IN = 16
-# Products with larger blocks would not fit into the processor's cache.
-_BLOCK_ROWS = 3000
 _PAYLOAD = "payload binary"
 
 # Cohorts, such as folds, let models that share a pass learn from different rows.
@@ -89,7 +87,7 @@ def passes_over(rows: DataFrame, cohort: Column | None = None) -> Iterator[Passe
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, run in _short_runs(batch):
+            for number, run in _cohort_runs(batch):
                 block = Block.of(run["vector"], run["label"].to_numpy(), width, number)
                 yield _as_batch(pickle.dumps(tuple(block)))
 
@@ -105,12 +103,10 @@ def including(block: Block, choices: Sequence[Cohorts]) -> list[int]:
     return [at for at, cohorts in enumerate(choices) if cohorts is None or block.cohort in cohorts]
 
 
-def _short_runs(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut rows that are sorted by cohort into slices of one cohort and at most `_BLOCK_ROWS`."""
+def _cohort_runs(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut rows that are sorted by cohort into one slice for each."""
     runs = np.unique(batch["cohort"].to_numpy(), return_index=True, return_counts=True)
-    for cohort, start, length in zip(*runs):
-        for offset in range(0, length, _BLOCK_ROWS):
-            yield cohort, batch.slice(start, length).slice(offset, _BLOCK_ROWS)
+    return ((cohort, batch.slice(start, length)) for cohort, start, length in zip(*runs))
 
 
 def _as_batch(payload: bytes) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bedspan.functions.ranges import label_counts
 from bedspan.models.linear import RangeModel
 from bedspan.operators.encoding import vector_width
-from bedspan.operators.reuse import in_full_tasks
+from bedspan.operators.tasks import in_full_tasks
 from bedspan.schema import RANGES
 
 # A strength that does well in the grid search. Accuracy levels off within ten iterations.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bedspan.functions.codes import main_diagnosis
 from bedspan.functions.ranges import best_range, label_counts
-from bedspan.operators.skew import Lookup, in_few_tasks
+from bedspan.operators.skew import Lookup
+from bedspan.operators.tasks import in_few_tasks
 from bedspan.operators.vocabulary import TOKEN_KEY, token_amounts, token_rows
 from bedspan.schema import LONG_RANGE
 

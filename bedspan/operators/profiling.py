@@ -9,7 +9,8 @@ from bedspan.functions.categories import is_known
 from bedspan.functions.ranges import is_valid_stay, label_counts, stay_range
 from bedspan.functions.reshape import stacked
 from bedspan.operators.cleaning import category_rows
-from bedspan.operators.skew import in_few_tasks, running_totals
+from bedspan.operators.skew import running_totals
+from bedspan.operators.tasks import in_few_tasks
 from bedspan.schema import LABEL_COUNTS, MAX_STAY_DAYS, MEASURES
 
 # The quantile sketch misses a rank by at most one part in this many.

@@ -1,6 +1,5 @@
 """Keeping rows that are read more than once, in ways that survive the loss of executors."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,9 +7,6 @@ from pyspark.sql import DataFrame
 
 from bedspan.sources.folders import new_work_folder
 
-# With fewer rows than this, a task of an iterative fit takes longer to start than to run.
-_LEAST_TASK_ROWS = 25_000
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -31,8 +27,3 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(new_work_folder(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()
-
-
-def in_full_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Merge the partitions of a small input that a fit is going to read dozens of times."""
-    return rows.coalesce(max(1, math.ceil(n_rows / _LEAST_TASK_ROWS)))

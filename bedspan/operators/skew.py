@@ -11,7 +11,6 @@ BROADCAST_BYTES = 32 << 20
 _HOT_KEYS = 10_000
 _RANK_SHARDS = 256
 _BANDS_PER_DOUBLING = 16
-_MOST_SKETCHES = 8192
 
 
 class Lookup:
@@ -76,11 +75,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_group(rows, keys, [F.desc(name) for name in version], 1).drop("place")
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Bound the tasks that sketch `rows`, since one task merges all the sketches of a group."""
-    return rows.coalesce(_MOST_SKETCHES)
-
-
 def value_band(value: str) -> Column:
     """A band number that never falls as a finite `value` rises.
 

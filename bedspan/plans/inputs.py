@@ -7,7 +7,8 @@ from bedspan.operators.encoding import encode
 from bedspan.operators.layout import learn_layout
 from bedspan.operators.reuse import checkpointed
 from bedspan.operators.splitting import deal
-from bedspan.sources.tables import read_table, spread
+from bedspan.operators.tasks import spread
+from bedspan.sources.tables import read_table
 
 
 def valid_stays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without isolation, streams and caches share the generated classes and the Python workers.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One job generates more classes than the hundred that Spark would keep.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,7 +6,6 @@ import tempfile
 import time
 import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -49,13 +48,6 @@ def count_files(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
-def count_row_groups(spark: SparkSession, uri: str) -> int:
-    """The number of row groups in a Parquet file, from its footer."""
-    file_system, location = _locate(spark, unquote(uri))
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    return reader.readFooter(file_system.getConf(), location).getBlocks().size()
-
-
 def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
     """Give files rising modification times, which is the order in which streams take them up."""
     now = int(time.time())

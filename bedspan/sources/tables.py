@@ -3,10 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bedspan.schema import TABLES
-from bedspan.sources.folders import count_row_groups
-
-_SMALL_TABLE_BYTES = 256 << 20
-_LEAST_TASK_BYTES = 256 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,18 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files at any path, with the declared schema of table `name`."""
     return spark.read.schema(TABLES[name]).parquet(path)
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a small Parquet table out to idle cores, ahead of heavy work on each.
-
-    Only one task can read a row group. A table that is large, or has row groups for over half
-    the cores, is returned as it is, without a shuffle.
-    """
-    spark = rows.sparkSession
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    n_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-    if n_tasks < 2 or size > _SMALL_TABLE_BYTES:
-        return rows
-    n_row_groups = sum(count_row_groups(spark, path) for path in rows.inputFiles())
-    return rows.repartition(n_tasks, key) if 2 * n_row_groups <= n_tasks else rows

@@ -11,8 +11,7 @@ from bedspan.session import build_session
 from tests import samples
 from tests.support import Learnable, by_record, dense, write_tables
 
-# Queries on so few rows end long before the JVM's optimising compiler would pay off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-Xms2g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

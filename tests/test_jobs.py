@@ -1,5 +1,7 @@
 """Batch jobs can be run again, and go on after a failure."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +144,9 @@ def test_a_batch_that_fails_halfway_is_never_read(spark, tmp_path):
 
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert new_work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        new_work_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")

@@ -8,7 +8,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedspan.models import challengers
+from bedspan.models import challengers, linear
 from bedspan.models.hospitals import predict_by_hospital
 from bedspan.models.linear import score
 from bedspan.models.stages import RangeSvm, StayEncoder
@@ -68,8 +68,10 @@ def test_a_range_that_was_never_seen_has_no_score(learnable):
     assert set(scored.prediction) == {2, 4}
 
 
-def test_a_hospital_too_large_for_one_task_gets_the_same_model(learnable):
+@pytest.mark.parametrize("max_weights", [linear.MAX_WEIGHTS, 1], ids=["at once", "in turns"])
+def test_a_hospital_too_large_for_a_task_gets_the_same_model(learnable, monkeypatch, max_weights):
     in_tasks = predict_by_hospital(learnable.vectors, ["record_id"])
+    monkeypatch.setattr(linear, "MAX_WEIGHTS", max_weights)
     assert_same(predict_by_hospital(learnable.vectors, ["record_id"], most_task_rows=200), in_tasks)
 
 

@@ -2,12 +2,11 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
+from bedspan.operators import tasks
 from bedspan.operators.encoding import encode
 from bedspan.plans import evaluation, inputs, preparation, profiling, scoring
-from bedspan.sources.tables import table_path
 from tests.support import plan_of
 
 
@@ -68,12 +67,7 @@ def test_explanations_shuffle_the_admissions_once(spark, small_dir):
     assert plan.count("hashpartitioning") == 1
 
 
-@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(100_000, True), (500, False)])
-def test_only_a_table_of_few_row_groups_is_spread(
-    spark, medium_dir, tmp_path, rows_per_group, is_shuffled
-):
-    data_dir = tmp_path / "with space"
-    data_dir.mkdir()
-    stays = pq.read_table(table_path(medium_dir, "stays"))
-    pq.write_table(stays, table_path(data_dir, "stays"), row_group_size=rows_per_group)
-    assert ("Exchange" in plan_of(inputs.spread_stays(spark, str(data_dir)))) == is_shuffled
+def test_only_a_small_input_is_spread_over_the_cores(spark, medium_dir, monkeypatch):
+    assert "Exchange" in plan_of(inputs.spread_stays(spark, medium_dir))
+    monkeypatch.setattr(tasks, "SMALL_INPUT_BYTES", 1000)
+    assert "Exchange" not in plan_of(inputs.spread_stays(spark, medium_dir))
