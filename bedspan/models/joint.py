@@ -32,7 +32,8 @@ class SvmSpec:
 
     With `standardized`, the penalty treats slots as scaled to unit variance. `cohorts` and `slots`
     restrict the rows and the features that it may use. With a `prior`, the penalty is on the
-    distance from those weights.
+    distance from those weights. The default penalty is not standardized, because that restrains
+    rare codes more, and so suits the small samples of studies and single hospitals.
     """
 
     reg_param: float = 0.0002
