@@ -6,6 +6,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Sequence
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,6 +28,25 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new work folder for the length of a `with` block, at whose end it is removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._path = new_work_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, location = _locate(self._spark, self._path)
+        file_system.delete(location, True)
+
+    def new_path(self) -> str:
+        """A path inside the folder that nothing uses yet."""
+        return f"{self._path}/{uuid.uuid4().hex}"
+
+
 def literally(path: str) -> str:
     """A path as a glob pattern that matches only itself. Spark's readers take paths as patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
