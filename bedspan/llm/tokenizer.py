@@ -25,13 +25,13 @@ MAX_TOKENIZER_BYTES = 64 << 20
 
 _REMEMBERED_SEGMENTS = 1 << 20
 _SEGMENTS_AT_ONCE = 512
-# First bytes, in UTF-8, of the white space characters outside ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# First bytes of special tokens, and in UTF-8 of the white space characters outside ASCII.
+_DOUBTFUL_BYTES = [ord("<"), ord("["), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_SPACE, _IS_LETTER, _IS_PUNCTUATION = (
     np.isin(np.arange(256), list(chars.encode()))
     for chars in (WHITE_SPACE, string.ascii_letters, '!"#$%&()*+,.:;=?')
 )
-_IS_SURELY_VISIBLE = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
+_IS_SURELY_VISIBLE = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _DOUBTFUL_BYTES)
 _AWKWARD_TEXT = "It's  a test.\n\nOf 12 345\t words ,\r\n  \xe9 ́x \xa0y!?\n- 語 'll e.g. \n"
 
 
@@ -63,7 +63,7 @@ class SegmentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        trial = " ".join([*added, _AWKWARD_TEXT])
+        trial = "\n\n".join([_AWKWARD_TEXT, *added])
         # Many segments are encoded in one call, kept apart by a token that no text holds.
         self._divider = "\0" + uuid.uuid4().hex[:12]
         self._tokenizer.add_special_tokens([self._divider])
