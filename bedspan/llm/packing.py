@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.llm.batches import list_array, offsets_of, ranges, text_udf
-from bedspan.llm.columns import identified, unused_name
+from bedspan.llm.columns import identified
 from bedspan.llm.tokenizer import ship_tokenizer
 from bedspan.llm.workspace import stored
 
@@ -67,19 +67,21 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> Da
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     n_pools = max(1, math.ceil(pieces.count() / pool_pieces))
-    pool = unused_name(pieces, "pool")
-
-    def pack(rows: pa.Table) -> pa.Table:
-        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
-        places = np.empty((2, len(rows)), np.int64)
-        places[:, order] = best_two_fit(rows["length"].to_numpy()[order], capacity)
-        sequence_ids = places[0] * n_pools + rows[pool].to_numpy()
-        placed = rows.drop_columns(pool).append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [places[1]])
-
-    dealt = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools)))
-    schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
-    return dealt.groupBy(pool).applyInArrow(pack, schema)
+
+    def pack(pool: pa.Table) -> pa.Table:
+        doc_ids, numbers, lengths = (
+            pc.struct_field(pool["row"], name).to_numpy() for name in ("doc_id", "piece", "length")
+        )
+        order = np.lexsort((numbers, doc_ids))
+        bins, offsets = places = np.empty((2, len(pool)), np.int64)
+        places[:, order] = best_two_fit(lengths[order], capacity)
+        sequence_ids = bins * n_pools + pool["pool"].to_numpy()
+        return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
+
+    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools))
+    dealt = pieces.select(pool.alias("pool"), F.struct("*").alias("row"))
+    schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy("pool").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
