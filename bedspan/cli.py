@@ -12,6 +12,7 @@ from bedspan.jobs.ingest import Ingestion
 from bedspan.jobs.prepare import TrainingTable
 from bedspan.jobs.upsert import TrainingStays
 from bedspan.models.svm import REG_PARAM
+from bedspan.operators.previews import FILTERED_ROWS
 from bedspan.plans.catalog import QUERIES, overview
 from bedspan.schema import VOCABULARY_SIZE
 from bedspan.session import build_session
@@ -29,12 +30,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _classify(
-    spark: SparkSession, export_dir: str, output_dir: str, vocab_size: int, encode_from_train: bool
+    spark: SparkSession, export_dir: str, output_dir: str, show_stages: bool, **options
 ) -> DataFrame:
     """Tune and test a classifier on export files; store the model and its reports."""
-    result = classify_exports(
-        spark, export_dir, vocab_size=vocab_size, encode_from_train=encode_from_train
-    )
+
+    def show(stage: str, rows: DataFrame) -> None:
+        print(stage)
+        rows.show(FILTERED_ROWS)
+
+    result = classify_exports(spark, export_dir, show=show if show_stages else None, **options)
     result.save(output_dir)
     return result.report()
 
@@ -100,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument(
         "--encode-from-train", action="store_true", help="learn the layout from train rows only"
     )
+    classify.add_argument(
+        "--show-stages", action="store_true", help="print the first rows after each preparation step"
+    )
     prepare = add("prepare", _prepare, "export_dir", "output_dir")
     for options in (classify, prepare):
         options.add_argument(

@@ -1,8 +1,13 @@
-"""Reading sparse `pyspark.ml` vectors in SQL without making them dense."""
+"""Reading sparse `pyspark.ml` vectors without making them dense."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most weights that are sent to the tasks at once: 16 MB.
+MAX_WEIGHTS = 2_000_000
+
 
 def entries(vector: str = "features") -> Column:
     """The non-zero entries of a sparse vector of counts, as an array of (slot, amount)."""
@@ -19,3 +24,20 @@ def vector_text(vector: str = "features") -> Column:
     amounts = parts["values"].cast("array<int>").cast("array<string>")
     pairs = F.zip_with(slots, amounts, lambda slot, amount: F.concat(slot, F.lit(":"), amount))
     return F.array_join(pairs, " ")
+
+
+def linear_scores(vectors: pa.StructArray, weights: np.ndarray) -> np.ndarray:
+    """Inside a task: a column of scores for each row of `weights`, which ends with an intercept.
+
+    The vectors are sparse and in the form that `F.unwrap_udt` gives them.
+    """
+    slots, amounts = (vectors.field(name).flatten().to_numpy() for name in ("indices", "values"))
+    rows = np.repeat(np.arange(len(vectors)), vectors.field("indices").value_lengths().to_numpy())
+    sums = [np.bincount(rows, weight.take(slots) * amounts, len(vectors)) for weight in weights]
+    return np.column_stack(sums) + weights[:, -1]
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Inside a task: each row of a matrix as an Arrow list."""
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, matrix.ravel())

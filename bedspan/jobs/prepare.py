@@ -6,37 +6,32 @@ from bedspan.operators.cleaning import impute, labelled
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import FeatureLayout, learn_layout
 from bedspan.operators.reuse import cached
-from bedspan.operators.tasks import spread
 from bedspan.schema import VOCABULARY_SIZE
 from bedspan.sources import exports
-from bedspan.sources.store import BatchTable
+from bedspan.sources.store import ResultTable
 
 
 class TrainingTable:
-    """A folder with `vectors` (`id`, `label`, sparse `features`) and the `layout` they follow."""
+    """A Parquet table of `id`, `label` and sparse `features`, with their layout beside it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._vectors = BatchTable(spark, f"{folder}/vectors")
-        self._layouts = BatchTable(spark, f"{folder}/layout")
+        self._table = ResultTable(spark, folder)
 
     def prepare(self, export_dir: str, vocab_size: int = VOCABULARY_SIZE) -> None:
         """Replace the table by the valid stays of the export files.
 
-        The layout is stored first and the vectors under the same number, so a run that fails
-        halfway leaves the previous pair in force.
+        A run that fails while writing leaves the previous vectors and their layout in force.
         """
-        run = max(self._layouts.batches(), default=-1) + 1
-        exported = spread(exports.read_stays(self._spark, export_dir))
-        with cached(impute(labelled(exported))) as stays:
+        with cached(impute(labelled(exports.read_stays(self._spark, export_dir)))) as stays:
             layout = learn_layout(stays, vocab_size)
-            self._layouts.commit(layout.to_table(self._spark), run)
-            self._vectors.commit(encode(stays, layout).select("id", "label", "features"), run)
+            vectors = encode(stays, layout).select("id", "label", "features")
+            self._table.replace(vectors, layout=layout.to_table(self._spark))
 
     def vectors(self) -> DataFrame:
         """The rows of the last complete run."""
-        return self._vectors.read_latest()
+        return self._table.read()
 
     def layout(self) -> FeatureLayout:
         """The widths and vocabularies that `vectors` were encoded with."""
-        return FeatureLayout.from_table(self._layouts.read(sorted(self._vectors.batches())[-1:]))
+        return FeatureLayout.from_table(self._table.read(beside="layout"))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from bedspan.operators.cleaning import labelled
 from bedspan.operators.outcomes import current_records
+from bedspan.operators.reuse import stored_meanwhile
 from bedspan.schema import RECORD_VERSION, TABLES
 from bedspan.sources.keyed import KeyedTable
+from bedspan.sources.store import BatchTable
 
 N_BATCHES = 3
 
@@ -22,28 +24,32 @@ class TrainingStays:
         columns = TABLES["stays"]
         self._stays = KeyedTable(spark, f"{folder}/stays", columns, ["id"], RECORD_VERSION)
         self._quarantine = KeyedTable(spark, f"{folder}/quarantine", columns, ["record_id"])
+        self._applied = BatchTable(spark, f"{folder}/applied", "record_id long")
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Insert, update and remove stays as one batch of records demands.
 
-        The stays are written last, so a batch counts as applied only when all of it is stored.
+        Its record numbers are noted last, so they count as applied only when all is stored.
         """
         self._quarantine.upsert(records.where("id IS NULL"), batch_id)
         self._stays.upsert(current_records(records), batch_id)
+        self._applied.commit(records.select("record_id"), batch_id)
 
     def catch_up(self, records: DataFrame, n_batches: int = N_BATCHES) -> None:
-        """Apply the records received since the last batch, in batches of about equal size.
+        """Apply the records that no batch has applied yet, in about equal batches by arrival.
 
-        A batch is numbered by the microsecond of its last arrival, so after a stop the table
-        itself tells where to go on.
+        Records are known by their `record_id`, so one counts however early its `received_at` is.
         """
+        unseen = records.join(self._applied.read_all(), "record_id", "left_anti")
         arrival = F.unix_micros("received_at")
         shares = [batch / n_batches for batch in range(1, n_batches + 1)]
-        ends = self._not_applied(records).agg(F.percentile_approx(arrival, shares), F.max(arrival))
-        cuts, last = ends.first()
-        for end in sorted({*cuts[:-1], last}) if cuts else []:
-            by_then = F.col("received_at") <= F.timestamp_micros(F.lit(end))
-            self.apply(self._not_applied(records).where(by_then), end)
+        with stored_meanwhile(unseen) as pending:
+            cuts, last = pending.agg(F.percentile_approx(arrival, shares), F.max(arrival)).first()
+            for end in sorted({*cuts[:-1], last}) if cuts else []:
+                by_then = F.col("received_at") <= F.timestamp_micros(F.lit(end))
+                # The quarantine is written first, so it also knows the number of a broken batch.
+                self.apply(pending.where(by_then), (self._quarantine.last_batch() or 0) + 1)
+                pending = pending.where(~by_then)
 
     def current(self) -> DataFrame:
         """The valid stays as they now stand, with all their columns and their `label`."""
@@ -52,9 +58,3 @@ class TrainingStays:
     def quarantine(self) -> DataFrame:
         """The records that have no `id`."""
         return self._quarantine.read()
-
-    def _not_applied(self, records: DataFrame) -> DataFrame:
-        applied = self._stays.last_batch()
-        if applied is None:
-            return records
-        return records.where(F.col("received_at") > F.timestamp_micros(F.lit(applied)))

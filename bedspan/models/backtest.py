@@ -1,72 +1,38 @@
 """Replaying quarterly retraining: what could have been learned before each quarter began.
 
-Each quarter has its own training rows, widths and vocabularies. Still, the stays are counted and
-encoded only once, in a layout that covers all quarters, and all models share their passes.
+Each quarter has its own training rows, widths and vocabularies. The codes of the stays are still
+counted only once.
 """
 
-from datetime import date
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.dates import utc_period_start
-from bedspan.models.joint import SvmSpec
 from bedspan.models.studies import MAX_COHORTS, Variant, compare
-from bedspan.operators.encoding import encode
-from bedspan.operators.layout import FeatureLayout, learn_growing_layouts
-from bedspan.operators.small import fetch, small_table
+from bedspan.operators.layout import learn_growing_layouts
+from bedspan.operators.small import fetch
 
 LEAST_TRAIN_ROWS = 100
 
 
-class _Cohort(NamedTuple):
-    """The stays that `began` in one quarter and were on record in the same or a later one."""
-
-    number: int
-    began: date
-    recorded: date
-    n_rows: int
-
-
 def across_quarters(stays: DataFrame, least_train_rows: int = LEAST_TRAIN_ROWS) -> DataFrame:
     """Accuracy on each quarter's admissions of a model that learned from earlier records alone."""
-    dated = stays.where("admitted_at IS NOT NULL").withColumns(
-        {
-            "began": utc_period_start("admitted_at", "quarter"),
-            "recorded": utc_period_start("greatest(admitted_at, received_at)", "quarter"),
-        }
-    )
-    sizes = fetch(dated.groupBy("began", "recorded").count(), MAX_COHORTS, "pairs of quarters")
-    cohorts = [_Cohort(number, *size) for number, size in enumerate(sorted(sizes))]
+    began = utc_period_start("admitted_at", "quarter")
+    recorded = utc_period_start("greatest(admitted_at, received_at)", "quarter")
+    dated = stays.where("admitted_at IS NOT NULL")
+    sizes = dated.groupBy(began.alias("began"), recorded.alias("recorded")).count()
+    sizes = fetch(sizes, MAX_COHORTS, "pairs of quarters")
     quarters = [
         start
-        for start in sorted({cohort.began for cohort in cohorts})
-        if sum(cohort.n_rows for cohort in cohorts if cohort.recorded < start) >= least_train_rows
+        for start in sorted({start for start, _, _ in sizes})
+        if sum(n_rows for _, known, n_rows in sizes if known < start) >= least_train_rows
     ]
-    numbered = _with_cohorts(dated, cohorts, quarters)
-    editions = learn_growing_layouts(numbered, "first_edition", len(quarters))
-    layout = FeatureLayout.covering(editions)
-
-    def variant(start: date, edition: FeatureLayout) -> Variant:
-        earlier = frozenset(cohort.number for cohort in cohorts if cohort.recorded < start)
-        own = frozenset(cohort.number for cohort in cohorts if cohort.began == start)
-        spec = SvmSpec(cohorts=earlier, slots=layout.positions(edition))
-        return Variant((start, edition.width), spec, own)
-
-    variants = list(map(variant, quarters, editions))
-    key_columns = "quarter_start date, n_features int"
-    return compare(encode(numbered, layout), F.col("cohort"), variants, key_columns).select(
+    n_too_early = sum(((recorded >= start).cast("int") for start in quarters), F.lit(0))
+    layouts = learn_growing_layouts(dated.withColumn("since", n_too_early), "since", len(quarters))
+    variants = [
+        Variant((start,), recorded < start, began == start, layout)
+        for start, layout in zip(quarters, layouts)
+    ]
+    return compare(dated, variants, "quarter_start date").select(
         "quarter_start", "n_train", "n_test", "n_features", "n_correct", "accuracy"
     )
-
-
-def _with_cohorts(dated: DataFrame, cohorts: list[_Cohort], quarters: list[date]) -> DataFrame:
-    """Add the `cohort`, and as `first_edition` the position of the first quarter to know a stay."""
-    rows = [
-        (began, recorded, number, sum(start <= recorded for start in quarters))
-        for number, began, recorded, _ in cohorts
-    ]
-    columns = "began date, recorded date, cohort int, first_edition int"
-    numbers = small_table(dated.sparkSession, rows, columns)
-    return dated.join(F.broadcast(numbers), ["began", "recorded"])

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.functions.ranges import best_range
-from bedspan.models.blocks import Entries
+from bedspan.functions.vectors import MAX_WEIGHTS, linear_scores
+from bedspan.operators.encoding import vector_width
 from bedspan.operators.layout import LAYOUT_COLUMNS, MAX_SLOTS, FeatureLayout
 from bedspan.operators.small import fetch, small_table
 from bedspan.schema import INTERCEPT, RANGES, SCORES, WEIGHTS
 
-# The most weights that are broadcast, or summed per task, at once: 16 MB. More models take turns.
-MAX_WEIGHTS = 2_000_000
 INTERCEPT_SLOT = -1
 MODEL_COLUMNS = ", ".join(
     [LAYOUT_COLUMNS, *(f"{name} double" for name in WEIGHTS), "label_counts array<long>"]
@@ -43,14 +42,17 @@ class RangeModel:
         return weights
 
 
-def models_per_pass(width: int) -> int:
-    """How many classifiers over vectors of `width` slots stay within `MAX_WEIGHTS`."""
-    return max(1, MAX_WEIGHTS // (len(RANGES) * (width + 1)))
+def model_width(rows: DataFrame) -> int:
+    """The slots of encoded rows. A model has a weight for each, so too many are an error."""
+    width = vector_width(rows)
+    if width > MAX_SLOTS:
+        raise ValueError(f"cannot fit {width} slots; look for categories outside their coding")
+    return width
 
 
-def likeliest_range(vectors: pa.StructArray, weights: np.ndarray) -> np.ndarray:
-    """Inside a task: each vector's range with the highest score; ties go to the lowest."""
-    return np.array(RANGES, np.int32)[Entries.of(vectors).scores(weights).argmax(axis=1)]
+def models_at_once(width: int) -> int:
+    """How many classifiers over vectors of `width` slots stay within `MAX_WEIGHTS`."""
+    return max(1, MAX_WEIGHTS // (len(RANGES) * (width + 1)))
 
 
 def score(rows: DataFrame, model: RangeModel) -> DataFrame:
@@ -60,7 +62,7 @@ def score(rows: DataFrame, model: RangeModel) -> DataFrame:
     # SQL has no sparse dot product, and one made of lambdas is interpreted entry by entry.
     @F.arrow_udf(", ".join(f"{name} double" for name in SCORES))
     def range_scores(vectors: pa.Array) -> pa.Array:
-        per_range = Entries.of(vectors).scores(weights).T
+        per_range = linear_scores(vectors, weights).T
         columns = [pa.array(scores, mask=np.isinf(scores)) for scores in per_range]
         return pa.StructArray.from_arrays(columns, SCORES)
 
@@ -86,5 +88,5 @@ def read_model_table(table: DataFrame) -> tuple[FeatureLayout, RangeModel]:
     columns = table.select("slot", "feature", "term", F.array(*WEIGHTS), "label_counts")
     intercept, *slots = sorted(fetch(columns, MAX_SLOTS + 1, "slots"))
     _, features, terms, weights, label_counts = zip(*slots, intercept)
-    layout = FeatureLayout(tuple(zip(features[:-1], terms[:-1])))
+    layout = FeatureLayout.from_slots(zip(features[:-1], terms[:-1]))
     return layout, RangeModel(np.array(weights).T.copy(), np.array(label_counts[-1]))

@@ -1,61 +1,83 @@
-"""Single linear SVMs, fitted by `pyspark.ml`. For dozens at once, see `bedspan.models.joint`."""
+"""One-vs-rest linear SVMs, fitted by `pyspark.ml`."""
 
-from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Sequence
+from itertools import batched, product
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.ranges import label_counts
-from bedspan.models.linear import RangeModel
-from bedspan.operators.encoding import vector_width
-from bedspan.operators.tasks import in_full_tasks
+from bedspan.models.linear import RangeModel, model_width
+from bedspan.operators.tasks import in_full_tasks, side_by_side
 from bedspan.schema import RANGES
 
-# A strength that does well in the grid search. Accuracy levels off within ten iterations.
+# A strength that does well in the grid search.
 REG_PARAM = 0.1
-MAX_ITERATIONS = 10
+MAX_ITERATIONS = 20
+# How many binary fits run at once. Each keeps its own copy of the rows on the executors.
+PARALLELISM = 8
+
+
+class Setting(NamedTuple):
+    """The strength of the penalty, and whether it treats slots as scaled to unit variance."""
+
+    reg_param: float
+    standardized: bool
+
+
+# Not standardising restrains rare codes more, which suits small samples and single hospitals.
+SMALL_SAMPLE_SETTING = Setting(0.001, standardized=False)
 
 
 def fit_svm(
+    rows: DataFrame, reg_param: float = REG_PARAM, standardized: bool = True, **options
+) -> RangeModel:
+    """`fit_svms` for one setting."""
+    return fit_svms(rows, [Setting(reg_param, standardized)], **options)[0]
+
+
+def fit_svms(
     rows: DataFrame,
-    reg_param: float = REG_PARAM,
-    standardized: bool = True,
+    settings: Sequence[Setting],
     max_iterations: int = MAX_ITERATIONS,
+    must_converge: bool = False,
     balanced: bool = False,
     ranges: Collection[int] = RANGES,
-) -> RangeModel:
-    """Fit a `LinearSVC` for each of the `ranges` against the rest, on `features` and `label`.
+    parallelism: int = PARALLELISM,
+) -> list[RangeModel]:
+    """Per setting, a `LinearSVC` for each of the `ranges` against the rest, on `features` and `label`.
 
-    With `balanced`, rows count by their `class_weight`. A range that is not fitted, or has no
-    rows or all of them, gets a constant score; `OneVsRest` would fail on a range without rows.
-    Every fit reads `rows` anew, so they should be stored or `checkpointed`.
+    With `balanced`, rows count by their `class_weight`. With `must_converge`, using up all
+    iterations is an error. A range that is not fitted, or has no rows or all of them, gets a
+    constant score; `OneVsRest` would fail on a range without rows. Every fit reads `rows` anew, so
+    they should be `stored`.
     """
-    svc = LinearSVC(
-        regParam=reg_param,
-        standardization=standardized,
-        maxIter=max_iterations,
-        labelCol="in_range",
-        weightCol="weight",
-    )
-    no_weights = np.zeros(vector_width(rows))
+    no_weights = np.zeros(model_width(rows))
     counts = np.array(rows.agg(*label_counts()).first())
     weight = class_weight(counts) if balanced else F.lit(1.0)
     train = in_full_tasks(rows, counts.sum()).select("label", "features", weight.alias("weight"))
 
-    def against_rest(k: int, n_own: int) -> np.ndarray:
+    def against_rest(problem: tuple[Setting, tuple[int, int]]) -> np.ndarray:
+        setting, (k, n_own) = problem
         if k not in ranges or n_own in (0, counts.sum()):
             return np.append(no_weights, 1.0 if 2 * n_own > counts.sum() else -1.0)
-        fitted = svc.copy().fit(train.withColumn("in_range", F.expr(f"double(label = {k})")))
+        svc = LinearSVC(
+            regParam=setting.reg_param,
+            standardization=setting.standardized,
+            maxIter=max_iterations,
+            weightCol="weight",
+        )
+        fitted = svc.fit(train.withColumn("label", F.expr(f"double(label = {k})")))
+        if must_converge and fitted.summary().totalIterations >= max_iterations:
+            raise RuntimeError(f"range {k} did not converge in {max_iterations} steps at {setting}")
         return np.append(fitted.coefficients.toArray(), fitted.intercept)
 
-    in_thread = inheritable_thread_target(rows.sparkSession)
-    with ThreadPoolExecutor(len(RANGES)) as pool:
-        fits = [pool.submit(in_thread(against_rest), *own) for own in zip(RANGES, counts)]
-        return RangeModel(np.array([fit.result() for fit in fits]), counts)
+    problems = product(settings, zip(RANGES, counts))
+    weights = side_by_side(rows.sparkSession, against_rest, problems, parallelism)
+    return [RangeModel(np.array(own), counts) for own in batched(weights, len(RANGES))]
 
 
 def class_weight(counts: np.ndarray) -> Column:

@@ -4,35 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.codes import tokens
-from bedspan.operators.reuse import checkpointed
-from bedspan.operators.skew import Lookup
+from bedspan.operators.small import fetch, small_table
 from bedspan.schema import NO_CODE
 
 # A pair of diagnoses is reported from this many stays, and from one in this many of all stays.
 LEAST_ROWS = 5
 LEAST_ONE_IN = 1000
+# More codes can be frequent only if the average stay has over a thousand diagnoses.
+MAX_FREQUENT_CODES = 1000 * LEAST_ONE_IN
 
 
-def frequent_diagnosis_pairs(stays: DataFrame, key: str) -> DataFrame:
+def frequent_diagnosis_pairs(stays: DataFrame) -> DataFrame:
     """Pairs of diagnoses that many stays share, with their lift and mean length of stay.
 
-    A pair is never commoner than its codes, so rare codes are removed first without loss. The
-    number of frequent codes does not grow with the stays, and that bounds what is left of each
-    list. Stays that are left with the same list are then counted as one.
+    A pair is never commoner than its codes, so rare codes are removed first, inside each row and
+    without loss. The number of frequent codes does not grow with the stays, and that bounds what is
+    left of each list and how many sums a task can send on.
     """
     n_stays = stays.count()
     is_frequent = (F.col("n_rows") >= LEAST_ROWS) & (F.col("n_rows") * LEAST_ONE_IN >= n_stays)
     diagnoses = F.array_remove(F.array_union(tokens("diag_main"), tokens("diag_sec")), NO_CODE)
-    held = stays.select(key, "stay_days", F.explode(diagnoses).alias("code"))
-    codes = checkpointed(held.groupBy("code").agg(F.count("*").alias("n_rows")).where(is_frequent))
-    lists = (
-        Lookup(codes.select("code"), ["code"])
-        .join(held)
-        .groupBy(key, "stay_days")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        .groupBy("codes")
-        .agg(F.count("*").alias("n_rows"), F.sum("stay_days").alias("days"))
-    )
+    held = stays.select(F.explode(diagnoses).alias("code"))
+    counts = held.groupBy("code").agg(F.count("*").alias("n_rows")).where(is_frequent)
+    frequent = dict(fetch(counts, MAX_FREQUENT_CODES, "frequent diagnoses"))
+    codes = small_table(stays.sparkSession, frequent.items(), "code string, n_rows long")
+    kept = F.sort_array(F.filter(diagnoses, lambda code: code.isin(*frequent)))
+    lists = stays.select("stay_days", kept.alias("codes"))
     lift = F.expr(f"double(n_rows) * {n_stays} / (double(n_a) * n_b)")
     return (
         _sum_by_pair(lists)
@@ -45,13 +42,13 @@ def frequent_diagnosis_pairs(stays: DataFrame, key: str) -> DataFrame:
 
 
 def _sum_by_pair(lists: DataFrame) -> DataFrame:
-    """Sum `n_rows` and `days` over the sorted lists of `codes` that hold both codes of a pair.
+    """Count the sorted lists of `codes` that hold both codes of a pair, and sum their `days`.
 
     No list is joined with another. Each is walked inside its task, and only the sums are shuffled.
     """
     return (
-        lists.select("*", F.posexplode("codes").alias("position", "code_a"))
+        lists.select("*", F.posexplode_outer("codes").alias("position", "code_a"))
         .withColumn("code_b", F.expr("explode(slice(codes, position + 2, size(codes)))"))
         .groupBy("code_a", "code_b")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("days").alias("days"))
+        .agg(F.count("*").alias("n_rows"), F.sum("stay_days").alias("days"))
     )

@@ -5,36 +5,36 @@ terms against the layout then does one-hot encoding, code counting and assembly
 chain of `OneHotEncoder` and `VectorAssembler`, that survives negative and unseen categories.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bedspan.functions.categories import category
 from bedspan.functions.codes import clean_list, tokens
 from bedspan.functions.vectors import entries, vector_text
 from bedspan.operators.cleaning import category_rows
-from bedspan.operators.layout import MEASURE_WIDTHS, FeatureLayout, learned_widths
-from bedspan.schema import CODE_LISTS, FEATURES, NUMBERED_FEATURES
+from bedspan.operators.layout import MAX_SLOTS, MEASURE_WIDTHS, FeatureLayout, learned_widths
+from bedspan.schema import CATEGORY_FEATURES, CODE_LISTS, FEATURES, NUMBERED_FEATURES
 
 # Short tags, because every term of every row is copied and hashed.
 _TAGS = {feature: f"{number}=" for number, feature in enumerate(FEATURES)}
 
 
-def encode(stays: DataFrame, layout: FeatureLayout, binary: bool = False) -> DataFrame:
-    """Add `features`, a sparse `pyspark.ml` vector. Terms without a slot leave no trace in it.
-
-    With `binary`, a code that a stay lists several times counts once.
-    """
-    counter = _term_counter(stays.sparkSession, layout).setBinary(binary)
-    counted = counter.transform(stays.withColumn("terms", _terms())).drop("terms")
-    # The counter describes every slot in the column's metadata, which all later plans would carry.
-    return counted.withMetadata("features", {"ml_attr": {"num_attrs": layout.width}})
+def encode(stays: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Add `features`, a sparse `pyspark.ml` vector. Terms without a slot leave no trace in it."""
+    if layout.width > MAX_SLOTS:
+        return _encode_by_offsets(stays, layout)
+    return count_terms(stays.withColumn("terms", tagged_terms()), layout.slots).drop("terms")
 
 
 def encode_hashed(stays: DataFrame, width: int) -> DataFrame:
     """Add `features` with terms hashed to slots, for when no layout can be learned beforehand."""
     hasher = HashingTF(numFeatures=width, inputCol="terms", outputCol="features")
-    return hasher.transform(stays.withColumn("terms", _terms())).drop("terms")
+    return hasher.transform(stays.withColumn("terms", tagged_terms())).drop("terms")
 
 
 def vector_width(rows: DataFrame) -> int:
@@ -67,21 +67,49 @@ def one_hot_rows(stays: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _terms() -> Column:
-    """A row's tagged terms. The empty pieces of its lists, which leave a bare tag, are dropped."""
-    parts = []
-    for feature, tag in _TAGS.items():
+def tagged_terms(features: Sequence[str] = FEATURES) -> Column:
+    """A row's terms. The empty pieces of its lists, which leave a bare tag, are dropped."""
+    parts, tags = [], [_TAGS[feature] for feature in features]
+    for feature, tag in zip(features, tags):
         opening = F.lit(f",{tag}")
         if feature in CODE_LISTS:
             parts += [opening, F.replace(clean_list(feature), F.lit(","), opening)]
         else:
             parts += [opening, category(feature).cast("string")]
-    return F.filter(F.split(F.concat(*parts), ","), lambda term: ~term.isin("", *_TAGS.values()))
+    return F.filter(F.split(F.concat(*parts), ","), lambda term: ~term.isin("", *tags))
 
 
-def _term_counter(spark: SparkSession, layout: FeatureLayout) -> CountVectorizerModel:
-    """As `CountVectorizerModel.from_vocabulary`, which takes seconds to send terms one by one."""
-    joined = ",".join(_TAGS[feature] + term for feature, term in layout.slots)
-    vocabulary = spark._jvm.java.util.regex.Pattern.compile(",").split(joined)
-    counter = spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary)
-    return CountVectorizerModel(counter).setInputCol("terms").setOutputCol("features")
+def count_terms(rows: DataFrame, slots: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add `features`: how often each (feature, term) of `slots` is among a row's tagged `terms`.
+
+    The terms go to the JVM in one piece, joined by commas, which no term may hold.
+    `CountVectorizerModel.from_vocabulary` would take seconds to send them one by one.
+    """
+    jvm = rows.sparkSession._jvm
+    joined = ",".join(_TAGS[feature] + term for feature, term in slots)
+    vocabulary = jvm.java.util.regex.Pattern.compile(",").split(joined)
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+    counted = counter.setInputCol("terms").setOutputCol("features").transform(rows)
+    return _with_width(counted, len(slots))
+
+
+def _with_width(rows: DataFrame, width: int) -> DataFrame:
+    """Keep only the length in the metadata of `features`, since all later plans carry it."""
+    return rows.withMetadata("features", {"ml_attr": {"num_attrs": width}})
+
+
+def _encode_by_offsets(stays: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """The same vectors, more slowly, when a stray category makes a block too wide to list."""
+    code_layout = layout.without(CATEGORY_FEATURES)
+    first_code_slot = layout.width - code_layout.width
+    spans = [(category(name), layout.span(name)) for name in CATEGORY_FEATURES]
+    hot = [F.when(number.between(0, len(span) - 1), number + span.start) for number, span in spans]
+    hot, codes = F.array_compact(F.array(*hot)), F.unwrap_udt("features")
+    slots = F.concat(hot, F.transform(codes["indices"], lambda slot: slot + first_code_slot))
+    amounts = F.concat(F.array_repeat(F.lit(1.0), F.size(hot)), codes["values"])
+    vector = codes.withField("size", F.lit(layout.width).cast("int"))
+    vector = vector.withField("indices", slots).withField("values", amounts).alias("vector")
+    # Parsing is the only way that SQL has to turn the parts of a vector into one.
+    parsed = F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))
+    counted = count_terms(stays.withColumn("terms", tagged_terms(CODE_LISTS)), code_layout.slots)
+    return _with_width(counted.withColumn("features", parsed["vector"]).drop("terms"), layout.width)

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from bedspan.schema import (
     VOCABULARY_SIZE,
 )
 
-# A layout and the weights fitted on it are sent to every task, so its length is bounded.
+# The most slots that are listed one by one or given weights, which are sent to every task.
 MAX_SLOTS = 1_000_000
 LAYOUT_COLUMNS = "slot int, feature string, term string"
 
@@ -32,22 +33,20 @@ _TERM = ("feature", "place", "term")
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The (feature, term) of every slot: one-hot blocks first, then the five vocabularies."""
+    """A block of slots for each feature that has any: one-hot blocks first, then the vocabularies.
 
-    slots: tuple[tuple[str, str], ...]
+    A one-hot block is a range of categories, which takes no room however wide it is.
+    """
+
+    blocks: Mapping[str, range | tuple[str, ...]]
 
     @classmethod
     def build(cls, widths: Mapping[str, int], vocabularies: Mapping[str, Sequence[str]]) -> Self:
         """Lay out the measures, learned widths and ranked vocabularies; the rest get no slots."""
         widths = {**widths, **MEASURE_WIDTHS}
-        if sum(widths.values()) + sum(map(len, vocabularies.values())) > MAX_SLOTS:
-            raise ValueError(
-                f"the feature vector would have more than {MAX_SLOTS} slots; check the widths"
-                f" {widths} for values outside the coding, or lower the vocabulary size"
-            )
-        terms = {name: map(str, range(widths.get(name, 0))) for name in CATEGORY_FEATURES}
-        terms |= {name: vocabularies.get(name, ()) for name in CODE_LISTS}
-        return cls(tuple((name, term) for name in FEATURES for term in terms[name]))
+        blocks = {name: range(widths.get(name, 0)) for name in CATEGORY_FEATURES}
+        blocks |= {name: tuple(vocabularies.get(name, ())) for name in CODE_LISTS}
+        return cls({name: block for name, block in blocks.items() if block})
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> Self:
@@ -56,48 +55,65 @@ class FeatureLayout:
         return cls.build(*_widths_and_vocabularies(learned))
 
     @classmethod
-    def covering(cls, layouts: Iterable[Self]) -> Self:
-        """A layout that has a slot for every term of the given ones."""
-        slots = dict.fromkeys(slot for part in [cls.build({}, {}), *layouts] for slot in part.slots)
-        return cls(tuple(sorted(slots, key=lambda slot: FEATURES.index(slot[0]))))
+    def from_slots(cls, slots: Iterable[Sequence[str]]) -> Self:
+        """The layout that has the given `slots`."""
+        terms = defaultdict(list)
+        for feature, term in slots:
+            terms[feature].append(term)
+        return cls({f: tuple(own) if f in CODE_LISTS else range(len(own)) for f, own in terms.items()})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """The layout that `to_table` described."""
         rows = fetch(table.select("slot", "feature", "term"), MAX_SLOTS, "slots")
-        return cls(tuple((feature, term) for _, feature, term in sorted(rows)))
+        return cls.from_slots(meaning for _, *meaning in sorted(rows))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per `slot`, with its `feature` and `term`."""
-        rows = [(slot, *meaning) for slot, meaning in enumerate(self.slots)]
-        return small_table(spark, rows, LAYOUT_COLUMNS)
+        codes = [
+            (slot, name, term)
+            for name in CODE_LISTS
+            for slot, term in zip(self.span(name), self.blocks.get(name, ()))
+        ]
+        meanings = " ".join(
+            f"WHEN id < {self.span(name).stop} THEN ('{name}', id - {self.span(name).start})"
+            for name in CATEGORY_FEATURES
+        )
+        categories = spark.range(self.without(CODE_LISTS).width).selectExpr(
+            "int(id)", f"CASE {meanings} END AS meaning"
+        )
+        categories = categories.selectExpr("id", "meaning.col1", "string(meaning.col2)")
+        return small_table(spark, codes, LAYOUT_COLUMNS).union(categories)
 
     @property
     def width(self) -> int:
         """The length of the feature vector."""
-        return len(self.slots)
+        return sum(map(len, self.blocks.values()))
+
+    @cached_property
+    def slots(self) -> tuple[tuple[str, str], ...]:
+        """The (feature, term) of every slot. Listing more than `MAX_SLOTS` is an error."""
+        if self.width > MAX_SLOTS:
+            widths = {name: len(block) for name, block in self.blocks.items()}
+            raise ValueError(
+                f"the feature vector has more than {MAX_SLOTS} slots; check the widths {widths}"
+                " for values outside the coding, or lower the vocabulary size"
+            )
+        return tuple((name, str(term)) for name, block in self.blocks.items() for term in block)
 
-    def blocks(self) -> dict[str, list[str]]:
-        """The terms of each feature that has slots, all in the order of the slots."""
-        blocks = defaultdict(list)
-        for feature, term in self.slots:
-            blocks[feature].append(term)
-        return dict(blocks)
+    def span(self, feature: str) -> range:
+        """The slots of one feature."""
+        start = self.without(FEATURES[FEATURES.index(feature) :]).width
+        return range(start, start + len(self.blocks.get(feature, ())))
 
     def without(self, features: Collection[str]) -> Self:
         """This layout less the blocks of some features."""
-        return type(self)(tuple(slot for slot in self.slots if slot[0] not in features))
+        return type(self)({name: own for name, own in self.blocks.items() if name not in features})
 
     def truncated(self, vocab_size: int) -> Self:
         """The layout that the same stays give with a smaller vocabulary size."""
-        blocks = self.blocks()
-        widths = {name: len(blocks.get(name, ())) for name in NUMBERED_FEATURES}
-        return self.build(widths, {name: blocks.get(name, [])[:vocab_size] for name in CODE_LISTS})
-
-    def positions(self, part: Self) -> list[int]:
-        """For each slot of a narrower layout, where its term lies in this one."""
-        position_of = {meaning: slot for slot, meaning in enumerate(self.slots)}
-        return [position_of[meaning] for meaning in part.slots]
+        heads = {name: self.blocks[name][:vocab_size] for name in CODE_LISTS if name in self.blocks}
+        return type(self)({**self.blocks, **heads})
 
 
 def learned_widths() -> list[Column]:

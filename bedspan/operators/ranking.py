@@ -5,8 +5,8 @@ split into bands of scores, so that no group passes through one task.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,27 +84,20 @@ def _long_stay_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-class _Pool(NamedTuple):
-    """Neighbouring runs taken together: the positions of the first and the last, and their sums."""
-
-    first: int
-    last: int
-    n_rows: int
-    n_long: int
-
-
 def _pool(runs: pa.Table) -> pa.Table:
-    """Merge neighbouring runs until their shares of long stays rise strictly."""
+    """Merge neighbouring runs until their shares of long stays rise strictly.
+
+    Each sweep merges all neighbours whose share does not rise, which about halves the runs.
+    """
     runs = runs.sort_by("score_from")
-    counts = zip(runs["n_rows"].to_pylist(), runs["n_long"].to_pylist())
-    pools: list[_Pool] = []
-    for last, (n_rows, n_long) in enumerate(counts):
-        first = last
-        while pools and pools[-1].n_long * n_rows >= n_long * pools[-1].n_rows:
-            before = pools.pop()
-            first, n_rows, n_long = before.first, before.n_rows + n_rows, before.n_long + n_long
-        pools.append(_Pool(first, last, n_rows, n_long))
-    firsts, lasts, row_sums, long_sums = map(pa.array, zip(*pools))
+    firsts, n_rows, n_long = np.arange(len(runs)), runs["n_rows"].to_numpy(), runs["n_long"].to_numpy()
+    if n_rows.sum() >= 1 << 31:
+        # Shares are compared exactly, by products that would no longer fit 64 bits.
+        n_rows, n_long = n_rows.astype(object), n_long.astype(object)
+    while not (rises := n_long[:-1] * n_rows[1:] < n_long[1:] * n_rows[:-1]).all():
+        starts = np.flatnonzero(np.append(True, rises))
+        firsts = firsts[starts]
+        n_rows, n_long = np.add.reduceat(n_rows, starts), np.add.reduceat(n_long, starts)
     pooled = dict(zip(runs.column_names, runs.take(firsts).columns))
-    ends = runs["score_to"].take(lasts)
-    return pa.table({**pooled, "score_to": ends, "n_rows": row_sums, "n_long": long_sums})
+    ends = runs["score_to"].take(np.append(firsts[1:], len(runs)) - 1)
+    return pa.table({**pooled, "score_to": ends, "n_rows": n_rows, "n_long": n_long})

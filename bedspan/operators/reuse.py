@@ -1,11 +1,11 @@
 """Keeping rows that are read more than once, in ways that survive the loss of executors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from bedspan.sources.folders import new_work_folder
+from bedspan.sources.folders import ScratchFolder, literally, new_work_folder
 
 
 @contextmanager
@@ -18,12 +18,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and store them in the shared folder.
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` now into a Parquet table in the shared folder, for later jobs to read."""
+    return written(rows, new_work_folder(rows.sparkSession, purpose))
 
-    Later jobs read them from there, and their tasks no longer carry the plan that made them.
-    """
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(new_work_folder(rows.sparkSession, "checkpoints"))
-    return rows.checkpoint()
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """As `stored`, but the table is removed at the end of the block."""
+    with ScratchFolder(rows.sparkSession, "scratch") as scratch:
+        yield written(rows, scratch.new_path(), partition_by)
+
+
+def written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as Parquet to a new path, and read them from there."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literally(path))

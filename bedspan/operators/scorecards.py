@@ -1,7 +1,10 @@
 """Applying stored linear scoring rules, which give points per category and code to each range."""
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +12,18 @@ from bedspan.functions.categories import category, is_finite
 from bedspan.functions.codes import pieces
 from bedspan.functions.ranges import best_range
 from bedspan.functions.reshape import stacked
+from bedspan.functions.vectors import MAX_WEIGHTS, as_lists, linear_scores
+from bedspan.operators.encoding import count_terms, tagged_terms
 from bedspan.operators.skew import Lookup, top_per_group
-from bedspan.schema import CATEGORY_FEATURES, CODE_LISTS, INTERCEPT, RANGES, SCORES, WEIGHTS
+from bedspan.schema import (
+    CATEGORY_FEATURES,
+    CODE_LISTS,
+    FEATURES,
+    INTERCEPT,
+    RANGES,
+    SCORES,
+    WEIGHTS,
+)
 
 
 class Scorecards:
@@ -29,16 +42,21 @@ class Scorecards:
             .agg(*[F.sum(F.when(is_finite(w), F.col(w)).otherwise(0.0)).alias(w) for w in WEIGHTS])
         )
         self._weights = Lookup(weights, ["feature", "term"])
+        self._matrix = _Matrix.of(self._weights.in_memory)
         self._names = entries.select("scorecard").distinct()
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `prediction` and four scores per row and scorecard; `keep` must identify a row."""
-        return (
-            self._applying(rows, keep)
-            .groupBy(*keep, "scorecard")
-            .agg(*[F.sum(weight).alias(score) for weight, score in zip(WEIGHTS, SCORES)])
-            .select(*keep, "scorecard", best_range(F.array(*SCORES)).alias("prediction"), *SCORES)
-        )
+        """The `prediction` and four scores per row and scorecard; `keep` must identify a row.
+
+        Rows are scored where they are. Only scorecards too large to send to every task are joined.
+        """
+        if self._matrix:
+            scored = self._matrix.score(rows, keep)
+        else:
+            sums = [F.sum(weight).alias(score) for weight, score in zip(WEIGHTS, SCORES)]
+            scored = self._applying(rows, keep).groupBy(*keep, "scorecard").agg(*sums)
+        prediction = best_range(F.array(*SCORES)).alias("prediction")
+        return scored.select(*keep, "scorecard", prediction, *SCORES)
 
     def explain(self, rows: DataFrame, key: str, n_findings: int = 3) -> DataFrame:
         """Per row and scorecard, the terms that add most to the score of the predicted range."""
@@ -90,3 +108,41 @@ class Scorecards:
             .where("term <> ''")
         )
         return self._weights.join(occurrences)
+
+
+class _Matrix(NamedTuple):
+    """A row of `weights` per scorecard and range, with a column per slot and one for the intercept."""
+
+    names: list[str]
+    slots: list[tuple[str, str]]
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, summed: pa.Table | None) -> Self | None:
+        """The matrix of the entries that some row could match; None if it is empty or too large."""
+        entries = summed.to_pylist() if summed else []
+        names = sorted({entry["scorecard"] for entry in entries})
+        terms = {(entry["feature"], entry["term"]) for entry in entries}
+        slots = sorted((f, term) for f, term in terms if f in FEATURES and term and "," not in term)
+        if not 0 < len(names) * len(RANGES) * (len(slots) + 1) <= MAX_WEIGHTS:
+            return None
+        weights = np.zeros((len(names), len(RANGES), len(slots) + 1))
+        cards = dict(zip(names, weights))
+        columns = {slot: number for number, slot in enumerate([*slots, (INTERCEPT, INTERCEPT)])}
+        for entry in entries:
+            if (column := columns.get((entry["feature"], entry["term"]))) is not None:
+                cards[entry["scorecard"]][:, column] = [entry[name] for name in WEIGHTS]
+        return cls(names, slots, np.vstack(weights))
+
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        weights = self.weights
+
+        @F.arrow_udf("array<double>")
+        def all_scores(vectors: pa.Array) -> pa.Array:
+            return as_lists(linear_scores(vectors, weights))
+
+        counted = count_terms(rows.select(*keep, tagged_terms().alias("terms")), self.slots)
+        scored = counted.select(*keep, all_scores(F.unwrap_udt("features")).alias("scores"))
+        per_card = scored.select("*", F.posexplode(F.lit(self.names)).alias("card", "scorecard"))
+        own = [f"scores[{len(RANGES)} * card + {n}] AS {name}" for n, name in enumerate(SCORES)]
+        return per_card.selectExpr(*keep, "scorecard", *own)

@@ -18,19 +18,19 @@ class Lookup:
 
     The table is measured first. Within the bounds it is broadcast and the rows never move. Beyond
     them both sides are shuffled, with each hot key split in proportion to its share of the rows.
+    `in_memory` holds a table that is within the bounds, and is None otherwise.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        self._is_small = head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES
-        if self._is_small:
-            table = table.sparkSession.createDataFrame(head, table.schema)
-        self._table = table
+        is_small = head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES
+        self.in_memory = head if is_small else None
+        self._table = table.sparkSession.createDataFrame(head, table.schema) if is_small else table
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An 'inner' or 'left' join of `rows` with the table."""
-        if self._is_small:
+        if self.in_memory is not None:
             return rows.join(F.broadcast(self._table), self._keys, how)
         hot = F.broadcast(self._hot_keys(rows))
         n_salts = F.coalesce("n_salts", F.lit(1))

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from bedspan.functions import draws
 
-# The cohort numbers of the test rows, and of train rows that are not divided further.
-HELD_OUT = -1
-TRAIN = 0
+_COPIES_PER_TASK = 100_000
 
 
 def deal(
@@ -28,14 +26,30 @@ def deal(
     )
 
 
-def train_rows(dealt: DataFrame) -> DataFrame:
-    """The rows that models may learn from."""
-    return dealt.where("subset = 'train'")
+def deal_unnumbered(stays: DataFrame, seed: int = draws.SEED) -> DataFrame:
+    """As `deal`, for rows that have no record number, such as the lines of export files.
+
+    Equal rows without an `id` are still drawn one by one: they are counted, and then made again
+    with a `copy` number, in runs that are spread over the tasks.
+    """
+    first = F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_TASK)))
+    last = F.least(F.col("first") + _COPIES_PER_TASK - 1, "count")
+    runs = stays.where("id IS NULL").groupBy(stays.columns).count().withColumn("first", first)
+    copies = runs.repartition(*runs.columns).select(
+        *stays.columns, F.explode(F.sequence("first", last)).alias("copy")
+    )
+    numbered = stays.where("id IS NOT NULL").unionByName(copies, allowMissingColumns=True)
+    return deal(numbered, numbered.columns, seed=seed).drop("copy")
 
 
-def train_cohort(number: Column | int = TRAIN) -> Column:
-    """A cohort number for fitting and testing on the same cache: `number`, or `HELD_OUT`."""
-    return F.when(F.col("subset") == "train", number).otherwise(HELD_OUT)
+def is_train() -> Column:
+    """Whether models may learn from a dealt row."""
+    return F.col("subset") == "train"
+
+
+def train_rows(dealt: DataFrame) -> DataFrame:
+    """The rows that models may learn from."""
+    return dealt.where(is_train())
 
 
 def with_subset_sizes(dealt: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Choosing the number of tasks in the few places where Spark's own choice is a poor one."""
+"""Keeping the cores busy in the few places where Spark would not by itself."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = 256 << 20
 
@@ -24,11 +27,29 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(n_tasks, *key) if size <= SMALL_INPUT_BYTES and n_tasks > 1 else rows
 
 
+def n_full_tasks(n_rows: int) -> int:
+    """How many tasks of an iterative fit that many rows are worth."""
+    return max(1, math.ceil(n_rows / _LEAST_TASK_ROWS))
+
+
 def in_full_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
     """Merge the partitions of a small input that a fit is going to read dozens of times."""
-    return rows.coalesce(max(1, math.ceil(n_rows / _LEAST_TASK_ROWS)))
+    return rows.coalesce(n_full_tasks(n_rows))
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Bound the tasks that sketch `rows`, since one task merges all the sketches of a group."""
     return rows.coalesce(_MOST_SKETCHES)
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item], at_once: int
+) -> list[Result]:
+    """`run` for every item, in threads, so that the Spark jobs of `at_once` of them overlap."""
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(in_thread(run), item) for item in items]
+        try:
+            return [started.result() for started in runs]
+        finally:
+            pool.shutdown(cancel_futures=True)

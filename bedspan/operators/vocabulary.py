@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.codes import pieces, tokens
-from bedspan.operators.reuse import checkpointed
 from bedspan.operators.skew import Lookup, top_per_group
-from bedspan.operators.small import small_table
 from bedspan.schema import CODE_LISTS, VOCABULARY_SIZE
 
 TOKEN_KEY = ["list_name", "token"]
@@ -73,53 +71,3 @@ def count_vectors(stays: DataFrame, key: str, size: int = VOCABULARY_SIZE) -> Da
     vocabulary = most_frequent(count_tokens(stays), size).drop("n_occurrences")
     counted = Lookup(vocabulary, TOKEN_KEY).join(token_amounts(stays, [key]))
     return counted.select(key, "list_name", "token_index", "amount")
-
-
-def coverage(stays: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
-    """Per list and vocabulary size, the occurrences and the whole stays that it would cover."""
-    counts = checkpointed(count_tokens(stays))
-    vocabulary = checkpointed(most_frequent(counts, max(sizes)))
-    cases = small_table(
-        stays.sparkSession,
-        [(name, size) for name in CODE_LISTS for size in sizes],
-        "list_name string, vocab_size int",
-    )
-    totals = counts.groupBy("list_name").agg(
-        F.count("*").alias("n_distinct"), F.sum("n_occurrences").alias("n_occurrences")
-    )
-    covered = (
-        vocabulary.select("*", F.explode(F.lit(list(sizes))).alias("vocab_size"))
-        .where("token_index < vocab_size")
-        .groupBy(*cases.columns)
-        .agg(F.sum("n_occurrences").alias("n_covered"))
-    )
-    return (
-        cases.join(totals, "list_name", "left")
-        .join(covered, cases.columns, "left")
-        .join(_incomplete_stays(stays, key, vocabulary, sizes), cases.columns, "left")
-        .fillna(0)
-        .withColumn("n_rows_complete", stays.agg(F.count("*")).scalar() - F.col("n_incomplete"))
-        .drop("n_incomplete")
-    )
-
-
-def _incomplete_stays(
-    stays: DataFrame, key: str, vocabulary: DataFrame, sizes: Sequence[int]
-) -> DataFrame:
-    """Per list and vocabulary size, the stays with a token outside that vocabulary."""
-    ranks = Lookup(vocabulary.drop("n_occurrences"), TOKEN_KEY)
-    rarest = [F.expr(f"max(if(list_name = '{name}', rank, 0)) AS {name}") for name in CODE_LISTS]
-    per_stay = (
-        ranks.join(token_rows(stays, [key]), "left")
-        .withColumn("rank", F.coalesce("token_index", F.lit(max(sizes))))
-        .where(F.col("rank") >= min(sizes))
-        .groupBy(key)
-        .agg(*rarest)
-    )
-    cases = [
-        f"struct('{name}' AS list_name, {size} AS vocab_size,"
-        f" count_if({name} >= {size}) AS n_incomplete)"
-        for name in CODE_LISTS
-        for size in sizes
-    ]
-    return per_stay.agg(F.array(*map(F.expr, cases)).alias("cases")).select(F.inline("cases"))

@@ -1,14 +1,26 @@
 """Following stays to their end: occupied beds, open stays, corrections and the model's hit rate."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bedspan.functions.dates import utc_period_start
+from bedspan.jobs.promote import ModelVersions
 from bedspan.operators import metrics, outcomes
 from bedspan.operators.cleaning import labelled
+from bedspan.operators.demand import expected_beds
+from bedspan.operators.reuse import stored
+from bedspan.operators.scorecards import Scorecards
+from bedspan.operators.splitting import deal, is_train, train_rows
 from bedspan.plans import inputs, scoring
 from bedspan.plans import shared_sql as sql
+from bedspan.schema import PATIENT_RECORD
+from bedspan.sources.folders import new_work_folder
 from bedspan.sources.tables import read_table
 
+FORECAST_DAY = date(2025, 7, 1)
+
 
 def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The beds that each hospital had filled every night: the load that stay lengths add up to."""
@@ -98,3 +110,69 @@ def deployed_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by = ["admitted_month"]
     return metrics.accuracy(metrics.confusion_counts(judged, by), by)
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the admissions that have ended, and serve the new model only if it is better."""
+    notices = labelled(outcomes.current_notices(read_table(spark, data_dir, "discharges")))
+    dealt = deal(inputs.spread_admissions(spark, data_dir).join(notices, "id", "left"), ["id"])
+    subset = F.when(F.col("label").isNotNull(), F.col("subset"))
+    admissions = stored(dealt.withColumn("subset", subset), "labelled-admissions")
+    history, recent = (
+        rows.select(*PATIENT_RECORD.names)
+        for rows in (inputs.all_stays(spark, data_dir), train_rows(admissions))
+    )
+    versions = ModelVersions(spark, new_work_folder(spark, "model-versions"))
+    old, new = versions.train(history), versions.train(history.unionByName(recent))
+    versions.challenge(old, admissions.where(~is_train()))
+    promoted = versions.challenge(new, admissions.where(~is_train()))
+    layout, model = versions.load(new)
+    for name, version in {"old_prediction": old, "new_prediction": new, "prediction": None}.items():
+        admissions = versions.predict(admissions, name, version)
+    return admissions.select(
+        "id",
+        "label",
+        "subset",
+        F.lit(model.n_train).cast("long").alias("n_train"),
+        F.lit(layout.width).alias("n_features"),
+        "old_prediction",
+        "new_prediction",
+        F.lit(promoted).alias("promoted"),
+        "prediction",
+    )
+
+
+def forecast_bed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beds that each hospital's current patients will still fill on each of the next 28 days."""
+    tables = [read_table(spark, data_dir, name) for name in ("admissions", "discharges")]
+    scorecards = Scorecards(read_table(spark, data_dir, "scorecards"))
+    return expected_beds(inputs.all_stays(spark, data_dir), *tables, scorecards, FORECAST_DAY)
+
+
+_CUTOFF = f"epoch_us(DATE '{FORECAST_DAY}')"
+FORECAST_BED_DEMAND_SQL = f"""
+WITH {sql.STAYS}, {sql.ADMISSIONS},
+history AS (
+    WITH {sql.scored("valid")}
+    SELECT scorecard, prediction, stay_days, count(*) AS n
+    FROM predicted JOIN valid USING (row_key) WHERE epoch_us(received_at) < {_CUTOFF} GROUP BY ALL
+),
+inpatients AS (
+    WITH {sql.scored("admitted")}
+    SELECT id, scorecard, prediction, hospital_id,
+        DATE '{FORECAST_DAY}' - make_timestamp(epoch_us(admitted_at))::DATE AS elapsed
+    FROM predicted JOIN admitted USING (row_key)
+    WHERE epoch_us(received_at) < {_CUTOFF} AND epoch_us(admitted_at) < {_CUTOFF}
+        AND NOT EXISTS (FROM discharges d WHERE stay_id = id AND epoch_us(d.received_at) < {_CUTOFF})
+),
+chances AS (
+    SELECT id, scorecard, hospital_id, days_ahead::INT AS days_ahead,
+        sum(n) FILTER (stay_days >= elapsed + days_ahead) / sum(n) FILTER (stay_days >= elapsed)
+            AS chance
+    FROM inpatients LEFT JOIN history USING (scorecard, prediction), range(1, 29) r(days_ahead)
+    GROUP BY ALL
+)
+SELECT scorecard, hospital_id, days_ahead, count(*) AS n_inpatients,
+    coalesce(sum(chance), 0) AS expected_beds
+FROM chances GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from bedspan.streaming.admissions import AdmissionPredictions, LabelledAdmission
 from bedspan.streaming.exports import PreparedExports
 from bedspan.streaming.learning import LiveVocabulary, OnlineSvm
 from bedspan.streaming.monitoring import MissingMeasures, WeeklyAccuracy
-from bedspan.streaming.runner import replay_table
+from bedspan.streaming.runner import replay_by_quarter, replay_table
 
 
 def upsert_training_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,8 @@ STREAM_CODE_VOCABULARY_SQL = f"WITH {sql.STAYS} SELECT * EXCLUDE (n_rows) FROM v
 
 
 def stream_online_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch of stays, the accuracy of a classifier that has learned from the batches before."""
+    """Per quarter of arrival, the accuracy of a classifier that has learned from those before."""
     job = OnlineSvm(spark, new_work_folder(spark, "online-svm"))
-    job.start(replay_table(spark, data_dir, "stays")).awaitTermination()
+    for stays in replay_by_quarter(spark, data_dir, "stays"):
+        job.start(stays).awaitTermination()
     return job.read()

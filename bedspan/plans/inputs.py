@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bedspan.operators.cleaning import labelled, once_per_id
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import learn_layout
-from bedspan.operators.reuse import checkpointed
+from bedspan.operators.reuse import stored
 from bedspan.operators.splitting import deal
 from bedspan.operators.tasks import spread
 from bedspan.sources.tables import read_table
@@ -31,11 +31,16 @@ def dealt_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return deal(spread_stays(spark, data_dir))
 
 
-def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dealt stays with `features` for predictors, computed once for fitting and predicting."""
+def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dealt stays with `features` for predictors."""
     stays = dealt_stays(spark, data_dir)
     columns = "record_id", "hospital_id", "stay_days", "label", "subset", "features"
-    return checkpointed(encode(stays, learn_layout(stays)).select(*columns))
+    return encode(stays, learn_layout(stays)).select(*columns)
+
+
+def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `vectors`, but computed once for fitting and predicting."""
+    return stored(vectors(spark, data_dir), "vectors")
 
 
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:

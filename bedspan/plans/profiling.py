@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedspan.operators import cleaning, code_stats, drift, profiling, slot_stats, vocabulary
 from bedspan.operators.comorbidity import frequent_diagnosis_pairs
+from bedspan.operators.coverage import coverage
 from bedspan.plans import inputs
 from bedspan.plans import shared_sql as sql
 from bedspan.schema import VOCABULARY_SIZES_TRIED
@@ -117,7 +118,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each list vocabularies of 10 to 10,000 codes would keep."""
     stays = inputs.spread_stays(spark, data_dir)
-    return vocabulary.coverage(stays, "record_id", VOCABULARY_SIZES_TRIED)
+    return coverage(stays, VOCABULARY_SIZES_TRIED)
 
 
 VOCABULARY_COVERAGE_SQL = f"""
@@ -150,7 +151,7 @@ GROUP BY list_name, token
 
 def diagnosis_pair_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses that often come together, as candidates for interactions that the SVM misses."""
-    return frequent_diagnosis_pairs(inputs.spread_stays(spark, data_dir), "record_id")
+    return frequent_diagnosis_pairs(inputs.spread_stays(spark, data_dir))
 
 
 DIAGNOSIS_PAIR_STAYS_SQL = f"""

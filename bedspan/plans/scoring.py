@@ -11,36 +11,6 @@ from bedspan.sources.folders import new_work_folder
 from bedspan.sources.tables import read_table
 
 
-def _scored_sql(rows: str) -> str:
-    """The points, range scores and predictions of `valid` or `admitted` under every scorecard."""
-    return f"""
-entries AS (
-    SELECT scorecard, feature, term, k, if(isfinite(raw), raw, 0) AS weight
-    FROM (
-        SELECT *, [weight_1, weight_2, weight_3, weight_4][k] AS raw
-        FROM scorecards, unnest([1, 2, 3, 4]) r(k)
-    )
-),
-points AS (
-    SELECT row_key, scorecard, k, feature, term, sum(amount * weight) AS contribution
-    FROM {rows}_terms JOIN entries USING (feature, term) GROUP BY ALL
-),
-scores AS (
-    SELECT row_key, scorecard, k, base + coalesce(earned, 0) AS score
-    FROM (
-        SELECT row_key, bases.* FROM {rows},
-            (SELECT scorecard, k, sum(if(feature = 'intercept', weight, 0)) AS base
-             FROM entries GROUP BY ALL) bases
-    ) LEFT JOIN (SELECT row_key, scorecard, k, sum(contribution) AS earned FROM points GROUP BY ALL)
-        USING (row_key, scorecard, k)
-),
-predicted AS (
-    SELECT row_key, scorecard, first(k ORDER BY score DESC, k) AS prediction,
-        list(score ORDER BY k) AS by_range
-    FROM scores GROUP BY ALL
-)"""
-
-
 def train_and_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on finished stays and save the model, then load it to score new admissions."""
     model_dir, output_dir = new_work_folder(spark, "model"), new_work_folder(spark, "predictions")
@@ -59,7 +29,7 @@ def score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORE_ADMISSIONS_SQL = f"""
-WITH {sql.ADMISSIONS}, {_scored_sql("admitted")}
+WITH {sql.ADMISSIONS}, {sql.scored("admitted")}
 SELECT row_key AS id, scorecard, prediction,
     by_range[1] AS score_1, by_range[2] AS score_2, by_range[3] AS score_3, by_range[4] AS score_4
 FROM predicted
@@ -72,7 +42,7 @@ def explain_admission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPLAIN_ADMISSION_SCORES_SQL = f"""
-WITH {sql.ADMISSIONS}, {_scored_sql("admitted")}
+WITH {sql.ADMISSIONS}, {sql.scored("admitted")}
 SELECT row_key AS id, scorecard,
     row_number() OVER (
         PARTITION BY row_key, scorecard ORDER BY contribution DESC, feature, term
@@ -89,7 +59,7 @@ def evaluate_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVALUATE_SCORECARDS_SQL = f"""
-WITH {sql.STAYS}, {_scored_sql("valid")}
+WITH {sql.STAYS}, {sql.scored("valid")}
 SELECT scorecard, k AS stay_range, count(*) FILTER (label = k) AS n_actual,
     count(*) FILTER (prediction = k) AS n_predicted,
     count(*) FILTER (label = k AND prediction = k) AS n_correct,

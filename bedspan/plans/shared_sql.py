@@ -192,3 +192,33 @@ parsed AS (
     FROM split_lines
 ),
 {_learned_from("parsed")}"""
+
+
+def scored(rows: str) -> str:
+    """The points, range scores and predictions of `valid` or `admitted` under every scorecard."""
+    return f"""
+entries AS (
+    SELECT scorecard, feature, term, k, if(isfinite(raw), raw, 0) AS weight
+    FROM (
+        SELECT *, [weight_1, weight_2, weight_3, weight_4][k] AS raw
+        FROM scorecards, unnest([1, 2, 3, 4]) r(k)
+    )
+),
+points AS (
+    SELECT row_key, scorecard, k, feature, term, sum(amount * weight) AS contribution
+    FROM {rows}_terms JOIN entries USING (feature, term) GROUP BY ALL
+),
+scores AS (
+    SELECT row_key, scorecard, k, base + coalesce(earned, 0) AS score
+    FROM (
+        SELECT row_key, bases.* FROM {rows},
+            (SELECT scorecard, k, sum(if(feature = 'intercept', weight, 0)) AS base
+             FROM entries GROUP BY ALL) bases
+    ) LEFT JOIN (SELECT row_key, scorecard, k, sum(contribution) AS earned FROM points GROUP BY ALL)
+        USING (row_key, scorecard, k)
+),
+predicted AS (
+    SELECT row_key, scorecard, first(k ORDER BY score DESC, k) AS prediction,
+        list(score ORDER BY k) AS by_range
+    FROM scores GROUP BY ALL
+)"""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.jobs import predict
-from bedspan.models import backtest, challengers, inspection, spectral, studies, tuning
+from bedspan.models import backtest, challengers, embeddings, inspection, studies, tuning
+from bedspan.models.components import principal_components
 from bedspan.models.hospitals import predict_by_hospital
 from bedspan.models.linear import score
 from bedspan.models.svm import class_weight, fit_svm
@@ -58,7 +59,7 @@ def svm_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_hospital_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from each hospital's own SVM, or from a shared one if it has too few stays."""
-    return predict_by_hospital(inputs.stored_vectors(spark, data_dir), ["record_id"])
+    return predict_by_hospital(inputs.vectors(spark, data_dir), ["record_id"])
 
 
 def svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +132,12 @@ def tree_ensemble_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten main directions in which the feature vectors vary."""
     stays = inputs.spread_stays(spark, data_dir)
-    return spectral.principal_components(stays, learn_layout(stays))
+    return principal_components(stays, learn_layout(stays))
 
 
 def code_embedding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's mean code vector in `embedding_1` to `_16`, the dense alternative to counts."""
     stays = inputs.spread_stays(spark, data_dir)
-    layout = learn_layout(stays)
-    code_vectors = spectral.learn_code_vectors(stays, layout)
-    embedded = spectral.with_mean_code_vector(stays, layout, code_vectors)
-    dimensions = [f"embedding[{n}] AS embedding_{n + 1}" for n in range(spectral.EMBEDDING_SIZE)]
+    embedded = embeddings.with_mean_code_vector(stays, embeddings.learn_code_vectors(stays))
+    dimensions = [f"embedding[{n}] AS embedding_{n + 1}" for n in range(embeddings.EMBEDDING_SIZE)]
     return embedded.selectExpr("record_id", "label", "n_codes", *dimensions)

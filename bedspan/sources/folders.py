@@ -57,15 +57,24 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
 
 
-def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether anything in `folder` matches a glob pattern."""
-    return len(_glob(spark, folder, pattern)) > 0
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below `path`, and their bytes."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or below `path`."""
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to `path`."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
+    return file_system.makeQualified(location).depth()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"could not rename {path} to {new_path}")
 
 
 def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:

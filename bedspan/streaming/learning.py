@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bedspan.models.joint import SvmSpec, fit_svms
 from bedspan.models.linear import RangeModel
-from bedspan.models.passes import passes_over
+from bedspan.models.svm import SMALL_SAMPLE_SETTING, fit_svm
 from bedspan.models.validation import validate
 from bedspan.operators.cleaning import labelled
 from bedspan.operators.encoding import encode_hashed
+from bedspan.operators.reuse import stored_meanwhile
 from bedspan.operators.small import fetch, small_table
 from bedspan.operators.vocabulary import TOKEN_KEY, count_tokens, most_frequent
 from bedspan.schema import RANGES, VOCABULARY_SIZE
@@ -18,8 +18,6 @@ from bedspan.sources.store import BatchTable
 from bedspan.streaming.runner import start_batches
 
 HASHED_SLOTS = 1 << 15
-# An update starts from the current weights, so it needs fewer steps than a fit from nothing.
-UPDATE_ITERATIONS = 4
 
 
 class LiveVocabulary:
@@ -54,9 +52,9 @@ class LiveVocabulary:
 class OnlineSvm:
     """Tests the classifier on each batch of stays, then learns from it.
 
-    Terms are hashed to slots, so new codes need no new layout. An update minimises the batch's
-    hinge loss plus the squared distance from the current weights, as passive-aggressive learning
-    does (Crammer et al. 2006). The pull of the current weights grows with the rows behind them.
+    Terms are hashed to slots, so new codes need no new layout. Each batch gets an SVM of its own,
+    and the classifier is the mean of them all, weighted by their rows (Mann et al. 2009). So no
+    earlier stay is ever read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -94,13 +92,14 @@ class OnlineSvm:
 
     def _learn(self, stays: DataFrame, batch_id: int) -> None:
         old = self.model(before=batch_id)
-        with passes_over(encode_hashed(stays, HASHED_SLOTS)) as passes:
-            (tested,) = validate(passes, [old], [None])
-            inertia = 2 + old.n_train**0.5 / 10
-            spec = SvmSpec(reg_param=inertia / max(tested.n_rows, 1), prior=old.weights)
-            (new,) = fit_svms(passes, [spec], UPDATE_ITERATIONS)
+        vectors = encode_hashed(stays, HASHED_SLOTS).select("label", "features")
+        with stored_meanwhile(vectors) as rows:
+            (tested,) = validate(rows, [old])
+            new = fit_svm(rows, *SMALL_SAMPLE_SETTING)
+        share = new.n_train / max(old.n_train + new.n_train, 1)
+        weights = (1 - share) * old.weights + share * new.weights
         n_majority = int(new.label_counts[old.label_counts.argmax()])
         hits = (tested.n_correct, n_majority) if old.n_train else (None, None)
-        learned = (old.label_counts + new.label_counts).tolist(), list(new.weights)
+        learned = (old.label_counts + new.label_counts).tolist(), list(weights)
         row = (batch_id, tested.n_rows, old.n_train, *hits, *learned)
         self._table.commit(small_table(self._spark, [row], self._columns), batch_id)

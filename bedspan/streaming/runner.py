@@ -2,17 +2,25 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from datetime import UTC, datetime, time
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from bedspan.functions.dates import utc_period_start
+from bedspan.operators.small import fetch
 from bedspan.schema import TABLES
 from bedspan.sources import folders
 from bedspan.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+# A backlog is taken up in batches of at most this size, so that a failure repeats only that much.
+BATCH_BYTES = 16 << 30
+MAX_QUARTERS = 1000
 
 _LEAST_FILE_ROWS = 8000
 
@@ -20,7 +28,9 @@ _LEAST_FILE_ROWS = 8000
 def follow_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes up every new file, however old its modification time."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def follow_table(
@@ -33,19 +43,37 @@ def follow_table(
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of several batches, to fill a streaming job with history.
+    """A stored table as a stream of `n_batches` or more, to fill a streaming job with history.
 
     A table of many files is read where it lies. One with too few is first copied into more files,
     with its rows unchanged and in their stored order.
     """
     folder = table_path(data_dir, name)
-    n_files = folders.count_files(spark, folder)
+    n_files, n_bytes = folders.measure(spark, folder)
+    n_batches = max(n_batches, min(math.ceil(n_bytes / BATCH_BYTES), n_files // 2))
     if n_files < 2 * n_batches:
         folder = folders.new_work_folder(spark, f"replay-{name}")
         n_files = _copy_in_order(read_table(spark, data_dir, name), folder, n_batches)
     return follow_table(spark, folder, name, math.ceil(n_files / n_batches))
 
 
+def replay_by_quarter(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+    """Deliver a stored table to a new folder one UTC quarter of `received_at` at a time.
+
+    The folder's stream is yielded after each delivery. A job that catches up each time gets the
+    same batches however the table's rows lie in its files.
+    """
+    table, folder = read_table(spark, data_dir, name), folders.new_work_folder(spark, name)
+    quarters = table.select(utc_period_start("received_at", "quarter")).distinct()
+    days = sorted(fetch(quarters, MAX_QUARTERS, "quarters"))
+    starts = [datetime.combine(day, time(), UTC) for (day,) in days]
+    for start, end in zip_longest(starts, starts[1:]):
+        arrived = table.where(F.col("received_at") >= start)
+        arrived = arrived.where(F.col("received_at") < end) if end else arrived
+        arrived.write.mode("append").parquet(folder)
+        yield follow_table(spark, folder, name, folders.measure(spark, folder)[0])
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each `id` of a stream once, however late it is delivered again.
 

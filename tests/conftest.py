@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import learn_layout
-from bedspan.operators.reuse import checkpointed
+from bedspan.operators.reuse import stored
 from bedspan.plans import inputs
 from bedspan.session import build_session
 from tests import samples
@@ -72,7 +72,7 @@ def learnable(spark, learnable_dir) -> Learnable:
     """The learnable stays at every stage of their preparation."""
     stays = inputs.dealt_stays(spark, learnable_dir)
     layout = learn_layout(stays)
-    vectors = checkpointed(encode(stays, layout))
+    vectors = stored(encode(stays, layout), "vectors")
     return Learnable(stays, layout, vectors, by_record(stays), dense(vectors))
 
 

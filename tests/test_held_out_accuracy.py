@@ -105,3 +105,33 @@ def test_online_learning(run):
     assert (batches.n_trained_before == batches.n_rows.cumsum() - batches.n_rows).all()
     later = batches.iloc[1:]
     assert len(later) > 1 and (later.accuracy >= later.majority_accuracy + 0.2).all()
+
+
+def test_a_thousand_codes_beat_ten(run, majority):
+    accuracy = run(training.vocabulary_size_search).set_index("vocab_size").accuracy
+    assert accuracy[1000] > max(accuracy[10], majority + 0.2)
+
+
+def test_the_diagnoses_are_missed_most(run, majority):
+    accuracy = run(training.feature_group_ablation).set_index("left_out").accuracy
+    assert accuracy.idxmin() == "diagnoses" and accuracy["nothing"] >= majority + 0.2
+
+
+def test_all_train_rows_beat_a_tenth(run, majority):
+    accuracy = run(training.learning_curve).set_index("train_pct").accuracy
+    assert accuracy[100] > max(accuracy[10], majority + 0.2)
+
+
+@pytest.mark.parametrize("study", [training.backtest_by_quarter, training.validate_across_districts])
+def test_accuracy_carries_over_to_later_quarters_and_other_districts(run, majority, study):
+    rows = run(study)
+    assert rows.n_correct.sum() / rows.n_test.sum() >= majority + 0.2
+
+
+def test_the_model_in_service_is_the_one_that_won(run):
+    rows = run(followup.retrain_and_promote_model)
+    test = held_out(rows)
+    old, new = ((test[name] == test.label).mean() for name in ("old_prediction", "new_prediction"))
+    assert min(old, new) >= test.label.value_counts(normalize=True).max() + 0.2
+    assert (rows.promoted == (new > old)).all() and (rows.subset.isna() == rows.label.isna()).all()
+    assert rows.prediction.equals(rows.new_prediction if new > old else rows.old_prediction)

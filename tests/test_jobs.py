@@ -1,5 +1,7 @@
 """Batch jobs can be run again, and go on after a failure."""
 
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,14 +11,17 @@ from bedspan import cli
 from bedspan.jobs import predict
 from bedspan.jobs.ingest import Ingestion
 from bedspan.jobs.prepare import TrainingTable
+from bedspan.jobs.promote import ModelVersions
 from bedspan.jobs.upsert import TrainingStays
-from bedspan.models.tuning import Setting
+from bedspan.models.svm import Setting
+from bedspan.operators.cleaning import labelled
 from bedspan.plans.incremental import UPSERT_TRAINING_STAYS_SQL
 from bedspan.schema import SCORES
 from bedspan.sources import keyed
-from bedspan.sources.folders import new_work_folder
-from bedspan.sources.store import BatchTable
+from bedspan.sources.folders import ScratchFolder, new_work_folder
+from bedspan.sources.store import BatchTable, ResultTable
 from bedspan.sources.tables import read_table, table_path
+from bedspan.streaming import runner
 from tests.samples import export_line, export_text, learnable_stays
 from tests.support import assert_same, frame, moment, run_sql, tuples
 
@@ -28,13 +33,20 @@ def export_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_the_command_line_classifies_and_then_scores(spark, export_dir, odd_dir, tmp_path, capsys):
+def test_the_command_line_classifies_and_then_scores(
+    spark, export_dir, odd_dir, tmp_path, capsys, monkeypatch
+):
+    # The search over the whole grid has tests of its own.
+    monkeypatch.setattr(cli, "classify_exports", partial(cli.classify_exports, grid=[Setting(0.1, True)]))
     output, scored = str(tmp_path / "output"), str(tmp_path / "scored")
-    cli.main(["classify", export_dir, output, "--encode-from-train", "--vocab-size", "20"])
-    assert "more than 70 days" in capsys.readouterr().out
-    assert BatchTable(spark, f"{output}/report").read_latest().first().accuracy_pct > 80
-    cli.main(["score", table_path(odd_dir, "admissions"), output, scored])
-    assert BatchTable(spark, scored).read_latest().count() == 60
+    options = ["--encode-from-train", "--vocab-size", "20", "--show-stages"]
+    cli.main(["classify", export_dir, output, *options])
+    printed = capsys.readouterr().out
+    assert printed.index("one_hot") < printed.index("assembled") < printed.index("more than 70 days")
+    assert spark.read.parquet(f"{output}/report").first().accuracy_pct > 80
+    for _ in range(2):
+        cli.main(["score", table_path(odd_dir, "admissions"), output, scored])
+    assert spark.read.parquet(scored).count() == 60
 
 
 def test_the_command_line_stores_a_query(spark, odd_dir, tmp_path):
@@ -52,7 +64,8 @@ def test_tuning_saves_the_refitted_model(spark, learnable_dir, tmp_path):
     stays = read_table(spark, learnable_dir, "stays")
     search = predict.tune(stays, str(tmp_path), [Setting(1.0, True)])
     _, saved = predict.load_model(spark, str(tmp_path))
-    assert (saved.weights == search.model.weights).all() and saved.n_train == search.model.n_train
+    assert (saved.weights == search.model.range_model().weights).all()
+    assert saved.n_train == search.n_rows
 
 
 def test_preparing_again_replaces_vectors_and_layout(spark, export_dir, tmp_path):
@@ -62,6 +75,17 @@ def test_preparing_again_replaces_vectors_and_layout(spark, export_dir, tmp_path
     table.prepare(export_dir, vocab_size=2)
     assert table.vectors().count() == n_rows and table.layout() == layout.truncated(2)
     assert table.vectors().first().features.size == table.layout().width
+    assert spark.read.parquet(str(tmp_path)).count() == n_rows
+
+
+def test_ingestion_takes_a_backlog_in_bounded_batches(spark, tmp_path, monkeypatch):
+    (tmp_path / "inbox").mkdir()
+    for number in range(3):
+        (tmp_path / "inbox" / f"{number}.csv").write_text(f"header\n{export_line({})}")
+    monkeypatch.setattr(runner, "BATCH_BYTES", 100)
+    ingestion = Ingestion(spark, str(tmp_path / "inbox"), str(tmp_path / "tables"))
+    ingestion.load_new_files()
+    assert ingestion.stays().count() == len(list(tmp_path.glob("tables/stays/batch_*"))) == 3
 
 
 def test_ingestion_loads_each_file_once(spark, tmp_path):
@@ -91,10 +115,23 @@ def test_ingestion_loads_each_file_once(spark, tmp_path):
 def test_a_saved_model_scores_as_its_table_does_as_a_scorecard(spark, learnable_dir, tmp_path):
     admissions, output = read_table(spark, learnable_dir, "admissions"), str(tmp_path / "output")
     saved = predict.train(read_table(spark, learnable_dir, "stays"), str(tmp_path))
-    by_model = predict.score_with_model(admissions, str(tmp_path), output)
+    by_model = predict.score_with_model(admissions, str(tmp_path), output).drop("n_train").toArrow()
     predict.score_with_scorecards(admissions, saved.withColumn("scorecard", F.lit("svm")), output)
-    replaced = BatchTable(spark, output).read_latest()
-    assert_same(*(rows.select("id", "prediction", *SCORES) for rows in (by_model, replaced)))
+    assert_same(spark.read.parquet(output).select("id", "prediction", *SCORES), by_model)
+
+
+def test_only_a_better_version_goes_into_service(spark, learnable_dir, tmp_path):
+    stays = labelled(read_table(spark, learnable_dir, "stays"))
+    versions = ModelVersions(spark, str(tmp_path))
+    poor, good = versions.train(stays.where("label = 4")), versions.train(stays)
+    assert versions.in_service() is None
+    assert versions.challenge(poor, stays) and versions.in_service() == poor
+    assert [versions.challenge(rival, stays) for rival in (good, poor, good)] == [True, False, False]
+    assert ModelVersions(spark, str(tmp_path)).in_service() == good
+    assert versions.predict(stays, "guess").where("guess = label").count() > 0.8 * stays.count()
+    assert set(tuples(versions.predict(stays, "guess", poor).select("guess"))) == {(4,)}
+    promotion = versions.decisions().where("promoted AND old_version = 1").first()
+    assert promotion.old_accuracy < 0.2 and promotion.new_accuracy > 0.8
 
 
 @pytest.mark.parametrize("compact_after", [2, keyed.COMPACT_AFTER])
@@ -114,6 +151,21 @@ def test_corrections_update_remove_and_restore_a_stay(spark, tmp_path, monkeypat
     assert lengths_after(3, day=3, lengths={2: 9}) == {1: 50, 2: 9, 3: 7}
 
 
+@pytest.mark.parametrize("compact_after", [1, keyed.COMPACT_AFTER])
+def test_catching_up_takes_records_with_a_tied_or_earlier_arrival(
+    spark, tmp_path, monkeypatch, compact_after
+):
+    monkeypatch.setattr(keyed, "COMPACT_AFTER", compact_after)
+    records = [
+        {"id": key, "stay_days": days, "received_at": moment(f"2023-01-0{day}")}
+        for key, days, day in [(1, 5, 2), (2, 6, 3), (2, 80, 3), (3, 9, 1)]
+    ]
+    table = TrainingStays(spark, str(tmp_path))
+    for n_received in (2, 4, 4):
+        table.catch_up(frame(spark, "stays", records[:n_received]))
+    assert dict(tuples(table.current().select("id", "stay_days"))) == {1: 5, 2: 80, 3: 9}
+
+
 def test_upserts_go_on_with_the_batch_that_failed(spark, odd_dir, tmp_path, monkeypatch):
     records, apply, attempts = read_table(spark, odd_dir, "stays"), TrainingStays.apply, []
 
@@ -142,6 +194,21 @@ def test_a_batch_that_fails_halfway_is_never_read(spark, tmp_path):
     assert tuples(table.read_all()) == [(0,), (1,), (2,)]
 
 
+def test_a_result_that_fails_halfway_leaves_the_last_one_readable(spark, tmp_path):
+    table = ResultTable(spark, str(tmp_path))
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="torn write"):
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('torn write')) id"))
+    assert tuples(spark.read.parquet(str(tmp_path)).select("id")) == [(0,), (1,)]
+
+
+def test_a_scratch_folder_removes_only_itself(spark):
+    with ScratchFolder(spark, "trial") as scratch:
+        table = Path(scratch.new_path())
+        spark.range(1).write.parquet(str(table))
+    assert not table.parent.exists() and table.parent.parent.exists()
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert new_work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -3,19 +3,21 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.models import challengers, linear
+from bedspan.models.embeddings import learn_code_vectors
 from bedspan.models.hospitals import predict_by_hospital
 from bedspan.models.linear import score
 from bedspan.models.stages import RangeSvm, StayEncoder
 from bedspan.models.svm import fit_svm
 from bedspan.operators.splitting import train_rows
 from bedspan.plans import training
-from tests.support import assert_same, by_record, tuples, write_tables
+from tests.support import assert_same, by_record, frame, tuples, write_tables
 
 
 def with_svm_prediction(rows: DataFrame) -> DataFrame:
@@ -68,11 +70,22 @@ def test_a_range_that_was_never_seen_has_no_score(learnable):
     assert set(scored.prediction) == {2, 4}
 
 
-@pytest.mark.parametrize("max_weights", [linear.MAX_WEIGHTS, 1], ids=["at once", "in turns"])
-def test_a_hospital_too_large_for_a_task_gets_the_same_model(learnable, monkeypatch, max_weights):
-    in_tasks = predict_by_hospital(learnable.vectors, ["record_id"])
-    monkeypatch.setattr(linear, "MAX_WEIGHTS", max_weights)
-    assert_same(predict_by_hospital(learnable.vectors, ["record_id"], most_task_rows=200), in_tasks)
+def test_each_hospital_is_predicted_from_its_own_train_rows(learnable, monkeypatch):
+    # Hospital 1 labels its stays the other way round, which only a model of its own can follow.
+    rows = learnable.vectors.withColumn("label", F.expr("if(hospital_id = 1, 5 - label, label)"))
+    monkeypatch.setattr(linear, "MAX_WEIGHTS", 10 * learnable.layout.width)
+    found = by_record(predict_by_hospital(rows, ["record_id"], least_own_rows=110))
+    assert found.record_id.equals(learnable.table.record_id)
+    own = found[found.own_model & (found.subset == "test")]
+    accuracy = (own.prediction == own.label).groupby(own.hospital_id).mean()
+    assert len(accuracy) > 1 and accuracy[1] > 0.8 and accuracy.min() > 0.5
+
+
+def test_the_forest_may_split_on_every_slot(learnable, monkeypatch):
+    fit, forests = RandomForestClassifier.fit, []
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *given: forests.append(fit(*given)))
+    challengers.with_forest_prediction(learnable.vectors.limit(50))
+    assert [forest.numFeatures for forest in forests] == [learnable.layout.width]
 
 
 def test_a_pipeline_takes_a_parameter_map_and_survives_saving(learnable, tmp_path):
@@ -108,6 +121,22 @@ def test_principal_components_are_the_eigenvectors(spark, learnable_dir, learnab
     assert np.allclose(variances, eigenvalues[:10], rtol=0.01)
 
 
+@pytest.mark.parametrize("n_stays", [2, 30])
+def test_wide_vectors_that_span_one_direction_still_give_ten_components(spark, tmp_path, n_stays):
+    codes = ",".join(f"C{number}" for number in range(144))
+    stays = [{"stay_days": 5, "diag_sec": codes if n % 2 else ","} for n in range(n_stays)]
+    result = training.feature_principal_components(spark, write_tables(tmp_path, stays=stays))
+    loadings = result.toPandas().pivot(index="slot", columns="component", values="loading").to_numpy()
+    variances = dict(tuples(result.select("component", "explained_variance")))
+    assert np.allclose(loadings.T @ loadings, np.eye(10))
+    assert np.allclose([*variances.values()], [36 * n_stays / (n_stays - 1)] + [0] * 9, atol=1e-3)
+
+
+def test_codes_beyond_the_commonest_thousand_get_a_vector(spark):
+    stays = [{"diag_sec": f"C{number % 1200},C{(number + 1) % 1200}"} for number in range(1200)]
+    assert learn_code_vectors(frame(spark, "stays", stays)).getVectors().count() == 1200
+
+
 def test_stays_with_kindred_codes_get_close_embeddings(spark, tmp_path):
     stays = [
         {"stay_days": 5, "diag_main": f"{'AB'[n % 2]}{n % 3}", "proc_sec": f"{'AB'[n % 2]}{n % 5}"}

@@ -71,3 +71,12 @@ def test_only_a_small_input_is_spread_over_the_cores(spark, medium_dir, monkeypa
     assert "Exchange" in plan_of(inputs.spread_stays(spark, medium_dir))
     monkeypatch.setattr(tasks, "SMALL_INPUT_BYTES", 1000)
     assert "Exchange" not in plan_of(inputs.spread_stays(spark, medium_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [scoring.evaluate_scorecards, profiling.diagnosis_pair_stays, profiling.vocabulary_coverage],
+)
+def test_terms_are_looked_up_without_shuffling_stays(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(tasks, "SMALL_INPUT_BYTES", 0)
+    assert not re.search(r"hashpartitioning\((record_id|codes)", plan_of(query(spark, small_dir)))

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from bedspan.operators.splitting import deal
+from bedspan.operators import splitting
+from bedspan.operators.splitting import deal, deal_unnumbered
 from bedspan.plans import inputs, preparation
 from tests.support import assert_same, by_record
 
@@ -46,3 +47,12 @@ def test_only_the_seed_changes_the_deal(spark, odd_dir):
     stays = inputs.valid_stays(spark, odd_dir).select("record_id", "id")
     assert_same(deal(stays.repartition(7)), deal(stays))
     assert (by_record(deal(stays, seed=1)).subset != by_record(deal(stays)).subset).any()
+
+
+def test_equal_lines_without_id_are_drawn_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(splitting, "_COPIES_PER_TASK", 300)
+    lines = spark.range(1100).selectExpr("if(id < 100, 5, NULL) AS id", "'A1' AS diag_main")
+    dealt = deal_unnumbered(lines).toPandas()
+    assert len(dealt) == 1100 and dealt[dealt.id == 5].subset.nunique() == 1
+    assert_share(dealt[dealt.id.isna()].subset == "test", 0.3)
+    assert_same(deal_unnumbered(lines.repartition(3)), deal_unnumbered(lines))

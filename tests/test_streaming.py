@@ -15,7 +15,7 @@ from bedspan.streaming.admissions import AdmissionPredictions, LabelledAdmission
 from bedspan.streaming.exports import PreparedExports
 from bedspan.streaming.learning import LiveVocabulary, OnlineSvm
 from bedspan.streaming.monitoring import MissingMeasures, WeeklyAccuracy
-from bedspan.streaming.runner import follow_table, replay_table, start_batches
+from bedspan.streaming.runner import follow_table, replay_by_quarter, replay_table, start_batches
 from tests.support import assert_same, run_sql, tuples
 
 JOBS = {
@@ -100,3 +100,17 @@ def test_a_replay_comes_in_batches_in_the_stored_order(spark, odd_dir, tmp_path)
 
     start_batches(replay_table(spark, odd_dir, "stays"), note, str(tmp_path)).awaitTermination()
     assert len(batches) == 3 and sum(batches, []) == list(range(1, 401))
+
+
+def test_a_replay_by_quarter_ignores_how_rows_lie_in_files(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "stays").repartition(7).write.parquet(table_path(tmp_path, "stays"))
+    batches = []
+
+    def note(rows, batch_id):
+        arrivals = [arrival for (arrival,) in tuples(rows.select("received_at"))]
+        batches.append([(arrival.year, (arrival.month + 2) // 3) for arrival in arrivals])
+
+    for stream in replay_by_quarter(spark, str(tmp_path), "stays"):
+        start_batches(stream, note, str(tmp_path / "job")).awaitTermination()
+    assert list(map(set, batches)) == [{(1969, 4)}, {(2022, 4)}, {(2023, 1)}, {(2023, 2)}]
+    assert sum(map(len, batches)) == 400
