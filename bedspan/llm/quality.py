@@ -2,14 +2,14 @@
 
 One logistic regression sees the text view of a document and another its page view. Over several
 exchanges, each labels the unlabelled documents it is surest of, and the other learns from those.
-Both are calibrated on held-out labels, and their evidence is added. The method is from Blum and
+Held-out labels then calibrate both and weigh them together. The method is from Blum and
 Mitchell, "Combining Labeled and Unlabeled Data with Co-Training" (1998).
 """
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,12 @@ from bedspan.llm.quality_views import VIEWS, views_of
 from bedspan.llm.workspace import Workspace
 from bedspan.operators.reuse import cached
 from bedspan.operators.small import fetch
-from bedspan.operators.tasks import in_full_tasks
+from bedspan.operators.tasks import in_full_tasks, side_by_side
 
 _CALIBRATION_FOLDS = 5
 _PSEUDO_LABEL_WEIGHT = 0.5
-_LEAST_DOCS_PER_FEATURE = 3
+# Fewer documents than this say nothing about a feature, or about the calibration of a class.
+_LEAST_DOCS = 3
 
 
 @dataclass(frozen=True)
@@ -48,15 +49,28 @@ class ViewModel:
         return F.arrow_udf(total, "double")(view)
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """Log-odds as a linear function of those of some views."""
+
+    slopes: dict[str, float]
+    intercept: float = 0.0
+
+    def chance(self, odds: Column) -> Column:
+        """The chance of being good, from a struct with each view's log-odds."""
+        total = sum(slope * odds[view] for view, slope in self.slopes.items()) + self.intercept
+        return (1 + F.tanh(total / 2)) / 2
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """A calibrated model for each view, and the log-odds `prior` of a labelled document being good.
+    """A model for each view, and for each score a calibration of the views' log-odds.
 
     `exchanged` counts, for every exchange, the pseudo-labels that each view received.
     """
 
     views: dict[str, ViewModel]
-    prior: float
+    calibrations: dict[str, Calibration]
     metadata: tuple[str, ...]
     exchanged: tuple[dict[str, int], ...] = ()
 
@@ -69,12 +83,9 @@ class QualityModel:
         name = unused_name(docs, "views")
         seen = docs.withColumn(name, _views(self.metadata))
         odds = [model.log_odds(F.col(name)[view]).alias(view) for view, model in self.views.items()]
-        text, page = (F.col(name)[view] for view in VIEWS)
-        combined = text + page - self.prior
-        scores = {"text_score": text, "page_score": page, "score": combined}
-        added = {column: (1 + F.tanh(value / 2)) / 2 for column, value in scores.items()}
+        scores = {score: own.chance(F.col(name)) for score, own in self.calibrations.items()}
         judged = seen.withColumn(name, F.struct(*odds))
-        return judged.withColumns(added | {"keep": combined >= 0}).drop(name)
+        return judged.withColumns(scores | {"keep": scores["score"] >= 0.5}).drop(name)
 
 
 @dataclass(frozen=True)
@@ -84,8 +95,9 @@ class CoTraining:
     At most `max_labelled` labelled documents are used, chosen by a hash of doc_id; a fifth of them
     serve for calibration only. In each of `n_exchanges`, both views score all other documents. Of
     those that a view gives a chance of `confidence` or more, the surest go to the other view:
-    `growth` times the labelled ones of that class, and as many again with each exchange. A view's
-    model uses the `n_features` features that go most with the labels.
+    `growth` times the labelled ones of that class, and as many again with each exchange. A flaw may
+    show in one view only, so no view is told that a document is good if it finds it bad itself. A
+    view's model uses the `n_features` features that go most with the labels.
     """
 
     metadata: tuple[str, ...] = ("source", "lang")
@@ -123,45 +135,49 @@ class CoTraining:
         prior = math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
         taught, held_out = labelled.where("NOT is_held_out"), labelled.where("is_held_out")
 
-        def learn(view: str, pseudo_labelled: DataFrame | None = None) -> ViewModel:
+        def learn(view: str, pseudo_labelled: DataFrame | None) -> ViewModel:
             examples = taught.select("label", "weight", view)
             if pseudo_labelled is not None:
                 own = pseudo_labelled.where(F.col("learner") == view)
                 examples = examples.unionByName(own.select(examples.columns))
-            model = _fit_view(examples, view, self.n_features) or ViewModel(bias=prior)
-            return _calibrated(model, held_out, view)
-
-        exchanged = []
-        with ThreadPoolExecutor(len(VIEWS)) as pool:
-            models = dict(zip(VIEWS, pool.map(learn, VIEWS)))
-            for exchange in range(1, self.n_exchanges + 1):
-                quotas = {label: math.ceil(exchange * self.growth * n) for label, n in counts.items()}
-                offered = self._pseudo_labels(models, unlabelled, quotas, work)
-                received = dict(fetch(offered.groupBy("learner").count(), len(VIEWS), "views"))
-                if not received:
-                    break
-                exchanged.append(received)
-                models = dict(zip(VIEWS, pool.map(learn, VIEWS, [offered] * len(VIEWS))))
-        return QualityModel(models, prior, self.metadata, tuple(exchanged))
+            return _fit_view(examples, view, self.n_features) or ViewModel(bias=prior)
+
+        def learn_both(pseudo_labelled: DataFrame | None = None) -> dict[str, ViewModel]:
+            learn_one = partial(learn, pseudo_labelled=pseudo_labelled)
+            return dict(zip(VIEWS, side_by_side(labelled.sparkSession, learn_one, VIEWS, len(VIEWS))))
+
+        models, exchanged = learn_both(), []
+        for exchange in range(1, self.n_exchanges + 1):
+            quotas = {label: math.ceil(exchange * self.growth * n) for label, n in counts.items()}
+            offered = self._pseudo_labels(models, unlabelled, quotas, work)
+            received = dict(fetch(offered.groupBy("learner").count(), len(VIEWS), "views"))
+            if not received:
+                break
+            exchanged.append(received)
+            models = learn_both(offered)
+        odds = work.store(held_out.select("label", *_log_odds(models)))
+        scores = {f"{view}_score": [view] for view in VIEWS} | {"score": VIEWS}
+        calibrations = {score: _calibrate(odds, views) for score, views in scores.items()}
+        return QualityModel(models, calibrations, self.metadata, tuple(exchanged))
 
     def _pseudo_labels(
         self, models: dict[str, ViewModel], unlabelled: DataFrame, quotas: dict, work: Workspace
     ) -> DataFrame:
         """The documents that one view is surest of, with its `label` and the other as `learner`."""
-        odds = [models[view].log_odds(F.col(view)).alias(view) for view in VIEWS]
-        scored = work.store(unlabelled.select("doc_id", *odds))
-        picks = None
-        for teacher, learner in zip(VIEWS, reversed(VIEWS)):
-            for label in (0.0, 1.0):
-                sureness = F.col(teacher) * (2 * label - 1)
-                surest = (
-                    scored.where(sureness >= math.log(self.confidence / (1 - self.confidence)))
-                    .orderBy(sureness.desc(), F.xxhash64("doc_id"))
-                    .limit(quotas.get(label, 0))
-                    .select("doc_id", F.lit(label).alias("label"), F.lit(learner).alias("learner"))
-                )
-                picks = surest if picks is None else picks.unionByName(surest)
-        offered = unlabelled.join(F.broadcast(picks), "doc_id")
+        scored = work.store(unlabelled.select("doc_id", *_log_odds(models)))
+
+        def surest(teacher: str, learner: str, label: float) -> DataFrame:
+            sureness = F.col(teacher) * (2 * label - 1)
+            eligible = scored.where(F.col(learner) >= 0) if label else scored
+            return (
+                eligible.where(sureness >= math.log(self.confidence / (1 - self.confidence)))
+                .orderBy(sureness.desc(), F.xxhash64("doc_id"))
+                .limit(quotas.get(label, 0))
+                .select("doc_id", F.lit(label).alias("label"), F.lit(learner).alias("learner"))
+            )
+
+        picks = [surest(*roles, label) for roles in (VIEWS, VIEWS[::-1]) for label in (0.0, 1.0)]
+        offered = unlabelled.join(F.broadcast(reduce(DataFrame.unionByName, picks)), "doc_id")
         return work.store(offered.withColumn("weight", F.lit(_PSEUDO_LABEL_WEIGHT)))
 
 
@@ -169,6 +185,10 @@ def _views(metadata: Sequence[str]) -> Column:
     return views_of(F.col("text"), [F.col(name) for name in metadata])
 
 
+def _log_odds(models: dict[str, ViewModel]) -> list[Column]:
+    return [model.log_odds(F.col(view)).alias(view) for view, model in models.items()]
+
+
 def _look_up(sets: pa.Array, features: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row, place in `features`) for the members of the sets that are among `features`."""
     places = pc.index_in(sets.flatten(), pa.array(features, pa.int32()))
@@ -184,7 +204,7 @@ def _fit_view(examples: DataFrame, view: str, n_features: int) -> ViewModel | No
         examples.select("label", F.explode(view).alias("feature"))
         .groupBy("feature")
         .agg(F.count("*").alias("n"), F.sum("label").alias("n_good"))
-        .where(F.col("n").between(_LEAST_DOCS_PER_FEATURE, n - 1) & (excess != 0))
+        .where(F.col("n").between(_LEAST_DOCS, n - 1) & (excess != 0))
         .orderBy(F.desc(excess * excess / F.col("n") / (n - F.col("n"))), "feature")
         .limit(n_features)
     )
@@ -195,25 +215,25 @@ def _fit_view(examples: DataFrame, view: str, n_features: int) -> ViewModel | No
     encoder = CountVectorizerModel.from_vocabulary([*map(str, features)], "terms", "features")
     vectors = encoder.transform(examples.select("label", "weight", present.alias("terms")))
     regression = LogisticRegression(
-        weightCol="weight", regParam=0.2 / n, elasticNetParam=0.9, standardization=False, tol=1e-4
+        weightCol="weight", regParam=0.3 / n, elasticNetParam=1, standardization=False, maxIter=50
     )
     with cached(vectors.drop("terms")) as vectors:
         fitted = regression.fit(in_full_tasks(vectors, vectors.count()))
     return ViewModel(features, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
-def _calibrated(model: ViewModel, held_out: DataFrame, view: str) -> ViewModel:
-    """Platt scaling. Its softened targets keep the slope finite if the classes do not overlap."""
-    with cached(held_out.select("label", model.log_odds(F.col(view)).alias("odds"))) as scored:
-        n, n_good = scored.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if n_good in (0, n):
-            return model
-        target = F.when(F.col("label") == 1, 1 - 1 / (n_good + 2)).otherwise(1 / (n - n_good + 2))
-        soft = scored.select(
-            array_to_vector(F.array("odds")).alias("features"),
-            F.stack(F.lit(2), F.lit(1.0), target, F.lit(0.0), 1 - target).alias("label", "weight"),
-        )
-        fitted = LogisticRegression(weightCol="weight", tol=1e-4).fit(in_full_tasks(soft, n))
-    slope = float(fitted.coefficients[0])
-    weights = tuple(slope * weight for weight in model.weights)
-    return ViewModel(model.features, weights, slope * model.bias + fitted.intercept)
+def _calibrate(odds: DataFrame, views: Sequence[str]) -> Calibration:
+    """Platt scaling. Its softened targets keep the slopes finite if the classes do not overlap.
+
+    With too few held-out documents of a class, the views' own log-odds are averaged.
+    """
+    n, n_good = odds.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if min(n_good, n - n_good) < _LEAST_DOCS:
+        return Calibration(dict.fromkeys(views, 1 / len(views)))
+    target = F.when(F.col("label") == 1, 1 - 1 / (n_good + 2)).otherwise(1 / (n - n_good + 2))
+    soft = odds.select(
+        array_to_vector(F.array(*views)).alias("features"),
+        F.stack(F.lit(2), F.lit(1.0), target, F.lit(0.0), 1 - target).alias("label", "weight"),
+    )
+    fitted = LogisticRegression(weightCol="weight", tol=1e-4).fit(in_full_tasks(soft, n))
+    return Calibration(dict(zip(views, fitted.coefficients.toArray().tolist())), fitted.intercept)

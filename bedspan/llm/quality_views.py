@@ -1,8 +1,8 @@
 """Two separate views of a document, each a set of hashed features.
 
-The text view knows what a document says: its words, and how much it repeats them. The page view
-knows only where it comes from and what it looks like: source, language, size, layout and the mix of
-character classes.
+The text view knows what a document says: its words, its runs of punctuation and how much it
+repeats itself. The page view knows only where it comes from and what it looks like: source,
+language, size, layout and the mix of character classes.
 """
 
 import string
@@ -24,7 +24,7 @@ from bedspan.llm.batches import (
     utf8_bytes,
 )
 from bedspan.llm.columns import let
-from bedspan.llm.words import NOT_ALPHANUMERIC, hash_strings, split_words
+from bedspan.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, hash_strings, split_words
 
 VIEWS = ("text", "page")
 
@@ -63,8 +63,14 @@ def _text_features(texts: pa.Array) -> pa.Array:
     n_pairs = np.bincount(pairs // max(1, len(words.vocabulary)) ** 2, minlength=len(texts))
     repeats = [n_words - run_sums(run_starts(in_text), words.offsets), n_words - n_pairs]
     levels = [np.searchsorted(_SHARE_STEPS, count / np.maximum(n_words, 1)) for count in repeats]
-    hashed = (hash_strings(words.vocabulary) >> np.uint64(33)).view(np.int64)
-    return _feature_sets(len(texts), [(owners, hashed[words.codes]), *_steps(levels)])
+    marks = split_words(texts, WHITE_SPACE + string.ascii_letters + string.digits)
+    return _feature_sets(len(texts), [_hashed(words), _hashed(marks), *_steps(levels)])
+
+
+def _hashed(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (text, feature) for each word of each text."""
+    features = (hash_strings(words.vocabulary) >> np.uint64(33)).view(np.int64)
+    return owners_of(words.offsets), features[words.codes]
 
 
 def _page_features(texts: pa.Array) -> pa.Array:
