@@ -105,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
         "--encode-from-train", action="store_true", help="learn the layout from train rows only"
     )
     classify.add_argument(
-        "--show-stages", action="store_true", help="print the first rows after each preparation step"
+        "--show-stages", action="store_true", help="print the first rows after each stage"
     )
     prepare = add("prepare", _prepare, "export_dir", "output_dir")
     for options in (classify, prepare):

@@ -63,7 +63,7 @@ class ModelVersions:
         return read_model_table(self._models.read([version]))
 
     def predict(self, rows: DataFrame, name: str, version: int | None = None) -> DataFrame:
-        """Add as column `name` each row's range under a saved version, by default that in service."""
+        """Add each row's range as column `name`, by default under the version in service."""
         layout, model = self.load(version or self.in_service())
         scored = score(encode(rows, layout), model)
         return scored.select(*rows.columns, F.col("prediction").alias(name))

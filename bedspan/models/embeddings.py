@@ -49,7 +49,8 @@ def with_mean_code_vector(stays: DataFrame, vectors: Word2VecModel | None) -> Da
     coded = stays.withColumn("codes", _codes()).withColumn("n_codes", F.size("codes"))
     if vectors is None:
         return coded.withColumn("embedding", F.lit([0.0] * EMBEDDING_SIZE)).drop("codes")
-    return vectors.transform(coded).withColumn("embedding", vector_to_array("embedding")).drop("codes")
+    embedded = vectors.transform(coded).drop("codes")
+    return embedded.withColumn("embedding", vector_to_array("embedding"))
 
 
 def _codes() -> Column:

@@ -48,7 +48,7 @@ def fit_svms(
     ranges: Collection[int] = RANGES,
     parallelism: int = PARALLELISM,
 ) -> list[RangeModel]:
-    """Per setting, a `LinearSVC` for each of the `ranges` against the rest, on `features` and `label`.
+    """Per setting, a `LinearSVC` on `features` for each of the `ranges` against the other labels.
 
     With `balanced`, rows count by their `class_weight`. With `must_converge`, using up all
     iterations is an error. A range that is not fitted, or has no rows or all of them, gets a

@@ -41,7 +41,8 @@ def coverage(stays: DataFrame, sizes: Sequence[int]) -> DataFrame:
         .groupBy("list_name", "vocab_size")
         .agg(F.sum("count").alias("n_rows_complete"))
     )
-    joined = cases.join(totals, "list_name", "left").join(complete, ["list_name", "vocab_size"], "left")
+    joined = cases.join(totals, "list_name", "left")
+    joined = joined.join(complete, ["list_name", "vocab_size"], "left")
     return joined.fillna(0).select(
         "list_name", "vocab_size", "n_distinct", "n_occurrences", "n_covered", "n_rows_complete"
     )

@@ -57,7 +57,8 @@ def expected_beds(
         matched.groupBy("scorecard", "hospital_id")
         .agg(F.sum("count").alias("n_inpatients"), F.array(*beds).alias("beds"))
         .select("*", F.posexplode("beds").alias("day", "expected_beds"))
-        .selectExpr("scorecard", "hospital_id", "day + 1 AS days_ahead", "n_inpatients", "expected_beds")
+        .withColumn("days_ahead", F.col("day") + 1)
+        .select("scorecard", "hospital_id", "days_ahead", "n_inpatients", "expected_beds")
     )
 
 

@@ -56,11 +56,12 @@ class FeatureLayout:
 
     @classmethod
     def from_slots(cls, slots: Iterable[Sequence[str]]) -> Self:
-        """The layout that has the given `slots`."""
+        """The learned layout that has the given `slots`."""
         terms = defaultdict(list)
         for feature, term in slots:
             terms[feature].append(term)
-        return cls({f: tuple(own) if f in CODE_LISTS else range(len(own)) for f, own in terms.items()})
+        widths = {name: len(terms[name]) for name in NUMBERED_FEATURES}
+        return cls.build(widths, terms)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

@@ -90,7 +90,8 @@ def _pool(runs: pa.Table) -> pa.Table:
     Each sweep merges all neighbours whose share does not rise, which about halves the runs.
     """
     runs = runs.sort_by("score_from")
-    firsts, n_rows, n_long = np.arange(len(runs)), runs["n_rows"].to_numpy(), runs["n_long"].to_numpy()
+    firsts = np.arange(len(runs))
+    n_rows, n_long = runs["n_rows"].to_numpy(), runs["n_long"].to_numpy()
     if n_rows.sum() >= 1 << 31:
         # Shares are compared exactly, by products that would no longer fit 64 bits.
         n_rows, n_long = n_rows.astype(object), n_long.astype(object)

@@ -111,7 +111,7 @@ class Scorecards:
 
 
 class _Matrix(NamedTuple):
-    """A row of `weights` per scorecard and range, with a column per slot and one for the intercept."""
+    """A row of `weights` per scorecard and range: one per slot, and then the intercept."""
 
     names: list[str]
     slots: list[tuple[str, str]]

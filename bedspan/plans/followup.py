@@ -143,7 +143,7 @@ def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_bed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The beds that each hospital's current patients will still fill on each of the next 28 days."""
+    """The beds that each hospital's current patients will still fill over the next 28 days."""
     tables = [read_table(spark, data_dir, name) for name in ("admissions", "discharges")]
     scorecards = Scorecards(read_table(spark, data_dir, "scorecards"))
     return expected_beds(inputs.all_stays(spark, data_dir), *tables, scorecards, FORECAST_DAY)
@@ -163,7 +163,7 @@ inpatients AS (
         DATE '{FORECAST_DAY}' - make_timestamp(epoch_us(admitted_at))::DATE AS elapsed
     FROM predicted JOIN admitted USING (row_key)
     WHERE epoch_us(received_at) < {_CUTOFF} AND epoch_us(admitted_at) < {_CUTOFF}
-        AND NOT EXISTS (FROM discharges d WHERE stay_id = id AND epoch_us(d.received_at) < {_CUTOFF})
+        AND NOT EXISTS (FROM discharges WHERE stay_id = id AND epoch_us(received_at) < {_CUTOFF})
 ),
 chances AS (
     SELECT id, scorecard, hospital_id, days_ahead::INT AS days_ahead,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedspan.operators import cleaning, code_stats, drift, profiling, slot_stats, vocabulary
+from bedspan.operators import cleaning, code_stats, drift, profiling, slot_stats
 from bedspan.operators.comorbidity import frequent_diagnosis_pairs
 from bedspan.operators.coverage import coverage
 from bedspan.plans import inputs

@@ -122,7 +122,9 @@ def test_all_train_rows_beat_a_tenth(run, majority):
     assert accuracy[100] > max(accuracy[10], majority + 0.2)
 
 
-@pytest.mark.parametrize("study", [training.backtest_by_quarter, training.validate_across_districts])
+@pytest.mark.parametrize(
+    "study", [training.backtest_by_quarter, training.validate_across_districts]
+)
 def test_accuracy_carries_over_to_later_quarters_and_other_districts(run, majority, study):
     rows = run(study)
     assert rows.n_correct.sum() / rows.n_test.sum() >= majority + 0.2

@@ -37,12 +37,13 @@ def test_the_command_line_classifies_and_then_scores(
     spark, export_dir, odd_dir, tmp_path, capsys, monkeypatch
 ):
     # The search over the whole grid has tests of its own.
-    monkeypatch.setattr(cli, "classify_exports", partial(cli.classify_exports, grid=[Setting(0.1, True)]))
+    one_setting = partial(cli.classify_exports, grid=[Setting(0.1, True)])
+    monkeypatch.setattr(cli, "classify_exports", one_setting)
     output, scored = str(tmp_path / "output"), str(tmp_path / "scored")
     options = ["--encode-from-train", "--vocab-size", "20", "--show-stages"]
     cli.main(["classify", export_dir, output, *options])
     printed = capsys.readouterr().out
-    assert printed.index("one_hot") < printed.index("assembled") < printed.index("more than 70 days")
+    assert printed.index("one_hot") < printed.index("assembled") < printed.index("than 70 days")
     assert spark.read.parquet(f"{output}/report").first().accuracy_pct > 80
     for _ in range(2):
         cli.main(["score", table_path(odd_dir, "admissions"), output, scored])
@@ -126,7 +127,8 @@ def test_only_a_better_version_goes_into_service(spark, learnable_dir, tmp_path)
     poor, good = versions.train(stays.where("label = 4")), versions.train(stays)
     assert versions.in_service() is None
     assert versions.challenge(poor, stays) and versions.in_service() == poor
-    assert [versions.challenge(rival, stays) for rival in (good, poor, good)] == [True, False, False]
+    verdicts = [versions.challenge(rival, stays) for rival in (good, poor, good)]
+    assert verdicts == [True, False, False]
     assert ModelVersions(spark, str(tmp_path)).in_service() == good
     assert versions.predict(stays, "guess").where("guess = label").count() > 0.8 * stays.count()
     assert set(tuples(versions.predict(stays, "guess", poor).select("guess"))) == {(4,)}

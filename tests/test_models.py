@@ -126,7 +126,8 @@ def test_wide_vectors_that_span_one_direction_still_give_ten_components(spark, t
     codes = ",".join(f"C{number}" for number in range(144))
     stays = [{"stay_days": 5, "diag_sec": codes if n % 2 else ","} for n in range(n_stays)]
     result = training.feature_principal_components(spark, write_tables(tmp_path, stays=stays))
-    loadings = result.toPandas().pivot(index="slot", columns="component", values="loading").to_numpy()
+    table = result.toPandas()
+    loadings = table.pivot(index="slot", columns="component", values="loading").to_numpy()
     variances = dict(tuples(result.select("component", "explained_variance")))
     assert np.allclose(loadings.T @ loadings, np.eye(10))
     assert np.allclose([*variances.values()], [36 * n_stays / (n_stays - 1)] + [0] * 9, atol=1e-3)

@@ -35,10 +35,12 @@ def test_every_setting_gets_the_hits_of_the_stock_classifier(spark, learnable, h
     held_out = learnable.table.fold % 2 == 0
 
     def stock_hits(setting: Setting) -> tuple[int, int]:
-        svc = LinearSVC(regParam=setting.reg_param, standardization=setting.standardized, maxIter=20)
+        strength, scaled = setting
+        svc = LinearSVC(regParam=strength, standardization=scaled, maxIter=20)
         fits = OneVsRest(classifier=svc).fit(train).models
         scores = [learnable.matrix @ fit.coefficients.toArray() + fit.intercept for fit in fits]
-        return held_out.sum(), (np.argmax(scores, axis=0) + 1 == learnable.table.label)[held_out].sum()
+        hits = (np.argmax(scores, axis=0) + 1 == learnable.table.label)[held_out]
+        return len(hits), hits.sum()
 
     found = [(tested.n_rows, tested.n_correct) for tested, _ in search.results.values()]
     assert found == side_by_side(spark, stock_hits, GRID, len(GRID))
@@ -60,7 +62,8 @@ def test_models_tested_in_turns_get_their_own_counts(learnable, monkeypatch):
     models = fit_svms(learnable.vectors, [Setting(100.0, False), Setting(0.1, True)], 2)
     monkeypatch.setattr(linear, "MAX_WEIGHTS", 1)
     for model, tested in zip(models, validate(learnable.vectors, models), strict=True):
-        predicted = (learnable.matrix @ model.weights[:, :-1].T + model.weights[:, -1]).argmax(axis=1)
+        scores = learnable.matrix @ model.weights[:, :-1].T + model.weights[:, -1]
+        predicted = scores.argmax(axis=1)
         cells = np.bincount(4 * (learnable.table.label - 1) + predicted, minlength=16)
         assert tested.matrix.ravel().tolist() == cells.tolist()
 

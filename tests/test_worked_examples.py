@@ -77,7 +77,7 @@ def test_comparing_forecasters(run):
 
 def test_ordinal_agreement(run):
     cases = [(5, 1), (20, 1), (100, 2)]
-    forecasts = [{"forecaster": "a", "stay_days": days, "prediction": guess} for days, guess in cases]
+    forecasts = [{"forecaster": "a", "stay_days": days, "prediction": k} for days, k in cases]
     # The errors are 0, -1 and -2. The nine pairings differ by squares of 10 + 10 + 5 in all.
     expected = ("a", 3, 2, approx(-1), approx(1), approx(1 - (5 / 3) / (25 / 9)))
     assert tuples(run(evaluation.ordinal_agreement, forecasts=forecasts)) == [expected]
@@ -96,7 +96,8 @@ def test_bed_census(run):
 def test_survival_curve(run):
     starts = ["2025-01-01"] * 3 + ["2025-01-08"]
     admissions = [{"hospital_id": 9, **dated(day, "admitted_at")} for day in starts]
-    ends = [{"stay_id": n, "stay_days": 3 * n - 1, **dated("2025-01-11", "received_at")} for n in (1, 2)]
+    today = dated("2025-01-11", "received_at")
+    ends = [{"stay_id": 1, "stay_days": 2, **today}, {"stay_id": 2, "stay_days": 5, **today}]
     # Two stays end on days 2 and 5. One of the open ones has lasted three days and then drops out.
     found = run(followup.stay_survival_curve, admissions=admissions, discharges=ends)
     assert tuples(found) == [(9, 2, 4, 1, approx(3 / 4)), (9, 5, 2, 1, approx(3 / 8))]
@@ -119,11 +120,13 @@ def test_bed_demand(run):
     )
     beds = dict(tuples(found.where("n_inpatients = 3").select("days_ahead", "expected_beds")))
     # One patient has four peers after a day, one has three after six days, and one has none.
-    assert [beds[day] for day in (1, 5, 15, 28)] == approx([1 + 2 / 3, 3 / 4 + 2 / 3, 1 / 2 + 1 / 3, 1 / 4])
+    expected = {1: 1 + 2 / 3, 5: 3 / 4 + 2 / 3, 15: 1 / 2 + 1 / 3, 28: 1 / 4}
+    assert {day: beds[day] for day in expected} == approx(expected)
 
 
 def test_the_stages_of_an_exported_stay(run):
-    texts = {"b": [export_line({0: str(n), 17: "2"}) for n in range(120)], "a": [export_line({0: "NA"})]}
+    readmitted = [export_line({0: str(number), 17: "2"}) for number in range(120)]
+    texts = {"b": readmitted, "a": [export_line({0: "NA"})]}
     lines = [
         {"file_name": name, "line_no": line_no, "line_text": text}
         for name, own in texts.items()
@@ -133,11 +136,12 @@ def test_the_stages_of_an_exported_stay(run):
     cells = {row[:3]: tuple(part for part in row[3:] if part is not None) for row in tuples(result)}
     assert len(cells) == 19 * 100 + 4 * 19 * 5 + 2 * 5
     assert [cells["filtered", place, "id"] for place in (1, 2, 100)] == [(), (0,), (98,)]
-    first = {(stage, column): value for (stage, place, column), value in cells.items() if place == 1}
+    first = {(stage, name): value for (stage, place, name), value in cells.items() if place == 1}
     assert first["imputed", "id"] == (-1000,) and first["imputed", "proc_sec"] == ()
     assert first["bucketed", "barthel"] == first["bucketed", "label"] == (2,)
     assert first["one_hot", "barthel"] == ("2:1", 5) and first["one_hot", "hemoglobin"] == ("", 2)
-    assert first["one_hot", "readmission"] == ("0:1", 2) and first["one_hot", "diag_sec"] == ("B2,C3",)
+    assert first["one_hot", "readmission"] == ("0:1", 2)
+    assert first["one_hot", "diag_sec"] == ("B2,C3",)
     assert first["counted", "diag_sec"] == ("0:1 1:1", 2)
     slots = [6, 9, 14, 18, 21, 22, *range(29, 35)]
     assert first["assembled", "features"] == (" ".join(f"{slot}:1" for slot in slots), 35)
