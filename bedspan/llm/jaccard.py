@@ -7,27 +7,37 @@ with DivideSkip:
 2. A set stays only if enough of its shingles occur in other sets at all.
 3. Two similar sets share one of their rarest shingles. The inverted lists of such shingles that
    begin with the same document make up a cell, so every link lies inside some cell.
-4. A cell is searched in tiles of bounded size. A large one is first searched in overlapping blocks,
-   which ties a big group of near copies together in linear work. Only what is then still outside
-   the cell's largest component is searched against the rest of the cell.
+4. A cell is searched in tiles of bounded size. For components, a large one is first searched in
+   overlapping blocks, which ties a big group of near copies together in linear work. Only what is
+   then still outside the cell's largest component is searched against the rest of the cell.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.llm.columns import identified, once_per_id
 from bedspan.llm.components import star_links
-from bedspan.llm.divide_skip import InvertedIndex
+from bedspan.llm.jaccard_tiles import BOTH, LEFT, RIGHT, list_links, merge_components
 from bedspan.llm.shingles import FINGERPRINT, count_lone_shingles, describe_sets
-from bedspan.llm.workspace import Workspace, stored
+from bedspan.llm.workspace import Workspace
+from bedspan.operators.reuse import stored
 
-# A tile's members are compared if their sides add up to 0: left with right, or all with all.
-_LEFT, _BOTH, _RIGHT = -1, 0, 1
+
+class Pairs(NamedTuple):
+    """A join's whole result, in which equal sets are not paired with each other.
+
+    `members` has each document's `n_shingles` and as `representative_id` the earliest document with
+    its set. `links` has the linked representatives: (doc_id, earlier_id, similarity).
+    """
+
+    members: DataFrame
+    links: DataFrame
 
 
 @dataclass(frozen=True)
@@ -55,17 +65,24 @@ class JaccardJoin:
         their texts stands, the same in every run. Other columns are ignored, and an empty table
         gives no rows.
         """
-        texts = identified(docs).select(F.col("doc_id").cast("long"), "text")
         with Workspace(docs.sparkSession, "jaccard-join") as work:
-            members = work.store(self._members(texts))
-            sets = work.store(_distinct_sets(members))
-            contenders = work.store(self._contenders(texts, sets))
-            shingled = work.store(self._with_shingles(contenders, texts))
-            stars = self._link(shingled, self._cells(shingled, work), work)
+            members, sets, shingled = self._collapse(docs, work)
+            stars = self._connect(shingled, self._cells(shingled, work), work)
             roots = work.store(_with_roots(sets, stars).select(*FINGERPRINT, "root_id"))
-            component = F.coalesce("root_id", "doc_id").alias("component_id")
-            rooted = members.join(roots, FINGERPRINT, "left")
-            return stored(rooted.select("doc_id", "n_shingles", component), "jaccard-components")
+            return stored(_labelled(members, roots, "component_id"), "jaccard-components")
+
+    def pairs(self, docs: DataFrame) -> Pairs:
+        """Every link with its similarity. Odd rows are treated as by `components`.
+
+        A group of n near copies has some n * n / 2 links, so prefer `components` where it will do.
+        """
+        with Workspace(docs.sparkSession, "jaccard-join") as work:
+            members, sets, shingled = self._collapse(docs, work)
+            cells = self._cells(shingled, work)
+            tiles = self._paired_blocks(cells, [(F.col("is_strong"), F.lit(True))], work)
+            links = self._search(tiles, shingled, list_links, "similarity double")
+            members = _labelled(members, sets.select(*FINGERPRINT, "doc_id"), "representative_id")
+            return Pairs(stored(members, "jaccard-members"), stored(links, "jaccard-links"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row, with all its columns, for the earliest document of every component."""
@@ -77,15 +94,22 @@ class JaccardJoin:
         """The threshold as a fraction, so that a similarity right on it is decided exactly."""
         return Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
-    def _members(self, texts: DataFrame) -> DataFrame:
+    def _collapse(self, docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All documents with their fingerprints, the distinct sets, and those worth searching."""
+        texts = identified(docs).select(F.col("doc_id").cast("long"), "text")
         chosen = F.min(F.struct(*FINGERPRINT, "n_shingles")).alias("chosen")
-        described = describe_sets(texts, self.n_words)
-        return described.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*")
+        by_id = describe_sets(texts, self.n_words).groupBy("doc_id")
+        members = work.store(by_id.agg(chosen).select("doc_id", "chosen.*"))
+        copies = members.where("n_shingles > 0").groupBy(*FINGERPRINT, "n_shingles")
+        sets = work.store(copies.agg(F.min("doc_id").alias("doc_id")))
+        contenders = work.store(self._contenders(texts, sets))
+        return members, sets, work.store(self._with_shingles(contenders, texts))
 
     def _contenders(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """The sets that would reach the required overlap if all the others were one."""
         part, whole = self._ratio
-        lone = count_lone_shingles(texts, self.n_words, sets.agg(F.sum("n_shingles")).first()[0] or 0)
+        (n_shingles,) = sets.agg(F.sum("n_shingles")).first()
+        lone = count_lone_shingles(texts, self.n_words, n_shingles or 0)
         n_shared = F.col("n_shingles") - F.coalesce("n_lone", F.lit(0))
         counted = sets.join(lone, "set_key", "left")
         return counted.where(whole * n_shared >= part * F.col("n_shingles")).select(sets.columns)
@@ -115,90 +139,77 @@ class JaccardJoin:
         )
         lists = work.store(
             rare.groupBy("shingle")
-            .agg(F.min("doc_id").alias("cell"), F.expr("count(*) > 1 AND max(is_strong) AS is_open"))
-            .where("is_open")
+            .agg(F.min("doc_id").alias("cell"), F.expr("count(*) > 1 AND max(is_strong) AS open"))
+            .where("open")
             .select("shingle", "cell")
         )
         members = rare.join(lists, "shingle").groupBy("cell", "doc_id", "n_shingles")
         return work.store(members.agg(F.max("is_strong").alias("is_strong")))
 
-    def _link(self, shingled: DataFrame, cells: DataFrame, work: Workspace) -> DataFrame:
+    def _connect(self, shingled: DataFrame, cells: DataFrame, work: Workspace) -> DataFrame:
         """Each linked document with the least document of its component."""
-        ratio = self._ratio
-
-        def search(tiles: DataFrame) -> DataFrame:
-            filled = tiles.join(shingled.select("doc_id", "shingles"), "doc_id")
-            return filled.groupBy("cell", "tile").applyInArrow(
-                lambda tile: _search_tile(tile, *ratio), "doc_id long, earlier_id long"
-            )
-
         sizes = work.store(cells.groupBy("cell").agg(self._n_blocks(F.lit(True)).alias("n_blocks")))
-        stars = star_links(work.store(search(_blocks(cells.join(sizes, "cell"))).distinct()), work)
+        tiles = _overlapping_blocks(cells.join(sizes, "cell"))
+        stars = star_links(work.store(self._search(tiles, shingled, merge_components)), work)
         large = sizes.where("n_blocks > 1")
         if large.count() == 0:
             return stars
         members = work.store(_with_roots(cells.join(large, "cell", "left_semi"), stars))
-        missed = search(self._tiles_across_blocks(members, work))
-        return star_links(work.store(stars.unionByName(missed).distinct()), work)
+        component_sizes = members.groupBy("cell", "root_id").count()
+        cores = component_sizes.groupBy("cell").agg(F.max_by("root_id", "count").alias("core_id"))
+        strong, stray = F.col("is_strong"), F.col("root_id") != F.col("core_id")
+        pairings = [(stray, strong), (stray & strong, ~stray & ~strong)]
+        tiles = self._paired_blocks(members.join(work.store(cores), "cell"), pairings, work)
+        missed = self._search(tiles, shingled, merge_components)
+        return star_links(work.store(stars.unionByName(missed)), work)
 
     def _n_blocks(self, counted: Column) -> Column:
         by_docs = F.count_if(counted) / self.block_docs
         by_shingles = F.sum(F.when(counted, F.col("n_shingles"))) / self.block_shingles
         return F.ceil(F.greatest(by_docs, by_shingles))
 
-    def _tiles_across_blocks(self, members: DataFrame, work: Workspace) -> DataFrame:
-        """Tiles that cover each pair with a strong member and one outside the largest component."""
-        component_sizes = members.groupBy("cell", "root_id").count()
-        cores = component_sizes.groupBy("cell").agg(F.max_by("root_id", "count").alias("core_id"))
-        strong, stray = F.col("is_strong"), F.col("root_id") != F.col("core_id")
-        pairings = [(stray, strong), (stray & strong, ~stray & ~strong)]
+    def _paired_blocks(
+        self, cells: DataFrame, pairings: Sequence[tuple[Column, Column]], work: Workspace
+    ) -> DataFrame:
+        """Per cell and pair of conditions, tiles that join all blocks of the one and the other."""
         roles = [
             F.when(holds, F.struct(F.lit(number).alias("pairing"), F.lit(side).alias("side")))
             for number, sides in enumerate(pairings)
-            for side, holds in zip((_LEFT, _RIGHT), sides)
+            for side, holds in zip((LEFT, RIGHT), sides)
         ]
-        sided = members.join(work.store(cores), "cell").select(
-            *members.columns, F.inline(F.array_compact(F.array(*roles)))
-        )
-        is_left = F.col("side") == _LEFT
+        sided = cells.select("*", F.inline(F.array_compact(F.array(*roles))))
+        is_left = F.col("side") == LEFT
         shapes = sided.groupBy("cell", "pairing").agg(
             self._n_blocks(is_left).alias("n_left"), self._n_blocks(~is_left).alias("n_right")
         )
-        shapes = work.store(shapes.where("n_left > 0 AND n_right > 0"))
-        own = F.pmod(F.xxhash64("doc_id"), F.when(is_left, shapes.n_left).otherwise(shapes.n_right))
-        n_other = F.when(is_left, shapes.n_right).otherwise(shapes.n_left)
-        other = F.explode(F.sequence(F.lit(0), n_other - 1))
-        tile = F.when(is_left, F.array("pairing", own, "other"))
-        tile = tile.otherwise(F.array("pairing", "other", own))
-        placed = sided.join(shapes, ["cell", "pairing"]).withColumn("other", other)
-        return placed.select("cell", tile.alias("tile"), "side", "doc_id", "root_id")
-
-
-def _search_tile(tile: pa.Table, part: int, whole: int) -> pa.Table:
-    """Links between the components in a tile. No set is compared with its own component."""
-    tile = tile.sort_by([("side", "ascending"), ("doc_id", "ascending")])
-    index = InvertedIndex(tile["shingles"].to_numpy())
-    sides, given_roots = tile["side"].to_numpy(), tile["root_id"].to_numpy()
-    roots = given_roots.copy()
-    for query in range(1, len(tile)):
-        needed = -(-part * (index.sizes[:query] + index.sizes[query]) // (part + whole))
-        reachable = np.minimum(index.n_shared[:query], index.n_shared[query]) >= needed
-        is_open = reachable & (sides[:query] + sides[query] == 0)
-        wanted = np.flatnonzero(is_open & (roots[:query] != roots[query])).tolist()
-        if not wanted:
-            continue
-        for match, overlap in index.search(query, int(needed[wanted].min()), wanted):
-            if overlap >= needed[match]:
-                earlier, later = sorted((roots[match], roots[query]))
-                roots[roots == later] = earlier
-                wanted[:] = np.flatnonzero(is_open & (roots[:query] != earlier)).tolist()
-    moved = roots != given_roots
-    return pa.table({"doc_id": given_roots[moved], "earlier_id": roots[moved]})
-
-
-def _distinct_sets(members: DataFrame) -> DataFrame:
-    copies = members.where("n_shingles > 0").groupBy(*FINGERPRINT, "n_shingles")
-    return copies.agg(F.min("doc_id").alias("doc_id"))
+        placed = sided.join(work.store(shapes.where("n_left * n_right > 0")), ["cell", "pairing"])
+
+        def by_side(if_left: Column, if_right: Column) -> Column:
+            return F.when(is_left, if_left).otherwise(if_right)
+
+        n_left, n_right = F.col("n_left"), F.col("n_right")
+        own = F.pmod(F.xxhash64("doc_id"), by_side(n_left, n_right))
+        other = F.explode(F.sequence(F.lit(0), by_side(n_right, n_left) - 1))
+        tile = by_side(F.array("pairing", own, "other"), F.array("pairing", "other", own))
+        return placed.withColumn("other", other).select(*cells.columns, "side", tile.alias("tile"))
+
+    def _search(
+        self,
+        tiles: DataFrame,
+        shingled: DataFrame,
+        search: Callable[[pa.Table, int, int], pa.Table],
+        *more_columns: str,
+    ) -> DataFrame:
+        """The distinct rows (doc_id, earlier_id) that `search` finds in the tiles."""
+        ratio, schema = self._ratio, ", ".join(["doc_id long, earlier_id long", *more_columns])
+        filled = tiles.join(shingled.select("doc_id", "shingles"), "doc_id").groupBy("cell", "tile")
+        return filled.applyInArrow(lambda tile: search(tile, *ratio), schema).distinct()
+
+
+def _labelled(members: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """The members with the label of their fingerprint as `name`, or else their own id."""
+    joined = members.join(labels.toDF(*FINGERPRINT, name), FINGERPRINT, "left")
+    return joined.select("doc_id", "n_shingles", F.coalesce(name, "doc_id").alias(name))
 
 
 def _with_roots(docs: DataFrame, stars: DataFrame) -> DataFrame:
@@ -206,13 +217,13 @@ def _with_roots(docs: DataFrame, stars: DataFrame) -> DataFrame:
     return docs.join(stars, "doc_id", "left").select(*docs.columns, root)
 
 
-def _blocks(cells: DataFrame) -> DataFrame:
-    """Tiles that hold each member in two random blocks of its cell, so that blocks overlap."""
+def _overlapping_blocks(cells: DataFrame) -> DataFrame:
+    """Tiles that hold each member in two random blocks of its cell."""
     draws = [F.pmod(F.xxhash64("cell", "doc_id", F.lit(draw)), "n_blocks") for draw in range(2)]
     return cells.select(
         "cell",
         F.explode(F.array_distinct(F.array(*draws))).alias("tile"),
-        F.lit(_BOTH).alias("side"),
+        F.lit(BOTH).alias("side"),
         "doc_id",
         F.col("doc_id").alias("root_id"),
     )

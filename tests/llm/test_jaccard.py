@@ -15,6 +15,7 @@ from bedspan.llm.jaccard import JaccardJoin
 from bedspan.llm.workspace import Workspace
 from bedspan.operators.small import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing
+from tests.support import tuples
 
 
 def shingles(text: str | None, n_words: int) -> set[tuple]:
@@ -93,15 +94,30 @@ def test_cells_far_larger_than_a_block_lose_no_link(spark):
     assert joined(JaccardJoin(block_docs=4), documents(spark, rows)) == all_pairs(rows)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows = families(3, 6, 40)
+    sets = {doc_id: frozenset(shingles(text, 5)) for doc_id, text in sorted(rows)}
+    earliest = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
+    expected = [
+        (later, earlier, len(sets[later] & sets[earlier]) / len(sets[later] | sets[earlier]))
+        for earlier, later in combinations(sorted(earliest.values()), 2)
+    ]
+    members, links = JaccardJoin(block_docs=8).pairs(documents(spark, rows))
+    assert tuples(links) == sorted(link for link in expected if link[2] >= 0.8)
+    assert tuples(members) == [(key, len(own), earliest.get(own, key)) for key, own in sets.items()]
+
+
 def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     words = [f"w{number}" for number in range(120_000)]
-    texts = [words[:14], words[:12], words[20:34], words[20:31], words, words[:90_000], words[5000:]]
+    texts = [words[:14], words[:12], words[20:34], words[20:31]]
+    texts += [words, words[:90_000], words[5000:]]
     found = joined(JaccardJoin(), documents(spark, enumerate(map(" ".join, texts))))
     assert [root for _, (_, root) in sorted(found.items())] == [0, 0, 2, 3, 4, 5, 4]
 
 
 def test_deduplicating_keeps_one_whole_row_per_component(spark):
-    rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (None, "c"), (5, None), (6, None), (7, "x"), (7, "y")]
+    rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (None, "c"), (5, None), (6, None)]
+    rows += [(7, "x"), (7, "y")]
     docs = with_clashing(documents(spark, rows), "component_id", "n_shingles", "place")
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
@@ -117,5 +133,5 @@ def test_a_long_shuffled_chain_becomes_one_star(spark):
     nodes = random.Random(1).sample(range(1000), 40)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(2001, 2000)]
     with Workspace(spark, "chain") as work:
-        stars = star_links(small_table(spark, links, "doc_id long, earlier_id long"), work).collect()
-    assert sorted(map(tuple, stars)) == [(n, min(nodes)) for n in sorted(nodes)[1:]] + [(2001, 2000)]
+        stars = tuples(star_links(small_table(spark, links, "doc_id long, earlier_id long"), work))
+    assert stars == [(node, min(nodes)) for node in sorted(nodes)[1:]] + [(2001, 2000)]
