@@ -8,29 +8,20 @@ for this. The benchmark goes to the tasks in blocks of bounded size, one pass fo
 import math
 from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bedspan.llm.batches import distinct, list_array, owners_of, ranges, text_udf
+from bedspan.llm.batches import text_udf
 from bedspan.llm.columns import identified
-from bedspan.llm.suffix_array import END, SuffixArray
-from bedspan.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from bedspan.llm.workspace import Workspace, stored
+from bedspan.llm.verbatim import FINDINGS, search_shard
+from bedspan.llm.words import NOT_ALPHANUMERIC, split_words
+from bedspan.llm.workspace import Workspace
+from bedspan.operators.reuse import stored
 
 MAX_BLOCK_BYTES = 64 << 20
 
-_MATCH_FIELDS = ["start", "length", "item_id", "item_start"]
-_FINDINGS = (
-    "n_words long, item_ids array<string>,"
-    " matches array<struct<start: long, length: long, item_id: string, item_start: long>>"
-)
-_ABSENT = -1
-
 
 def find_benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, min_words: int = 10, block_bytes: int = 8 << 20
@@ -55,9 +46,8 @@ def find_benchmark_matches(
         raise ValueError("min_words must be positive")
     texts = identified(docs).select("doc_id", "text")
     with Workspace(docs.sparkSession, "benchmark-search") as work:
-        passes = [
-            _search_corpus(texts, block, min_words, work) for block in _blocks(benchmark, block_bytes)
-        ]
+        blocks = _blocks(benchmark, block_bytes)
+        passes = [_search_corpus(texts, block, min_words, work) for block in blocks]
         merged = (
             reduce(DataFrame.unionByName, passes)
             .groupBy("doc_id", "text_hash", "n_words")
@@ -84,14 +74,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 10) ->
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items in one or more blocks of about `block_bytes`, each measured beforehand."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    items = benchmark.selectExpr("string(item_id)", "text").dropna(subset="text").distinct()
     size = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))).alias("size")
     n_blocks = max(1, math.ceil((items.agg(size).first()[0] or 0) / block_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     if items.groupBy(block).agg(size).where(F.col("size") > MAX_BLOCK_BYTES).count():
         raise ValueError(f"a block of benchmark items holds more than {MAX_BLOCK_BYTES} bytes")
     for number in range(n_blocks):
-        yield items.where(block == number).toArrow().sort_by([(c, "ascending") for c in items.columns])
+        by_id = [(name, "ascending") for name in items.columns]
+        yield items.where(block == number).toArrow().sort_by(by_id)
 
 
 def _search_corpus(texts: DataFrame, block: pa.Table, min_words: int, work: Workspace) -> DataFrame:
@@ -100,9 +91,9 @@ def _search_corpus(texts: DataFrame, block: pa.Table, min_words: int, work: Work
     def prepare():
         item_ids, item_texts = (column.combine_chunks() for column in shared.value.columns)
         items = split_words(item_texts, NOT_ALPHANUMERIC)
-        return lambda shard: _search_shard(shard, items, item_ids, min_words)
+        return lambda shard: search_shard(shard, items, item_ids, min_words)
 
-    findings = text_udf(prepare, _FINDINGS)("text").alias("findings")
+    findings = text_udf(prepare, FINDINGS)("text").alias("findings")
     found = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), findings)
     found = work.store(found.select("doc_id", "text_hash", "findings.*"))
     shared.unpersist()
@@ -117,102 +108,3 @@ def _covered(matches: Column) -> Column:
         return F.array(end, state[1] + end - F.greatest(state[0], match["start"]))
 
     return F.aggregate(matches, F.array(F.lit(0), F.lit(0)).cast("array<long>"), step)[1]
-
-
-class _Ranges(NamedTuple):
-    """Benchmark suffixes, and for each the range of the suffix array that starts like it."""
-
-    suffixes: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    def where(self, chosen: np.ndarray) -> "_Ranges":
-        return _Ranges(*(column[chosen] for column in self))
-
-
-def _closed(words: Words, symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts with `end` after each text, and the offsets of the texts."""
-    return np.insert(symbols, words.offsets[1:], end), words.offsets + np.arange(len(words.offsets))
-
-
-def _search_shard(texts: pa.Array, items: Words, item_ids: pa.Array, min_words: int) -> pa.Array:
-    words = split_words(texts, NOT_ALPHANUMERIC)
-    symbols, doc_offsets = _closed(words, words.codes + 1, END)
-    in_shard = pc.add(pc.index_in(items.vocabulary, words.vocabulary), 1).fill_null(_ABSENT)
-    patterns, item_offsets = _closed(items, in_shard.to_numpy()[items.codes], _ABSENT)
-    item_lengths, item_of, doc_of = np.diff(items.offsets), *map(owners_of, (item_offsets, doc_offsets))
-    index = SuffixArray(symbols, int(item_lengths.max(initial=0)) + 1)
-
-    lengths, sources = np.zeros((2, len(symbols)), np.int64)
-    pairs = [np.zeros(0, np.int64)]
-    for length, found, is_new in _matching_ranges(index, patterns, item_lengths.clip(1, min_words)[item_of]):
-        # Suffixes that share a passage share its range, which is then walked only once.
-        low, first, which = np.unique(found.low, return_index=True, return_inverse=True)
-        sizes = found.high[first] - low
-        positions = index.positions[ranges(low, sizes)]
-        lengths[positions], sources[positions] = length, found.suffixes[first].repeat(sizes)
-        if is_new.any():
-            docs = np.arange(len(low)).repeat(sizes), doc_of[positions]
-            pairs.append(_join(docs, (which[is_new], item_of[found.suffixes[is_new]])))
-
-    starts = np.flatnonzero(lengths)
-    ends = starts + lengths[starts]
-    starts = starts[ends > np.maximum.accumulate(np.append(0, ends))[:-1]]
-    source_items = item_of[sources[starts]]
-    fields = [
-        starts - doc_offsets[doc_of[starts]],
-        lengths[starts],
-        item_ids.take(source_items),
-        sources[starts] - item_offsets[source_items],
-    ]
-    pair_docs, pair_items = _unpack(distinct(np.concatenate(pairs)))
-    is_named = item_ids.is_valid().to_numpy(zero_copy_only=False)[pair_items]
-    pair_offsets = np.searchsorted(pair_docs[is_named], np.arange(len(doc_offsets)))
-    columns = {
-        "n_words": np.diff(words.offsets),
-        "item_ids": list_array(pair_offsets, item_ids.take(pair_items[is_named])),
-        "matches": list_array(
-            np.searchsorted(starts, doc_offsets), pa.StructArray.from_arrays(fields, _MATCH_FIELDS)
-        ),
-    }
-    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-
-def _matching_ranges(
-    index: SuffixArray, patterns: np.ndarray, required: np.ndarray
-) -> Iterator[tuple[int, _Ranges, np.ndarray]]:
-    """Follow every suffix of `patterns` word by word for as long as the shard continues it.
-
-    Yields, for each length, the suffixes that match that far and have reached their `required`
-    length, and which of them have only just done so.
-    """
-    suffixes = np.flatnonzero(patterns != _ABSENT)
-    alive = _Ranges(suffixes, np.zeros_like(suffixes), np.full_like(suffixes, len(index.positions)))
-    length = 0
-    while len(alive.suffixes):
-        sizes_before = alive.high - alive.low
-        low, high = index.narrow(alive.low, alive.high, length, patterns[alive.suffixes + length])
-        # A suffix that only ever occurs behind its predecessor can add nothing to that one's matches.
-        is_tail = np.diff(alive.suffixes, prepend=-2) == 1
-        is_tail &= (sizes_before == np.roll(high - low, 1)) & (required[alive.suffixes] <= length)
-        alive = _Ranges(alive.suffixes, low, high).where((low < high) & ~is_tail)
-        length += 1
-        found = alive.where(required[alive.suffixes] <= length)
-        if len(found.suffixes):
-            yield length, found, required[found.suffixes] == length
-
-
-def _pack(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return high << 32 | low
-
-
-def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return packed >> 32, packed & 0xFFFFFFFF
-
-
-def _join(docs: tuple[np.ndarray, np.ndarray], items: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Packed pairs (document, item) from pairs (range, document) and (range, item)."""
-    doc_ranges, doc_numbers = _unpack(distinct(_pack(*docs)))
-    item_ranges, item_numbers = _unpack(distinct(_pack(*items)))
-    starts, ends = (np.searchsorted(doc_ranges, item_ranges, side) for side in ("left", "right"))
-    return _pack(doc_numbers[ranges(starts, ends - starts)], item_numbers.repeat(ends - starts))

@@ -40,10 +40,11 @@ class DimensionScan:
 
     @classmethod
     def draw(cls, n_dims: int, block_dims: int, significance: float, seed: int) -> "DimensionScan":
-        """A scan in which one test wrongly abandons a candidate with chance `significance` at most."""
+        """A scan whose tests each abandon a true match with chance `significance` at most."""
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((n_dims, n_dims)))
         inner_ends = range(block_dims, n_dims, block_dims)
-        shares = [_beta_quantile(end / 2, (n_dims - end) / 2, 1 - significance) for end in inner_ends]
+        halves = [(end / 2, (n_dims - end) / 2) for end in inner_ends]
+        shares = [_beta_quantile(*shape, 1 - significance) for shape in halves]
         return cls(rotation.astype(np.float32), (*inner_ends, n_dims), (*shares, 1.0))
 
     def nearest(
@@ -80,14 +81,16 @@ class DimensionScan:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that pass the test after every block. An abandoned pair is not read again."""
         first_queries, first = query_blocks[0], blocks[0]
-        partial = np.add.outer(_squares(first_queries), _squares(first)) - 2 * first_queries @ first.T
+        partial = np.add.outer(_squares(first_queries), _squares(first))
+        partial -= 2 * first_queries @ first.T
+        # No two directions lie further apart than 4, so beyond that there is nothing to test.
         radii = np.where(radii > 4, np.inf, radii)
         rows, columns = np.nonzero(partial <= radii * self.critical_shares[0])
         partial, radii = partial[rows, columns], radii[rows, columns]
         for queries, block, share in list(zip(query_blocks, blocks, self.critical_shares))[1:]:
             partial += _squares(queries.take(rows, axis=0) - block.take(columns, axis=0))
             alive = np.flatnonzero(partial <= radii * share)
-            rows, columns, partial, radii = rows[alive], columns[alive], partial[alive], radii[alive]
+            rows, columns, partial, radii = (own[alive] for own in (rows, columns, partial, radii))
         return rows, columns
 
     def _column_blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
@@ -99,7 +102,9 @@ def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 
 
-def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray):
+def _products(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """Inner products summed in the order of the dimensions, so that equal vectors tie exactly."""
     sums = np.zeros(len(rows))
     for left_values, right_values in zip(left.T, right.T):

@@ -149,7 +149,8 @@ def _word_grams(vocabulary: pa.Array) -> Iterator[_Grams]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         for lang in batch["lang"].unique():
-            words = split_words(batch["text"].filter(pc.equal(batch["lang"], lang)), NOT_ALPHANUMERIC)
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            words = split_words(texts, NOT_ALPHANUMERIC)
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
             for grams in _word_grams(words.vocabulary):
                 coded = pa.array(grams.hashes).dictionary_encode()

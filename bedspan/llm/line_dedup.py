@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from bedspan.llm.columns import identified, let, with_fields
 from bedspan.llm.words import WHITE_SPACE
-from bedspan.llm.workspace import Workspace, stored
+from bedspan.llm.workspace import Workspace
+from bedspan.operators.reuse import stored
 
 # Lines are ordered by these. The hash of the text only tells apart rows that share a doc_id.
 _PLACE = ["doc_id", "text_hash", "line_no"]
@@ -108,7 +109,8 @@ def _with_line_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     """Rows (place, line) for the line numbers listed per document."""
 
     def pick(lines: Column) -> Column:
-        return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
+        texts = F.transform("line_nos", lambda number: lines[number])
+        return F.arrays_zip(F.col("line_nos").alias("line_no"), texts.alias("line"))
 
     listed = _join_line_numbers(docs.select("doc_id", "text"), suspects, "inner")
     picked = listed.withColumn("text_hash", F.xxhash64("text")).select(
@@ -132,22 +134,23 @@ def _later_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     earlier = lines.toDF("earlier_place", "earlier_line")
     head, tail = F.col("untouched.head"), F.col("untouched.tail")
-    ends, middles = zip(
-        *(
-            (
-                F.struct(F.left(line, head), F.right(line, tail)),
-                F.substr(line, head + 1, F.length(line) - head - tail),
-            )
-            for line in ("line", "earlier_line")
-        )
-    )
-    is_near = (ends[0] == ends[1]) & (F.levenshtein(*middles, max_edits) >= 0)
-    return pairs.join(lines, "place").join(earlier, "earlier_place").where(is_near).select("place.*")
+
+    def ends(line: str) -> Column:
+        return F.struct(F.left(line, head), F.right(line, tail))
+
+    def middle(line: str) -> Column:
+        return F.substr(line, head + 1, F.length(line) - head - tail)
+
+    # Equal ends add nothing to the distance, and `levenshtein` would take quadratic time over them.
+    is_near = F.levenshtein(middle("line"), middle("earlier_line"), max_edits) >= 0
+    is_near &= ends("line") == ends("earlier_line")
+    with_texts = pairs.join(lines, "place").join(earlier, "earlier_place")
+    return with_texts.where(is_near).select("place.*")
 
 
 def _neighbourhood(lines: DataFrame, n_gaps: int) -> DataFrame:
     """Each line's keys, with the characters before the first gap and after the last one."""
-    variants = lines.select("place", F.col("line").alias("variant"), F.array(F.lit(0)).alias("gaps"))
+    variants = lines.selectExpr("place", "line AS variant", "array(0) AS gaps")
     for _ in range(n_gaps - 1):
         variants = _with_one_more_gap(variants)
     variants = variants.withColumn("length", F.length("variant"))

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bedspan.llm.batches import list_array, offsets_of
 from bedspan.llm.dimension_scan import DimensionScan, directions
-from bedspan.llm.workspace import Workspace, stored
+from bedspan.llm.workspace import Workspace
+from bedspan.operators.reuse import stored
 from bedspan.operators.skew import top_per_group
 from bedspan.operators.small import fetch, small_table
 
@@ -72,12 +73,14 @@ class NeighbourSearch:
             centroids, n_probes = self._fit(usable.where(fitting), n_rows)
             members = work.store(_file_under_centroids(usable.where(fitting), centroids))
             sizes = _list_sizes(members, len(centroids))
-            routed = work.store(self._route(_usable(queries).where(fitting), centroids, sizes, n_probes))
+            queries = _usable(queries).where(fitting)
+            routed = work.store(self._route(queries, centroids, sizes, n_probes))
             scan = DimensionScan.draw(n_dims, self.block_dims, self.significance, self.seed)
 
             def matches(asking: DataFrame, lists: str) -> DataFrame:
-                probes = asking.select("query_id", "query", "bar", F.explode(lists).alias("list_no"))
-                demand = _list_sizes(routed.select(F.explode(lists).alias("list_no")), len(sizes))
+                list_no = F.explode(lists).alias("list_no")
+                probes = asking.select("query_id", "query", "bar", list_no)
+                demand = _list_sizes(routed.select(list_no), len(sizes))
                 return self._scan_tiles(scan, members, sizes, probes, demand)
 
             no_bar = F.lit(-math.inf)
@@ -107,7 +110,7 @@ class NeighbourSearch:
         return centroids, self._probes_needed(sample, centroids)
 
     def _probes_needed(self, sample: np.ndarray, centroids: np.ndarray) -> int:
-        """Neighbours lie further apart in a sample than in the whole, so this errs on the safe side."""
+        """Neighbours lie further apart in a sample than in the whole, so this errs upwards."""
         k = min(self.k, len(sample) - 1)
         if self.target_recall >= 1 or k == 0:
             return len(centroids)
@@ -123,7 +126,7 @@ class NeighbourSearch:
     def _route(
         self, queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, n_probes: int
     ) -> DataFrame:
-        """Each query with its `close` lists, which hold over `k` vectors, and its `further` ones."""
+        """Each query with its `close` lists, of over `k` vectors, and its `further` ones."""
         shared, k = queries.sparkSession.sparkContext.broadcast(centroids), self.k
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,13 +157,14 @@ class NeighbourSearch:
         probes: DataFrame,
         demand: np.ndarray,
     ) -> DataFrame:
-        """Cut each list into parts and its queries into crowds, and scan every part for every crowd."""
+        """Cut each list into parts and its queries into crowds; scan each part for each crowd."""
         spark = members.sparkSession
         shared, k = spark.sparkContext.broadcast(vars(scan)), self.k
         n_parts, n_crowds = -(-sizes // self.tile_rows), -(-demand // self.tile_queries)
         in_use = np.flatnonzero(n_parts * n_crowds)
         shapes = np.column_stack([in_use, n_parts[in_use], n_crowds[in_use]]).tolist()
-        shapes = F.broadcast(small_table(spark, shapes, "list_no long, n_parts long, n_crowds long"))
+        columns = "list_no long, n_parts long, n_crowds long"
+        shapes = F.broadcast(small_table(spark, shapes, columns))
 
         def one_of(count: str, key: str) -> Column:
             return F.pmod(F.xxhash64(key), count)
@@ -168,7 +172,7 @@ class NeighbourSearch:
         def each_of(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-        def by_tile(rows: DataFrame, part: Column, crowd: Column):
+        def by_tile(rows: DataFrame, part: Column, crowd: Column) -> GroupedData:
             tiled = rows.join(shapes, "list_no")
             tiled = tiled.select(*rows.columns, part.alias("part"), crowd.alias("crowd"))
             return tiled.groupBy("list_no", "part", "crowd")

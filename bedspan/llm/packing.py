@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bedspan.llm.batches import list_array, offsets_of, ranges, text_udf
 from bedspan.llm.columns import identified
 from bedspan.llm.tokenizer import ship_tokenizer
-from bedspan.llm.workspace import stored
+from bedspan.operators.reuse import stored
 
 ID_TYPE = np.dtype("<u4")
 
@@ -87,7 +87,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> Da
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `length`, its `ids` in a row, and the `pieces` they come from."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    length = F.sum("length").alias("length")
+    gathered = packed.groupBy("sequence_id").agg(length, parts.alias("parts"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     origins = F.transform("parts", lambda part: part.dropFields("ids"))
     return gathered.select("sequence_id", "length", joined.alias("ids"), origins.alias("pieces"))

@@ -112,7 +112,9 @@ def iban(text: str, start: int, end: int, floor: int) -> Attempt:
 def account(text: str, start: int, end: int, floor: int) -> Attempt:
     """6 to 20 digits right after a word for an account."""
     found = _after_cue(text, start, end, _SPACED_DIGITS)
-    return Attempt(*found.span(), 6 <= len(_digits(found[0])) <= 20) if found else Attempt(start, end)
+    if not found:
+        return Attempt(start, end)
+    return Attempt(*found.span(), 6 <= len(_digits(found[0])) <= 20)
 
 
 def social_security(text: str, start: int, end: int, floor: int) -> Attempt:

@@ -44,7 +44,8 @@ class ViewModel:
     def log_odds(self, view: Column) -> Column:
         def total(sets: pa.Array) -> pa.Array:
             owners, places = _look_up(sets, self.features)
-            return pa.array(np.bincount(owners, np.take(self.weights, places), len(sets)) + self.bias)
+            sums = np.bincount(owners, np.take(self.weights, places), len(sets))
+            return pa.array(sums + self.bias)
 
         return F.arrow_udf(total, "double")(view)
 
@@ -130,7 +131,9 @@ class CoTraining:
             unlabelled = seen.join(seeds, "doc_id", "left_anti")
             return self._co_train(labelled, unlabelled, work)
 
-    def _co_train(self, labelled: DataFrame, unlabelled: DataFrame, work: Workspace) -> QualityModel:
+    def _co_train(
+        self, labelled: DataFrame, unlabelled: DataFrame, work: Workspace
+    ) -> QualityModel:
         counts = dict(fetch(labelled.groupBy("label").count(), 2, "classes"))
         prior = math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
         taught, held_out = labelled.where("NOT is_held_out"), labelled.where("is_held_out")
@@ -144,7 +147,8 @@ class CoTraining:
 
         def learn_both(pseudo_labelled: DataFrame | None = None) -> dict[str, ViewModel]:
             learn_one = partial(learn, pseudo_labelled=pseudo_labelled)
-            return dict(zip(VIEWS, side_by_side(labelled.sparkSession, learn_one, VIEWS, len(VIEWS))))
+            models = side_by_side(labelled.sparkSession, learn_one, VIEWS, len(VIEWS))
+            return dict(zip(VIEWS, models))
 
         models, exchanged = learn_both(), []
         for exchange in range(1, self.n_exchanges + 1):
@@ -197,7 +201,7 @@ def _look_up(sets: pa.Array, features: Sequence[int]) -> tuple[np.ndarray, np.nd
 
 
 def _fit_view(examples: DataFrame, view: str, n_features: int) -> ViewModel | None:
-    """A sparse logistic regression on the features of greatest chi-square; none without contrast."""
+    """A sparse logistic regression on the features of greatest chi-square, if any tell."""
     n, n_good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     excess = F.col("n_good") - F.col("n") * (n_good / max(n, 1))
     telling = (
@@ -208,7 +212,7 @@ def _fit_view(examples: DataFrame, view: str, n_features: int) -> ViewModel | No
         .orderBy(F.desc(excess * excess / F.col("n") / (n - F.col("n"))), "feature")
         .limit(n_features)
     )
-    features = tuple(feature for (feature,) in fetch(telling.select("feature"), n_features, "features"))
+    features = tuple(feature for feature, *_ in fetch(telling, n_features, "features"))
     if not features:
         return None
     present = F.filter(view, lambda feature: feature.isin(*features)).cast("array<string>")

@@ -38,13 +38,13 @@ _CHARACTER_CLASSES = {
     "outcry": "!?",
     "symbol": "#$%&*+/<=>@[\\]^_`{|}~",
 }
-# A measure becomes one feature for every step that it exceeds, so a linear model can set thresholds.
+# A measure gives a feature for every step that it exceeds, so a linear model can set thresholds.
 _SHARE_STEPS = np.array([0.001, 0.003, 0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.4, 0.6, 0.8])
 _SIZE_STEPS = 4.0 ** np.arange(1, 13)
 
 
 def views_of(text: Column, metadata: Sequence[Column]) -> Column:
-    """A struct with the features of both views. Null text counts as empty; null metadata is a value."""
+    """A struct of both views. A null text counts as empty, and null metadata as a value."""
     measured = text_udf(lambda: _measure, "text array<int>, page array<int>")(text)
     origins = [F.hash(F.lit(number), column) for number, column in enumerate(metadata)]
     known = F.array(*origins).cast("array<int>")
@@ -59,7 +59,8 @@ def _text_features(texts: pa.Array) -> pa.Array:
     words = split_words(texts, NOT_ALPHANUMERIC)
     owners, n_words = owners_of(words.offsets), np.diff(words.offsets)
     in_text = owners * len(words.vocabulary) + words.codes
-    pairs = distinct(in_text * len(words.vocabulary) + np.roll(words.codes, 1) * ~run_starts(owners))
+    previous = np.where(run_starts(owners), 0, np.roll(words.codes, 1))
+    pairs = distinct(in_text * len(words.vocabulary) + previous)
     n_pairs = np.bincount(pairs // max(1, len(words.vocabulary)) ** 2, minlength=len(texts))
     repeats = [n_words - run_sums(run_starts(in_text), words.offsets), n_words - n_pairs]
     levels = [np.searchsorted(_SHARE_STEPS, count / np.maximum(n_words, 1)) for count in repeats]
@@ -75,14 +76,16 @@ def _hashed(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _page_features(texts: pa.Array) -> pa.Array:
     data, offsets = utf8_bytes(texts)
-    histograms = np.array([np.bincount(own, minlength=256) for own in np.split(data, offsets[1:-1])])
+    by_text = np.split(data, offsets[1:-1])
+    histograms = np.array([np.bincount(own, minlength=256) for own in by_text])
     counts = {
         name: histograms[:, list(chars.encode())].sum(axis=1)
         for name, chars in _CHARACTER_CLASSES.items()
     }
     size = np.diff(offsets)
-    levels = [np.searchsorted(_SHARE_STEPS, count / np.maximum(size, 1)) for count in counts.values()]
-    levels += [np.searchsorted(_SIZE_STEPS, value) for value in (size, size / (counts["line end"] + 1))]
+    line_size = size / (counts["line end"] + 1)
+    levels = [np.searchsorted(_SHARE_STEPS, n / np.maximum(size, 1)) for n in counts.values()]
+    levels += [np.searchsorted(_SIZE_STEPS, value) for value in (size, line_size)]
     return _feature_sets(len(texts), _steps(levels))
 
 
@@ -96,4 +99,5 @@ def _steps(levels: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _feature_sets(n_texts: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
     packed = distinct(np.concatenate([texts << 32 | features for texts, features in pairs]))
-    return list_array(np.searchsorted(packed, np.arange(n_texts + 1) << 32), packed.astype(np.int32))
+    offsets = np.searchsorted(packed, np.arange(n_texts + 1) << 32)
+    return list_array(offsets, packed.astype(np.int32))

@@ -71,15 +71,14 @@ class ShardTree:
             if shard.weight > 0:
                 regions[shard.region][shard.rack][number] = float(shard.weight)
 
-        def descend(hashed: Column) -> Column:
-            region = _longest_straw(F.expr(_children_sql(regions)), hashed)
-            return let(region, lambda top: within(top, F.xxhash64(hashed, top["name"])))
+        def descend(children: Column, hashed: Column, n_levels: int) -> Column:
+            def go_on(child: Column) -> Column:
+                return descend(child["children"], F.xxhash64(hashed, child["name"]), n_levels - 1)
 
-        def within(region: Column, hashed: Column) -> Column:
-            rack = _longest_straw(region["children"], hashed)
-            return let(rack, lambda at: _longest_straw(at["children"], F.xxhash64(hashed, at["name"])))
+            winner = _longest_straw(children, hashed)
+            return let(winner, go_on) if n_levels > 1 else winner["name"]
 
-        return let(F.xxhash64(key), descend)["name"]
+        return let(F.xxhash64(key), lambda own: descend(F.expr(_children_sql(regions)), own, 3))
 
 
 def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
@@ -109,7 +108,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, tree: ShardTree, folder: str) -> None:
-    """Write Parquet files under `shard=<n>` in a new folder, each file in the order of its slots."""
+    """Write Parquet files under `shard=<n>` in a new folder, each in the order of its slots."""
     ordered = assign_shards(docs, tree).sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -54,7 +54,8 @@ def describe_sets(texts: DataFrame, n_words: int, with_shingles: bool = False) -
             yield pa.record_batch(columns)
 
     schema = "doc_id long, set_key long, set_check long, n_shingles long"
-    return texts.mapInArrow(describe, f"{schema}, shingles array<long>" if with_shingles else schema)
+    schema += ", shingles array<long>" if with_shingles else ""
+    return texts.mapInArrow(describe, schema)
 
 
 def count_lone_shingles(texts: DataFrame, n_words: int, n_shingles: int) -> DataFrame:

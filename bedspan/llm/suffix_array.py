@@ -22,7 +22,7 @@ class SuffixArray:
     def narrow(
         self, low: np.ndarray, high: np.ndarray, matched: int, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Of each range of suffixes that agree on `matched` symbols, the part that goes on as wanted."""
+        """Of each range of suffixes that agree on `matched` symbols, those going on as wanted."""
         low = self._first_at_least(low, high, matched, wanted)
         return low, self._first_at_least(low, high, matched, wanted + 1)
 
@@ -40,7 +40,7 @@ class SuffixArray:
 
 
 def _sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Prefix doubling: suffixes tied on h symbols are ordered by the ranks of those h further on."""
+    """Prefix doubling: suffixes tied on h symbols go by the ranks of those h further on."""
     n = len(symbols)
     bits = max(1, int(symbols.max()).bit_length())
     known = min(63 // bits, depth)

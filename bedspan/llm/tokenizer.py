@@ -48,7 +48,8 @@ def split_segments(texts: pa.Array) -> Segments:
     is_cut = np.zeros(len(data) + 1, bool)
     places = np.flatnonzero(data[:-1] < ord("A"))
     before, at, after = data[places - 1], data[places], data[places + 1]
-    is_cut[places] = _IS_SPACE[at] & _IS_SURELY_VISIBLE[after] | _IS_LETTER[before] & _IS_PUNCTUATION[at]
+    opens_word = _IS_SPACE[at] & _IS_SURELY_VISIBLE[after]
+    is_cut[places] = opens_word | (_IS_LETTER[before] & _IS_PUNCTUATION[at])
     is_cut[text_offsets[text_offsets > 0] - 1] = False
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
@@ -125,7 +126,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Callable[[], SegmentEncoder]:
-    """A way for tasks to load the `tokenizers` JSON file at `path`, which only this machine needs."""
+    """A way for tasks to load the `tokenizers` JSON file at `path`, which they need not see."""
     if os.path.getsize(path) > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is larger than {MAX_TOKENIZER_BYTES} bytes")
     shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedspan.sources.folders import ScratchFolder, literally, new_work_folder
+from bedspan.operators.reuse import written
+from bedspan.sources.folders import ScratchFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,23 +16,13 @@ class Workspace(ScratchFolder):
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now. The returned table can be read until the block ends."""
-        return _write_and_read(rows, self.new_path())
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` now into a table that stays, for a result that is read later."""
-    return _write_and_read(rows, new_work_folder(rows.sparkSession, purpose))
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    with _freeing_shuffle_files(rows.sparkSession):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literally(path))
+        with _freeing_shuffle_files(rows.sparkSession):
+            return written(rows, self.new_path())
 
 
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a written table, so they need not wait for the collector."""
+    """Nothing reads the shuffles behind a written table again, so their files can go at once."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

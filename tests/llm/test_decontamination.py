@@ -51,11 +51,12 @@ def test_suffixes_are_sorted_to_the_given_depth(symbols, depth):
 
 
 @pytest.mark.parametrize("min_words, block_bytes", [(10, 1 << 20), (7, 500)])
-def test_hits_items_and_longest_matches_equal_those_of_sliding_windows(spark, min_words, block_bytes):
+def test_hits_items_and_longest_matches_equal_those_of_windows(spark, min_words, block_bytes):
     rng = random.Random(min_words)
 
     def text(n_words: int) -> str:
-        return "".join(rng.choice("aAAé") + rng.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
+        gaps = rng.choices([" ", ", ", "_", "\n"], k=n_words)
+        return "".join(rng.choice("aAAé") + gap for gap in gaps)
 
     items = [(n, text(rng.randint(6, 25))) for n in range(20)]
     items += [(20, items[0][1]), (3, text(12)), (21, None), (22, "?"), (23, "ONE"), items[1]]
@@ -69,7 +70,8 @@ def test_hits_items_and_longest_matches_equal_those_of_sliding_windows(spark, mi
         expected = by_windows(texts[doc_id], items, min_words)
         assert (row.n_words, row.n_hit, row.item_ids, longest) == expected
         for start, length, item_id, item_start in row.matches:
-            sources = [words_of(item)[item_start:][:length] for n, item in items if str(n) == item_id]
+            named = [item for number, item in items if str(number) == item_id]
+            sources = [words_of(item)[item_start : item_start + length] for item in named]
             assert words_of(texts[doc_id])[start : start + length] in sources
 
 

@@ -56,7 +56,8 @@ def test_false_positives_of_a_crowded_filter_are_discounted(spark, training):
 
 
 def test_only_texts_without_letters_are_undetermined(spark, learned):
-    docs = with_clashing(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), "score", "fields")
+    docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
+    docs = with_clashing(docs, "score", "fields")
     found = learned.predict(docs).collect()
     assert len(found) == 2 * len(ODD_TEXTS)
     for row in found:

@@ -65,7 +65,7 @@ def test_very_long_lines_and_very_many_lines_count_whole(spark):
 
 
 def test_odd_ids_and_clashing_columns(spark):
-    rows = [(1, "first\nfirsT"), (1, "first\nfirsT"), (1, "other"), (None, "new"), (2, "new\nother")]
+    rows = [*[(1, "first\nfirsT")] * 2, (1, "other"), (None, "new"), (2, "new\nother")]
     names = "line", "line_nos", "text_hash", "fields", "n_removed"
     result = drop_repeated_lines(with_clashing(documents(spark, rows), *names))
     assert result.columns == ["doc_id", "text", *names, "a.b c", "n_lines"]

@@ -42,7 +42,8 @@ def plain_best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 def contents(lengths: list[int], capacity: int) -> list[list[int]]:
     bins = defaultdict(list)
-    for number, offset, length in sorted(zip(*best_two_fit(np.array(lengths, int), capacity), lengths)):
+    places = best_two_fit(np.array(lengths, int), capacity)
+    for number, offset, length in sorted(zip(*places, lengths)):
         assert offset == sum(bins[number])
         bins[number].append(length)
     return list(bins.values())
@@ -88,7 +89,8 @@ def test_ties_fall_the_same_way_whatever_the_partitioning(spark):
 
 
 def test_odd_ids_clashing_columns_and_no_rows(spark):
-    docs = with_clashing(documents(spark, [(1, "a"), (1, "a"), (None, "b"), (2, None)]), "ids", "piece")
+    rows = [(1, "a"), (1, "a"), (None, "b"), (2, None)]
+    docs = with_clashing(documents(spark, rows), "ids", "piece")
     pieces = with_clashing(cut_into_pieces(docs, tokenizer_file(TOKENIZER), 8, 1), "pool", "offset")
     found = pack_pieces(pieces, 8).select("doc_id", "length", "offset", "pool").collect()
     assert sorted(found) == [(1, 2, 0, "mine"), (1, 2, 2, "mine"), (2, 1, 4, "mine")]

@@ -19,7 +19,7 @@ def page(rng: random.Random, doc_id: int, spam: list[str], source: str) -> tuple
 
 
 def crawl(n_docs: int) -> list[tuple]:
-    """Every third page is made-up spam from one site. Only unlabelled spam uses its second slogan."""
+    """Every third page is made-up spam from one site. No labelled spam uses its second slogan."""
     rng, rows = random.Random(0), []
     for doc_id in range(n_docs):
         slogan = ["jackpot", "bonus"] if doc_id >= N_LABELLED and doc_id % 2 else ["cheap", "pills"]

@@ -34,7 +34,11 @@ def test_one_more_shard_takes_its_share_only_into_itself(spark, tree):
 
 @pytest.mark.parametrize(
     "changed, number, gains",
-    [(TREE.reweighted(7, 3), 7, True), (TREE.reweighted(7, 0), 7, False), (TREE.grown(Shard(1, 2)), 40, True)],
+    [
+        (TREE.reweighted(7, 3), 7, True),
+        (TREE.reweighted(7, 0), 7, False),
+        (TREE.grown(Shard(1, 2)), 40, True),
+    ],
 )
 def test_rows_only_enter_or_leave_the_subtrees_whose_weight_changes(spark, changed, number, gains):
     paths = [(*shard[:2], n) for n, shard in enumerate(changed.shards)]
@@ -57,7 +61,8 @@ def test_slots_are_gapless_whatever_the_partitioning(spark):
 
 def test_odd_rows_survive_a_round_trip_through_files(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, "x" * 3_000_000]), (99, "twice"), (99, "twice")]
-    docs = with_clashing(documents(spark, [*rows, (None, "no id")]), "run", "offset", "count", "slot")
+    docs = documents(spark, [*rows, (None, "no id")])
+    docs = with_clashing(docs, "run", "offset", "count", "slot")
     write_shards(docs, ShardTree.regular(3), str(tmp_path / "shards"))
     found = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)

@@ -60,7 +60,8 @@ def test_a_full_memory_of_segments_changes_nothing(monkeypatch):
     monkeypatch.setattr(segmenting, "_REMEMBERED_SEGMENTS", 5)
     for seed in range(3):
         text = " ".join(prose(random.Random(seed), 900))
-        assert encoder(TOKENIZERS[0]).encode(pa.array([text]))[0].tolist() == ids_of(TOKENIZERS[0], text)
+        ids, _ = encoder(TOKENIZERS[0]).encode(pa.array([text]))
+        assert ids.tolist() == ids_of(TOKENIZERS[0], text)
 
 
 def test_a_tokenizer_that_depends_on_the_start_of_the_text_is_refused():
@@ -77,7 +78,8 @@ def test_stored_trees_stay_exact_through_generations_of_edits(spark, tmp_path, n
     counted = count_tokens(documents(spark, enumerate(texts), 2), tokenizer_file(name))
     for generation in range(3):
         edits, texts = zip(*(random_edits(rng, text) for text in texts))
-        planned = counted.join(small_table(spark, enumerate(edits), f"doc_id long, edits {EDITS}"), "doc_id")
+        plan = small_table(spark, enumerate(edits), f"doc_id long, edits {EDITS}")
+        planned = counted.join(plan, "doc_id")
         path = str(tmp_path / str(generation))
         apply_edits(planned, tokenizer_file(name)).drop("edits").write.parquet(path)
         counted = spark.read.parquet(path)
@@ -90,7 +92,8 @@ def test_stored_trees_stay_exact_through_generations_of_edits(spark, tmp_path, n
 
 def test_an_edit_to_a_long_text_encodes_only_its_surroundings(spark):
     name, text = TOKENIZERS[0], " ".join(prose(random.Random(1), 100_000))
-    docs = small_table(spark, [(text, [(250_000, 250_004, " new words")])], f"text string, edits {EDITS}")
+    edits = [(250_000, 250_004, " new words")]
+    docs = small_table(spark, [(text, edits)], f"text string, edits {EDITS}")
     row = apply_edits(count_tokens(docs, tokenizer_file(name)), tokenizer_file(name)).first()
     assert row.n_tokens == len(ids_of(name, row.text)) and 0 < row.n_reencoded < 300
 
