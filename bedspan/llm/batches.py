@@ -39,6 +39,8 @@ def text_udf(
         for texts in batches:
             for rows in slices(texts):
                 yield compute(texts[rows])
+        # The worker may now idle for long beside others.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns).asNondeterministic()
 

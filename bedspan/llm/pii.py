@@ -39,12 +39,17 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add `spans`, in place of any such column: the personal data in the whole `text`.
+    """Every row, repeated or not, with the `spans` of its `text` in place of any such column."""
+    return docs.withColumn("spans", personal_data_spans("text"))
+
+
+def personal_data_spans(text: Column | str) -> Column:
+    """The personal data in a whole text, as an array of spans.
 
     A span is a struct (kind, start, end) in code points, with `end` exclusive. Spans are ordered by
     kind as in `KINDS`, then by start. Within a kind they are leftmost and do not overlap, and a
     stretch that fails its validation is not tried again in parts. Spans of different kinds may
-    overlap. A null or empty text has none. Every row is kept, repeated or not.
+    overlap. A null or empty text has none.
     """
 
     def prepare():
@@ -57,7 +62,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return scan
 
     find = text_udf(prepare, "array<struct<kind: string, start: long, end: long>>")
-    return docs.withColumn("spans", find("text"))
+    return find(text)
 
 
 def masking_edits(spans: Column | str) -> Column:

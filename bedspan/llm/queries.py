@@ -9,11 +9,11 @@ from bedspan.llm.language import learn_languages
 from bedspan.llm.line_dedup import drop_repeated_lines
 from bedspan.llm.neighbours import NeighbourSearch
 from bedspan.llm.packing import cut_into_pieces, pack_pieces
-from bedspan.llm.pii import find_personal_data, masking_edits
+from bedspan.llm.pii import find_personal_data, masking_edits, personal_data_spans
 from bedspan.llm.quality import CoTraining
 from bedspan.llm.sharding import ShardTree, assign_shards
 from bedspan.llm.tables import quality_labels, read_corpus_table, read_documents
-from bedspan.llm.token_counts import apply_edits, count_tokens
+from bedspan.llm.token_counts import apply_edits, token_count
 from bedspan.llm.tokenizer import tokenizer_file
 
 SEQUENCE_TOKENS = 4096
@@ -53,11 +53,16 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens, and again after its personal data has been masked."""
     tokenizer = tokenizer_file(COUNTING_TOKENIZER)
-    counted = count_tokens(find_personal_data(read_documents(spark, data_dir)), tokenizer)
-    planned = counted.withColumns({"edits": masking_edits("spans"), "n_before": F.col("n_tokens")})
-    return apply_edits(planned, tokenizer).select(
+    # Computed in one projection, the count and the spans share a Python worker.
+    planned = read_documents(spark, data_dir).select(
         "doc_id",
-        F.col("n_before").alias("n_tokens"),
+        "text",
+        token_count(spark, "text", tokenizer).alias("before"),
+        masking_edits(personal_data_spans("text")).alias("edits"),
+    )
+    return apply_edits(planned.select("*", "before.*"), tokenizer).select(
+        "doc_id",
+        "before.n_tokens",
         F.size("edits").cast("long").alias("n_edits"),
         F.col("n_tokens").alias("n_tokens_masked"),
         "n_reencoded",

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedspan.llm.batches import list_array, offsets_of, slices, text_udf
@@ -20,6 +20,7 @@ from bedspan.llm.tokenizer import SegmentEncoder, ship_tokenizer, split_segments
 
 LEAF_SEGMENTS = 16
 
+_COUNT_FIELDS = ["n_tokens", "token_tree"]
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 # An edit can undo a cut between segments this far before it, and one right at its end.
 _CONTEXT_CHARS = 2
@@ -80,7 +81,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No special tokens are added. A null or empty text has 0 tokens. Every row is kept.
     """
-    load_encoder = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    counted = token_count(docs.sparkSession, "text", tokenizer_path)
+    return with_fields(docs, counted, _COUNT_FIELDS)
+
+
+def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Column:
+    """What `count_tokens` adds, as one struct."""
+    load_encoder = ship_tokenizer(spark, tokenizer_path)
 
     def prepare():
         encoder = load_encoder()
@@ -88,12 +95,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         def plant(texts: pa.Array) -> pa.Array:
             segments, offsets = _measure(texts, encoder)
             trees = [SegmentTree.over(_leaves(own)) for own in np.split(segments, offsets[1:-1])]
-            return pa.StructArray.from_arrays(_tree_columns(trees), fields)
+            return pa.StructArray.from_arrays(_tree_columns(trees), _COUNT_FIELDS)
 
         return plant
 
-    fields = ["n_tokens", "token_tree"]
-    return with_fields(docs, text_udf(prepare, f"n_tokens long, token_tree {_TREE}")("text"), fields)
+    return text_udf(prepare, f"n_tokens long, token_tree {_TREE}")(text)
 
 
 def apply_edits(counted: DataFrame, tokenizer_path: str, edits: str = "edits") -> DataFrame:
@@ -107,7 +113,7 @@ def apply_edits(counted: DataFrame, tokenizer_path: str, edits: str = "edits") -
     had to be encoded again.
     """
     load_encoder = ship_tokenizer(counted.sparkSession, tokenizer_path)
-    changed = ["text", "n_tokens", "token_tree"]
+    changed = ["text", *_COUNT_FIELDS]
 
     def edit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = load_encoder()
