@@ -57,7 +57,8 @@ def personal_data_spans(text: Column | str) -> Column:
 
         def scan(texts: pa.Array) -> pa.Array:
             lowered = pc.ascii_lower(texts.fill_null("")).to_pylist()
-            return pa.array([_expand(text, automaton.iter(text)) for text in lowered], pa.list_(_SPAN))
+            spans = [_expand(own, automaton.iter(own)) for own in lowered]
+            return pa.array(spans, pa.list_(_SPAN))
 
         return scan
 

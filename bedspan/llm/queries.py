@@ -1,5 +1,7 @@
 """Ready-made queries over the corpus tables of a data folder, with production settings."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,35 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin().components(read_documents(spark, data_dir))
 
 
+def _words_sql(pattern: str) -> str:
+    lowered = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"regexp_extract_all({lowered}, '{pattern}')"
+
+
+NGRAM_JACCARD_JOIN_SQL = rf"""
+WITH RECURSIVE words AS (SELECT doc_id, {_words_sql(r"[^\x20\x09-\x0D]+")} AS w FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(w[i : i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+    FROM words WHERE len(w) > 0
+),
+sizes AS (SELECT doc_id, count(s) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+links AS (
+    SELECT a, b
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+        FROM shingles x JOIN shingles y USING (s) GROUP BY ALL
+    ) JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 80 * (x.n + y.n - shared)
+),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
+FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line but for one character."""
     deduplicated = drop_repeated_lines(read_documents(spark, data_dir))
@@ -134,3 +165,43 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("longest_match.start").alias("longest_start"),
         F.col("longest_match.item_id").alias("longest_item_id"),
     )
+
+
+_ALPHANUMERIC_WORDS = _words_sql(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+BENCHMARK_DECONTAMINATION_SQL = f"""
+WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents),
+items AS (
+    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS w, least(len(w), 10) AS n
+    FROM benchmark WHERE n > 0
+),
+item_windows AS (
+    SELECT item_id,
+        unnest([{{j: j, run: w[j + 1 : j + n]}} FOR j IN range(len(w) - n + 1)], max_depth := 2)
+    FROM items
+),
+doc_windows AS (
+    SELECT doc_id, n,
+        unnest([{{i: i, run: w[i + 1 : i + n]}} FOR i IN range(len(w) - n + 1)], max_depth := 2)
+    FROM docs, (SELECT DISTINCT n FROM items)
+),
+found AS (SELECT DISTINCT doc_id, item_id, n, i, j FROM doc_windows JOIN item_windows USING (run)),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
+    FROM (SELECT *, unnest(range(i, i + n)) AS word FROM found) GROUP BY doc_id
+),
+matches AS (
+    SELECT doc_id, item_id, min(i) AS start, max(i + n) - min(i) AS length
+    FROM (
+        SELECT *, i - row_number() OVER (PARTITION BY doc_id, item_id, i - j ORDER BY i) AS chain
+        FROM found
+    ) GROUP BY doc_id, item_id, i - j, chain
+)
+SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(len(item_ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256,
+    item_ids IS NOT NULL AS contaminated,
+    coalesce(length, 0) AS longest_words, start AS longest_start, item_id AS longest_item_id
+FROM docs LEFT JOIN hits USING (doc_id) LEFT JOIN (
+    SELECT DISTINCT ON (doc_id) * FROM matches ORDER BY length DESC, start, item_id
+) USING (doc_id)
+"""

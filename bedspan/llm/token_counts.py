@@ -27,7 +27,7 @@ _CONTEXT_CHARS = 2
 
 
 class SegmentTree:
-    """Sums of (characters, tokens) in heap order: the root is 1, and n has children 2n and 2n + 1."""
+    """Sums of (characters, tokens) in heap order: 1 is the root, and n has 2n and 2n + 1 below."""
 
     def __init__(self, sums: np.ndarray):
         self.sums = sums
