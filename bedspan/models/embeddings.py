@@ -1,5 +1,7 @@
 """Dense vectors for codes, close together for codes that keep the same company."""
 
+import math
+
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,9 @@ MAX_CODES = 2_000_000
 
 # The order of a stay's codes means little, so the window spans a usual stay.
 _WINDOW = 20
-_EPOCHS = 3
+# A small table is read several times, until about this many codes have been seen.
+_UPDATES = 1_000_000
+_MOST_EPOCHS = 50
 
 
 def learn_code_vectors(
@@ -27,7 +31,10 @@ def learn_code_vectors(
     """A vector for every '<list>=<code>' that occurs often enough; no model if none does."""
     with stored_meanwhile(stays.select(_codes().alias("codes"))) as sentences:
         counts = sentences.select(F.explode("codes").alias("code")).groupBy("code").count()
-        n_codes = counts.where(F.col("count") >= least_occurrences).count()
+        common = counts.where(F.col("count") >= least_occurrences)
+        n_codes, n_occurrences = common.agg(F.count("*"), F.sum("count")).first()
+        if n_codes == 0:
+            return None
         if n_codes > MAX_CODES:
             raise ValueError(f"found more than {MAX_CODES} codes; raise least_occurrences")
         n_cores = stays.sparkSession.sparkContext.defaultParallelism
@@ -35,13 +42,13 @@ def learn_code_vectors(
             vectorSize=size,
             minCount=least_occurrences,
             windowSize=_WINDOW,
-            maxIter=_EPOCHS,
+            maxIter=min(math.ceil(_UPDATES / n_occurrences), _MOST_EPOCHS),
             numPartitions=min(n_cores, n_full_tasks(sentences.count())),
             seed=SEED,
             inputCol="codes",
             outputCol="embedding",
         )
-        return word2vec.fit(sentences) if n_codes else None
+        return word2vec.fit(sentences)
 
 
 def with_mean_code_vector(stays: DataFrame, vectors: Word2VecModel | None) -> DataFrame:

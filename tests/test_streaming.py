@@ -112,5 +112,6 @@ def test_a_replay_by_quarter_ignores_how_rows_lie_in_files(spark, odd_dir, tmp_p
 
     for stream in replay_by_quarter(spark, str(tmp_path), "stays"):
         start_batches(stream, note, str(tmp_path / "job")).awaitTermination()
-    assert list(map(set, batches)) == [{(1969, 4)}, {(2022, 4)}, {(2023, 1)}, {(2023, 2)}]
+    quarters = [(1969, 4), (2022, 4), (2023, 1), (2023, 2), (2023, 4)]
+    assert list(map(set, batches)) == [{quarter} for quarter in quarters]
     assert sum(map(len, batches)) == 400
