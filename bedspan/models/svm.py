@@ -5,7 +5,9 @@ from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ MAX_ITERATIONS = 20
 # How many binary fits run at once. Each keeps its own copy of the rows on the executors.
 PARALLELISM = 8
 
+_SHARPNESS = 150.0
+
 
 class Setting(NamedTuple):
     """The strength of the penalty, and whether it treats slots as scaled to unit variance."""
@@ -48,12 +52,12 @@ def fit_svms(
     ranges: Collection[int] = RANGES,
     parallelism: int = PARALLELISM,
 ) -> list[RangeModel]:
-    """Per setting, a `LinearSVC` on `features` for each of the `ranges` against the other labels.
+    """Per setting, an SVM on `features` for each of the `ranges` against the other labels.
 
-    With `balanced`, rows count by their `class_weight`. With `must_converge`, using up all
-    iterations is an error. A range that is not fitted, or has no rows or all of them, gets a
-    constant score; `OneVsRest` would fail on a range without rows. Every fit reads `rows` anew, so
-    they should be `stored`.
+    With `balanced`, rows count by their `class_weight`. With `must_converge`, the objective is
+    minimised to within 0.005, and running out of iterations is an error. A range that is not
+    fitted, or has no rows or all of them, gets a constant score; `OneVsRest` would fail on a range
+    without rows. Every fit reads `rows` anew, so they should be `stored`.
     """
     no_weights = np.zeros(model_width(rows))
     counts = np.array(rows.agg(*label_counts()).first())
@@ -64,16 +68,9 @@ def fit_svms(
         setting, (k, n_own) = problem
         if k not in ranges or n_own in (0, counts.sum()):
             return np.append(no_weights, 1.0 if 2 * n_own > counts.sum() else -1.0)
-        svc = LinearSVC(
-            regParam=setting.reg_param,
-            standardization=setting.standardized,
-            maxIter=max_iterations,
-            weightCol="weight",
-        )
-        fitted = svc.fit(train.withColumn("label", F.expr(f"double(label = {k})")))
-        if must_converge and fitted.summary().totalIterations >= max_iterations:
-            raise RuntimeError(f"range {k} did not converge in {max_iterations} steps at {setting}")
-        return np.append(fitted.coefficients.toArray(), fitted.intercept)
+        binary = train.withColumn("label", F.expr(f"double(label = {k})"))
+        fit = _fit_to_convergence if must_converge else _fit_briefly
+        return fit(binary, setting, max_iterations)
 
     problems = product(settings, zip(RANGES, counts))
     weights = side_by_side(rows.sparkSession, against_rest, problems, parallelism)
@@ -84,3 +81,39 @@ def class_weight(counts: np.ndarray) -> Column:
     """How much a row counts if every range is to weigh the same, given the rows per range."""
     per_range = counts.sum() / (len(RANGES) * np.maximum(counts, 1))
     return F.element_at(F.lit(per_range.tolist()), F.col("label"))
+
+
+def _fit_briefly(rows: DataFrame, setting: Setting, max_iterations: int) -> np.ndarray:
+    fitted = LinearSVC(
+        regParam=setting.reg_param,
+        standardization=setting.standardized,
+        maxIter=max_iterations,
+        weightCol="weight",
+    ).fit(rows)
+    return np.append(fitted.coefficients.toArray(), fitted.intercept)
+
+
+def _fit_to_convergence(rows: DataFrame, setting: Setting, max_iterations: int) -> np.ndarray:
+    """Under a weak penalty `LinearSVC` stalls on the hinge's kink, so the kink is rounded off.
+
+    With sharpness s and sign y, log(1 + exp(s - s * y * score)) / s is within log(2) / s of the
+    hinge. That is the logistic loss of s * score, if y is one more feature with its weight fixed at
+    -s. This weight is no part of the result.
+    """
+    width = model_width(rows)
+    signed = VectorAssembler(inputCols=["features", "sign"], outputCol="signed")
+    # Infinite bounds would turn into NaN for a slot without variance.
+    bounds = [[far] * width + [-_SHARPNESS] for far in (-1e9, 1e9)]
+    lower, upper = (Matrices.dense(1, width + 1, own) for own in bounds)
+    fitted = LogisticRegression(
+        featuresCol="signed",
+        regParam=setting.reg_param / _SHARPNESS,
+        standardization=setting.standardized,
+        maxIter=max_iterations,
+        weightCol="weight",
+        lowerBoundsOnCoefficients=lower,
+        upperBoundsOnCoefficients=upper,
+    ).fit(signed.transform(rows.withColumn("sign", 2 * F.col("label") - 1)))
+    if fitted.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"an SVM did not converge in {max_iterations} steps at {setting}")
+    return np.append(fitted.coefficients.toArray()[:width], fitted.intercept) / _SHARPNESS

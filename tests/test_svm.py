@@ -11,7 +11,9 @@ from bedspan.models.svm import Setting, fit_svm, fit_svms
 from bedspan.models.tuning import GRID, REG_PARAMS, grid_search
 from bedspan.models.validation import validate
 from bedspan.operators.tasks import side_by_side
+from bedspan.plans import inputs
 from tests.brute_force import svm_minimum, svm_objective
+from tests.support import by_record, dense
 
 
 def problem(learnable, stay_range: int, reg_param: float) -> tuple:
@@ -87,6 +89,14 @@ def test_the_regularization_path_follows_the_minima(learnable):
         assert row.n_positive == (learnable.table.label == row.stay_range).sum()
 
 
+def test_weights_reach_the_minimum_on_nearly_separable_stays(spark, small_dir):
+    vectors = inputs.stored_vectors(spark, small_dir)
+    fit = fit_svm(vectors, 0.1, max_iterations=1000, must_converge=True, ranges=[2])
+    matrix, signs = dense(vectors), np.where(by_record(vectors.drop("features")).label == 2, 1, -1)
+    task = matrix, signs, 0.1 * matrix.var(axis=0, ddof=1)
+    assert svm_objective(*task, fit.weights[1]) <= 1.02 * svm_minimum(*task) + 0.005
+
+
 def test_a_fit_that_must_converge_and_does_not_is_an_error(learnable):
     with pytest.raises(RuntimeError, match="did not converge in 2 steps"):
         fit_svm(learnable.vectors, max_iterations=2, must_converge=True)
