@@ -41,13 +41,10 @@ class ViewModel:
     weights: tuple[float, ...] = ()
     bias: float = 0.0
 
-    def log_odds(self, view: Column) -> Column:
-        def total(sets: pa.Array) -> pa.Array:
-            owners, places = _look_up(sets, self.features)
-            sums = np.bincount(owners, np.take(self.weights, places), len(sets))
-            return pa.array(sums + self.bias)
-
-        return F.arrow_udf(total, "double")(view)
+    def log_odds(self, sets: pa.Array) -> pa.Array:
+        """Inside a task: the log-odds of each set of features."""
+        owners, places = _look_up(sets, self.features)
+        return pa.array(np.bincount(owners, np.take(self.weights, places), len(sets)) + self.bias)
 
 
 @dataclass(frozen=True)
@@ -81,11 +78,10 @@ class QualityModel:
         Scores are chances of being good, and `keep` holds from one half. The whole text counts, a
         null one as empty. Every row is scored, also a repeated one or one without doc_id.
         """
-        name = unused_name(docs, "views")
-        seen = docs.withColumn(name, _views(self.metadata))
-        odds = [model.log_odds(F.col(name)[view]).alias(view) for view, model in self.views.items()]
+        name, models = unused_name(docs, "odds"), self.views
+        odds = views_of(self.metadata, lambda view, sets: models[view].log_odds(sets), "double")
         scores = {score: own.chance(F.col(name)) for score, own in self.calibrations.items()}
-        judged = seen.withColumn(name, F.struct(*odds))
+        judged = docs.withColumn(name, odds)
         return judged.withColumns(scores | {"keep": scores["score"] >= 0.5}).drop(name)
 
 
@@ -119,7 +115,7 @@ class CoTraining:
         verdicts = labels.dropna(subset=["doc_id", "is_good"]).groupBy("doc_id")
         verdicts = verdicts.agg(F.min("is_good").cast("double").alias("label"))
         with Workspace(docs.sparkSession, "co-training") as work:
-            seen = docs.select("doc_id", _views(self.metadata).alias("views"))
+            seen = docs.select("doc_id", views_of(self.metadata).alias("views"))
             seen = work.store(seen.select("doc_id", "views.*"))
             known = verdicts.join(seen.select("doc_id"), "doc_id", "left_semi")
             seeds = F.broadcast(work.store(known.orderBy(draw, "doc_id").limit(self.max_labelled)))
@@ -185,12 +181,11 @@ class CoTraining:
         return work.store(offered.withColumn("weight", F.lit(_PSEUDO_LABEL_WEIGHT)))
 
 
-def _views(metadata: Sequence[str]) -> Column:
-    return views_of(F.col("text"), [F.col(name) for name in metadata])
-
-
 def _log_odds(models: dict[str, ViewModel]) -> list[Column]:
-    return [model.log_odds(F.col(view)).alias(view) for view, model in models.items()]
+    def of(view: str) -> Column:
+        return F.arrow_udf(lambda sets: models[view].log_odds(sets), "double")(view).alias(view)
+
+    return list(map(of, models))
 
 
 def _look_up(sets: pa.Array, features: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ language, size, layout and the mix of character classes.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,9 @@ from bedspan.llm.batches import (
     ranges,
     run_starts,
     run_sums,
-    text_udf,
+    slices,
     utf8_bytes,
 )
-from bedspan.llm.columns import let
 from bedspan.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, hash_strings, split_words
 
 VIEWS = ("text", "page")
@@ -43,16 +42,26 @@ _SHARE_STEPS = np.array([0.001, 0.003, 0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.
 _SIZE_STEPS = 4.0 ** np.arange(1, 13)
 
 
-def views_of(text: Column, metadata: Sequence[Column]) -> Column:
-    """A struct of both views. A null text counts as empty, and null metadata as a value."""
-    measured = text_udf(lambda: _measure, "text array<int>, page array<int>")(text)
-    origins = [F.hash(F.lit(number), column) for number, column in enumerate(metadata)]
-    known = F.array(*origins).cast("array<int>")
-    return let(measured, lambda views: views.withField("page", F.concat(views["page"], known)))
+def views_of(
+    metadata: Sequence[str],
+    summarise: Callable[[str, pa.Array], pa.Array] = lambda view, sets: sets,
+    returns: str = "array<int>",
+) -> Column:
+    """A struct of both views of a row. A null `text` counts as empty, and null metadata as a value.
 
+    `summarise` turns a view's feature sets into the type `returns` while they are still in Python.
+    """
 
-def _measure(texts: pa.Array) -> pa.Array:
-    return pa.StructArray.from_arrays([_text_features(texts), _page_features(texts)], VIEWS)
+    def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, origins in batches:
+            for rows in slices(texts):
+                views = _text_features(texts[rows]), _page_features(texts[rows], origins[rows])
+                yield pa.StructArray.from_arrays(list(map(summarise, VIEWS, views)), VIEWS)
+        pa.default_memory_pool().release_unused()
+
+    hashed = F.array(*[F.hash(F.lit(name), name) for name in metadata]).cast("array<long>")
+    schema = ", ".join(f"{view} {returns}" for view in VIEWS)
+    return F.arrow_udf(measure, schema).asNondeterministic()("text", hashed)
 
 
 def _text_features(texts: pa.Array) -> pa.Array:
@@ -74,7 +83,7 @@ def _hashed(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return owners_of(words.offsets), features[words.codes]
 
 
-def _page_features(texts: pa.Array) -> pa.Array:
+def _page_features(texts: pa.Array, origins: pa.Array) -> pa.Array:
     data, offsets = utf8_bytes(texts)
     by_text = np.split(data, offsets[1:-1])
     histograms = np.array([np.bincount(own, minlength=256) for own in by_text])
@@ -86,7 +95,8 @@ def _page_features(texts: pa.Array) -> pa.Array:
     line_size = size / (counts["line end"] + 1)
     levels = [np.searchsorted(_SHARE_STEPS, n / np.maximum(size, 1)) for n in counts.values()]
     levels += [np.searchsorted(_SIZE_STEPS, value) for value in (size, line_size)]
-    return _feature_sets(len(texts), _steps(levels))
+    known = owners_of(origins.offsets.to_numpy()), origins.flatten().to_numpy() % (1 << 31)
+    return _feature_sets(len(texts), [known, *_steps(levels)])
 
 
 def _steps(levels: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
