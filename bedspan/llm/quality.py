@@ -4,33 +4,36 @@ One logistic regression sees the text view of a document and another its page vi
 exchanges, each labels the unlabelled documents it is surest of, and the other learns from those.
 Held-out labels then calibrate both and weigh them together. The method is from Blum and
 Mitchell, "Combining Labeled and Unlabeled Data with Co-Training" (1998).
+
+Spark extracts the features, selects them and scores all documents in every exchange. Only the
+selected features of the bounded training sample are fetched, to fit a few hundred weights.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.llm.columns import unused_name
+from bedspan.llm.logistic import EVERY_ROW, fit_logistic
 from bedspan.llm.quality_views import VIEWS, views_of
 from bedspan.llm.workspace import Workspace
-from bedspan.operators.reuse import cached
+from bedspan.operators.skew import latest_per_key
 from bedspan.operators.small import fetch
-from bedspan.operators.tasks import in_full_tasks, side_by_side
 
 _CALIBRATION_FOLDS = 5
 _PSEUDO_LABEL_WEIGHT = 0.5
 # Fewer documents than this say nothing about a feature, or about the calibration of a class.
 _LEAST_DOCS = 3
+# What a unit of weight has to save in summed log loss.
+_L1_PENALTY = 0.3
+_MOST_RANKING_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -108,8 +111,9 @@ class CoTraining:
         """Learn from `docs` and from `labels` with `doc_id` and a boolean `is_good`.
 
         Null labels and labels of unknown documents are ignored, and a document with conflicting
-        labels counts as bad. Without examples of both classes nothing can be told apart: every
-        document then scores the smoothed share of good labels, one half if there are none.
+        labels counts as bad. Rows that share a doc_id make one example. Without examples of both
+        classes nothing can be told apart: every document then scores the smoothed share of good
+        labels, one half if there are none.
         """
         draw = F.xxhash64("doc_id")
         verdicts = labels.dropna(subset=["doc_id", "is_good"]).groupBy("doc_id")
@@ -118,12 +122,10 @@ class CoTraining:
             seen = docs.select("doc_id", views_of(self.metadata).alias("views"))
             seen = work.store(seen.select("doc_id", "views.*"))
             known = verdicts.join(seen.select("doc_id"), "doc_id", "left_semi")
-            seeds = F.broadcast(work.store(known.orderBy(draw, "doc_id").limit(self.max_labelled)))
-            labelled = work.store(
-                seen.join(seeds, "doc_id").distinct().withColumns(
-                    {"weight": F.lit(1.0), "is_held_out": draw % _CALIBRATION_FOLDS == 0}
-                )
-            )
+            seeds = F.broadcast(work.store(_first(known, draw, self.max_labelled)))
+            roles = {"weight": F.lit(1.0), "is_held_out": draw % _CALIBRATION_FOLDS == 0}
+            labelled = latest_per_key(seen.join(seeds, "doc_id"), ["doc_id"], VIEWS)
+            labelled = work.store(labelled.withColumns(roles))
             unlabelled = seen.join(seeds, "doc_id", "left_anti")
             return self._co_train(labelled, unlabelled, work)
 
@@ -135,16 +137,14 @@ class CoTraining:
         taught, held_out = labelled.where("NOT is_held_out"), labelled.where("is_held_out")
 
         def learn(view: str, pseudo_labelled: DataFrame | None) -> ViewModel:
-            examples = taught.select("label", "weight", view)
+            examples = taught.select("doc_id", "label", "weight", view)
             if pseudo_labelled is not None:
                 own = pseudo_labelled.where(F.col("learner") == view)
                 examples = examples.unionByName(own.select(examples.columns))
             return _fit_view(examples, view, self.n_features) or ViewModel(bias=prior)
 
         def learn_both(pseudo_labelled: DataFrame | None = None) -> dict[str, ViewModel]:
-            learn_one = partial(learn, pseudo_labelled=pseudo_labelled)
-            models = side_by_side(labelled.sparkSession, learn_one, VIEWS, len(VIEWS))
-            return dict(zip(VIEWS, models))
+            return {view: learn(view, pseudo_labelled) for view in VIEWS}
 
         models, exchanged = learn_both(), []
         for exchange in range(1, self.n_exchanges + 1):
@@ -155,7 +155,7 @@ class CoTraining:
                 break
             exchanged.append(received)
             models = learn_both(offered)
-        odds = work.store(held_out.select("label", *_log_odds(models)))
+        odds = _sorted(held_out.select("doc_id", "label", *_log_odds(models)))
         scores = {f"{view}_score": [view] for view in VIEWS} | {"score": VIEWS}
         calibrations = {score: _calibrate(odds, views) for score, views in scores.items()}
         return QualityModel(models, calibrations, self.metadata, tuple(exchanged))
@@ -169,18 +169,27 @@ class CoTraining:
         def surest(teacher: str, learner: str, label: float) -> DataFrame:
             sureness = F.col(teacher) * (2 * label - 1)
             eligible = scored.where(F.col(learner) >= 0) if label else scored
-            return (
-                eligible.where(sureness >= math.log(self.confidence / (1 - self.confidence)))
-                .orderBy(sureness.desc(), F.xxhash64("doc_id"))
-                .limit(quotas.get(label, 0))
-                .select("doc_id", F.lit(label).alias("label"), F.lit(learner).alias("learner"))
+            sure = eligible.where(sureness >= math.log(self.confidence / (1 - self.confidence)))
+            return _first(sure, sureness.desc(), quotas.get(label, 0)).select(
+                "doc_id", F.lit(label).alias("label"), F.lit(learner).alias("learner")
             )
 
         picks = [surest(*roles, label) for roles in (VIEWS, VIEWS[::-1]) for label in (0.0, 1.0)]
         offered = unlabelled.join(F.broadcast(reduce(DataFrame.unionByName, picks)), "doc_id")
+        offered = latest_per_key(offered, ["doc_id", "learner"], [*VIEWS, "label"])
         return work.store(offered.withColumn("weight", F.lit(_PSEUDO_LABEL_WEIGHT)))
 
 
+def _first(rows: DataFrame, order: Column, count: int) -> DataFrame:
+    """The first rows in an order. One task merges the firsts of all others, so those are few."""
+    return rows.coalesce(_MOST_RANKING_TASKS).orderBy(order, F.xxhash64("doc_id")).limit(count)
+
+
+def _sorted(sample: DataFrame) -> pa.Table:
+    """A part of the bounded sample, in an order that makes every fit repeatable."""
+    return sample.toArrow().sort_by("doc_id").combine_chunks()
+
+
 def _log_odds(models: dict[str, ViewModel]) -> list[Column]:
     def of(view: str) -> Column:
         return F.arrow_udf(lambda sets: models[view].log_odds(sets), "double")(view).alias(view)
@@ -210,29 +219,25 @@ def _fit_view(examples: DataFrame, view: str, n_features: int) -> ViewModel | No
     features = tuple(feature for feature, *_ in fetch(telling, n_features, "features"))
     if not features:
         return None
-    present = F.filter(view, lambda feature: feature.isin(*features)).cast("array<string>")
-    encoder = CountVectorizerModel.from_vocabulary([*map(str, features)], "terms", "features")
-    vectors = encoder.transform(examples.select("label", "weight", present.alias("terms")))
-    regression = LogisticRegression(
-        weightCol="weight", regParam=0.3 / n, elasticNetParam=1, standardization=False, maxIter=50
-    )
-    with cached(vectors.drop("terms")) as vectors:
-        fitted = regression.fit(in_full_tasks(vectors, vectors.count()))
-    return ViewModel(features, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    present = F.filter(view, lambda feature: feature.isin(*features))
+    sample = _sorted(examples.withColumn(view, present))
+    owners, places = _look_up(sample[view].chunk(0), features)
+    columns = [(owners[places == place], 1.0) for place in range(len(features))]
+    labels, row_weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    weights, bias = fit_logistic(columns, labels, row_weights, _L1_PENALTY, tolerance=3e-4)
+    return ViewModel(features, tuple(weights), bias)
 
 
-def _calibrate(odds: DataFrame, views: Sequence[str]) -> Calibration:
+def _calibrate(odds: pa.Table, views: Sequence[str]) -> Calibration:
     """Platt scaling. Its softened targets keep the slopes finite if the classes do not overlap.
 
     With too few held-out documents of a class, the views' own log-odds are averaged.
     """
-    n, n_good = odds.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if min(n_good, n - n_good) < _LEAST_DOCS:
+    is_good = odds["label"].to_numpy() == 1
+    n_good, n_bad = is_good.sum(), (~is_good).sum()
+    if min(n_good, n_bad) < _LEAST_DOCS:
         return Calibration(dict.fromkeys(views, 1 / len(views)))
-    target = F.when(F.col("label") == 1, 1 - 1 / (n_good + 2)).otherwise(1 / (n - n_good + 2))
-    soft = odds.select(
-        array_to_vector(F.array(*views)).alias("features"),
-        F.stack(F.lit(2), F.lit(1.0), target, F.lit(0.0), 1 - target).alias("label", "weight"),
-    )
-    fitted = LogisticRegression(weightCol="weight", tol=1e-4).fit(in_full_tasks(soft, n))
-    return Calibration(dict(zip(views, fitted.coefficients.toArray().tolist())), fitted.intercept)
+    targets = np.where(is_good, 1 - 1 / (n_good + 2), 1 / (n_bad + 2))
+    columns = [(EVERY_ROW, odds[view].to_numpy()) for view in views]
+    slopes, intercept = fit_logistic(columns, targets, np.ones(len(targets)))
+    return Calibration(dict(zip(views, slopes)), intercept)
