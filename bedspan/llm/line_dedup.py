@@ -12,11 +12,12 @@ Everything here is built from DataFrame functions, so no Python runs on the exec
 4. The edit distance of each such pair is verified on the texts, and its later line goes.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedspan.llm.columns import identified, let, with_fields
-from bedspan.llm.words import WHITE_SPACE
 from bedspan.llm.workspace import Workspace
 from bedspan.operators.reuse import stored
 
@@ -56,7 +57,7 @@ def _lines(text: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
+    return F.ltrim(line, F.lit(string.whitespace)) == ""
 
 
 def _first_occurrences(docs: DataFrame, max_edits: int) -> DataFrame:

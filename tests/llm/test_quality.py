@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from bedspan.llm.logistic import fit_logistic
 from bedspan.llm.quality import CoTraining
 from bedspan.operators.small import small_table
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing
@@ -75,3 +77,12 @@ def test_without_both_classes_everything_scores_the_smoothed_share(spark, known,
     docs = small_table(spark, crawl(6), DOCS)
     judged = CoTraining().fit(docs, small_table(spark, known, LABELS)).score(docs).collect()
     assert [(row.score, row.keep) for row in judged] == [(pytest.approx(expected), True)] * 6
+
+
+def test_the_regression_finds_the_log_odds_and_its_penalty_drops_weak_features():
+    # A quarter of the 40 rows with the strong feature are good, and four fifths of the others.
+    targets, weights = np.array([1, 0, 0, 0] * 10 + [1, 1, 1, 1, 0] * 12), np.ones(100)
+    strong, weak = (np.arange(40), 1.0), (np.array([40]), 1.0)
+    (slope,), intercept = fit_logistic([strong], targets, weights)
+    assert (intercept, intercept + slope) == pytest.approx(np.log([4, 1 / 3]), abs=0.01)
+    assert np.sign(fit_logistic([strong, weak], targets, weights, 1.0)[0]).tolist() == [-1, 0]
