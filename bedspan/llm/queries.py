@@ -17,6 +17,7 @@ from bedspan.llm.sharding import ShardTree, assign_shards
 from bedspan.llm.tables import quality_labels, read_corpus_table, read_documents
 from bedspan.llm.token_counts import apply_edits, token_count
 from bedspan.llm.tokenizer import tokenizer_file
+from bedspan.operators.reuse import stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
@@ -91,7 +92,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         token_count(spark, "text", tokenizer).alias("before"),
         masking_edits(personal_data_spans("text")).alias("edits"),
     )
-    return apply_edits(planned.select("*", "before.*"), tokenizer).select(
+    to_edit = F.when(F.size("edits") > 0, F.col("text"))
+    trees = stored(planned.withColumn("text", to_edit), "token-trees")
+    return apply_edits(trees.select("*", "before.*"), tokenizer).select(
         "doc_id",
         "before.n_tokens",
         F.size("edits").cast("long").alias("n_edits"),
