@@ -65,7 +65,9 @@ def count_lone_shingles(texts: DataFrame, n_words: int, n_shingles: int) -> Data
     and shortened. Two that become equal that way only lower a count. A slice of texts sends each
     shingle once, however many of its documents hold it, so no bucket runs hot.
     """
-    n_buckets = max(_LEAST_BUCKETS, math.ceil(n_shingles / _BUCKET_SHINGLES))
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_shingles / _BUCKET_SHINGLES))
+    n_buckets = n_tasks * math.ceil(_LEAST_BUCKETS / n_tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -76,7 +78,7 @@ def count_lone_shingles(texts: DataFrame, n_words: int, n_shingles: int) -> Data
             offsets = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
             yield pa.record_batch(
                 {
-                    "bucket": buckets[offsets[:-1]],
+                    "bucket": buckets[offsets[:-1]].astype(np.int32),
                     "residues": list_array(offsets, shingles.astype(np.int32)),
                     "owners": list_array(offsets, owners),
                 }
@@ -90,7 +92,8 @@ def count_lone_shingles(texts: DataFrame, n_words: int, n_shingles: int) -> Data
 
     return (
         texts.select("text")
-        .mapInArrow(pack, "bucket long, residues array<int>, owners array<long>")
+        .mapInArrow(pack, "bucket int, residues array<int>, owners array<long>")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(count, "set_key long, n_lone long")
         .groupBy("set_key")
