@@ -18,7 +18,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedspan.llm.columns import identified, once_per_id
@@ -120,35 +120,46 @@ class JaccardJoin:
         return chosen.dropDuplicates(["doc_id", *FINGERPRINT]).drop(*FINGERPRINT)
 
     def _cells(self, shingled: DataFrame, work: Workspace) -> DataFrame:
-        """Rows (cell, doc_id, n_shingles, is_strong). One of two linked documents is strong.
+        """Rows (cell, doc_id, n_shingles, commonness, is_strong). Every link has a strong end.
 
         With shingles ranked from a set's commonest, the rarest that two linked sets share has at
-        least the rank of the required overlap. In the smaller set it has at least the rank required
-        between two sets of its size; a shingle of such a rank makes the document strong.
+        least the rank of their required overlap. In the smaller set, that is at least what two sets
+        of its own size require; a shingle of such a rank makes the document strong. Its
+        `commonness` is the mean length of its inverted lists.
         """
         part, whole = self._ratio
+        size, rank = F.col("n_shingles"), F.col("rank")
+
+        def suffices_with(other_size: Column) -> Column:
+            return (part + whole) * rank >= part * (size + other_size)
+
         postings = shingled.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         lengths = work.store(postings.groupBy("shingle").count().where("count > 1"))
-        rank = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY count DESC, shingle)")
-        is_strong = (part + whole) * F.col("rank") >= 2 * part * F.col("n_shingles")
-        rare = work.store(
-            postings.join(lengths, "shingle")
-            .withColumn("rank", rank.cast("long"))
-            .where(whole * F.col("rank") >= part * F.col("n_shingles"))
-            .select(*postings.columns, is_strong.alias("is_strong"))
+        in_doc = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+        whole_doc = in_doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = postings.join(lengths, "shingle").select(
+            *postings.columns,
+            F.row_number().over(in_doc).cast("long").alias("rank"),
+            (F.sum("count").over(whole_doc) / size).alias("commonness"),
+        )
+        rare = work.store(ranked.where(whole * rank >= part * size))
+        lists = rare.groupBy("shingle").agg(
+            F.min("doc_id").alias("cell"),
+            F.min(size).alias("least_size"),
+            ((F.count("*") > 1) & F.max(suffices_with(size))).alias("may_link"),
         )
-        lists = work.store(
-            rare.groupBy("shingle")
-            .agg(F.min("doc_id").alias("cell"), F.expr("count(*) > 1 AND max(is_strong) AS open"))
-            .where("open")
-            .select("shingle", "cell")
+        listed = rare.join(work.store(lists.where("may_link")), "shingle")
+        return work.store(
+            listed.where(suffices_with(F.col("least_size")))
+            .groupBy("cell", "doc_id", "n_shingles", "commonness")
+            .agg(F.max(suffices_with(size)).alias("is_strong"))
         )
-        members = rare.join(lists, "shingle").groupBy("cell", "doc_id", "n_shingles")
-        return work.store(members.agg(F.max("is_strong").alias("is_strong")))
 
     def _connect(self, shingled: DataFrame, cells: DataFrame, work: Workspace) -> DataFrame:
         """Each linked document with the least document of its component."""
-        sizes = work.store(cells.groupBy("cell").agg(self._n_blocks(F.lit(True)).alias("n_blocks")))
+        n_blocks = self._n_blocks(F.lit(True)).alias("n_blocks")
+        centre = F.max_by("doc_id", "commonness").alias("centre_id")
+        sizes = work.store(cells.groupBy("cell").agg(n_blocks, centre))
         tiles = _overlapping_blocks(cells.join(sizes, "cell"))
         stars = star_links(work.store(self._search(tiles, shingled, merge_components)), work)
         large = sizes.where("n_blocks > 1")
@@ -218,12 +229,17 @@ def _with_roots(docs: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _overlapping_blocks(cells: DataFrame) -> DataFrame:
-    """Tiles that hold each member in two random blocks of its cell."""
+    """Tiles that hold each member in two random blocks of its cell, and its centre in all.
+
+    Variants of one original may all link with that and yet not with each other.
+    """
     draws = [F.pmod(F.xxhash64("cell", "doc_id", F.lit(draw)), "n_blocks") for draw in range(2)]
+    blocks = F.when(F.expr("doc_id = centre_id"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
     return cells.select(
         "cell",
-        F.explode(F.array_distinct(F.array(*draws))).alias("tile"),
+        F.explode(blocks.otherwise(F.array_distinct(F.array(*draws)))).alias("tile"),
         F.lit(BOTH).alias("side"),
         "doc_id",
+        "commonness",
         F.col("doc_id").alias("root_id"),
     )

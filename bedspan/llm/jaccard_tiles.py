@@ -1,6 +1,7 @@
 """The Jaccard join inside one tile: a T-occurrence search for each of its sets.
 
-A tile is a table of `doc_id`, `side` and `shingles`. The threshold is `part` / `whole`.
+A tile is a table of `doc_id`, `side`, `commonness` and `shingles`. The threshold is
+`part` / `whole`. The commonest sets come first, since they are the likeliest matches.
 """
 
 import numpy as np
@@ -16,7 +17,7 @@ _LINKS = pa.struct({"doc_id": pa.int64(), "earlier_id": pa.int64(), "similarity"
 
 class _Tile:
     def __init__(self, rows: pa.Table, part: int, whole: int):
-        self.rows = rows.sort_by([("side", "ascending"), ("doc_id", "ascending")])
+        self.rows = rows.sort_by([("side", "ascending"), ("commonness", "descending")])
         self.index = InvertedIndex(self.rows["shingles"].to_numpy())
         self._sides, self._part, self._whole = self.rows["side"].to_numpy(), part, whole
 

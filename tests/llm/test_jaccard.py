@@ -107,6 +107,24 @@ def test_every_link_between_different_sets_is_listed_once(spark):
     assert tuples(members) == [(key, len(own), earliest.get(own, key)) for key, own in sets.items()]
 
 
+def test_many_variants_that_resemble_only_their_original_need_no_pairing(spark, monkeypatch):
+    rng, original = random.Random(0), [f"w{number}" for number in range(150)]
+    texts = []
+    for number in range(3000):
+        changed = rng.sample(range(5, 145, 5), 3)
+        texts.append([f"v{number}" if n in changed else word for n, word in enumerate(original)])
+    pair_up, n_paired = JaccardJoin._paired_blocks, []
+
+    def count_paired(*arguments):
+        tiles = pair_up(*arguments)
+        n_paired.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(JaccardJoin, "_paired_blocks", count_paired)
+    docs = documents(spark, enumerate(map(" ".join, [*texts, original])))
+    assert set(joined(JaccardJoin(), docs).values()) == {(146, 0)} and n_paired == [0]
+
+
 def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     words = [f"w{number}" for number in range(120_000)]
     texts = [words[:14], words[:12], words[20:34], words[20:31]]
