@@ -46,9 +46,9 @@ def side_by_side[Item, Result](
     spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:
     """`run` for every item, in threads, so that the Spark jobs of `at_once` of them overlap."""
-    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(in_thread(run), item) for item in items]
+        # Each wrapper holds one copy of Spark's local properties, which threads must not share.
+        runs = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         try:
             return [started.result() for started in runs]
         finally:

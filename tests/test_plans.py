@@ -1,6 +1,7 @@
 """What the physical plans have to look like for the queries to scale."""
 
 import re
+import threading
 
 import pytest
 
@@ -80,3 +81,14 @@ def test_only_a_small_input_is_spread_over_the_cores(spark, medium_dir, monkeypa
 def test_terms_are_looked_up_without_shuffling_stays(spark, small_dir, monkeypatch, query):
     monkeypatch.setattr(tasks, "SMALL_INPUT_BYTES", 0)
     assert not re.search(r"hashpartitioning\((record_id|codes)", plan_of(query(spark, small_dir)))
+
+
+def test_jobs_side_by_side_do_not_share_their_local_properties(spark):
+    both_have_set = threading.Barrier(2)
+
+    def own_value(value: str) -> str:
+        spark.sparkContext.setLocalProperty("trial", value)
+        both_have_set.wait(timeout=30)
+        return spark.sparkContext.getLocalProperty("trial")
+
+    assert tasks.side_by_side(spark, own_value, ["a", "b"], 2) == ["a", "b"]
