@@ -62,7 +62,8 @@ def fit_svms(
     no_weights = np.zeros(model_width(rows))
     counts = np.array(rows.agg(*label_counts()).first())
     weight = class_weight(counts) if balanced else F.lit(1.0)
-    train = in_full_tasks(rows, counts.sum()).select("label", "features", weight.alias("weight"))
+    merged = in_full_tasks(rows, counts.sum(), min(parallelism, len(settings) * len(ranges)))
+    train = merged.select("label", "features", weight.alias("weight"))
 
     def against_rest(problem: tuple[Setting, tuple[int, int]]) -> np.ndarray:
         setting, (k, n_own) = problem

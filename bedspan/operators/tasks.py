@@ -12,6 +12,7 @@ SMALL_INPUT_BYTES = 256 << 20
 _LEAST_TASK_BYTES = 256 << 10
 # With fewer rows than this, a task of an iterative fit takes longer to start than to run.
 _LEAST_TASK_ROWS = 25_000
+_MOST_TASK_ROWS = 250_000
 _MOST_SKETCHES = 8192
 
 
@@ -32,9 +33,15 @@ def n_full_tasks(n_rows: int) -> int:
     return max(1, math.ceil(n_rows / _LEAST_TASK_ROWS))
 
 
-def in_full_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Merge the partitions of a small input that a fit is going to read dozens of times."""
-    return rows.coalesce(n_full_tasks(n_rows))
+def in_full_tasks(rows: DataFrame, n_rows: int, n_fits: int = 1) -> DataFrame:
+    """Merge the partitions of a small input that `n_fits` fits at once read dozens of times.
+
+    A fit in several tasks shuffles their sums in every iteration. So each takes no more than its
+    share of the cores, unless that would make its tasks large.
+    """
+    own_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / max(n_fits, 1))
+    enough = max(own_cores, math.ceil(n_rows / _MOST_TASK_ROWS))
+    return rows.coalesce(min(n_full_tasks(n_rows), enough))
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:

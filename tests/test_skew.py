@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bedspan.operators import skew
 from bedspan.operators.small import fetch
+from bedspan.operators.tasks import in_full_tasks
 from bedspan.plans import profiling, scoring
 from tests.support import assert_same, plan_of, run_sql
 
@@ -73,3 +74,14 @@ def test_fetching_too_many_rows_fails_instead_of_dropping_some(spark):
     assert len(fetch(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(ValueError, match="more than 5 numbers"):
         fetch(spark.range(6), 5, "numbers")
+
+
+def test_fits_share_the_cores_unless_their_tasks_would_grow_large(spark):
+    rows, n_cores = spark.range(0, 500, numPartitions=500), spark.sparkContext.defaultParallelism
+
+    def n_tasks(n_rows: int, n_fits: int) -> int:
+        return in_full_tasks(rows, n_rows, n_fits).select(F.spark_partition_id()).distinct().count()
+
+    assert n_tasks(100_000, n_fits=1) == min(4, n_cores)
+    assert n_tasks(100_000, n_fits=n_cores) == 1
+    assert n_tasks(10**10, n_fits=n_cores) == 500
