@@ -107,7 +107,7 @@ def _join_line_numbers(docs: DataFrame, numbers: DataFrame, how: str) -> DataFra
 
 
 def _with_line_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
-    """Rows (place, line) for the line numbers listed per document."""
+    """Rows (place, line) for the line numbers listed per document, once for repeated rows."""
 
     def pick(lines: Column) -> Column:
         texts = F.transform("line_nos", lambda number: lines[number])
@@ -117,7 +117,7 @@ def _with_line_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     picked = listed.withColumn("text_hash", F.xxhash64("text")).select(
         "doc_id", "text_hash", F.inline(let(_lines(F.col("text")), pick))
     )
-    return picked.select(F.struct(*_PLACE).alias("place"), "line")
+    return picked.select(F.struct(*_PLACE).alias("place"), "line").distinct()
 
 
 def _later_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -151,7 +151,7 @@ def _later_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _neighbourhood(lines: DataFrame, n_gaps: int) -> DataFrame:
     """Each line's keys, with the characters before the first gap and after the last one."""
-    variants = lines.selectExpr("place", "line AS variant", "array(0) AS gaps")
+    variants = lines.selectExpr("place", "line AS variant", "array(0) AS gaps", "0L AS deletions")
     for _ in range(n_gaps - 1):
         variants = _with_one_more_gap(variants)
     variants = variants.withColumn("length", F.length("variant"))
@@ -166,13 +166,18 @@ def _neighbourhood(lines: DataFrame, n_gaps: int) -> DataFrame:
 
 
 def _with_one_more_gap(variants: DataFrame) -> DataFrame:
-    """Spell out the variants with a further gap, at or after the last. `gaps` starts with a 0."""
+    """Spell out the variants with a further gap, at or after the last.
+
+    `gaps` starts with a 0. `deletions` has a bit for each gap, set if a character went there.
+    """
     gap = F.explode(F.sequence(F.element_at("gaps", -1), F.length("variant")))
     choices = F.array_distinct(F.array("variant", _without(F.col("variant"), F.col("gap"))))
-    return variants.withColumn("gap", gap).select(
+    gapped = variants.withColumn("gap", gap)
+    return gapped.select("*", F.posexplode(choices).alias("n_deleted", "choice")).select(
         "place",
-        F.explode(choices).alias("variant"),
+        F.col("choice").alias("variant"),
         F.array_append("gaps", F.col("gap")).alias("gaps"),
+        (2 * F.col("deletions") + F.col("n_deleted")).alias("deletions"),
     )
 
 
@@ -188,34 +193,35 @@ def _hashes_after_deleting(variants: DataFrame) -> DataFrame:
 
     A text's hash is the XOR of the hashes of its blocks. A deletion leaves the blocks before it as
     they are and shifts those after it by one character. So only one block is hashed per deletion,
-    and long lines are never copied once per character.
+    a running XOR gives the others, and the work grows no faster than the line.
     """
-
-    def frames(blocks: Column, shifted: Column) -> Column:
-        def frame(hashes: Column, block: Column, number: Column) -> Column:
-            before = F.slice(hashes[0], 1, number)
-            after = F.slice(hashes[1], number + 2, F.size(shifted))
-            return F.struct(
-                number.alias("block_no"),
-                _xor(before).bitwiseXOR(_xor(after)).alias("others"),
-                F.concat_ws("", F.left(block, F.lit(1)), F.get(shifted, number)).alias("reach"),
-                F.length(block).alias("width"),
-            )
-
-        hashes = F.array(F.transform(blocks, _block_hash), F.transform(shifted, _block_hash))
-        return let(hashes, lambda both: F.transform(blocks, lambda block, n: frame(both, block, n)))
-
-    cuts = F.array(_blocks(F.col("variant")), _blocks(F.substr("variant", F.lit(2))))
-    framed = variants.select(
-        "place", "gaps", "length", F.inline(let(cuts, lambda both: frames(both[0], both[1])))
+    cuts = F.arrays_zip(
+        _blocks(F.col("variant")).alias("own"),
+        _blocks(F.substr("variant", F.lit(2))).alias("shifted"),
+    )
+    variant = ["place", "gaps", "deletions"]
+    blocks = variants.select(*variant, "length", F.posexplode(cuts).alias("block_no", "cut"))
+    number, own, shifted = F.col("block_no"), F.col("cut.own"), F.ifnull("cut.shifted", F.lit(""))
+    in_order = Window.partitionBy(*variant).orderBy(number)
+
+    def xor_up_to(last: int, block: Column) -> Column:
+        frame = in_order.rowsBetween(Window.unboundedPreceding, last)
+        return F.coalesce(F.bit_xor(_block_hash(block, number)).over(frame), F.lit(0))
+
+    after = xor_up_to(Window.unboundedFollowing, shifted).bitwiseXOR(xor_up_to(0, shifted))
+    framed = blocks.withColumns(
+        {
+            "others": xor_up_to(-1, own).bitwiseXOR(after),
+            "reach": F.concat(F.left(own, F.lit(1)), shifted),
+        }
     )
-    changed = _block_hash(_without(F.col("reach"), F.col("offset")), F.col("block_no"))
-    return framed.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("width") - 1))).select(
+    changed = _block_hash(_without(F.col("reach"), F.col("offset")), number)
+    return framed.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(own) - 1))).select(
         "place",
         "gaps",
         (F.col("length") - 1).alias("length"),
         F.col("others").bitwiseXOR(changed).alias("variant_hash"),
-        (F.col("block_no") * _BLOCK_CHARS + F.col("offset")).alias("gap"),
+        (number * _BLOCK_CHARS + F.col("offset")).alias("gap"),
     )
 
 

@@ -4,6 +4,7 @@ import random
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from bedspan.llm.line_dedup import drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing
@@ -48,7 +49,12 @@ def edited_lines(seed: int, lengths: list[int]) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "max_edits, lengths",
-    [(0, [0, 3, 20]), (1, [*range(12), 40, 127, 128, 129, 255, 256, 257, 400]), (2, [*range(20)])],
+    [
+        (0, [0, 3, 20]),
+        (1, [*range(12), 40, 127, 128, 129, 255, 256, 257, 400]),
+        (2, [*range(20)]),
+        (3, [6, 8, 10]),
+    ],
 )
 def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, lengths):
     rows = edited_lines(max_edits, lengths)
@@ -57,13 +63,20 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, lengths):
 
 
 def test_very_long_lines_and_very_many_lines_count_whole(spark):
-    line = "".join(random.Random(0).choices("abcdefgh ", k=100_000))
+    line = "".join(random.Random(0).choices("abcdefgh ", k=600_000))
     texts = [line, line[:-9] + line[-8:], line[:-9] + "XY" + line[-7:], "again\n" * 50_000]
     texts += ["z" * 30_000, "z" * 30_001]
     found = by_id(drop_repeated_lines(documents(spark, enumerate(texts))))
     assert [found[n].text for n in range(6)] == [line, "", texts[2], "again\n", texts[4], ""]
 
 
+def test_much_repeated_rows_are_not_paired_with_each_other(spark):
+    two = documents(spark, [(1, "a line"), (2, "a lime\nanother")])
+    docs = two.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    found = drop_repeated_lines(docs).groupBy("doc_id", "text").count()
+    assert sorted(found.collect()) == [(1, "a line", 100_000), (2, "another", 100_000)]
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [*[(1, "first\nfirsT")] * 2, (1, "other"), (None, "new"), (2, "new\nother")]
     names = "line", "line_nos", "text_hash", "fields", "n_removed"
