@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.llm.batches import list_array, offsets_of, ranges, text_udf
-from bedspan.llm.columns import identified
+from bedspan.llm.columns import identified, unused_name
 from bedspan.llm.tokenizer import ship_tokenizer
 from bedspan.operators.reuse import stored
 
 ID_TYPE = np.dtype("<u4")
 
+# How many times its intended size a pool may reach before the pieces are dealt in another way.
+_MOST_CROWDING = 4
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Rows (doc_id, piece, start, length, ids) for each whole text's tokens followed by `end_id`.
@@ -62,10 +65,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> Da
     Pieces are dealt by a hash of doc_id and piece into pools of about `pool_pieces`, and each pool
     is packed on its own. Every pool has the corpus's mix of lengths, so the cost is about one
     partly filled sequence per pool. Pieces of equal length are taken in the order of doc_id and
-    piece, which makes the result the same on every run. Other columns pass through. A `length`
-    that is null or outside 1 to `capacity` is an error, and an empty table gives no rows.
+    piece, which makes the result the same on every run. If a doc_id repeats so often that it would
+    crowd a pool, pieces are dealt by their place in the table instead, and the result depends on
+    how that is partitioned. Other columns pass through. A `length` that is null or outside 1 to
+    `capacity` is an error, and an empty table gives no rows.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    given, place = pieces.drop("sequence_id", "offset"), unused_name(pieces, "place")
+    pieces = stored(given.withColumn(place, F.monotonically_increasing_id()), "pieces")
     n_pools = max(1, math.ceil(pieces.count() / pool_pieces))
 
     def pack(pool: pa.Table) -> pa.Table:
@@ -79,7 +85,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 8192) -> Da
         return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools))
-    dealt = pieces.select(pool.alias("pool"), F.struct("*").alias("row"))
+    if pieces.groupBy(pool).count().where(F.col("count") > _MOST_CROWDING * pool_pieces).count():
+        pool = F.pmod(F.xxhash64(place), F.lit(n_pools))
+    dealt = pieces.select(pool.alias("pool"), F.struct("*").dropFields(place).alias("row"))
     schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("pool").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 

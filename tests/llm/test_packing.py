@@ -1,7 +1,7 @@
 """Best-two-fit against a plain version, and the round trip from texts to sequences and back."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -95,3 +95,19 @@ def test_odd_ids_clashing_columns_and_no_rows(spark):
     found = pack_pieces(pieces, 8).select("doc_id", "length", "offset", "pool").collect()
     assert sorted(found) == [(1, 2, 0, "mine"), (1, 2, 2, "mine"), (2, 1, 4, "mine")]
     assert pack_pieces(pieces.limit(0), 8).collect() == []
+
+
+def test_a_much_repeated_document_is_spread_over_all_pools(spark):
+    pieces = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, -1, id) AS doc_id", "0 AS piece", "1 + id % 50 AS length", "id AS place"
+    )
+    packed = pack_pieces(pieces, 100, pool_pieces=200)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    rows = packed.orderBy("sequence_id", "offset").collect()
+    assert sorted(row[:4] for row in rows) == sorted(map(tuple, pieces.collect()))
+    assert max(Counter(row.sequence_id % 30 for row in rows).values()) < 300
+    filled = Counter()
+    for row in rows:
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) == 100
