@@ -18,6 +18,8 @@ FINGERPRINT = ["set_key", "set_check"]
 
 _BUCKET_SHINGLES = 1 << 20
 _LEAST_BUCKETS = 128
+# Beyond this, a task takes several buckets in turn, so that the shuffle stays manageable.
+_MOST_TASKS = 1 << 16
 _RESIDUE_BITS = 32
 _SEVERAL_SETS = 0
 
@@ -66,8 +68,9 @@ def count_lone_shingles(texts: DataFrame, n_words: int, n_shingles: int) -> Data
     shingle once, however many of its documents hold it, so no bucket runs hot.
     """
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, math.ceil(n_shingles / _BUCKET_SHINGLES))
-    n_buckets = n_tasks * math.ceil(_LEAST_BUCKETS / n_tasks)
+    n_filled = math.ceil(n_shingles / _BUCKET_SHINGLES)
+    n_tasks = max(n_cores, min(n_filled, _MOST_TASKS))
+    n_buckets = n_tasks * math.ceil(max(n_filled, _LEAST_BUCKETS) / n_tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from bedspan.llm.components import star_links
 from bedspan.llm.divide_skip import InvertedIndex
 from bedspan.llm.jaccard import JaccardJoin
+from bedspan.llm.shingles import count_lone_shingles
 from bedspan.llm.workspace import Workspace
 from bedspan.operators.small import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing
@@ -153,3 +154,10 @@ def test_a_long_shuffled_chain_becomes_one_star(spark):
     with Workspace(spark, "chain") as work:
         stars = tuples(star_links(small_table(spark, links, "doc_id long, earlier_id long"), work))
     assert stars == [(node, min(nodes)) for node in sorted(nodes)[1:]] + [(2001, 2000)]
+
+
+def test_a_huge_corpus_gets_more_buckets_but_no_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("bedspan.llm.shingles._MOST_TASKS", 1)
+    texts = documents(spark, enumerate(["a b c d", "b c d e f g", "a b c d", "x y"]))
+    lone = count_lone_shingles(texts, n_words=2, n_shingles=10**13)
+    assert sorted(row.n_lone for row in lone.collect()) == [1, 1, 3]
