@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 
 EVERY_ROW = slice(None)
+_FIRST_WORKING_COLUMNS = 256
 
 
 def fit_logistic(
@@ -13,18 +14,22 @@ def fit_logistic(
     weights: np.ndarray,
     l1_penalty: float = 0.0,
     tolerance: float = 1e-7,
+    start: Sequence[float] | None = None,
 ) -> tuple[list[float], float]:
     """The coefficients and the intercept, by Newton steps on one coefficient at a time.
 
     A column is given as the rows where it is not 0, and its values there. The objective is the
     weighted sum of log losses, plus `l1_penalty` times the absolute sum of the coefficients. The
-    fit ends once a sweep over them lowers it by less than the share `tolerance`.
+    fit ends once a sweep over them all lowers it by less than the share `tolerance`; the sweeps in
+    between leave out those at 0. It begins at `start`, the intercept and the coefficients, or at 0.
     """
     columns = [(EVERY_ROW, 1.0), *columns]
     penalties = np.append(0, np.full(len(columns) - 1, l1_penalty))
-    coefficients, odds, objective = np.zeros(len(columns)), np.zeros(len(targets)), np.inf
+    coefficients = np.zeros(len(columns)) if start is None else np.array(start, float)
+    odds, objective, sweeps_all = _odds(columns, coefficients, len(targets)), np.inf, True
     while True:
-        for number, (rows, values) in enumerate(columns):
+        for number in np.flatnonzero(sweeps_all | (coefficients != 0) | (penalties == 0)):
+            rows, values = columns[number]
             chances, scaled = (1 + np.tanh(odds[rows] / 2)) / 2, weights[rows] * values
             curvature = scaled @ (values * chances * (1 - chances)) + 1e-9
             free = coefficients[number] - scaled @ (chances - targets[rows]) / curvature
@@ -37,5 +42,44 @@ def fit_logistic(
         before = objective
         losses = np.logaddexp(0, odds) - targets * odds
         objective = weights @ losses + penalties @ abs(coefficients)
-        if before - objective <= tolerance * max(objective, 1):
+        has_settled = before - objective <= tolerance * max(objective, 1)
+        if has_settled and sweeps_all:
             return coefficients[1:].tolist(), float(coefficients[0])
+        sweeps_all = has_settled
+
+
+def fit_wide_logistic(
+    rows: np.ndarray,
+    offsets: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    l1_penalty: float,
+    tolerance: float = 1e-7,
+) -> tuple[np.ndarray, float]:
+    """`fit_logistic` for very many columns: column `i` is 1 in `rows[offsets[i] : offsets[i + 1]]`.
+
+    No column may be empty. A coefficient stays at 0 unless the slope of the loss outweighs the
+    penalty. Columns where it does join the fit, the strongest first, until there is no other.
+    """
+    sizes = np.diff(offsets)
+    coefficients, intercept, working = np.zeros(len(sizes)), 0.0, np.empty(0, int)
+    while True:
+        columns = [(rows[offsets[n] : offsets[n + 1]].astype(np.intp), 1.0) for n in working]
+        start = [intercept, *coefficients[working]]
+        found, intercept = fit_logistic(columns, targets, weights, l1_penalty, tolerance, start)
+        coefficients[working] = found
+        odds = _odds(columns, found, len(targets)) + intercept
+        errors = weights * ((1 + np.tanh(odds / 2)) / 2 - targets)
+        excess = abs(np.add.reduceat(errors[rows], offsets[:-1])) - l1_penalty
+        waiting = np.setdiff1d(np.flatnonzero(excess > 0), working)
+        if not len(waiting):
+            return coefficients, intercept
+        waiting = waiting[np.argsort(-excess[waiting] / np.sqrt(sizes[waiting]), kind="stable")]
+        working = np.append(working, waiting[: max(len(working), _FIRST_WORKING_COLUMNS)])
+
+
+def _odds(columns: Sequence[tuple], coefficients: Sequence[float], n_rows: int) -> np.ndarray:
+    odds = np.zeros(n_rows)
+    for (rows, values), coefficient in zip(columns, coefficients, strict=True):
+        odds[rows] += coefficient * values
+    return odds

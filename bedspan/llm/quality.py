@@ -6,7 +6,7 @@ Held-out labels then calibrate both and weigh them together. The method is from
 Mitchell, "Combining Labeled and Unlabeled Data with Co-Training" (1998).
 
 Spark extracts the features, selects them and scores all documents in every exchange. Only the
-selected features of the bounded training sample are fetched, to fit a few hundred weights.
+selected features of the bounded training sample are fetched, to fit their weights.
 """
 
 import math
@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bedspan.llm.batches import list_array, offsets_of
 from bedspan.llm.columns import unused_name
-from bedspan.llm.logistic import EVERY_ROW, fit_logistic
+from bedspan.llm.logistic import EVERY_ROW, fit_logistic, fit_wide_logistic
 from bedspan.llm.quality_views import VIEWS, views_of
 from bedspan.llm.workspace import Workspace
 from bedspan.operators.skew import latest_per_key
@@ -97,7 +98,8 @@ class CoTraining:
     those that a view gives a chance of `confidence` or more, the surest go to the other view:
     `growth` times the labelled ones of that class, and as many again with each exchange. A flaw may
     show in one view only, so no view is told that a document is good if it finds it bad itself. A
-    view's model uses the `n_features` features that go most with the labels.
+    view's model is fitted on every feature that at least three of its examples have, so
+    pseudo-labels only ever add features. An L1 penalty decides which of them get a weight.
     """
 
     metadata: tuple[str, ...] = ("source", "lang")
@@ -105,7 +107,6 @@ class CoTraining:
     n_exchanges: int = 2
     growth: float = 0.25
     confidence: float = 0.85
-    n_features: int = 512
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> QualityModel:
         """Learn from `docs` and from `labels` with `doc_id` and a boolean `is_good`.
@@ -141,7 +142,7 @@ class CoTraining:
             if pseudo_labelled is not None:
                 own = pseudo_labelled.where(F.col("learner") == view)
                 examples = examples.unionByName(own.select(examples.columns))
-            return _fit_view(examples, view, self.n_features) or ViewModel(bias=prior)
+            return _fit_view(examples, view) or ViewModel(bias=prior)
 
         def learn_both(pseudo_labelled: DataFrame | None = None) -> dict[str, ViewModel]:
             return {view: learn(view, pseudo_labelled) for view in VIEWS}
@@ -204,28 +205,36 @@ def _look_up(sets: pa.Array, features: Sequence[int]) -> tuple[np.ndarray, np.nd
     return owners.to_numpy(), places.drop_null().to_numpy()
 
 
-def _fit_view(examples: DataFrame, view: str, n_features: int) -> ViewModel | None:
-    """A sparse logistic regression on the features of greatest chi-square, if any tell."""
+def _fit_view(examples: DataFrame, view: str) -> ViewModel | None:
+    """A sparse logistic regression on all features that enough examples have, if any can tell."""
     n, n_good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    excess = F.col("n_good") - F.col("n") * (n_good / max(n, 1))
-    telling = (
-        examples.select("label", F.explode(view).alias("feature"))
-        .groupBy("feature")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("n_good"))
-        .where(F.col("n").between(_LEAST_DOCS, n - 1) & (excess != 0))
-        .orderBy(F.desc(excess * excess / F.col("n") / (n - F.col("n"))), "feature")
-        .limit(n_features)
-    )
-    features = tuple(feature for feature, *_ in fetch(telling, n_features, "features"))
-    if not features:
+    if n_good in (0, n):
         return None
-    present = F.filter(view, lambda feature: feature.isin(*features))
-    sample = _sorted(examples.withColumn(view, present))
-    owners, places = _look_up(sample[view].chunk(0), features)
-    columns = [(owners[places == place], 1.0) for place in range(len(features))]
+    counts = examples.select(F.explode(view).alias("feature")).groupBy("feature").count()
+    supported = counts.where(F.col("count").between(_LEAST_DOCS, n - 1)).select("feature")
+    features = np.sort(supported.toArrow()["feature"].to_numpy())
+    if not len(features):
+        return None
+
+    def places_of(sets: pa.Array) -> pa.Array:
+        owners, places = _look_up(sets, features)
+        return list_array(offsets_of(np.bincount(owners, minlength=len(sets))), places)
+
+    sample = _sorted(examples.withColumn(view, F.arrow_udf(places_of, "array<int>")(view)))
+    columns = _rows_by_place(sample[view].chunk(0), len(features))
     labels, row_weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
-    weights, bias = fit_logistic(columns, labels, row_weights, _L1_PENALTY, tolerance=3e-4)
-    return ViewModel(features, tuple(weights), bias)
+    weights, bias = fit_wide_logistic(*columns, labels, row_weights, _L1_PENALTY, tolerance=3e-4)
+    used = weights != 0
+    return ViewModel(tuple(features[used].tolist()), tuple(weights[used].tolist()), bias)
+
+
+def _rows_by_place(sets: pa.Array, n_places: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose sets hold each place, one place after the other, and the places' offsets."""
+    pairs = sets.flatten().to_numpy().astype(np.int64)
+    pairs <<= 32
+    pairs |= np.arange(len(sets), dtype=np.int32).repeat(sets.value_lengths().to_numpy())
+    pairs.sort()
+    return pairs.astype(np.int32), np.searchsorted(pairs, np.arange(n_places + 1) << 32)
 
 
 def _calibrate(odds: pa.Table, views: Sequence[str]) -> Calibration:

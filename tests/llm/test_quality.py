@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from bedspan.llm.logistic import fit_logistic
+from bedspan.llm.logistic import fit_logistic, fit_wide_logistic
 from bedspan.llm.quality import CoTraining
 from bedspan.operators.small import small_table
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing
@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashing
 DOCS = "doc_id long, text string, source string, lang string"
 LABELS = "doc_id long, is_good boolean"
 N_LABELLED = 150
+LANGUAGES = ["en"] * 4 + ["de", "fr", "es"]
 
 
 def page(rng: random.Random, doc_id: int, spam: list[str], source: str) -> tuple:
@@ -30,6 +31,20 @@ def crawl(n_docs: int) -> list[tuple]:
     return rows
 
 
+def multilingual_crawl(n_docs: int) -> list[tuple]:
+    """Made-up pages. Of five, one is junk from 700 telling words and one has an insult."""
+    rng, rows = random.Random(0), []
+    for doc_id in range(n_docs):
+        lang = LANGUAGES[doc_id % len(LANGUAGES)]
+        words = [lang + word for word in prose(rng, 60, n_syllables=3)]
+        if doc_id % 5 == 0:
+            words += [f"junk{n}" for n in rng.sample(range(700), 200)]
+        if doc_id % 5 == 1:
+            words[0] = f"{lang}bah{rng.choice('abc')}"
+        rows.append((doc_id, " ".join(words), "site", lang))
+    return rows
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     odd = [(None, "no id", None, None), (2000, None, None, None), *crawl(2)]
@@ -62,6 +77,15 @@ def test_the_page_view_teaches_the_text_view_words_that_no_label_shows(spark, do
     assert max(row.text_score for row in model.score(fresh).collect()) < 0.5
 
 
+def test_many_junk_words_crowd_out_the_insults_of_no_language(spark):
+    docs = small_table(spark, multilingual_crawl(2100), DOCS)
+    labels = small_table(spark, [(n, n % 5 > 1) for n in range(1050)], LABELS)
+    unseen = CoTraining().fit(docs, labels).score(docs.where("doc_id >= 1050")).toPandas()
+    recall = 1 - unseen[unseen.doc_id % 5 == 1].groupby("lang").keep.mean()
+    assert recall.to_dict() == pytest.approx(dict.fromkeys(LANGUAGES, 1), abs=0.05)
+    assert unseen[unseen.doc_id % 5 > 1].keep.mean() > 0.98
+
+
 def test_odd_rows_all_get_a_score_and_long_texts_count_whole(spark, model):
     long = " ".join(prose(random.Random(2), 400_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, long + " cheap pills"]
@@ -86,3 +110,10 @@ def test_the_regression_finds_the_log_odds_and_its_penalty_drops_weak_features()
     (slope,), intercept = fit_logistic([strong], targets, weights)
     assert (intercept, intercept + slope) == pytest.approx(np.log([4, 1 / 3]), abs=0.01)
     assert np.sign(fit_logistic([strong, weak], targets, weights, 1.0)[0]).tolist() == [-1, 0]
+
+
+def test_the_wide_regression_weighs_every_telling_column_however_many():
+    # Each column has four rows of its own. They are all good, all bad, or half and half.
+    targets, weights = np.array([1, 1, 1, 1, 0, 0, 0, 0, 1, 1, 0, 0] * 400), np.ones(4800)
+    found, _ = fit_wide_logistic(np.arange(4800), np.arange(0, 4801, 4), targets, weights, 0.5)
+    assert found == pytest.approx(np.log([7, 1 / 7, 1] * 400), abs=0.01)
