@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or but for a few characters.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a small edit.
 
 Everything here is built from DataFrame functions, so no Python runs on the executors.
 
@@ -10,9 +10,12 @@ Everything here is built from DataFrame functions, so no Python runs on the exec
    and delete one character or none at each. Two lines are within k edits exactly if they have a key
    in common. So a key's lines need not be paired with each other, only with the earliest.
 4. The edit distance of each such pair is verified on the texts, and its later line goes.
+
+Lines that differ in one word are found by the same steps, with words in place of characters.
 """
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +29,9 @@ _PLACE = ["doc_id", "text_hash", "line_no"]
 _BLOCK_CHARS = 128
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, word_edit_from: int | None = None
+) -> DataFrame:
     """Rewrite `text` without the lines that lie within `max_edits` edits of an earlier line.
 
     Lines end at line feeds and count whole, however long. An edit inserts, deletes or replaces one
@@ -34,20 +39,36 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     that line stays itself. Blank lines always stay. The number of keys per line grows with its
     length to the power `max_edits`, so bounds above 1 suit short lines only.
 
+    Two lines of at least `word_edit_from` words also count as repeats if one word is inserted,
+    deleted or replaced. Words are what spaces separate. Unrelated lines of a few words often differ
+    in only one, hence the least number; None compares no words.
+
     Adds `n_lines`, the lines that were not blank, and `n_removed`, in place of any columns of those
     names; other columns pass through. A null text stays null and has no lines. Rows without doc_id
     are left out, and rows equal in doc_id and text get equal results. No rows in, no rows out.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
+    if word_edit_from is not None and word_edit_from < 2:
+        raise ValueError("word_edit_from must be at least 2")
+    segments, searches = {}, {}
+    if max_edits > 0:
+        segments["characters"] = _segment_keys(max_edits)
+        searches["characters"] = lambda lines: _later_neighbours(lines, max_edits)
+    if word_edit_from is not None:
+        segments["words"] = _word_segment_keys(word_edit_from)
+        searches["words"] = lambda lines: _later_word_neighbours(lines, word_edit_from, work)
     docs = identified(docs)
     with Workspace(docs.sparkSession, "line-dedup") as work:
-        firsts = work.store(_first_occurrences(docs, max_edits))
-        if max_edits > 0:
-            suspects = work.store(_by_document(_sharing_a_segment(firsts, work)))
-            lines = work.store(_with_line_texts(suspects, docs))
-            near = work.store(_later_neighbours(lines, max_edits))
-            firsts = firsts.join(near, _PLACE, "left_anti")
+        firsts = work.store(_first_occurrences(docs, segments))
+        if searches:
+            sharing = [_sharing_a_segment(firsts, unit, work) for unit in segments]
+            suspects = work.store(reduce(DataFrame.unionByName, sharing))
+            lines = work.store(_with_line_texts(work.store(_by_document(suspects)), docs))
+            for unit, search in searches.items():
+                own = suspects.where(F.col("unit") == unit).select(F.struct(*_PLACE).alias("place"))
+                near = work.store(search(lines.join(own, "place", "left_semi")))
+                firsts = firsts.join(near, _PLACE, "left_anti")
         kept = stored(_by_document(firsts), "kept-lines")
     return _rewrite(docs, kept)
 
@@ -60,14 +81,16 @@ def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(string.whitespace)) == ""
 
 
-def _first_occurrences(docs: DataFrame, max_edits: int) -> DataFrame:
+def _first_occurrences(docs: DataFrame, segments: dict[str, Column]) -> DataFrame:
     """The place and the segment keys of each distinct line, which 128 bits of hash identify."""
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
     lines = hashed.select("doc_id", "text_hash", numbered).where(~_is_blank(F.col("line")))
-    described = lines.withColumn("length", F.length("line")).select(
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    keys = [own.alias(unit) for unit, own in segments.items()]
+    described = lines.withColumns({"length": F.length("line"), "n_spaces": n_spaces}).select(
         *[F.xxhash64(F.lit(seed), "line").alias(f"hash_{seed}") for seed in range(2)],
-        F.struct(*_PLACE, _segment_keys(max_edits).alias("segments")).alias("occurrence"),
+        F.struct(*_PLACE, *keys).alias("occurrence"),
     )
     earliest = described.groupBy("hash_0", "hash_1").agg(F.min("occurrence").alias("first"))
     return earliest.select("first.*")
@@ -89,10 +112,21 @@ def _segment_keys(max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _sharing_a_segment(firsts: DataFrame, work: Workspace) -> DataFrame:
-    segments = firsts.select(*_PLACE, F.explode("segments").alias("segment"))
+def _word_segment_keys(least_words: int) -> Column:
+    """Keys for both halves of a line's words, as they are and as they would be with one fewer."""
+    keys = []
+    for n_words in (F.col("n_spaces") + 1, F.col("n_spaces")):
+        n_first = F.shiftright(n_words, 1)
+        for count in (n_first, n_first - n_words):
+            half = F.call_function("substring_index", F.col("line"), F.lit(" "), count)
+            keys.append(F.xxhash64(n_words, count, half))
+    return F.when(F.col("n_spaces") + 1 >= least_words, F.array(*keys))
+
+
+def _sharing_a_segment(firsts: DataFrame, unit: str, work: Workspace) -> DataFrame:
+    segments = firsts.select(*_PLACE, F.explode(unit).alias("segment"))
     shared = work.store(segments.groupBy("segment").count().where("count > 1").select("segment"))
-    return segments.join(shared, "segment", "left_semi")
+    return segments.join(shared, "segment", "left_semi").select(*_PLACE, F.lit(unit).alias("unit"))
 
 
 def _by_document(lines: DataFrame) -> DataFrame:
@@ -149,6 +183,62 @@ def _later_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
     return with_texts.where(is_near).select("place.*")
 
 
+def _later_word_neighbours(lines: DataFrame, least_words: int, work: Workspace) -> DataFrame:
+    """The places of the lines that equal an earlier line but for one word.
+
+    Any number of lines may share a key, so their earliest is aggregated before the shuffle.
+    """
+    split = lines.select("place", F.split("line", " ").alias("words"))
+    long_enough = split.where(F.size(F.array_remove("words", "")) >= least_words)
+    keys = work.store(_word_neighbourhood(long_enough))
+    shared = work.store(keys.groupBy("key").count().where("count > 1").select("key"))
+    keys = keys.join(shared, "key", "left_semi")
+    pairs = (
+        keys.join(keys.groupBy("key").agg(F.min("place").alias("earlier_place")), "key")
+        .where("earlier_place < place")
+        .groupBy("place", "earlier_place")
+        .agg(F.min(F.struct("head", "tail")).alias("untouched"))
+    )
+    head, tail = F.col("untouched.head"), F.col("untouched.tail")
+
+    def ends(words: str) -> Column:
+        return F.concat(F.slice(words, 1, head), F.slice(F.reverse(words), 1, tail))
+
+    is_near = F.greatest(F.size("words"), F.size("earlier_words")) <= head + tail + 1
+    is_near &= ends("words") == ends("earlier_words")
+    earlier = split.toDF("earlier_place", "earlier_words")
+    with_words = pairs.join(split, "place").join(earlier, "earlier_place")
+    return with_words.where(is_near).select("place.*")
+
+
+def _word_neighbourhood(lines: DataFrame) -> DataFrame:
+    """Each line's keys for a gap of one word or none, with the words before and after the gap.
+
+    Words before the gap are hashed with their distance from the start, those after it with that
+    from the end. Running XORs of these give all keys, so the work grows no faster than the line.
+    """
+    # The null after the last word makes room for a gap at the end.
+    numbered = F.posexplode(F.array_append("words", F.lit(None).cast("string")))
+    words = lines.repartition("place").withColumn("n_words", F.size("words"))
+    words = words.select("place", "n_words", numbered.alias("head", "word"))
+    head, left = F.col("head"), F.col("n_words") - F.col("head")
+    in_order = Window.partitionBy("place").orderBy(head)
+
+    def xor_up_to(last: int, position: Column) -> Column:
+        hashed = F.when(left > 0, F.xxhash64(position, "word"))
+        frame = in_order.rowsBetween(Window.unboundedPreceding, last)
+        return F.coalesce(F.bit_xor(hashed).over(frame), F.lit(0))
+
+    around = xor_up_to(-1, head).bitwiseXOR(xor_up_to(Window.unboundedFollowing, -left))
+    keys = F.array(*[around.bitwiseXOR(xor_up_to(last, -left)) for last in (-1, 0)])
+    return (
+        words.withColumn("keys", keys)
+        .select("*", F.posexplode("keys").alias("n_deleted", "key"))
+        .select("place", "key", "head", (left - F.col("n_deleted")).alias("tail"))
+        .where("tail >= 0")
+    )
+
+
 def _neighbourhood(lines: DataFrame, n_gaps: int) -> DataFrame:
     """Each line's keys, with the characters before the first gap and after the last one."""
     variants = lines.selectExpr("place", "line AS variant", "array(0) AS gaps", "0L AS deletions")

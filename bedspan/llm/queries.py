@@ -23,6 +23,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+# Shorter lines differ in a single word by chance too, not only as copies.
+WORD_EDIT_FROM = 8
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 COUNTED_KINDS = ("email", "ip", "card", "phone")
@@ -63,8 +65,9 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line but for one character."""
-    deduplicated = drop_repeated_lines(read_documents(spark, data_dir))
+    """Every document without the lines that repeat an earlier one but for a character or word."""
+    docs = read_documents(spark, data_dir)
+    deduplicated = drop_repeated_lines(docs, word_edit_from=WORD_EDIT_FROM)
     return deduplicated.select("doc_id", "text", "n_lines", "n_removed")
 
 

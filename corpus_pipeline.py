@@ -15,7 +15,12 @@ from bedspan.llm.jaccard import JaccardJoin
 from bedspan.llm.line_dedup import drop_repeated_lines
 from bedspan.llm.packing import cut_into_pieces, pack_pieces
 from bedspan.llm.quality import CoTraining
-from bedspan.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
+from bedspan.llm.queries import (
+    END_OF_DOCUMENT_ID,
+    PACKING_TOKENIZER,
+    SEQUENCE_TOKENS,
+    WORD_EDIT_FROM,
+)
 from bedspan.llm.tables import quality_labels, read_corpus_table, read_documents
 from bedspan.llm.tokenizer import tokenizer_file
 from bedspan.llm.workspace import Workspace
@@ -33,7 +38,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, and the documents that had no others. `n_chars` follows the text."""
     others = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
-    shortened = drop_repeated_lines(others).where("n_removed = 0 OR n_removed < n_lines")
+    shortened = drop_repeated_lines(others, word_edit_from=WORD_EDIT_FROM)
+    shortened = shortened.where("n_removed = 0 OR n_removed < n_lines")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     updated = shortened.select("text", F.col("row").withField("n_chars", n_chars).alias("row"))
     return updated.select("row.*", "text").select(*(f"`{name}`" for name in docs.columns))

@@ -6,7 +6,10 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from bedspan.llm import queries
 from bedspan.llm.line_dedup import drop_repeated_lines
+from bedspan.sources.tables import table_path
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing
 
 
@@ -62,6 +65,39 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, lengths):
     assert {key: tuple(row) for key, row in found.items()} == line_by_line(rows, max_edits)
 
 
+@pytest.mark.parametrize("max_edits, least", [(0, 2), (1, 8)])
+def test_exactly_the_lines_one_word_from_an_earlier_one_go_too(spark, max_edits, least):
+    rng, words = random.Random(least), ["", "a", "kalo", "kalo", "miren", "é😀", "tu\tsha"]
+    variants = [rng.choices(words, k=length) for length in [*range(1, 14), 40, 41, 300]]
+    for _ in range(500):
+        line = rng.choice(variants)
+        for _ in range(rng.randint(1, 2)):
+            place = rng.choice([0, len(line), len(line) // 2, rng.randint(0, len(line))])
+            new = rng.choices(words, k=rng.randint(0, 1))
+            line = line[:place] + new + line[place + rng.randint(0, 1) :]
+        variants.append(line)
+    lines = [" ".join(line) for line in rng.sample(variants, len(variants)) if any(line)]
+
+    def is_near(*pair: str) -> bool:
+        split = [line.split(" ") for line in pair]
+        long_enough = all(sum(map(bool, line)) >= least for line in split)
+        return within(*pair, max_edits) or (long_enough and within(*split, 1))
+
+    found = by_id(drop_repeated_lines(documents(spark, enumerate(lines)), max_edits, least))
+    expected = [any(is_near(line, other) for other in lines[:n]) for n, line in enumerate(lines)]
+    assert [found[n].n_removed for n in range(len(lines))] == expected
+
+
+def test_the_query_and_the_pipeline_drop_a_line_with_a_replaced_word(spark, tmp_path):
+    line = "the quick brown fox jumps over the lazy dog"
+    docs = documents(spark, [(1, line), (2, line.replace("fox", "badger") + "\nnew")])
+    docs = docs.selectExpr("*", "'en' AS lang", "'site' AS source", "length(text) AS n_chars")
+    docs.write.parquet(table_path(tmp_path, "documents"))
+    staged = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    for result in (queries.line_dedup(spark, str(tmp_path)), staged):
+        assert sorted(result.select("doc_id", "text").collect()) == [(1, line), (2, "new")]
+
+
 def test_very_long_lines_and_very_many_lines_count_whole(spark):
     line = "".join(random.Random(0).choices("abcdefgh ", k=600_000))
     texts = [line, line[:-9] + line[-8:], line[:-9] + "XY" + line[-7:], "again\n" * 50_000]
