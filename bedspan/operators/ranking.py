@@ -1,7 +1,7 @@
 """Exact curves over raw scores: ROC area, alert thresholds and monotone calibration.
 
 Scores are never binned. Rows are counted per distinct score first, and the ordered work is then
-split into bands of scores, so that no group passes through one task.
+split into bands of scores. Only the bands' totals or pooled runs of a group meet in one task.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,8 @@ from bedspan.functions.categories import is_finite
 from bedspan.operators.skew import running_totals, value_band
 from bedspan.schema import LONG_RANGE, RANGES
 
+_BANDS_POOLED = (1, 16, 256, 4096)
+
 
 def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and `stay_range`, the area under the ROC curve of that range's score."""
@@ -64,14 +66,17 @@ def threshold_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def calibration_runs(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The isotonic fit of being a long stay on its score, as runs of scores with one probability.
 
-    Adjacent violators may be pooled in any order. Each band of scores is pooled by itself, and
-    only the few runs that survive are pooled across bands.
+    Adjacent violators may be pooled in any order. Each band of scores is pooled by itself, then
+    16 neighbouring ones at a time, and so on, until at most 17 pooled parts are left to join. The
+    runs of a part have distinct fractions as shares, so n rows leave at most about n^(2/3) of them.
     """
-    points = _long_stay_counts(scored, by).selectExpr(
+    runs = _long_stay_counts(scored, by).selectExpr(
         *by, "score AS score_from", "score AS score_to", "n_rows", "n_long"
     )
-    in_bands = points.groupBy(*by, value_band("score_from")).applyInArrow(_pool, points.schema)
-    runs = in_bands.groupBy(*by).applyInArrow(_pool, points.schema)
+    for n_bands in _BANDS_POOLED:
+        part = (value_band("score_from") / n_bands).cast("int")
+        runs = runs.groupBy(*by, part).applyInArrow(_pool, runs.schema)
+    runs = runs.groupBy(*by).applyInArrow(_pool, runs.schema)
     return runs.withColumn("probability", F.expr("n_long / n_rows"))
 
 

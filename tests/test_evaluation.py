@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from bedspan.functions.intervals import percent
-from bedspan.operators import metrics
+from bedspan.operators import metrics, ranking
 from bedspan.plans import evaluation, inputs
 from tests import brute_force
 from tests.support import tuples
@@ -50,6 +50,24 @@ def test_calibration_is_the_isotonic_fit(spark, request, tables):
     assert tuples(evaluation.calibrate_long_stay_scores(spark, data_dir)) == sorted(expected)
 
 
+def test_no_task_pools_the_runs_of_all_bands(spark, monkeypatch):
+    pool = ranking._pool
+
+    def pool_few(runs):
+        if len(runs) > 50:
+            raise ValueError(f"{len(runs)} runs in one task")
+        return pool(runs)
+
+    monkeypatch.setattr(ranking, "_pool", pool_few)
+    sizes = [1.05**power for power in range(-500, 500)]
+    rows = [("ward", size, 4) for size in sizes] + [("ward", -size, 1) for size in sizes]
+    scored = spark.createDataFrame(rows, "forecaster string, score_4 double, label int")
+    assert tuples(ranking.calibration_runs(scored, ["forecaster"])) == [
+        ("ward", -sizes[-1], -sizes[0], 1000, 0, 0.0),
+        ("ward", sizes[0], sizes[-1], 1000, 1000, 1.0),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir", "barren_dir"])
 def test_f1_intervals_are_those_of_resampling_the_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
