@@ -12,7 +12,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bedspan.operators.layout import FeatureLayout
@@ -98,6 +100,18 @@ def by_record(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas().sort_values("record_id", ignore_index=True)
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises by one each time that a row is computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(keys: pa.Array) -> pa.Array:
+        counter.add(len(keys))
+        return pa.repeat(True, len(keys))
+
+    return rows.where(counted.asNondeterministic()("record_id")), counter
+
+
 def plan_of(result: DataFrame) -> str:
     """The formatted physical plan."""
     with redirect_stdout(io.StringIO()) as text:

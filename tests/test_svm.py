@@ -13,7 +13,7 @@ from bedspan.models.validation import validate
 from bedspan.operators.tasks import side_by_side
 from bedspan.plans import inputs
 from tests.brute_force import svm_minimum, svm_objective
-from tests.support import by_record, dense
+from tests.support import by_record, counting, dense
 
 
 def problem(learnable, stay_range: int, reg_param: float) -> tuple:
@@ -100,3 +100,10 @@ def test_weights_reach_the_minimum_on_nearly_separable_stays(spark, small_dir):
 def test_a_fit_that_must_converge_and_does_not_is_an_error(learnable):
     with pytest.raises(RuntimeError, match="did not converge in 2 steps"):
         fit_svm(learnable.vectors, max_iterations=2, must_converge=True)
+
+
+def test_converged_fits_compute_their_rows_once(learnable):
+    rows, n_computed = counting(learnable.vectors)
+    settings = [Setting(100.0, True), Setting(10.0, True)]
+    fit_svms(rows, settings, 1000, must_converge=True, ranges=[2])
+    assert n_computed.value == len(learnable.table)
