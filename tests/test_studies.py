@@ -8,6 +8,7 @@ from bedspan.models import studies
 from bedspan.operators.layout import learn_layout
 from bedspan.operators.splitting import deal
 from bedspan.plans import training
+from tests.support import counting
 
 
 @pytest.fixture
@@ -88,3 +89,11 @@ def test_elimination_keeps_the_telling_codes(run, learnable):
 )
 def test_studies_bear_having_no_stays(spark, barren_dir, query, n_rows):
     assert query(spark, barren_dir).count() == n_rows
+
+
+def test_a_study_encodes_the_stays_once_for_all_variants(learnable):
+    stays, n_computed = counting(learnable.stays.where("label = 3"))
+    folds = [F.col("fold") == fold for fold in range(3)]
+    variants = [studies.Variant((n,), ~own, own, learnable.layout) for n, own in enumerate(folds)]
+    results = studies.compare(stays, variants, "fold int").collect()
+    assert [row.n_train + row.n_test for row in results] == [n_computed.value] * 3
