@@ -107,3 +107,17 @@ def test_converged_fits_compute_their_rows_once(learnable):
     settings = [Setting(100.0, True), Setting(10.0, True)]
     fit_svms(rows, settings, 1000, must_converge=True, ranges=[2])
     assert n_computed.value == len(learnable.table)
+
+
+def test_fewer_fits_overlap_when_their_rows_would_not_fit_in_memory(spark, learnable, monkeypatch):
+    room = 2.5 * len(learnable.table) / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("bedspan.operators.tasks._HELD_ROWS_PER_CORE", round(room))
+    overlaps = []
+
+    def recorded(*given):
+        overlaps.append(given[-1])
+        return side_by_side(*given)
+
+    monkeypatch.setattr("bedspan.models.svm.side_by_side", recorded)
+    fit_svm(learnable.vectors, max_iterations=1)
+    assert overlaps == [2]
