@@ -121,3 +121,12 @@ def test_fewer_fits_overlap_when_their_rows_would_not_fit_in_memory(spark, learn
     monkeypatch.setattr("bedspan.models.svm.side_by_side", recorded)
     fit_svm(learnable.vectors, max_iterations=1)
     assert overlaps == [2]
+
+
+def test_a_fit_leaves_the_cache_as_it_found_it(learnable):
+    rows = learnable.vectors.where("label = 3").select("label", "features")
+    fit_svm(rows)
+    assert not rows.storageLevel.useDisk
+    fit_svm(rows.persist())
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
