@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedspan.models import studies
-from bedspan.operators.layout import learn_layout
+from bedspan.operators.encoding import encode
+from bedspan.operators.layout import FeatureLayout, learn_layout
+from bedspan.operators.reslotting import in_layout
 from bedspan.operators.splitting import deal
 from bedspan.plans import training
 from tests.support import counting
@@ -97,3 +99,17 @@ def test_a_study_encodes_the_stays_once_for_all_variants(learnable):
     variants = [studies.Variant((n,), ~own, own, learnable.layout) for n, own in enumerate(folds)]
     results = studies.compare(stays, variants, "fold int").collect()
     assert [row.n_train + row.n_test for row in results] == [n_computed.value] * 3
+
+
+def test_vectors_moved_to_another_layout_equal_those_encoded_with_it(learnable):
+    stays = learnable.stays
+    layouts = [
+        learnable.layout.truncated(3),
+        learnable.layout.without(studies.FEATURE_GROUPS["measures"]),
+        learn_layout(stays.where("record_id % 50 = 0")),
+    ]
+    widest = FeatureLayout.covering(layouts)
+    vectors = encode(stays, widest).select("record_id", "features")
+    for layout in layouts:
+        moved = in_layout(vectors, widest, layout)
+        assert dict(moved.collect()) == dict(encode(stays, layout).select(moved.columns).collect())
