@@ -1,6 +1,6 @@
 """Applying stored linear scoring rules, which give points per category and code to each range."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -12,7 +12,7 @@ from bedspan.functions.categories import category, is_finite
 from bedspan.functions.codes import pieces
 from bedspan.functions.ranges import best_range
 from bedspan.functions.reshape import stacked
-from bedspan.functions.vectors import MAX_WEIGHTS, as_lists, linear_scores
+from bedspan.functions.vectors import MAX_WEIGHTS, as_lists, entry_arrays, linear_scores
 from bedspan.operators.encoding import count_terms, tagged_terms
 from bedspan.operators.skew import Lookup, top_per_group
 from bedspan.schema import (
@@ -59,7 +59,12 @@ class Scorecards:
         return scored.select(*keep, "scorecard", prediction, *SCORES)
 
     def explain(self, rows: DataFrame, key: str, n_findings: int = 3) -> DataFrame:
-        """Per row and scorecard, the terms that add most to the score of the predicted range."""
+        """Per row and scorecard, the terms that add most to the score of the predicted range.
+
+        As in `score`, `key` must identify a row, and only very large scorecards are joined.
+        """
+        if self._matrix:
+            return self._matrix.explain(rows, key, n_findings)
         case = [key, "scorecard"]
         points = (
             self._applying(rows, [key])
@@ -146,3 +151,36 @@ class _Matrix(NamedTuple):
         per_card = scored.select("*", F.posexplode(F.lit(self.names)).alias("card", "scorecard"))
         own = [f"scores[{len(RANGES)} * card + {n}] AS {name}" for n, name in enumerate(SCORES)]
         return per_card.selectExpr(*keep, "scorecard", *own)
+
+    def explain(self, rows: DataFrame, key: str, n_findings: int) -> DataFrame:
+        names, cards = self.names, np.split(self.weights, len(self.names))
+        features, terms = (pa.array([slot[n] for slot in self.slots], "string") for n in (0, 1))
+        kinds = {"scorecard": "string", "place": "int", "prediction": "int"}
+        kinds |= {"feature": "string", "term": "string", "contribution": "double"}
+
+        def findings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, vectors = batch.columns
+                owners, slots, amounts = entry_arrays(vectors)
+                for name, weights in zip(names, cards):
+                    predicted = linear_scores(vectors, weights).argmax(axis=1)[owners]
+                    points = amounts * weights[predicted, slots]
+                    found = np.flatnonzero(points > 0)
+                    # Slots rise by feature and term, and the sort keeps that order among ties.
+                    found = found[np.lexsort((-points[found], owners[found]))]
+                    places = np.arange(len(found)) - owners[found].searchsorted(owners[found]) + 1
+                    found, places = found[places <= n_findings], places[places <= n_findings]
+                    columns = [
+                        keys.take(owners[found]),
+                        pa.repeat(pa.scalar(name, "string"), len(found)),
+                        places.astype(np.int32),
+                        (predicted[found] + RANGES[0]).astype(np.int32),
+                        features.take(slots[found]),
+                        terms.take(slots[found]),
+                        points[found],
+                    ]
+                    yield pa.record_batch(columns, [key, *kinds])
+
+        counted = count_terms(rows.select(key, tagged_terms().alias("terms")), self.slots)
+        schema = ", ".join([rows.select(key).schema.toDDL(), *map(" ".join, kinds.items())])
+        return counted.select(key, F.unwrap_udt("features").alias("v")).mapInArrow(findings, schema)

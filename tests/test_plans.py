@@ -92,3 +92,8 @@ def test_jobs_side_by_side_do_not_share_their_local_properties(spark):
         return spark.sparkContext.getLocalProperty("trial")
 
     assert tasks.side_by_side(spark, own_value, ["a", "b"], 2) == ["a", "b"]
+
+
+def test_explanations_never_shuffle_or_sort_the_terms(spark, small_dir):
+    plan = plan_of(scoring.explain_admission_scores(spark, small_dir))
+    assert not re.search("Generate|Window|Join", plan)
