@@ -1,10 +1,11 @@
 """The studies, on stays whose main diagnosis gives nine ranges in ten away."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bedspan.models import studies
+from bedspan.models import inspection, studies
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import FeatureLayout, learn_layout
 from bedspan.operators.reslotting import in_layout
@@ -113,3 +114,16 @@ def test_vectors_moved_to_another_layout_equal_those_encoded_with_it(learnable):
     for layout in layouts:
         moved = in_layout(vectors, widest, layout)
         assert dict(moved.collect()) == dict(encode(stays, layout).select(moved.columns).collect())
+
+
+def test_eliminated_slots_leave_no_entries_for_the_fit_to_read(learnable, monkeypatch):
+    fit, seen = inspection.fit_svm, set()
+
+    def recorded(rows, *setting):
+        seen.update(slot for row in rows.collect() for slot in row.features.indices.tolist())
+        return fit(rows, *setting, max_iterations=1)
+
+    monkeypatch.setattr(inspection, "fit_svm", recorded)
+    slots = np.argsort(-learnable.matrix.sum(axis=0))[:3]
+    inspection._Step.fit(learnable.vectors, learnable.matrix.std(axis=0), slots)
+    assert seen == set(slots.tolist())
