@@ -149,3 +149,17 @@ def test_stays_with_kindred_codes_get_close_embeddings(spark, tmp_path):
     closeness = np.array(vectors) @ vectors[0]
     assert closeness[::2].min() > closeness[1::2].max()
     assert result.n_codes.tolist() == [2] * 120 + [0] and not without_codes.any()
+
+
+def test_large_models_are_fitted_alone_and_small_ones_together(spark, learnable, monkeypatch):
+    room = 5 * (learnable.table.subset == "train").sum() / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("bedspan.operators.tasks._HELD_ROWS_PER_CORE", round(room))
+    model, overlaps = fit_svm(learnable.vectors, ranges=[]), {}
+
+    def recorded(spark, fit, numbers, at_once):
+        overlaps.update(dict.fromkeys(numbers, at_once))
+        return [model] * len(numbers)
+
+    monkeypatch.setattr("bedspan.models.hospitals.side_by_side", recorded)
+    predict_by_hospital(learnable.vectors, ["record_id"])
+    assert overlaps.pop(0) == 1 < max(overlaps.values())
