@@ -97,3 +97,7 @@ def test_jobs_side_by_side_do_not_share_their_local_properties(spark):
 def test_explanations_never_shuffle_or_sort_the_terms(spark, small_dir):
     plan = plan_of(scoring.explain_admission_scores(spark, small_dir))
     assert not re.search("Generate|Window|Join", plan)
+
+
+def test_encoding_has_no_lambda_that_spark_would_interpret(learnable):
+    assert "lambdafunction" not in plan_of(encode(learnable.stays, learnable.layout))
