@@ -13,7 +13,7 @@ from bedspan.operators.encoding import encode
 from bedspan.operators.layout import LAYOUT_COLUMNS, FeatureLayout
 from bedspan.operators.reuse import cached, stored_meanwhile
 from bedspan.operators.small import small_table
-from bedspan.operators.tasks import in_full_tasks
+from bedspan.operators.tasks import in_bounded_tasks
 
 N_COMPONENTS = 10
 
@@ -49,7 +49,7 @@ def _leading_directions(vectors: DataFrame, n_rows: int, count: int) -> tuple[li
     constant = F.lit(_CONSTANT_SCALE * (1 + float(mean.norm(2))))
     assembler = VectorAssembler(inputCols=["features", "constant"], outputCol="extended")
     extended = assembler.transform(vectors.withColumn("constant", constant)).select("extended")
-    with cached(in_full_tasks(MLUtils.convertVectorColumnsFromML(extended), n_rows)) as rows:
+    with cached(in_bounded_tasks(MLUtils.convertVectorColumnsFromML(extended), n_rows)) as rows:
         factors = RowMatrix(rows, n_rows, width + 1).computeSVD(min(count, width, n_rows - 1) + 1)
     found = factors.V.toArray()[:width, 1:]
     # Rows that span too few directions leave the remaining components arbitrary, with no variance.

@@ -46,6 +46,17 @@ def in_full_tasks(rows: DataFrame, n_rows: int, n_fits: int = 1) -> DataFrame:
     return rows.coalesce(min(n_full_tasks(n_rows), enough))
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """As `in_full_tasks`, but a large input is shuffled into tasks of a bounded number of rows.
+
+    Stored vectors are so compact that one file split holds millions of them.
+    """
+    n_tasks = math.ceil(n_rows / _MOST_TASK_ROWS)
+    if n_tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(n_tasks)
+    return in_full_tasks(rows, n_rows)
+
+
 def fits_at_once(spark: SparkSession, n_rows: int, at_most: int) -> int:
     """How many fits on `n_rows` each may overlap, given that each keeps its own copy of them.
 

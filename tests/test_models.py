@@ -6,10 +6,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.models import challengers, linear
+from bedspan.models.components import principal_components
 from bedspan.models.embeddings import learn_code_vectors
 from bedspan.models.hospitals import predict_by_hospital
 from bedspan.models.linear import score
@@ -163,3 +165,17 @@ def test_large_models_are_fitted_alone_and_small_ones_together(spark, learnable,
     monkeypatch.setattr("bedspan.models.hospitals.side_by_side", recorded)
     predict_by_hospital(learnable.vectors, ["record_id"])
     assert overlaps.pop(0) == 1 < max(overlaps.values())
+
+
+def test_principal_components_bound_the_rows_of_a_task(spark, learnable, monkeypatch):
+    most = len(learnable.table) // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("bedspan.operators.tasks._MOST_TASK_ROWS", most)
+    sizes = []
+
+    def recorded(rows, *shape):
+        sizes.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return RowMatrix(rows.coalesce(1), *shape)
+
+    monkeypatch.setattr("bedspan.models.components.RowMatrix", recorded)
+    principal_components(learnable.stays, learnable.layout, 1)
+    assert sum(sizes) == len(learnable.table) and max(sizes) <= most
