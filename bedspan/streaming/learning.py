@@ -10,7 +10,7 @@ from bedspan.models.svm import SMALL_SAMPLE_SETTING, fit_svm
 from bedspan.models.validation import validate
 from bedspan.operators.cleaning import labelled
 from bedspan.operators.encoding import encode_hashed
-from bedspan.operators.reuse import stored_meanwhile
+from bedspan.operators.reuse import cached_on_disk
 from bedspan.operators.small import fetch, small_table
 from bedspan.operators.vocabulary import TOKEN_KEY, count_tokens, most_frequent
 from bedspan.schema import RANGES, VOCABULARY_SIZE
@@ -93,7 +93,7 @@ class OnlineSvm:
     def _learn(self, stays: DataFrame, batch_id: int) -> None:
         old = self.model(before=batch_id)
         vectors = encode_hashed(stays, HASHED_SLOTS).select("label", "features")
-        with stored_meanwhile(vectors) as rows:
+        with cached_on_disk(vectors) as rows:
             (tested,) = validate(rows, [old])
             new = fit_svm(rows, *SMALL_SAMPLE_SETTING)
         share = new.n_train / max(old.n_train + new.n_train, 1)

@@ -23,6 +23,8 @@ BATCH_BYTES = 16 << 30
 MAX_QUARTERS = 1000
 
 _LEAST_FILE_ROWS = 8000
+# A file's rows are one task's work, and a quarter may come from a single file of the table.
+_MOST_FILE_ROWS = 50_000
 
 
 def follow_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -70,7 +72,7 @@ def replay_by_quarter(spark: SparkSession, data_dir: str, name: str) -> Iterator
     for start, end in zip_longest(starts, starts[1:]):
         arrived = table.where(F.col("received_at") >= start)
         arrived = arrived.where(F.col("received_at") < end) if end else arrived
-        arrived.write.mode("append").parquet(folder)
+        arrived.write.option("maxRecordsPerFile", _MOST_FILE_ROWS).mode("append").parquet(folder)
         yield follow_table(spark, folder, name, folders.measure(spark, folder)[0])
 
 

@@ -8,6 +8,7 @@ import pytest
 from bedspan.operators import tasks
 from bedspan.operators.encoding import encode
 from bedspan.plans import evaluation, inputs, preparation, profiling, scoring
+from bedspan.streaming import runner
 from tests.support import plan_of
 
 
@@ -101,3 +102,11 @@ def test_explanations_never_shuffle_or_sort_the_terms(spark, small_dir):
 
 def test_encoding_has_no_lambda_that_spark_would_interpret(learnable):
     assert "lambdafunction" not in plan_of(encode(learnable.stays, learnable.layout))
+
+
+def test_a_replayed_quarter_is_split_over_the_tasks(spark, learnable_dir, monkeypatch):
+    monkeypatch.setattr(runner, "_MOST_FILE_ROWS", 20)
+    monkeypatch.setattr(runner, "follow_table", lambda spark, path, *_: spark.read.parquet(path))
+    quarter = next(runner.replay_by_quarter(spark, learnable_dir, "stays"))
+    sizes = [n for _, n in quarter.groupBy("_metadata.file_name").count().collect()]
+    assert len(sizes) > 1 and max(sizes) == 20
