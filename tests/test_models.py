@@ -19,7 +19,7 @@ from bedspan.models.stages import RangeSvm, StayEncoder
 from bedspan.models.svm import fit_svm
 from bedspan.operators.splitting import train_rows
 from bedspan.plans import training
-from tests.support import assert_same, by_record, frame, tuples, write_tables
+from tests.support import assert_same, by_record, counting, frame, tuples, write_tables
 
 
 def with_svm_prediction(rows: DataFrame) -> DataFrame:
@@ -179,3 +179,9 @@ def test_principal_components_bound_the_rows_of_a_task(spark, learnable, monkeyp
     monkeypatch.setattr("bedspan.models.components.RowMatrix", recorded)
     principal_components(learnable.stays, learnable.layout, 1)
     assert sum(sizes) == len(learnable.table) and max(sizes) <= most
+
+
+def test_training_writes_no_table_of_vectors(learnable, monkeypatch):
+    monkeypatch.setattr("bedspan.operators.reuse.written", lambda *given: pytest.fail("written"))
+    rows, n_computed = counting(learnable.vectors)
+    assert RangeSvm(maxIter=1).fit(rows).range_model().n_train == n_computed.value
