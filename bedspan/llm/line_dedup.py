@@ -9,13 +9,16 @@ Everything here is built from DataFrame functions, so no Python runs on the exec
 3. Each remaining line emits its deletion neighbourhood: a hashed key for every way to mark k gaps
    and delete one character or none at each. Two lines are within k edits exactly if they have a key
    in common. So a key's lines need not be paired with each other, only with the earliest.
+   Keys are made block by block, and only where another line agrees on all that is around the block.
 4. The edit distance of each such pair is verified on the texts, and its later line goes.
 
 Lines that differ in one word are found by the same steps, with words in place of characters.
 """
 
 import string
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +29,18 @@ from bedspan.operators.reuse import stored
 
 # Lines are ordered by these. The hash of the text only tells apart rows that share a doc_id.
 _PLACE = ["doc_id", "text_hash", "line_no"]
-_BLOCK_CHARS = 128
+
+
+class _Unit(NamedTuple):
+    """What an edit changes: its `pattern`, how many make a block, and how to `cut` some out."""
+
+    pattern: str
+    per_block: int
+    cut: Callable[[Column, Column, Column], Column]
+
+
+_CHARACTER = _Unit(".", 64, F.substr)
+_WORD = _Unit("(?:[^ ]*+ )", 8, lambda text, start, n: F.slice(F.split(text, " "), start, n))
 
 
 def drop_repeated_lines(
@@ -51,24 +65,17 @@ def drop_repeated_lines(
         raise ValueError("max_edits must not be negative")
     if word_edit_from is not None and word_edit_from < 2:
         raise ValueError("word_edit_from must be at least 2")
-    segments, searches = {}, {}
-    if max_edits > 0:
-        segments["characters"] = _segment_keys(max_edits)
-        searches["characters"] = lambda lines: _later_neighbours(lines, max_edits)
-    if word_edit_from is not None:
-        segments["words"] = _word_segment_keys(word_edit_from)
-        searches["words"] = lambda lines: _later_word_neighbours(lines, word_edit_from, work)
-    docs = identified(docs)
+    docs, segments = identified(docs), _segments(max_edits, word_edit_from)
     with Workspace(docs.sparkSession, "line-dedup") as work:
         firsts = work.store(_first_occurrences(docs, segments))
-        if searches:
-            sharing = [_sharing_a_segment(firsts, unit, work) for unit in segments]
-            suspects = work.store(reduce(DataFrame.unionByName, sharing))
-            lines = work.store(_with_line_texts(work.store(_by_document(suspects)), docs))
-            for unit, search in searches.items():
-                own = suspects.where(F.col("unit") == unit).select(F.struct(*_PLACE).alias("place"))
-                near = work.store(search(lines.join(own, "place", "left_semi")))
-                firsts = firsts.join(near, _PLACE, "left_anti")
+        if segments:
+            suspects = work.store(_by_document(_sharing_a_segment(firsts, work)))
+            lines, near = work.store(_with_line_texts(suspects, docs)), []
+            if max_edits > 0:
+                near.append(work.store(_later_neighbours(lines, max_edits, work)))
+            if word_edit_from is not None:
+                near.append(work.store(_later_word_neighbours(lines, word_edit_from, work)))
+            firsts = firsts.join(reduce(DataFrame.unionByName, near), _PLACE, "left_anti")
         kept = stored(_by_document(firsts), "kept-lines")
     return _rewrite(docs, kept)
 
@@ -81,14 +88,14 @@ def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(string.whitespace)) == ""
 
 
-def _first_occurrences(docs: DataFrame, segments: dict[str, Column]) -> DataFrame:
+def _first_occurrences(docs: DataFrame, segments: list[Column]) -> DataFrame:
     """The place and the segment keys of each distinct line, which 128 bits of hash identify."""
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
     lines = hashed.select("doc_id", "text_hash", numbered).where(~_is_blank(F.col("line")))
     n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    keys = [own.alias(unit) for unit, own in segments.items()]
-    described = lines.withColumns({"length": F.length("line"), "n_spaces": n_spaces}).select(
+    keys = [F.concat(*segments).alias("segments")] if segments else []
+    described = lines.withColumns({"length": F.length("line"), "n_words": n_spaces + 1}).select(
         *[F.xxhash64(F.lit(seed), "line").alias(f"hash_{seed}") for seed in range(2)],
         F.struct(*_PLACE, *keys).alias("occurrence"),
     )
@@ -96,6 +103,21 @@ def _first_occurrences(docs: DataFrame, segments: dict[str, Column]) -> DataFram
     return earliest.select("first.*")
 
 
+def _segments(max_edits: int, least_words: int | None) -> list[Column]:
+    """A line's arrays of segment keys. Neighbours, by characters or words, have a key in common."""
+    by_characters = [_segment_keys(max_edits)] if max_edits > 0 else []
+    if least_words is None:
+        return by_characters
+    if max_edits == 1:
+        # One edit touches one word of the line that has fewer, so the keys of words find it too.
+        by_characters = [_keys_if(F.col("n_words") <= least_words, *by_characters)]
+    return [*by_characters, _word_segment_keys(least_words)]
+
+
+def _keys_if(is_needed: Column, keys: Column) -> Column:
+    return F.when(is_needed, keys).otherwise(F.array())
+
+
 def _segment_keys(max_edits: int) -> Column:
     """Keys for each segment of each variant length, wherever deletions could have moved it to."""
     n_segments = max_edits + 1
@@ -113,20 +135,32 @@ def _segment_keys(max_edits: int) -> Column:
 
 
 def _word_segment_keys(least_words: int) -> Column:
-    """Keys for both halves of a line's words, as they are and as they would be with one fewer."""
-    keys = []
-    for n_words in (F.col("n_spaces") + 1, F.col("n_spaces")):
-        n_first = F.shiftright(n_words, 1)
-        for count in (n_first, n_first - n_words):
-            half = F.call_function("substring_index", F.col("line"), F.lit(" "), count)
-            keys.append(F.xxhash64(n_words, count, half))
-    return F.when(F.col("n_spaces") + 1 >= least_words, F.array(*keys))
+    """Keys for both halves of a line's words, as they are and as they would be with one fewer.
+
+    Halves of four words or more are rounded down to even, so that the two mostly coincide.
+    """
+
+    def half(n_words: Column) -> Column:
+        return F.when(n_words < 8, F.shiftright(n_words, 1)).otherwise(2 * F.shiftright(n_words, 2))
+
+    def key(count: Column) -> Column:
+        end = F.call_function("substring_index", F.col("line"), F.lit(" "), count)
+        return F.xxhash64(count, end)
 
+    n_words = F.col("n_words")
+    own, shorter = half(n_words), half(F.greatest(n_words - 1, F.lit(least_words)))
+    further = _keys_if(shorter != own, F.array(key(shorter), key(-shorter)))
+    return _keys_if(n_words >= least_words, F.concat(F.array(key(own), key(-own)), further))
 
-def _sharing_a_segment(firsts: DataFrame, unit: str, work: Workspace) -> DataFrame:
-    segments = firsts.select(*_PLACE, F.explode(unit).alias("segment"))
-    shared = work.store(segments.groupBy("segment").count().where("count > 1").select("segment"))
-    return segments.join(shared, "segment", "left_semi").select(*_PLACE, F.lit(unit).alias("unit"))
+
+def _sharing_a_segment(firsts: DataFrame, work: Workspace) -> DataFrame:
+    return _sharing(firsts.select(*_PLACE, F.explode("segments").alias("segment")), "segment", work)
+
+
+def _sharing(rows: DataFrame, key: str, work: Workspace) -> DataFrame:
+    """The rows whose `key` another row has too."""
+    shared = work.store(rows.groupBy(key).count().where("count > 1").select(key))
+    return rows.join(shared, key, "left_semi")
 
 
 def _by_document(lines: DataFrame) -> DataFrame:
@@ -154,14 +188,14 @@ def _with_line_texts(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     return picked.select(F.struct(*_PLACE).alias("place"), "line").distinct()
 
 
-def _later_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
+def _later_neighbours(lines: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
     """The places of the lines that have an earlier line within the bound.
 
     The lines of one key differ only in its gaps, so the alphabet bounds their number.
     """
     earliest = F.min("place").over(Window.partitionBy("key"))
     pairs = (
-        _neighbourhood(lines, max_edits)
+        _neighbourhood(lines, max_edits, work)
         .withColumn("earlier_place", earliest)
         .where("earlier_place < place")
         .groupBy("place", "earlier_place")
@@ -189,10 +223,7 @@ def _later_word_neighbours(lines: DataFrame, least_words: int, work: Workspace)
     Any number of lines may share a key, so their earliest is aggregated before the shuffle.
     """
     split = lines.select("place", F.split("line", " ").alias("words"))
-    long_enough = split.where(F.size(F.array_remove("words", "")) >= least_words)
-    keys = work.store(_word_neighbourhood(long_enough))
-    shared = work.store(keys.groupBy("key").count().where("count > 1").select("key"))
-    keys = keys.join(shared, "key", "left_semi")
+    keys = _sharing(work.store(_word_neighbourhood(lines, least_words, work)), "key", work)
     pairs = (
         keys.join(keys.groupBy("key").agg(F.min("place").alias("earlier_place")), "key")
         .where("earlier_place < place")
@@ -211,48 +242,24 @@ def _later_word_neighbours(lines: DataFrame, least_words: int, work: Workspace)
     return with_words.where(is_near).select("place.*")
 
 
-def _word_neighbourhood(lines: DataFrame) -> DataFrame:
-    """Each line's keys for a gap of one word or none, with the words before and after the gap.
-
-    Words before the gap are hashed with their distance from the start, those after it with that
-    from the end. Running XORs of these give all keys, so the work grows no faster than the line.
-    """
-    # The null after the last word makes room for a gap at the end.
-    numbered = F.posexplode(F.array_append("words", F.lit(None).cast("string")))
-    words = lines.repartition("place").withColumn("n_words", F.size("words"))
-    words = words.select("place", "n_words", numbered.alias("head", "word"))
-    head, left = F.col("head"), F.col("n_words") - F.col("head")
-    in_order = Window.partitionBy("place").orderBy(head)
-
-    def xor_up_to(last: int, position: Column) -> Column:
-        hashed = F.when(left > 0, F.xxhash64(position, "word"))
-        frame = in_order.rowsBetween(Window.unboundedPreceding, last)
-        return F.coalesce(F.bit_xor(hashed).over(frame), F.lit(0))
-
-    around = xor_up_to(-1, head).bitwiseXOR(xor_up_to(Window.unboundedFollowing, -left))
-    keys = F.array(*[around.bitwiseXOR(xor_up_to(last, -left)) for last in (-1, 0)])
-    return (
-        words.withColumn("keys", keys)
-        .select("*", F.posexplode("keys").alias("n_deleted", "key"))
-        .select("place", "key", "head", (left - F.col("n_deleted")).alias("tail"))
-        .where("tail >= 0")
-    )
+def _word_neighbourhood(lines: DataFrame, least_words: int, work: Workspace) -> DataFrame:
+    """Keys for a gap of one word or none, with the words before and after the gap."""
+    words = F.split("line", " ")
+    long_enough = lines.where(F.size(F.array_remove(words, "")) >= least_words)
+    spaced = {"variant": F.concat("line", F.lit(" ")), "length": F.size(words)}
+    return _last_gap_keys(_without_gaps(long_enough).withColumns(spaced), _WORD, work)
 
 
-def _neighbourhood(lines: DataFrame, n_gaps: int) -> DataFrame:
-    """Each line's keys, with the characters before the first gap and after the last one."""
-    variants = lines.selectExpr("place", "line AS variant", "array(0) AS gaps", "0L AS deletions")
+def _neighbourhood(lines: DataFrame, n_gaps: int, work: Workspace) -> DataFrame:
+    """Keys for `n_gaps` gaps, with the characters before the first gap and after the last one."""
+    variants = _without_gaps(lines)
     for _ in range(n_gaps - 1):
         variants = _with_one_more_gap(variants)
-    variants = variants.withColumn("length", F.length("variant"))
-    hashed = _hashes_after_deleting(variants).unionByName(_hashes_after_marking(variants))
-    gaps = F.array_append("gaps", F.col("gap"))
-    return hashed.where(F.col("gap") >= F.element_at("gaps", -1)).select(
-        "place",
-        F.xxhash64("variant_hash", "gaps", "gap").alias("key"),
-        gaps[1].alias("head"),
-        (F.col("length") - F.col("gap")).alias("tail"),
-    )
+    return _last_gap_keys(variants.withColumn("length", F.length("variant")), _CHARACTER, work)
+
+
+def _without_gaps(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "line AS variant", "array(0) AS gaps", "0L AS deletions")
 
 
 def _with_one_more_gap(variants: DataFrame) -> DataFrame:
@@ -271,47 +278,65 @@ def _with_one_more_gap(variants: DataFrame) -> DataFrame:
     )
 
 
-def _hashes_after_marking(variants: DataFrame) -> DataFrame:
-    """A last gap at every position, with nothing deleted there."""
-    whole = _xor(F.transform(_blocks(F.col("variant")), _block_hash))
-    hashed = variants.select("place", "gaps", "length", whole.alias("variant_hash"))
-    return hashed.withColumn("gap", F.explode(F.sequence(F.lit(0), "length")))
+def _last_gap_keys(variants: DataFrame, unit: _Unit, work: Workspace) -> DataFrame:
+    """Keys for a last gap, with one unit or none deleted there, in the blocks of shared frames.
 
+    Equal keys have equal frames, so a key that is left out would have matched no other.
+    """
+    frames = work.store(_framed_blocks(variants, unit))
+    frames = frames.select("*", F.posexplode("frames").alias("n_deleted", "frame"))
+    start, offset, n_deleted = F.col("start"), F.col("offset"), F.col("n_deleted")
+    length, gap = F.col("length") - n_deleted, start + offset
+    offsets = F.sequence(F.lit(0), F.least(length - start, F.lit(unit.per_block - 1)))
+    before = unit.cut(F.col("reach"), F.lit(1), offset)
+    after = unit.cut(F.col("reach"), offset + n_deleted + 1, unit.per_block - offset)
+    return (
+        _sharing(frames.where(start <= length), "frame", work)
+        .withColumn("offset", F.explode(offsets))
+        .where(gap >= F.element_at("gaps", -1))
+        .select(
+            "place",
+            F.xxhash64("frame", offset, before, after).alias("key"),
+            F.array_append("gaps", gap)[1].alias("head"),
+            (length - gap).alias("tail"),
+        )
+    )
 
-def _hashes_after_deleting(variants: DataFrame) -> DataFrame:
-    """A last gap at every position, with the character there deleted.
 
-    A text's hash is the XOR of the hashes of its blocks. A deletion leaves the blocks before it as
-    they are and shifts those after it by one character. So only one block is hashed per deletion,
-    a running XOR gives the others, and the work grows no faster than the line.
+def _framed_blocks(variants: DataFrame, unit: _Unit) -> DataFrame:
+    """Per block: its `start`, its `reach` of one more unit, and `frames` for 0 and 1 deletions.
+
+    A frame stands for the text around the block, by the XOR of the hashes of the other blocks. A
+    deletion leaves the blocks before it as they are and shifts those after it by one unit. So
+    running XORs give all frames, and the work grows no faster than the line.
     """
+    first_unit = f"(?s)^{unit.pattern}"
+    # The empty block after the last makes room for a gap at the end.
     cuts = F.arrays_zip(
-        _blocks(F.col("variant")).alias("own"),
-        _blocks(F.substr("variant", F.lit(2))).alias("shifted"),
+        F.array_append(_blocks(F.col("variant"), unit), "").alias("own"),
+        _blocks(F.regexp_replace("variant", first_unit, ""), unit).alias("shifted"),
     )
     variant = ["place", "gaps", "deletions"]
     blocks = variants.select(*variant, "length", F.posexplode(cuts).alias("block_no", "cut"))
     number, own, shifted = F.col("block_no"), F.col("cut.own"), F.ifnull("cut.shifted", F.lit(""))
+    start, length = number * unit.per_block, F.col("length")
     in_order = Window.partitionBy(*variant).orderBy(number)
 
     def xor_up_to(last: int, block: Column) -> Column:
-        frame = in_order.rowsBetween(Window.unboundedPreceding, last)
-        return F.coalesce(F.bit_xor(_block_hash(block, number)).over(frame), F.lit(0))
-
-    after = xor_up_to(Window.unboundedFollowing, shifted).bitwiseXOR(xor_up_to(0, shifted))
-    framed = blocks.withColumns(
-        {
-            "others": xor_up_to(-1, own).bitwiseXOR(after),
-            "reach": F.concat(F.left(own, F.lit(1)), shifted),
-        }
-    )
-    changed = _block_hash(_without(F.col("reach"), F.col("offset")), number)
-    return framed.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(own) - 1))).select(
+        rows = in_order.rowsBetween(Window.unboundedPreceding, last)
+        return F.coalesce(F.bit_xor(_block_hash(block, number)).over(rows), F.lit(0))
+
+    def frame(n_deleted: int, later: Column) -> Column:
+        after = xor_up_to(Window.unboundedFollowing, later).bitwiseXOR(xor_up_to(0, later))
+        return F.xxhash64(xor_up_to(-1, own), after, number, length - n_deleted, "gaps")
+
+    return blocks.where(start <= length).select(
         "place",
         "gaps",
-        (F.col("length") - 1).alias("length"),
-        F.col("others").bitwiseXOR(changed).alias("variant_hash"),
-        (number * _BLOCK_CHARS + F.col("offset")).alias("gap"),
+        "length",
+        start.alias("start"),
+        F.concat(F.regexp_extract(own, first_unit, 0), shifted).alias("reach"),
+        F.array(frame(0, own), frame(1, shifted)).alias("frames"),
     )
 
 
@@ -319,8 +344,8 @@ def _without(text: Column, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position + 1, F.lit(1))
 
 
-def _blocks(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+def _blocks(text: Column, unit: _Unit) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s){unit.pattern}{{1,{unit.per_block}}}"), 0)
 
 
 def _block_hash(block: Column, number: Column) -> Column:
@@ -328,10 +353,6 @@ def _block_hash(block: Column, number: Column) -> Column:
     return F.xxhash64(number, block).bitwiseXOR(F.xxhash64(number, F.lit("")))
 
 
-def _xor(hashes: Column) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, value: total.bitwiseXOR(value))
-
-
 def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
     kept_numbers = F.coalesce(kept["line_nos"], F.array().cast("array<int>"))
 

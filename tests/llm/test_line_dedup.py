@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bedspan.llm import queries
+from bedspan.llm import line_dedup, queries
 from bedspan.llm.line_dedup import drop_repeated_lines
 from bedspan.sources.tables import table_path
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing
@@ -125,3 +125,31 @@ def test_odd_ids_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("step", ["_neighbourhood", "_word_neighbourhood"])
+def test_long_lines_get_keys_only_around_their_difference(spark, monkeypatch, step):
+    make_keys, sizes = getattr(line_dedup, step), []
+
+    def recorded(*given):
+        keys = make_keys(*given)
+        sizes.append(keys.count())
+        return keys
+
+    monkeypatch.setattr(line_dedup, step, recorded)
+    line = " ".join(f"word{number}" for number in range(1000))
+    docs = documents(spark, [(1, line), (2, line.replace("word700", "ward700"))])
+    found = by_id(drop_repeated_lines(docs, word_edit_from=8))
+    assert [found[1].text, found[2].text] == [line, ""]
+    assert 0 < sum(sizes) < 300
+
+
+def test_a_word_that_is_split_in_two_is_one_edit_at_any_length(spark):
+    lines = []
+    for n_words in range(6, 18):
+        for split in range(n_words):
+            words = [f"{n_words}x{split}y{number}" for number in range(n_words)]
+            edited = [*words[:split], words[split].replace("x", " "), *words[split + 1 :]]
+            lines += [" ".join(words), " ".join(edited)]
+    found = by_id(drop_repeated_lines(documents(spark, enumerate(lines)), word_edit_from=8))
+    assert [found[n].n_removed for n in range(len(lines))] == [0, 1] * (len(lines) // 2)
