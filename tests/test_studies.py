@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bedspan.models import inspection, studies
+from bedspan.models import inspection, studies, validation
+from bedspan.models.svm import SMALL_SAMPLE_SETTING, fit_svm
 from bedspan.operators.encoding import encode
 from bedspan.operators.layout import FeatureLayout, learn_layout
 from bedspan.operators.reslotting import in_layout
@@ -127,3 +128,26 @@ def test_eliminated_slots_leave_no_entries_for_the_fit_to_read(learnable, monkey
     slots = np.argsort(-learnable.matrix.sum(axis=0))[:3]
     inspection._Step.fit(learnable.vectors, learnable.matrix.std(axis=0), slots)
     assert seen == set(slots.tolist())
+
+
+def test_variants_share_one_test_pass_and_keep_their_own_hits(learnable, monkeypatch):
+    stays, passes, expected = learnable.stays, [], []
+    layouts = [learn_layout(stays.where("record_id % 50 = 0"), 5), learnable.layout]
+    variants = [
+        studies.Variant((fold,), F.col("fold") > 2, F.col("fold") == fold, layout)
+        for fold, layout in enumerate(layouts)
+    ]
+    for variant in variants:
+        vectors = encode(stays, variant.layout)
+        model = fit_svm(vectors.where(variant.learns_from), *SMALL_SAMPLE_SETTING)
+        (alone,) = validation.validate(vectors.where(variant.tested_on), [model])
+        expected.append((alone.n_rows, alone.n_correct))
+
+    def recorded(rows, models, *tested_on):
+        passes.append(len(models))
+        return validation.validate(rows, models, *tested_on)
+
+    monkeypatch.setattr(studies, "validate", recorded)
+    results = studies.compare(stays, variants, "fold int").collect()
+    assert [(row.n_test, row.n_correct) for row in results] == expected
+    assert passes == [2]
