@@ -16,7 +16,13 @@ from bedspan.functions.ranges import label_counts
 from bedspan.models.linear import RangeModel, model_width
 from bedspan.operators.encoding import vector_width, with_width
 from bedspan.operators.reuse import cached_on_disk
-from bedspan.operators.tasks import fits_at_once, in_full_tasks, side_by_side
+from bedspan.operators.tasks import (
+    fits_at_once,
+    in_even_tasks,
+    in_full_tasks,
+    leaves_cores_idle,
+    side_by_side,
+)
 from bedspan.schema import RANGES
 
 # A strength that does well in the grid search.
@@ -73,8 +79,13 @@ def fit_svms(
 
     with ExitStack() as held:
         train = held.enter_context(cached_on_disk(rows.select("label", "features")))
-        counts = np.array(train.agg(*label_counts()).first())
-        n_rows = counts.sum()
+        per_partition = _label_counts_by_partition(train)
+        counts, n_rows = per_partition.sum(axis=0), per_partition.sum()
+        at_once = fits_at_once(spark, n_rows, min(parallelism, len(settings) * len(ranges)))
+        if leaves_cores_idle(spark, per_partition.sum(axis=1).tolist(), at_once):
+            train = held.enter_context(cached_on_disk(in_even_tasks(train, n_rows)))
+            # Filled before the fits start, so that every executor gets its share of the cache.
+            train.count()
         train = train.withColumn("weight", class_weight(counts) if balanced else F.lit(1.0))
         binary = {
             k: train.withColumn("label", F.expr(f"double(label = {k})"))
@@ -83,7 +94,6 @@ def fit_svms(
         }
         if must_converge:
             binary = {k: held.enter_context(cached_on_disk(_signed(binary[k]))) for k in binary}
-        at_once = fits_at_once(spark, n_rows, min(parallelism, len(settings) * len(ranges)))
         weights = side_by_side(spark, against_rest, product(settings, zip(RANGES, counts)), at_once)
     return [RangeModel(np.array(own), counts) for own in batched(weights, len(RANGES))]
 
@@ -94,6 +104,12 @@ def class_weight(counts: np.ndarray) -> Column:
     return F.element_at(F.lit(per_range.tolist()), F.col("label"))
 
 
+def _label_counts_by_partition(rows: DataFrame) -> np.ndarray:
+    """The rows per range, across, of each partition that has any, down."""
+    counted = rows.groupBy(F.spark_partition_id().alias("partition")).agg(*label_counts())
+    return np.array(counted.drop("partition").collect(), int).reshape(-1, len(RANGES))
+
+
 def _fit_briefly(rows: DataFrame, setting: Setting, max_iterations: int) -> np.ndarray:
     fitted = LinearSVC(
         regParam=setting.reg_param,

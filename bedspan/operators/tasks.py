@@ -1,7 +1,7 @@
 """Keeping the cores busy in the few places where Spark would not by itself."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,8 @@ _LEAST_TASK_ROWS = 25_000
 _MOST_TASK_ROWS = 250_000
 # A fit keeps about 220 bytes of each row in memory, so this is about 450 MB.
 _HELD_ROWS_PER_CORE = 2_000_000
+# Below this share of busy cores, one shuffle costs less than the waiting in all passes of a fit.
+_LEAST_BUSY_SHARE = 0.7
 _MOST_SKETCHES = 8192
 
 
@@ -57,6 +59,24 @@ def in_bounded_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
     return in_full_tasks(rows, n_rows)
 
 
+def leaves_cores_idle(spark: SparkSession, sizes: Sequence[int], n_fits: int) -> bool:
+    """Whether `n_fits` fits at once, on partitions of these `sizes`, would wait for a few tasks.
+
+    That happens when a filter empties most partitions, or when there are just more than cores.
+    """
+    if max(sizes, default=0) <= _MOST_TASK_ROWS:
+        return False
+    n_cores = spark.sparkContext.defaultParallelism
+    longest_of_each_wave = sorted(list(sizes) * n_fits, reverse=True)[::n_cores]
+    return n_fits * sum(sizes) < _LEAST_BUSY_SHARE * n_cores * sum(longest_of_each_wave)
+
+
+def in_even_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Shuffle `rows` into tasks of equal and bounded size, the same number for every core."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores * math.ceil(n_rows / (n_cores * _HELD_ROWS_PER_CORE)))
+
+
 def fits_at_once(spark: SparkSession, n_rows: int, at_most: int) -> int:
     """How many fits on `n_rows` each may overlap, given that each keeps its own copy of them.
 

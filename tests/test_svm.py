@@ -10,7 +10,7 @@ from bedspan.models import inspection, linear
 from bedspan.models.svm import Setting, fit_svm, fit_svms
 from bedspan.models.tuning import GRID, REG_PARAMS, grid_search
 from bedspan.models.validation import validate
-from bedspan.operators.tasks import side_by_side
+from bedspan.operators.tasks import leaves_cores_idle, side_by_side
 from bedspan.plans import inputs
 from tests.brute_force import svm_minimum, svm_objective
 from tests.support import by_record, counting, dense
@@ -130,3 +130,29 @@ def test_a_fit_leaves_the_cache_as_it_found_it(learnable):
     fit_svm(rows.persist())
     assert rows.storageLevel.useMemory
     rows.unpersist()
+
+
+def test_rows_that_lie_in_one_partition_are_fitted_on_all_cores(spark, learnable, monkeypatch):
+    rows, n_cores = learnable.vectors.coalesce(1), spark.sparkContext.defaultParallelism
+    expected = fit_svm(rows, max_iterations=2, ranges=[2])
+    fit, sizes = LinearSVC.fit, []
+
+    def recorded(classifier, train):
+        sizes.extend(n for _, n in train.groupBy(F.spark_partition_id()).count().collect())
+        return fit(classifier, train)
+
+    monkeypatch.setattr(LinearSVC, "fit", recorded)
+    monkeypatch.setattr("bedspan.operators.tasks._LEAST_TASK_ROWS", 1)
+    monkeypatch.setattr("bedspan.operators.tasks._MOST_TASK_ROWS", 10)
+    found = fit_svm(rows, max_iterations=2, ranges=[2])
+    assert len(sizes) == n_cores and max(sizes) - min(sizes) <= 1
+    assert sum(sizes) == found.n_train == len(learnable.table)
+    np.testing.assert_allclose(found.weights, expected.weights, atol=1e-9)
+
+
+@pytest.mark.parametrize("n_extra, n_fits, is_idle", [(0, 1, False), (1, 1, True), (1, 64, False)])
+def test_only_fits_that_would_wait_for_a_last_task_are_shuffled(spark, n_extra, n_fits, is_idle):
+    n_cores = spark.sparkContext.defaultParallelism
+    sizes = [1_000_000] * (n_cores + n_extra)
+    assert leaves_cores_idle(spark, sizes, n_fits) == (is_idle and n_cores > 2)
+    assert not leaves_cores_idle(spark, [1000], n_fits)
