@@ -13,7 +13,7 @@ from bedspan.models.validation import validate
 from bedspan.operators.tasks import leaves_cores_idle, side_by_side
 from bedspan.plans import inputs
 from tests.brute_force import svm_minimum, svm_objective
-from tests.support import by_record, counting, dense
+from tests.support import by_record, counting, dense, plan_of
 
 
 def problem(learnable, stay_range: int, reg_param: float) -> tuple:
@@ -156,3 +156,18 @@ def test_only_fits_that_would_wait_for_a_last_task_are_shuffled(spark, n_extra,
     sizes = [1_000_000] * (n_cores + n_extra)
     assert leaves_cores_idle(spark, sizes, n_fits) == (is_idle and n_cores > 2)
     assert not leaves_cores_idle(spark, [1000], n_fits)
+
+
+def test_only_small_cached_partitions_are_merged_for_a_fit(learnable, monkeypatch):
+    rows, fit, merged = learnable.vectors.repartition(2), LinearSVC.fit, []
+
+    def recorded(classifier, train):
+        merged.append("Coalesce" in plan_of(train).partition("InMemoryTableScan")[0])
+        return fit(classifier, train)
+
+    monkeypatch.setattr(LinearSVC, "fit", recorded)
+    expected = fit_svm(rows, max_iterations=1, ranges=[2])
+    monkeypatch.setattr("bedspan.operators.tasks._MOST_TASK_ROWS", len(learnable.table) - 1)
+    found = fit_svm(rows, max_iterations=1, ranges=[2])
+    assert merged == [True, False]
+    np.testing.assert_allclose(found.weights, expected.weights, atol=1e-9)
