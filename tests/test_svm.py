@@ -4,13 +4,16 @@ import numpy as np
 import pytest
 from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, OneVsRest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from bedspan.models import inspection, linear
 from bedspan.models.svm import Setting, fit_svm, fit_svms
 from bedspan.models.tuning import GRID, REG_PARAMS, grid_search
 from bedspan.models.validation import validate
+from bedspan.operators.encoding import with_width
 from bedspan.operators.tasks import leaves_cores_idle, side_by_side
+from bedspan.operators.thinning import thinned, usual_slots
 from bedspan.plans import inputs
 from tests.brute_force import svm_minimum, svm_objective
 from tests.support import by_record, counting, dense, plan_of
@@ -171,3 +174,30 @@ def test_only_small_cached_partitions_are_merged_for_a_fit(learnable, monkeypatc
     found = fit_svm(rows, max_iterations=1, ranges=[2])
     assert merged == [True, False]
     np.testing.assert_allclose(found.weights, expected.weights, atol=1e-9)
+
+
+def test_many_fits_read_fewer_entries_and_find_the_same_weights(learnable, monkeypatch):
+    settings, fit, n_entries = [Setting(0.1, True), Setting(0.01, False)], LinearSVC.fit, []
+
+    def recorded(classifier, train):
+        n_entries.append(sum(len(row.features.indices) for row in train.collect()))
+        return fit(classifier, train)
+
+    expected = fit_svms(learnable.vectors, settings, ranges=[2])
+    monkeypatch.setattr(LinearSVC, "fit", recorded)
+    monkeypatch.setattr("bedspan.operators.thinning._LEAST_ROWS", 1)
+    monkeypatch.setattr("bedspan.operators.thinning._LEAST_FITS", 2)
+    found = fit_svms(learnable.vectors, settings, ranges=[2])
+    assert max(n_entries) < np.count_nonzero(learnable.matrix)
+    for model, plain in zip(found, expected, strict=True):
+        np.testing.assert_allclose(model.weights, plain.weights, atol=1e-6)
+
+
+def test_thinning_lowers_absent_and_repeated_terms_and_spares_dense_vectors(spark):
+    amounts = [{1: 1}, {0: 1, 1: 1, 2: 3}, {1: 1}, {1: 2}, {}]
+    vectors = [(number, Vectors.sparse(3, own)) for number, own in enumerate(amounts)]
+    rows = with_width(spark.createDataFrame(vectors, ["record_id", "features"]).coalesce(1), 3)
+    assert usual_slots(rows, 5) == [1]
+    np.testing.assert_array_equal(dense(thinned(rows, [1])), dense(rows) - [0, 1, 0])
+    one_dense = spark.createDataFrame([(5, Vectors.dense(0, 1, 0))], rows.columns)
+    assert usual_slots(rows.union(one_dense), 6) == []
