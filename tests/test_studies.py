@@ -1,5 +1,7 @@
 """The studies, on stays whose main diagnosis gives nine ranges in ten away."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -151,3 +153,18 @@ def test_variants_share_one_test_pass_and_keep_their_own_hits(learnable, monkeyp
     results = studies.compare(stays, variants, "fold int").collect()
     assert [(row.n_test, row.n_correct) for row in results] == expected
     assert passes == [2]
+
+
+def test_the_samples_are_encoded_by_methods_that_the_jvm_compiles(
+    learnable, settings, monkeypatch, capsys
+):
+    store = studies.stored_meanwhile
+
+    def explained(rows):
+        rows.explain("codegen")
+        return store(rows.limit(0))
+
+    settings("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(studies, "stored_meanwhile", explained)
+    studies.across_sample_sizes(learnable.stays, "record_id")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
