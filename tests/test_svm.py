@@ -7,7 +7,7 @@ from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from bedspan.models import inspection, linear
+from bedspan.models import inspection, linear, svm
 from bedspan.models.svm import Setting, fit_svm, fit_svms
 from bedspan.models.tuning import GRID, REG_PARAMS, grid_search
 from bedspan.models.validation import validate
@@ -201,3 +201,28 @@ def test_thinning_lowers_absent_and_repeated_terms_and_spares_dense_vectors(spar
     np.testing.assert_array_equal(dense(thinned(rows, [1])), dense(rows) - [0, 1, 0])
     one_dense = spark.createDataFrame([(5, Vectors.dense(0, 1, 0))], rows.columns)
     assert usual_slots(rows.union(one_dense), 6) == []
+
+
+def test_a_converged_range_gives_up_its_rows_before_the_next_is_fitted(learnable, monkeypatch):
+    signed, fit, copies, n_held = svm._signed, svm._fit_to_convergence, [], []
+
+    def copied(rows):
+        copies.append(signed(rows))
+        return copies[-1]
+
+    def recorded(*given):
+        n_held.append(sum(own.storageLevel.useDisk for own in copies))
+        return fit(*given)
+
+    monkeypatch.setattr(svm, "_signed", copied)
+    monkeypatch.setattr(svm, "_fit_to_convergence", recorded)
+    options = {"must_converge": True, "ranges": [1, 2], "parallelism": 1}
+    fit_svms(learnable.vectors, [Setting(100.0, True)], 1000, **options)
+    assert n_held == [2, 1]
+
+
+def test_exported_weights_encode_the_stays_once_and_write_no_table(learnable, monkeypatch):
+    stays, n_computed = counting(learnable.stays.where("label = 3"))
+    monkeypatch.setattr("bedspan.operators.reuse.written", lambda *_: pytest.fail("wrote a table"))
+    inspection.converged_weights(stays, learnable.layout, 0.1)
+    assert n_computed.value == (learnable.table.label == 3).sum()
