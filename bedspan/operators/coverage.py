@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedspan.functions.vectors import entries
-from bedspan.operators.encoding import count_terms, tagged_terms
+from bedspan.operators.encoding import count_terms, tagged_terms, without_bare_tags
 from bedspan.operators.layout import MAX_SLOTS
 from bedspan.operators.reuse import stored
 from bedspan.operators.small import fetch, small_table
@@ -57,5 +57,6 @@ def _slots_needed(stays: DataFrame, terms: Sequence[tuple[str, str]]) -> DataFra
     counted = count_terms(lists.unpivot([], None, "list_name", "terms"), terms)
     n_known = F.aggregate(entries()["amount"], F.lit(0), lambda total, amount: total + amount)
     n_needed = F.coalesce(F.array_max(entries()["slot"]) + 1, F.lit(0))
-    needed = F.when(n_known == F.size("terms"), n_needed).alias("n_needed")
+    n_tokens = F.size(without_bare_tags(F.col("terms")))
+    needed = F.when(n_known == n_tokens, n_needed).alias("n_needed")
     return counted.groupBy("list_name", needed).count()
